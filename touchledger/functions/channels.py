@@ -17,6 +17,7 @@ KNOWN_SOURCES = {
 # For other sources, the first of these words found in the campaign type gives the medium.
 MEDIUM_HINTS = {"email": "email", "organic": "organic", "influencer": "social", "social": "social"}
 
+DIRECT = "direct"
 OTHER_MEDIUM = "other"
 UNKNOWN_CAMPAIGN = "unknown_campaign"
 

@@ -1,5 +1,7 @@
 """What counts as a conversion, and the sums and ratios that reports are made of."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def money_sum(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
+def count_sum(count: Column | str) -> Column:
+    """The sum of counts, 0 if there are none."""
+    return F.coalesce(F.sum(count), F.lit(0))
+
+
 def credit_sum(credit: Column | str) -> Column:
     """The sum of fractional credit, 0 if there is none."""
     return F.coalesce(F.sum(credit), F.lit(0.0))
@@ -62,3 +69,10 @@ def roi_ratios(digits: int | None = None) -> dict[str, Column]:
     if digits is None:
         return ratios
     return {name: F.round(value, digits) for name, value in ratios.items()}
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that is equal for equal sets of rows, in any order and partitioning."""
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(28,0)")))

@@ -1,5 +1,7 @@
 """Reading typed values out of untrusted CSV text. Unreadable text gives null, never an error."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,11 +31,17 @@ def is_marker(text: Column) -> Column:
     return text.isin(*MISSING_MARKERS)
 
 
-def without_markers(text: Column) -> Column:
-    """The text unchanged, or null if it is a missing marker."""
+def field(name: str) -> Column:
+    """The text of the named column unchanged, or null if it is a missing marker."""
+    text = F.col(name)
     return F.when(~is_marker(text), text)
 
 
+def is_unreadable(name: str, read: Callable[[Column], Column]) -> Column:
+    """Whether the named column holds a value that ``read`` can't make sense of."""
+    return field(name).isNotNull() & read(F.col(name)).isNull()
+
+
 def folded(text: Column) -> Column:
     """Lowercased and trimmed of all Unicode white space, tabs and no-break spaces included."""
     return F.lower(F.regexp_replace(text, _OUTER_SPACE, ""))
@@ -84,16 +92,13 @@ def read_flag(text: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The comma-separated fields of one line, however many; quoted ones keep their quotes."""
-    field = f"((?:{_QUOTED})?+[^,]*+)(?:,|\\z)"
-    return F.when(
-        line.contains('"'), F.regexp_extract_all(line, F.lit(field), 1)
-    ).otherwise(F.split(line, ","))
+    minding_quotes = F.regexp_extract_all(line, F.lit(rf"((?:{_QUOTED})?+[^,]*+)(?:,|\z)"), 1)
+    return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ","))
 
 
-def unquoted(field: Column) -> Column:
+def unquoted(text: Column) -> Column:
     """The value of a CSV field: enclosing quotes removed, doubled quotes made single."""
     parts = f"(?s)^{_QUOTED}(.*)"
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(
-        field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))
-    ).otherwise(field)
+    inside = F.replace(F.regexp_extract(text, parts, 1), F.lit('""'), F.lit('"'))
+    value = F.concat(inside, F.regexp_extract(text, parts, 2))
+    return F.when(text.startswith('"'), value).otherwise(text)

@@ -8,7 +8,7 @@ is linear in the steps, even for a user with millions of sessions and conversion
 Credit is only ever added up, never subtracted, so what should be 0 is exactly 0.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,23 +27,33 @@ class Share:
     model: Model
     amount: Column
 
+    @classmethod
+    def of_conversion(cls, model: Model) -> "Share":
+        return cls(model, F.lit(1.0))
+
+    @classmethod
+    def of_revenue(cls, model: Model) -> "Share":
+        return cls(model, revenue().cast("double"))
+
 
 Shares = Mapping[str, Share]
 
 
 def roi_shares(model: Model = POSITION_BASED, prefix: str = "") -> dict[str, Share]:
     """Conversions, customers (the purchases among them) and revenue, under one model."""
-    amounts = {
-        "conversions": F.lit(1.0),
-        "customers": is_purchase().cast("double"),
-        "revenue": revenue().cast("double"),
+    return {
+        f"{prefix}conversions": Share.of_conversion(model),
+        f"{prefix}customers": Share(model, is_purchase().cast("double")),
+        f"{prefix}revenue": Share.of_revenue(model),
     }
-    return {prefix + name: Share(model, amount) for name, amount in amounts.items()}
 
 
-def pick(shares: Shares, **renamed: str) -> dict[str, Share]:
-    """Some of the shares under new names, given as ``new_name="old_name"``."""
-    return {new: shares[old] for new, old in renamed.items()}
+def credit_shares(model: Model = POSITION_BASED, prefix: str = "credit_") -> dict[str, Share]:
+    """Conversions and revenue, under one model."""
+    return {
+        f"{prefix}conversions": Share.of_conversion(model),
+        f"{prefix}revenue": Share.of_revenue(model),
+    }
 
 
 def touch_credit(journeys: Histories, shares: Shares) -> Histories:
@@ -77,48 +87,57 @@ def daily_credit(journeys: Histories, shares: Shares) -> Histories:
     day's whole middle share, which is the same for all of the user's earlier touches. So touches
     are first counted per label and day, and then meet at most one entry per calendar day.
     """
-    keys = journeys.keys
     dated = through_last_conversion(journeys).with_columns(date=F.col("event_ts").cast("date"))
-    steps = _with_middle_credit(dated, shares, within=["date"])
-    joins_middle = at_touch() & (F.col("touches") > 2)
-    no_touch = F.lit(None).cast(journeys.light.schema["touch"].dataType)
-    of_conversion = F.array(
-        _booking(F.col("last_touch"), _weighted(shares, Model.closing), middles=F.lit(0)),
-        _booking(F.col("first_touch"), _weighted(shares, Model.opening), middles=F.lit(0)),
-        _booking(no_touch, _weighted(shares, Model.between), middles=F.lit(0)),
+    day_share = F.when(F.col("touch").isNull(), F.struct("date", *shares))
+    return (
+        _with_middle_credit(dated, shares, within=["date"])
+        .map(lambda steps: _book_per_day(steps, journeys.keys, shares))
+        .attach(day_shares=F.collect_list(day_share))
+        .map(lambda booked: _add_later_days(booked, journeys.keys, shares))
     )
-    of_middle = F.array(_booking(F.col("last_touch"), _middle(shares), middles=F.lit(1)))
-    bookings = F.when(at_conversion(), of_conversion).when(joins_middle, of_middle)
-
-    def per_day(rows: DataFrame) -> DataFrame:
-        booked = rows.select(*keys, "date", F.inline(bookings))
-        sums = [F.sum(name).alias(name) for name in ("middles", *shares)]
-        return booked.groupBy(*keys, "date", "touch").agg(*sums)
-
-    day, is_day_share = F.struct("date", *shares), F.col("touch").isNull()
-
-    def spread(rows: DataFrame) -> DataFrame:
-        days = F.when(F.col("middles") > 0, F.concat(F.array(day), "days")).otherwise(F.array(day))
-        own, entry = F.col("pos") == 0, F.col("col")
-        times = F.when(own, 1).otherwise(F.col("middles"))
-        return (
-            rows.where(~is_day_share)
-            .select(*keys, "date", "touch", "middles", F.posexplode(days))
-            .where(F.when(own, entry[next(iter(shares))].isNotNull()).otherwise(entry["date"] > F.col("date")))
-            .select(
-                *keys,
-                entry["date"].alias("date"),
-                "touch.*",
-                *[(entry[name] * times).alias(name) for name in shares],
-            )
-        )
 
-    return steps.map(per_day).attach(days=F.collect_list(F.when(is_day_share, day))).map(spread)
 
+def total_by(bookings: DataFrame, amounts: Iterable[str], *keys: str | Column) -> DataFrame:
+    """Add up bookings: one row per value of ``keys``, with the total of each named amount."""
+    return bookings.groupBy(*keys).agg(*[credit_sum(name).alias(name) for name in amounts])
 
-def total_by(bookings: Histories, shares: Shares, *keys: str | Column) -> DataFrame:
-    """Add up bookings: one row per value of ``keys``, with every share's total."""
-    return bookings.rows().groupBy(*keys).agg(*[credit_sum(name).alias(name) for name in shares])
+
+def _book_per_day(steps: DataFrame, keys: Sequence[str], shares: Shares) -> DataFrame:
+    """Per user, day and touch label: that day's own credit, and how many became ``middles``.
+
+    The row without a touch holds what the day's conversions pay each older middle touch.
+    """
+    no_touch, none = F.lit(None).cast(steps.schema["touch"].dataType), F.lit(0)
+    of_conversion = F.array(
+        _booking(F.col("last_touch"), _weighted(shares, Model.closing), middles=none),
+        _booking(F.col("first_touch"), _weighted(shares, Model.opening), middles=none),
+        _booking(no_touch, _weighted(shares, Model.between), middles=none),
+    )
+    of_touch = F.array(_booking(F.col("last_touch"), _middle(shares), middles=F.lit(1)))
+    bookings = F.when(at_conversion(), of_conversion).when(F.col("touches") > 2, of_touch)
+    sums = [F.sum(name).alias(name) for name in ("middles", *shares)]
+    booked = steps.select(*keys, "date", F.inline(bookings))
+    return booked.groupBy(*keys, "date", "touch").agg(*sums)
+
+
+def _add_later_days(booked: DataFrame, keys: Sequence[str], shares: Shares) -> DataFrame:
+    """Each day's own credit, if any, and for its new middle touches that of every later day."""
+    own = F.array(F.struct("date", *shares))
+    entries = F.when(F.col("middles") > 0, F.concat(own, "day_shares")).otherwise(own)
+    is_own, entry = F.col("pos") == 0, F.col("col")
+    has_credit = entry[next(iter(shares))].isNotNull()
+    times = F.when(is_own, 1).otherwise(F.col("middles"))
+    return (
+        booked.where(F.col("touch").isNotNull())
+        .select(*keys, "date", "touch", "middles", F.posexplode(entries))
+        .where(F.when(is_own, has_credit).otherwise(entry["date"] > F.col("date")))
+        .select(
+            *keys,
+            entry["date"].alias("date"),
+            "touch.*",
+            *[(entry[name] * times).alias(name) for name in shares],
+        )
+    )
 
 
 def _weighted(shares: Shares, weight: Callable[[Model, Column], Column]) -> dict[str, Column]:
@@ -126,7 +145,9 @@ def _weighted(shares: Shares, weight: Callable[[Model, Column], Column]) -> dict
     return {name: weight(share.model, touches) * share.amount for name, share in shares.items()}
 
 
-def _with_middle_credit(journeys: Histories, shares: Shares, within=()) -> Histories:
+def _with_middle_credit(
+    journeys: Histories, shares: Shares, within: Sequence[str] = ()
+) -> Histories:
     """Tell every step what the conversions from there on pay each of their middle touches."""
     paid = {
         f"middle_{name}": Remaining(F.when(at_conversion(), value))

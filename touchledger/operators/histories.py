@@ -22,7 +22,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchledger.runtime import broadcast_if_small, checkpoint, shuffle_partitions
+from touchledger.operators.joins import as_lookup, join_nulls_equal
+from touchledger.runtime import checkpoint, shuffle_partitions
 
 HEAVY_ROWS_SETTING = "spark.touchledger.heavyUserRows"
 DEFAULT_HEAVY_ROWS = 100_000
@@ -215,16 +216,22 @@ class Histories:
         return self.map(lambda rows: rows.drop(*names))
 
     def split_by(self, name: str) -> Histories:
-        """From here on, treat each value of a column as a separate history of the user."""
+        """From here on, treat each of a column's few values as a separate history of the user."""
         return replace(self, keys=(*self.keys, name))
 
+    def ordered_by(self, *order: str) -> Histories:
+        """Describe the order of the rows anew, without moving any row past another."""
+        return replace(self, order=order)
+
     def scan(self, within: Sequence[str] = (), **measures: Measure) -> Histories:
         """Add one column per measure, computed per key and per value of ``within``."""
-        group = (*self.keys, *within)
-        run = Run(group, self.order)
+        run = Run((*self.keys, *within), [name for name in self.order if name not in within])
         light = self.light.withColumns({name: m.local(run) for name, m in measures.items()})
-        heavy = None if self.heavy is None else _scan_slices(self.heavy, run, measures)
-        return replace(self, light=light, heavy=heavy)
+        if self.heavy is None:
+            return replace(self, light=light)
+        # Without ``within`` there are no more summaries than slices plus heavy keys.
+        distribute = as_lookup if within else F.broadcast
+        return replace(self, light=light, heavy=_scan_slices(self.heavy, run, measures, distribute))
 
     def attach(self, within: Sequence[str] = (), **aggregates: Column) -> Histories:
         """Add to every row aggregates over all rows of its key and its value of ``within``."""
@@ -235,8 +242,8 @@ class Histories:
             return replace(self, light=light)
         heavy = checkpoint(self.heavy)
         totals = heavy.groupBy(*group).agg(*[a.alias(name) for name, a in aggregates.items()])
-        found = [F.col(name) for name in aggregates]
-        return replace(self, light=light, heavy=_look_up(heavy, totals, group, found))
+        heavy = join_nulls_equal(heavy, as_lookup(totals), group, "left")
+        return replace(self, light=light, heavy=heavy)
 
 
 def _find_heavy(rows: DataFrame, key: str) -> tuple[list, int]:
@@ -263,31 +270,22 @@ def _find_heavy(rows: DataFrame, key: str) -> tuple[list, int]:
     return [row[key] for row in heavy], min(wanted, _SLICES_PER_HEAVY_USER * partitions)
 
 
-def _scan_slices(heavy: DataFrame, run: Run, measures: dict[str, Measure]) -> DataFrame:
+def _scan_slices(
+    heavy: DataFrame,
+    run: Run,
+    measures: dict[str, Measure],
+    distribute: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     # The rows are read twice, and both readings must see the same slices.
     heavy = checkpoint(heavy)
-    part = (*run.group, _SLICE)
+    in_slice, slices = Run((*run.group, _SLICE), run.order), Run(run.group, [_SLICE])
     position = F.struct(*run.order)
-    summaries = heavy.groupBy(*part).agg(
-        *[measure.summary(position).alias(name) for name, measure in measures.items()]
-    )
-    carried = {
-        f"_carried_{name}": measure.carried(F.col(name), Run(run.group, [_SLICE]))
-        for name, measure in measures.items()
-    }
-    local = {name: measure.local(Run(part, run.order)) for name, measure in measures.items()}
-    merged = {
-        name: measure.merged(F.col(name), F.col(f"_carried_{name}"))
-        for name, measure in measures.items()
-    }
-    found = [column.alias(name) for name, column in carried.items()]
-    joined = _look_up(heavy.withColumns(local), summaries, part, found)
+    summaries, carried, local, merged = [], {}, {}, {}
+    for name, measure in measures.items():
+        summaries.append(measure.summary(position).alias(name))
+        carried[f"_carried_{name}"] = measure.carried(F.col(name), slices)
+        local[name] = measure.local(in_slice)
+        merged[name] = measure.merged(F.col(name), F.col(f"_carried_{name}"))
+    others = heavy.groupBy(*in_slice.group).agg(*summaries).withColumns(carried).drop(*measures)
+    joined = join_nulls_equal(heavy.withColumns(local), distribute(others), in_slice.group, "left")
     return joined.withColumns(merged).drop(*carried)
-
-
-def _look_up(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], found: Sequence[Column]
-) -> DataFrame:
-    """Give every row the ``found`` columns of its one row in ``table``; null keys match."""
-    lookup = broadcast_if_small(table.select(F.struct(*key).alias("_key"), *found))
-    return rows.join(lookup, F.struct(*key) == F.col("_key"), "left").drop("_key")

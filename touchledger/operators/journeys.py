@@ -26,7 +26,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.metrics import is_conversion, is_trackable
+from touchledger.functions.metrics import is_conversion, is_purchase, is_trackable
 from touchledger.functions.times import interval
 from touchledger.operators.histories import First, Histories, Overall, Previous, Total
 from touchledger.operators.sessions import ENTRY, SESSION_TIMEOUT, breaks_between, session_clues
@@ -59,7 +59,7 @@ def from_events(
 
     ``labels`` names the columns of a session's first event that describe the touch. ``converts``
     picks the events to credit, by default signups and purchases. ``lookback`` marks that long
-    before each conversion where its touches begin to count, for ``touchpoints.touch_pairs``.
+    before each conversion where its touches begin to count, for ``touchpoints.recent_pairs``.
     """
     steps = _candidate_steps(events, labels, converts, lookback)
     return _numbered(_keep_session_starts(steps, interval(timeout)), labels)
@@ -98,11 +98,40 @@ def from_tables(sessions: DataFrame, conversions: DataFrame, tie_break: Column)
     return _numbered(Histories.of(steps, ("event_ts", "step", "tie_break", "event_id")), CHANNEL)
 
 
+def with_session_start(events: DataFrame) -> DataFrame:
+    """The events with a ``session_start`` label, for journeys whose touches need their time."""
+    return events.withColumn("session_start", F.col("event_ts"))
+
+
+def conversion_steps(journeys: Histories) -> DataFrame:
+    """One row per conversion, which knows its first and last touch and how many it has."""
+    return journeys.rows().where(at_conversion())
+
+
 def through_last_conversion(journeys: Histories) -> Histories:
     """Without the touches that no conversion follows, and which therefore earn nothing."""
     return journeys.where(at_conversion() | (F.col("converted") < F.col("conversions")))
 
 
+def until_first_purchase(events: DataFrame, labels: Sequence[str]) -> Histories:
+    """Each user's sessions through the first that holds a purchase, or all without one.
+
+    These are the journeys that models learn from, as they include those that came to nothing.
+    Rows hold the session's ``touch`` and whether the user is a ``buyer``.
+    """
+    columns = dict.fromkeys(["user_id", "event_ts", "event_id", "utm_campaign", *labels])
+    narrow = events.where(is_trackable()).select(*columns, F.when(is_purchase(), 1).alias("bought"))
+    bought = F.col("bought")
+    starts_session = breaks_between(F.col("before"), session_clues(), interval(SESSION_TIMEOUT))
+    return (
+        Histories.of(narrow, ("event_ts", "event_id"))
+        .scan(before=Previous(session_clues()), done=Previous(bought), buyer=Overall(bought))
+        .where(starts_session & F.col("done").isNull())
+        .with_columns(touch=F.struct(*labels), buyer=F.col("buyer").isNotNull())
+        .drop("before", "done", "bought", "utm_campaign", *labels)
+    )
+
+
 def _candidate_steps(
     events: DataFrame,
     labels: Sequence[str],
@@ -115,15 +144,17 @@ def _candidate_steps(
     time = F.col("event_ts")
     if lookback is not None:
         time = F.when(F.col("step") == HORIZON, time - interval(lookback)).otherwise(time)
+    kinds = F.when(converts, F.lit(of_conversion)).otherwise(F.lit([TOUCH]))
     steps = (
         events.where(is_trackable())
-        .withColumn("step", F.explode(F.when(converts, F.lit(of_conversion)).otherwise(F.lit([TOUCH]))))
+        .withColumn("step", F.explode(kinds))
         .select(
             "user_id",
             time.alias("event_ts"),
             "step",
             "event_id",
-            *[F.when(at_conversion(), F.col(name)).alias(name) for name in ("event_type", "revenue")],
+            F.when(at_conversion(), F.col("event_type")).alias("event_type"),
+            F.when(at_conversion(), F.col("revenue")).alias("revenue"),
             *dict.fromkeys(["utm_campaign", *labels]),
         )
     )

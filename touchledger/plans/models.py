@@ -1,0 +1,81 @@
+"""Statistical models: data-driven credit, uncertainty, budgets, scores and forecasts."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from touchledger.learning import (
+    exposure,
+    forecast,
+    incrementality,
+    markov,
+    media_mix,
+    propensity,
+    returns,
+    segments,
+)
+from touchledger.runtime import checkpoint
+from touchledger.sources.dataset import Dataset
+
+log = logging.getLogger(__name__)
+
+
+def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit per source by how much the chance of a purchase falls without it."""
+    return markov.removal_effects(Dataset(spark, folder).web_events())
+
+
+def campaign_purchase_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """For each channel, the chance that a journey through it ends in a purchase."""
+    return markov.purchase_probabilities(Dataset(spark, folder).web_events())
+
+
+def regression_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How having met each source changes the odds of buying, learned from all users."""
+    return exposure.source_odds(Dataset(spark, folder).web_events())
+
+
+def frequent_campaign_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The combinations of campaigns that buyers commonly meet before their first purchase."""
+    return exposure.frequent_campaign_sets(Dataset(spark, folder).web_events())
+
+
+def roas_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's return on ad spend with a 95% interval, from resampling users."""
+    data = Dataset(spark, folder)
+    return returns.roas_intervals(data.web_events(), data.ad_spend())
+
+
+def budget_reallocation(spark: SparkSession, folder: str) -> DataFrame:
+    """How to move the same total spend between campaigns for the most credited revenue."""
+    data = Dataset(spark, folder)
+    return returns.reallocate_budget(data.web_events(), data.ad_spend())
+
+
+def media_mix_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue that each source's spend brings, estimated from daily totals alone."""
+    data = Dataset(spark, folder)
+    return media_mix.media_mix(data.web_events(), data.ad_spend())
+
+
+def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each exported contact's chance of ending in a purchase; logs the held-out quality."""
+    scored = checkpoint(propensity.score_contacts(Dataset(spark, folder).campaign_export()))
+    log.info("on the held-out lines: %s", propensity.held_out_quality(scored))
+    return scored
+
+
+def customer_segments(spark: SparkSession, folder: str, count: int = segments.SEGMENTS) -> DataFrame:
+    """The export's customers, grouped into segments of similar profile."""
+    return segments.segment_customers(Dataset(spark, folder).campaign_export(), count)
+
+
+def conversion_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """A two-week forecast of each source's daily conversions, tested on the latest two weeks."""
+    return forecast.backtest(Dataset(spark, folder).web_events())
+
+
+def channel_incrementality(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchases that each paid source causes, from comparing its users with similar ones."""
+    data = Dataset(spark, folder)
+    return incrementality.incremental_purchases(data.web_events(), data.campaign_export())

@@ -1,11 +1,14 @@
 """Session settings and the few execution helpers that every job shares."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +17,6 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROWS = 100_000
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,22 +37,28 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may do without the setting; it gets a temporary folder.
+    Only a local session may do without the setting; it gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="touchledger-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder of its own inside the shared folder."""
-    return f"{shared_folder(spark)}/touchledger/{label}-{uuid.uuid4().hex[:12]}"
+def _temporary_folder() -> str:
+    made_here = tempfile.mkdtemp(prefix="touchledger-")
+    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
+    return made_here
+
+
+def unique_name(label: str) -> str:
+    """A name that no other run uses, fit for a folder or a database."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -59,16 +67,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Prepare the lookup side of a join whose other side may have very frequent keys.
-
-    The rows are stored and counted. Few enough are broadcast. Otherwise the join shuffles, and
-    because no aggregation then sits between shuffle and join, Spark can split skewed partitions.
-    """
-    stored = checkpoint(rows)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions this session cuts a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -81,8 +79,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
+def small_frame(spark: SparkSession, schema: str, **columns) -> DataFrame:
+    """A frame of short local columns, such as a model's weights, that needs no Python worker."""
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(len(tasks)) as pool:
+    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

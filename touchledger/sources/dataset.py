@@ -1,13 +1,21 @@
-"""A dataset folder: the six input tables, each as ``<name>.parquet`` (a file or a folder)."""
+"""A dataset folder: the six input tables, each as ``<name>.parquet`` (a file or a folder).
 
+The four text tables may lie there as ``<name>.csv`` instead, again a file or a folder of files.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from touchledger.schemas import AD_SPEND, EVENT_LINES, SPEND_FILES, WEB_EVENTS
+from touchledger.sources import csv_files
+from touchledger.sources.files import Folder
+
+STORED_SPEND = StructType([StructField("spend_date", DateType()), *AD_SPEND.fields[1:]])
 
-_STORED_SPEND = StructType([StructField("spend_date", DateType()), *AD_SPEND.fields[1:]])
 _STREAM_SCHEMAS = {"web_events": WEB_EVENTS, "event_feed": EVENT_LINES, "spend_files": SPEND_FILES}
 
 
@@ -18,38 +26,52 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def path(self, table: str) -> str:
-        return f"{self.folder.rstrip('/')}/{table}.parquet"
-
     def web_events(self) -> DataFrame:
         """The typed events, keyed by ``event_id``."""
-        return self.spark.read.schema(WEB_EVENTS).parquet(self.path("web_events"))
+        return self.spark.read.schema(WEB_EVENTS).parquet(self._parquet("web_events"))
 
     def ad_spend(self) -> DataFrame:
         """The typed spend; it has no key. The stored ``spend_date`` is called ``date``."""
-        stored = self.spark.read.schema(_STORED_SPEND).parquet(self.path("ad_spend"))
+        stored = self.spark.read.schema(STORED_SPEND).parquet(self._parquet("ad_spend"))
         return stored.withColumnRenamed("spend_date", "date")
 
     def event_feed(self) -> DataFrame:
         """Delivered lines of event files, as text."""
-        return self.spark.read.parquet(self.path("event_feed"))
+        return self._text_table("event_feed", csv_files.read_lines)
 
     def spend_files(self) -> DataFrame:
         """Delivered spend files, each with its whole content."""
-        return self.spark.read.schema(SPEND_FILES).parquet(self.path("spend_files"))
+        return self._text_table("spend_files", csv_files.read_whole_files)
 
     def campaign_export(self) -> DataFrame:
         """The raw export of customer contacts, as text."""
-        return self.spark.read.parquet(self.path("campaign_export"))
+        read_csv = partial(csv_files.read_export, headers=csv_files.CAMPAIGN_HEADERS)
+        return self._text_table("campaign_export", read_csv)
 
     def spend_export(self) -> DataFrame:
         """The raw export of campaign bookings, as text."""
-        return self.spark.read.parquet(self.path("spend_export"))
+        read_csv = partial(csv_files.read_export, headers=csv_files.SPEND_HEADERS)
+        return self._text_table("spend_export", read_csv)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files of ``web_events``, ``event_feed`` or ``spend_files`` as they arrive."""
+        """The Parquet files of ``web_events``, ``event_feed`` or ``spend_files`` as they arrive."""
+        if not Folder(self.spark, self.folder).exists(f"{table}.parquet"):
+            raise FileNotFoundError(f"{self.folder} holds no {table}.parquet")
         reader = self.spark.readStream.schema(_STREAM_SCHEMAS[table])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a plain path for a folder; a pattern matches a single file as well.
-        return reader.parquet(f"{self.folder.rstrip('/')}/{{{table}}}.parquet")
+        return reader.parquet(self._parquet(f"{{{table}}}"))
+
+    def _parquet(self, table: str) -> str:
+        return f"{self.folder.rstrip('/')}/{table}.parquet"
+
+    def _text_table(
+        self, table: str, read_csv: Callable[[SparkSession, str], DataFrame]
+    ) -> DataFrame:
+        folder = Folder(self.spark, self.folder)
+        if folder.exists(f"{table}.parquet"):
+            return self.spark.read.parquet(self._parquet(table))
+        if folder.exists(f"{table}.csv"):
+            return read_csv(self.spark, folder.path(f"{table}.csv"))
+        raise FileNotFoundError(f"{self.folder} holds neither {table}.parquet nor {table}.csv")

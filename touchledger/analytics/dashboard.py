@@ -103,5 +103,6 @@ def roi_by_touch_date(
     Spend counts even where it has earned nothing.
     """
     dated = events.withColumn("date", F.col("event_ts").cast("date"))
-    bookings = touch_credit(journeys.from_events(dated, labels=CELL), roi_shares(model))
+    steps = journeys.through_last_conversion(journeys.from_events(dated, labels=CELL))
+    bookings = touch_credit(steps, roi_shares(model))
     return totals(stack(bookings.rows(), spend.dropna(subset=CELL)), *CELL)

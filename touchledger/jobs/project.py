@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 
 from touchledger.jobs import ingest, load, mart
-from touchledger.runtime import concurrently
 from touchledger.sources.csv_files import read_lines
 from touchledger.sources.warehouse import Warehouse
 
@@ -24,11 +23,8 @@ def run_project(
     def lines_of(ingested: ingest.Ingested) -> DataFrame:
         return read_lines(spark, ingested.folder, multiline=True)
 
-    event_lines, spend_lines = concurrently(
-        spark,
-        lambda: lines_of(ingest.ingest_campaigns(warehouse, campaign_export)),
-        lambda: lines_of(ingest.ingest_spend(warehouse, spend_export)),
-    )
+    event_lines = lines_of(ingest.ingest_campaigns(warehouse, campaign_export))
+    spend_lines = lines_of(ingest.ingest_spend(warehouse, spend_export))
     loaded = load.load_raw_tables(warehouse, event_lines, spend_lines)
     raw = warehouse.raw.open()
     mart.MartBuild(warehouse, raw.read(load.EVENTS), raw.read(load.SPEND)).run(resume=True)

@@ -120,9 +120,8 @@ class Chain:
         return 1 - least if known == self.size else 1
 
     def _hub_numbers(self, name: str, number: str) -> DataFrame:
-        numbers = list(range(len(self._names)))
-        schema = f"{name} string, {number} long"
-        return F.broadcast(small_frame(self._spark, schema, name=self._names, number=numbers))
+        columns = {name: self._names, number: list(range(len(self._names)))}
+        return F.broadcast(small_frame(self._spark, f"{name} string, {number} long", **columns))
 
 
 def _reached(goal: str) -> Column:

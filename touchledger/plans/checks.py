@@ -84,3 +84,8 @@ def credit_reconciliation(
     if faults := findings.replace(UNBALANCED_CONVERSIONS, audits.unbalanced(credit)).count():
         log.warning("%d rows in %s of %s", faults, UNBALANCED_CONVERSIONS, findings.location)
     return audits.reconciliation(events, credit)
+
+
+def _exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    data = Dataset(spark, folder)
+    return {"campaign_export": data.campaign_export(), "spend_export": data.spend_export()}

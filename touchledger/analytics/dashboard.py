@@ -39,8 +39,11 @@ class Slicer:
         return condition
 
 
+EVERYTHING = Slicer()
+
+
 def roi_cells(
-    events: DataFrame, spend: DataFrame, slicer: Slicer = Slicer(), model: Model = POSITION_BASED
+    events: DataFrame, spend: DataFrame, slicer: Slicer = EVERYTHING, model: Model = POSITION_BASED
 ) -> DataFrame:
     """Credit, cost and ratios per cell. The slicer picks cells and never changes their figures."""
     cells = roi.credited_cells(events, model, slicer.first_day, slicer.last_day)

@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions import channels
-from touchledger.functions.metrics import count_sum
+from touchledger.functions.metrics import count_sum, is_conversion
 from touchledger.functions.text import (
     field,
     is_marker,
@@ -73,6 +73,18 @@ def event_key_violations(lines: DataFrame) -> DataFrame:
     return ids.where(is_missing | (F.col("lines") > 1))
 
 
+def lateness(lines: DataFrame) -> DataFrame:
+    """Per day of delivery: the lines with a readable time, by the calendar days they are late."""
+    received_on = F.col("received_at").cast("date")
+    days_late = F.datediff(received_on, read_timestamp(F.col("event_ts")).cast("date"))
+    delays = lines.groupBy(received_on.alias("received_on"), days_late.alias("days_late")).agg(
+        F.count("*").alias("lines"), F.count_if(is_conversion()).alias("conversions")
+    )
+    delivery = Window.partitionBy("received_on")
+    share = F.sum("lines").over(delivery.orderBy("days_late")) / F.sum("lines").over(delivery)
+    return delays.dropna(subset=["days_late"]).withColumn("share_no_later", share)
+
+
 def drop_report(campaign_export: DataFrame, spend_export: DataFrame) -> DataFrame:
     """Per export: how many lines the ingest keeps, and why it drops the others."""
     contacts = canonical.dropped_contacts(campaign_export)

@@ -68,7 +68,7 @@ def roi_ratios(digits: int | None = None) -> dict[str, Column]:
     }
     if digits is None:
         return ratios
-    return {name: F.round(value, digits) for name, value in ratios.items()}
+    return {name: F.rint(value * 10**digits) / 10**digits for name, value in ratios.items()}
 
 
 def checksum(columns: Sequence[str]) -> Column:

@@ -25,10 +25,12 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18,6)")
 
 
-def hour_start(timestamp: Column) -> Column:
-    """The beginning of the clock hour."""
-    midnight = timestamp.cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(hours=F.hour(timestamp))
+def period_start(timestamp: Column, length: timedelta) -> Column:
+    """The beginning of the tumbling window that holds a timestamp; use one per projection."""
+    # Spark's window would drop the rows without a time.
+    filled = F.coalesce(timestamp, moment(date(1970, 1, 1)))
+    window = F.window(filled, f"{length // timedelta(microseconds=1)} microseconds")
+    return F.when(timestamp.isNotNull(), window["start"])
 
 
 def week_start(day: Column) -> Column:

@@ -1,40 +1,60 @@
 """Corrections to the raw tables: resent events and restated spend, merged without a reload."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.jobs.load import EVENTS, REJECTED, SPEND, SPEND_SOURCES
+from touchledger.jobs.load import REJECTED, SPEND_SOURCES
 from touchledger.jobs.merging import keyed_by, periods_of, replace_rows
 from touchledger.operators import deliveries
-from touchledger.operators.joins import as_lookup, join_nulls_equal, stack
+from touchledger.operators.joins import as_lookup, join_nulls_equal, lookup_hint, stack
 from touchledger.runtime import checkpoint, concurrently
 from touchledger.schemas import CELL, EVENT_FIELDS, SPEND_FIELDS
-from touchledger.sources.warehouse import Warehouse
+from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Warehouse
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
-def event_changes(events: DataFrame, accepted: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class EventChanges:
     """The delivered events that are new or differ from their stored row.
 
-    ``replaces`` holds that row's user and time, and is null for a new event.
+    In ``rows``, the column ``replaces`` holds the stored row's user and time, and is null for a
+    new event. ``ids`` is a lookup of each changed ``event_id`` and whether it ``is_new``.
     """
-    values = F.struct(*EVENT_FIELDS[1:])
-    stored = events.select("event_id", values.alias("stored"))
-    old = F.col("stored")
-    replaces = F.when(old.isNotNull(), F.struct("stored.user_id", "stored.event_ts"))
-    return checkpoint(
-        deliveries.latest_versions(accepted)
-        .join(stored, "event_id", "left")
-        .where(~values.eqNullSafe(old))
-        .select(*EVENT_FIELDS, replaces.alias("replaces"))
-    )
 
+    rows: DataFrame
+    ids: DataFrame
+
+    @classmethod
+    def between(cls, events: DataFrame, accepted: DataFrame) -> EventChanges:
+        """Compare accepted lines with stored ``events``, in the columns that those have."""
+        delivered = checkpoint(deliveries.latest_versions(accepted, fields=events.columns))
+        resent = events.join(lookup_hint(delivered.select("event_id")), "event_id", "semi")
+        values, old = F.struct(*events.drop("event_id").columns), F.col("stored")
+        replaces = F.when(old.isNotNull(), F.struct("stored.user_id", "stored.event_ts"))
+        rows = checkpoint(
+            delivered.join(resent.select("event_id", values.alias("stored")), "event_id", "left")
+            .where(~values.eqNullSafe(old))
+            .select(*events.columns, replaces.alias("replaces"))
+        )
+        return cls(rows, lookup_hint(rows.select("event_id", F.isnull("replaces").alias("is_new"))))
+
+    def events(self) -> DataFrame:
+        """The changed events as they now are."""
+        return self.rows.drop("replaces")
+
+    def scope(self, stored: DataFrame, how: str) -> DataFrame:
+        """The stored events that change, or with ``anti`` those that don't."""
+        return stored.join(self.ids, "event_id", how)
 
-def old_and_new(changes: DataFrame, name: str) -> DataFrame:
-    """The values that ``user_id`` or ``event_ts`` has before and after each change."""
-    updates = changes.where(F.col("replaces").isNotNull())
-    return changes.select(name).union(updates.select(f"replaces.{name}"))
+    def old_and_new(self, name: str) -> DataFrame:
+        """The values that ``user_id`` or ``event_ts`` has before and after each change."""
+        updates = self.rows.where(F.col("replaces").isNotNull())
+        return self.rows.select(name).union(updates.select(f"replaces.{name}"))
 
 
 def upsert_events(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -43,15 +63,14 @@ def upsert_events(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     with warehouse.raw.change() as raw:
         changes, _ = concurrently(
             warehouse.spark,
-            lambda: event_changes(raw.read(EVENTS), accepted),
-            lambda: raw.write(REJECTED[EVENTS], rejected),
+            lambda: EventChanges.between(raw.read(RAW_EVENTS), accepted),
+            lambda: raw.write(REJECTED[RAW_EVENTS], rejected),
         )
-        periods = periods_of(old_and_new(changes, "event_ts"), raw.layout(EVENTS))
-        changed_ids = keyed_by(changes.select("event_id"))
-        replace_rows(raw, EVENTS, changed_ids, changes.drop("replaces"), periods)
-    outcome = F.when(F.col("replaces").isNull(), INSERTED).otherwise(UPDATED)
-    outcomes = changes.select("event_id", outcome.alias("outcome"))
-    return raw.read(EVENTS).join(outcomes, "event_id", "left").fillna({"outcome": UNCHANGED})
+        periods = periods_of(changes.old_and_new("event_ts"), raw.layout(RAW_EVENTS))
+        replace_rows(raw, RAW_EVENTS, changes.scope, changes.events(), periods)
+    outcome = F.when(F.col("is_new"), INSERTED).when(~F.col("is_new"), UPDATED).otherwise(UNCHANGED)
+    merged = raw.read(RAW_EVENTS).join(changes.ids, "event_id", "left")
+    return merged.select(*EVENT_FIELDS, outcome.alias("outcome"))
 
 
 def restate_spend(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -71,11 +90,11 @@ def restate_spend(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         winners = as_lookup(newest.select(*CELL, "claim.*"))
         news = winners.where(~F.col("applied"))
         fresh = join_nulls_equal(accepted, news, [*CELL, "file_name"], "semi").select(*SPEND_FIELDS)
-        periods = periods_of(news, raw.layout(SPEND))
+        periods = periods_of(news, raw.layout(RAW_SPEND))
         concurrently(
             warehouse.spark,
-            lambda: replace_rows(raw, SPEND, keyed_by(news.select(*CELL)), fresh, periods),
+            lambda: replace_rows(raw, RAW_SPEND, keyed_by(news.select(*CELL)), fresh, periods),
             lambda: raw.write(SPEND_SOURCES, winners.drop("applied")),
-            lambda: raw.write(REJECTED[SPEND], rejected),
+            lambda: raw.write(REJECTED[RAW_SPEND], rejected),
         )
-    return join_nulls_equal(raw.read(SPEND), winners.select(*CELL, "file_name"), CELL, "left")
+    return join_nulls_equal(raw.read(RAW_SPEND), winners.select(*CELL, "file_name"), CELL, "left")

@@ -8,17 +8,18 @@ into the event table afterwards: an event's former user can be told only from th
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.jobs.corrections import event_changes, old_and_new
-from touchledger.jobs.merging import keyed_by, replace_if_changed
+from touchledger.jobs.corrections import EventChanges
+from touchledger.jobs.merging import Scope, keyed_by, replace_if_changed
 from touchledger.operators import deliveries, journeys, roi, sessions
 from touchledger.operators.credit import total_by
 from touchledger.operators.joins import as_lookup, stack
-from touchledger.runtime import checkpoint
-from touchledger.schemas import CELL
+from touchledger.runtime import checkpoint, concurrently
+from touchledger.schemas import CELL, JOURNEY_FIELDS
 from touchledger.sources.warehouse import Layout, Warehouse
 
 DERIVED = "derived"
@@ -33,22 +34,42 @@ class UserTable:
     layout: Layout
     derive: Callable[[DataFrame], DataFrame]
 
-    def read_or_build(self, warehouse: Warehouse, events: DataFrame) -> DataFrame:
-        """The stored table, which is first built for all users if it is absent."""
+    def apply_feed(
+        self, warehouse: Warehouse, events: DataFrame, lines: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Turn the stored table of ``events`` into that of the events merged with ``lines``.
+
+        An absent table is first built for all users. Returns the table before and after.
+        """
+        before, histories = concurrently(
+            warehouse.spark,
+            lambda: self._read_or_build(warehouse, events),
+            lambda: _affected_histories(events, lines),
+        )
+        with warehouse.namespace(DERIVED).change() as tables:
+            replace_if_changed(tables, self.name, histories.users, self.derive(histories.events))
+        return before, tables.read(self.name)
+
+    def _read_or_build(self, warehouse: Warehouse, events: DataFrame) -> DataFrame:
         with warehouse.namespace(DERIVED).change() as tables:
             if self.name not in tables:
                 tables.write(self.name, self.derive(events), self.layout)
         return tables.read(self.name)
 
-    def apply_feed(self, warehouse: Warehouse, events: DataFrame, lines: DataFrame) -> DataFrame:
-        """Turn the stored table of ``events`` into that of the events merged with ``lines``."""
-        changes = event_changes(events, deliveries.triage_events(lines).accepted)
-        affected = keyed_by(as_lookup(old_and_new(changes, "user_id").distinct()))
-        unchanged = affected(events, "semi").join(changes, "event_id", "anti")
-        histories = checkpoint(stack(unchanged, changes).drop("referrer", "page_url", "replaces"))
-        with warehouse.namespace(DERIVED).change() as tables:
-            replace_if_changed(tables, self.name, affected, self.derive(histories))
-        return tables.read(self.name)
+
+class _Affected(NamedTuple):
+    """The ``users`` whom a feed changes, and all their ``events`` once it is merged."""
+
+    users: Scope
+    events: DataFrame
+
+
+def _affected_histories(events: DataFrame, lines: DataFrame) -> _Affected:
+    events = events.select(*JOURNEY_FIELDS)
+    changes = EventChanges.between(events, deliveries.triage_events(lines).accepted)
+    users = keyed_by(as_lookup(changes.old_and_new("user_id").distinct()))
+    unchanged = changes.scope(users(events, "semi"), "anti")
+    return _Affected(users, checkpoint(stack(unchanged, changes.events())))
 
 
 SESSIONS = UserTable(

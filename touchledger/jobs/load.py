@@ -1,5 +1,7 @@
 """Load: refresh the typed raw tables in full from canonical files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,9 @@ from touchledger.operators import deliveries
 from touchledger.operators.joins import stack
 from touchledger.runtime import checkpoint, concurrently
 from touchledger.schemas import AD_SPEND, SPEND_FIELDS, WEB_EVENTS
-from touchledger.sources.warehouse import Layout, Warehouse
+from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, UNPARTITIONED, Layout, Warehouse
 
-EVENTS, SPEND = "raw_web_events", "ad_spend"
-REJECTED = {EVENTS: "rejected_events", SPEND: "rejected_spend"}
+REJECTED = {RAW_EVENTS: "rejected_events", RAW_SPEND: "rejected_spend"}
 
 # Which file last restated each cell of the spend table; see ``jobs.corrections``.
 SPEND_SOURCES = "spend_sources"
@@ -23,11 +24,20 @@ def create_raw_tables(warehouse: Warehouse, period: str | None = None) -> None:
     rewrite only the periods that they change.
     """
     with warehouse.raw.change() as raw:
-        raw.create(EVENTS, WEB_EVENTS, Layout("event_ts", period) if period else Layout())
-        raw.create(SPEND, AD_SPEND, Layout("date", period) if period else Layout())
+        raw.create(RAW_EVENTS, WEB_EVENTS, Layout("event_ts", period) if period else UNPARTITIONED)
+        raw.create(RAW_SPEND, AD_SPEND, Layout("date", period) if period else UNPARTITIONED)
     warehouse.mart.open().commit()
 
 
+def copy_if_absent(
+    warehouse: Warehouse, table: str, read: Callable[[], DataFrame], layout: Layout
+) -> None:
+    """Start a raw table from rows that are typed already, unless the warehouse has that table."""
+    if table not in warehouse.raw.open():
+        with warehouse.raw.change() as raw:
+            raw.append(table, read(), layout)
+
+
 def load_events(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the event table by the latest acceptable line of each event, and return it.
 
@@ -36,33 +46,35 @@ def load_events(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     accepted, rejected = deliveries.triage_events(lines)
     rejected = stack(rejected, deliveries.superseded_lines(lines, accepted))
     with warehouse.raw.change() as raw:
-        raw.create(EVENTS, WEB_EVENTS)
+        raw.create(RAW_EVENTS, WEB_EVENTS)
         concurrently(
             warehouse.spark,
-            lambda: raw.write(EVENTS, deliveries.latest_versions(accepted)),
-            lambda: raw.write(REJECTED[EVENTS], rejected),
+            lambda: raw.write(RAW_EVENTS, deliveries.latest_versions(accepted)),
+            lambda: raw.write(REJECTED[RAW_EVENTS], rejected),
         )
-    return raw.read(EVENTS)
+    return raw.read(RAW_EVENTS)
 
 
 def load_spend(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Replace the spend table by the acceptable records, quarantine the others, and return it."""
     accepted, rejected = deliveries.triage_spend(checkpoint(records))
     with warehouse.raw.change() as raw:
-        raw.create(SPEND, AD_SPEND)
+        raw.create(RAW_SPEND, AD_SPEND)
         concurrently(
             warehouse.spark,
-            lambda: raw.write(SPEND, accepted.select(*SPEND_FIELDS)),
-            lambda: raw.write(REJECTED[SPEND], rejected),
+            lambda: raw.write(RAW_SPEND, accepted.select(*SPEND_FIELDS)),
+            lambda: raw.write(REJECTED[RAW_SPEND], rejected),
         )
         if SPEND_SOURCES in raw:
             raw.write(SPEND_SOURCES, raw.read(SPEND_SOURCES, periods=()))
-    return raw.read(SPEND)
+    return raw.read(RAW_SPEND)
 
 
-def load_raw_tables(warehouse: Warehouse, lines: DataFrame, records: DataFrame) -> DataFrame:
+def load_raw_tables(
+    warehouse: Warehouse, lines: DataFrame, records: DataFrame, period: str | None = None
+) -> DataFrame:
     """Create what is absent, load events and then spend, and return ``load_counts``."""
-    create_raw_tables(warehouse)
+    create_raw_tables(warehouse, period)
     load_events(warehouse, lines)
     load_spend(warehouse, records)
     return load_counts(warehouse)
@@ -82,4 +94,4 @@ def load_counts(warehouse: Warehouse) -> DataFrame:
             rejected.alias("rows_rejected"),
         )
 
-    return stack(counts(EVENTS), counts(SPEND))
+    return stack(counts(RAW_EVENTS), counts(RAW_SPEND))

@@ -10,15 +10,15 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.metrics import PURCHASE, checksum, is_conversion
+from touchledger.functions.metrics import PURCHASE, is_conversion
 from touchledger.operators import journeys, roi, sessions, touchpoints
 from touchledger.operators.attribution import credit_rows
 from touchledger.operators.credit import total_by
 from touchledger.operators.joins import stack
 from touchledger.operators.models import FIRST_TOUCH, LAST_TOUCH, POSITION_BASED
 from touchledger.runtime import checkpoint, concurrently
-from touchledger.schemas import CELL, CHANNEL, SPEND_FIELDS
-from touchledger.sources import catalog
+from touchledger.schemas import CELL, CHANNEL
+from touchledger.sources.dataset import Dataset
 from touchledger.sources.warehouse import Warehouse
 
 SESSIONS, CONVERSIONS, TOUCHPOINTS, ROI = "sessions", "conversions", "touchpoints", "channel_roi"
@@ -33,27 +33,24 @@ OUTPUTS = (*TABLES, ATTRIBUTION_VIEW, ROI_VIEW)
 
 STAGING = "staging"
 
-_EVENT_INPUTS = ("event_id", "user_id", "event_ts", "event_type", *CHANNEL, "revenue")
-
 log = logging.getLogger(__name__)
 
 
 class MartBuild:
     """One run of the build. ``roi_from`` names the credit table on which the ROI table rests."""
 
-    def __init__(
-        self, warehouse: Warehouse, events: DataFrame, spend: DataFrame, roi_from: str = POSITION
-    ):
+    def __init__(self, warehouse: Warehouse, data: Dataset, roi_from: str = POSITION):
         if roi_from not in CREDIT_TABLES:
             raise ValueError(f"roi_from must be one of {', '.join(CREDIT_TABLES)}")
         self._warehouse, self._roi_from = warehouse, roi_from
-        self._events, self._spend = events, spend
+        self._inputs = [data.version(), roi_from]
+        self._events, self._spend = data.web_events(), data.ad_spend()
         self._staged = warehouse.namespace(STAGING).open()
 
     def run(self, resume: bool = False, through: str = ROI) -> None:
         """Build the tables in order up to ``through``, and move them into the mart once all exist.
 
-        With ``resume``, complete tables of earlier runs are kept if their inputs were the same.
+        With ``resume``, complete tables of earlier runs are kept if they came from the same files.
         """
         self._begin(resume)
         wanted = TABLES[: TABLES.index(through) + 1]
@@ -69,16 +66,10 @@ class MartBuild:
                     mart.adopt(table, self._staged)
 
     def _begin(self, resume: bool) -> None:
-        contents = concurrently(
-            self._warehouse.spark,
-            lambda: self._events.agg(checksum(_EVENT_INPUTS)).first()[0],
-            lambda: self._spend.agg(checksum(SPEND_FIELDS)).first()[0],
-        )
-        inputs = [*contents, self._roi_from]
-        if not resume or self._staged.notes.get("inputs") != inputs:
+        if not resume or self._staged.notes.get("inputs") != self._inputs:
             for table in self._staged:
                 self._staged.forget(table)
-            self._staged.notes = {"inputs": inputs, "run": 0}
+            self._staged.notes = {"inputs": self._inputs, "run": 0}
         self._staged.notes["run"] += 1
 
     def _store(self, table: str, rows: DataFrame) -> None:
@@ -127,38 +118,40 @@ def build_report(warehouse: Warehouse) -> DataFrame:
 
 def publish_views(warehouse: Warehouse) -> None:
     """Define or replace the reporting views. They follow the mart's tables through rebuilds."""
-    spark, mart = warehouse.spark, warehouse.mart.database
-    warehouse.mart.open().commit()
     credit = ", ".join([*CHANNEL, "weight", "credit_conversions", "credit_revenue"])
     stacked = " UNION ALL ".join(
-        f"SELECT conversion_id, model, {credit} FROM {mart}.{table}" for table in CREDIT_TABLES
+        f"SELECT conversion_id, model, {credit} FROM {{{table}}}" for table in CREDIT_TABLES
     )
     dated = f"""
         SELECT conversion_id, model, CAST(event_ts AS DATE) AS date, {credit}
-        FROM ({stacked}) LEFT JOIN {mart}.{CONVERSIONS} USING (conversion_id)
+        FROM ({stacked}) LEFT JOIN {{{CONVERSIONS}}} USING (conversion_id)
     """
-    catalog.define_view(spark, f"{mart}.{ATTRIBUTION_VIEW}", dated)
-    figures = f"SELECT {', '.join(roi.ROI_COLUMNS)} FROM {mart}.{ROI}"
-    catalog.define_view(spark, f"{mart}.{ROI_VIEW}", figures)
+    with warehouse.mart.change() as mart:
+        mart.require(*TABLES)
+        mart.define_view(ATTRIBUTION_VIEW, dated)
+        mart.define_view(ROI_VIEW, f"SELECT {', '.join(roi.ROI_COLUMNS)} FROM {{{ROI}}}")
 
 
 def read_published(warehouse: Warehouse, name: str) -> DataFrame:
     """A table or view of the mart, as a SQL user finds it in the catalog."""
     qualified = f"{warehouse.mart.database}.{name}"
     if not warehouse.spark.catalog.tableExists(qualified):
-        raise LookupError(f"{qualified} is missing: build the mart and publish its views")
+        with warehouse.mart.change() as mart:
+            mart.require(name)
     return warehouse.spark.table(qualified)
 
 
 def output_counts(warehouse: Warehouse) -> DataFrame:
     """The rows of the seven tables and two views; fails if one of them is missing."""
+    warehouse.mart.open().require(*OUTPUTS)
     return count_rows({name: read_published(warehouse, name) for name in OUTPUTS})
 
 
 def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named frame, with its number of rows."""
     size = F.count("*").alias("row_count")
-    return stack(*[rows.agg(F.lit(name).alias("table_name"), size) for name, rows in tables.items()])
+    counts = [rows.agg(F.lit(name).alias("table_name"), size) for name, rows in tables.items()]
+    return stack(*counts)
 
 
 def _cells(credit: DataFrame, conversions: DataFrame) -> DataFrame:

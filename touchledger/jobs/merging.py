@@ -29,9 +29,9 @@ def replace_rows(
 ) -> None:
     """Within ``periods``, put the ``fresh`` rows in place of the stored ones inside ``scope``."""
     if periods:
-        kept = scope(tables.read(table, periods), "anti")
-        added = fresh.where(tables.layout(table).period().isin(list(periods)))
-        tables.write_periods(table, kept.unionByName(added), periods)
+        layout, kept = tables.layout(table), scope(tables.read(table, periods), "anti")
+        added = layout.gather(fresh.where(layout.period().isin(list(periods))))
+        tables.write_periods(table, kept.unionByName(added), periods, gather=False)
 
 
 def replace_if_changed(tables: Tables, table: str, scope: Scope, fresh: DataFrame) -> None:

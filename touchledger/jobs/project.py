@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from touchledger.jobs import ingest, load, mart
 from touchledger.sources.csv_files import read_lines
+from touchledger.sources.dataset import Dataset
 from touchledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -16,7 +17,7 @@ def run_project(
 ) -> dict[str, int]:
     """Ingest, load, build and publish; return the rows of every raw table, mart table and view.
 
-    After a stop, run it again: the build keeps the mart tables that it had finished.
+    Every stage replaces its earlier output, so after a stop it is enough to run this again.
     """
     spark = warehouse.spark
 
@@ -26,8 +27,7 @@ def run_project(
     event_lines = lines_of(ingest.ingest_campaigns(warehouse, campaign_export))
     spend_lines = lines_of(ingest.ingest_spend(warehouse, spend_export))
     loaded = load.load_raw_tables(warehouse, event_lines, spend_lines)
-    raw = warehouse.raw.open()
-    mart.MartBuild(warehouse, raw.read(load.EVENTS), raw.read(load.SPEND)).run(resume=True)
+    mart.MartBuild(warehouse, Dataset(spark, warehouse.root.location)).run()
     mart.publish_views(warehouse)
     sizes = loaded.select("table_name", "rows_loaded").union(mart.output_counts(warehouse))
     counts = dict(sizes.collect())

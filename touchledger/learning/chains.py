@@ -17,10 +17,9 @@ from touchledger.operators.joins import stack
 from touchledger.runtime import checkpoint, small_frame
 
 WON, LOST = "won", "lost"
-HUBS = 2000
+HUBS = 3000
 
 _TOLERANCE = 1e-9
-_ROUNDING_NOISE = 1e-13
 _MOST_PASSES = 1000
 _GOALS_PER_SOLUTION = 250
 
@@ -75,10 +74,10 @@ class Chain:
         self._endings = steps.where(ends).selectExpr("state", "target AS goal", "share AS value")
         self._outer_steps = steps.where(~ends & ~among_hubs)
         inner = steps.where(among_hubs).select("hub", "target_hub", "share").toArrow()
-        system = np.eye(len(self._names))
-        rows, columns, shares = (column.to_numpy() for column in inner.columns)
-        np.subtract.at(system, (rows, columns), shares)
-        self._visits = np.linalg.inv(system.T).T
+        shares = np.zeros((len(self._names), len(self._names)))
+        rows, columns, values = (column.to_numpy() for column in inner.columns)
+        np.add.at(shares, (rows, columns), values)
+        self._visits = _expected_visits(shares)
 
     def expectations(self, rewards: DataFrame | None = None) -> DataFrame:
         """Per ``state`` and ``goal``, the ``value`` that a walk from there collects on average.
@@ -87,31 +86,39 @@ class Chain:
         of every state that it enters.
         """
         rewards = self._endings if rewards is None else stack(self._endings, rewards)
-        values = self._through_hubs(rewards)
+        inflow = rewards
         for _ in range(_MOST_PASSES):
-            if not self.has_outskirts or self._unresolved(values) < _TOLERANCE:
+            values, hubs_resolved = self._through_hubs(inflow)
+            if not self.has_outskirts or (hubs_resolved and self._unresolved(values) < _TOLERANCE):
                 return values
             onward = self._outer_steps.join(values.withColumnRenamed("state", "target"), "target")
-            passed_back = onward.selectExpr("state", "goal", "share * value AS value")
-            values = self._through_hubs(stack(rewards, passed_back))
+            inflow = stack(rewards, onward.selectExpr("state", "goal", "share * value AS value"))
         raise RuntimeError(f"walks linger outside the {len(self._names)} hubs; allow more hubs")
 
-    def _through_hubs(self, inflow: DataFrame) -> DataFrame:
-        """Sum what flows into each state, and let the hubs pass theirs on among themselves."""
+    def _through_hubs(self, inflow: DataFrame) -> tuple[DataFrame, bool]:
+        """Sum what flows into each state, and let the hubs pass theirs on among themselves.
+
+        Also tells whether all walks that start at a hub have ended.
+        """
         summed = inflow.groupBy("state", "goal").agg(F.sum("value").alias("value"))
-        summed = checkpoint(summed.join(self._hub_numbers("state", "hub"), "state", "left"))
+        summed = summed.join(self._hub_numbers("state", "hub"), "state", "left")
+        summed = checkpoint(summed) if self.has_outskirts else summed
         at_hubs = summed.where(F.col("hub").isNotNull()).toArrow()
         goals, goal_numbers = np.unique(at_hubs["goal"].to_numpy(), return_inverse=True)
         received = np.zeros((len(self._names), len(goals)))
         received[at_hubs["hub"].to_numpy(), goal_numbers] = at_hubs["value"].to_numpy()
-        settled = small_frame(
+        settled = self._visits @ received
+        values = small_frame(
             self._spark,
             "state string, goal string, value double",
             state=[name for name in self._names for _ in goals],
             goal=list(goals) * len(self._names),
-            value=(self._visits @ received).ravel(),
+            value=settled.ravel(),
         )
-        return stack(settled, summed.where(F.col("hub").isNull()).drop("hub"))
+        if self.has_outskirts:
+            values = stack(values, summed.where(F.col("hub").isNull()).drop("hub"))
+        ended = settled[:, np.isin(goals, (WON, LOST))].sum(axis=1)
+        return values, bool(np.all(ended > 1 - _TOLERANCE))
 
     def _unresolved(self, values: DataFrame) -> float:
         """The largest chance that a walk has not yet ended, which bounds every error."""
@@ -121,7 +128,24 @@ class Chain:
 
     def _hub_numbers(self, name: str, number: str) -> DataFrame:
         columns = {name: self._names, number: list(range(len(self._names)))}
-        return F.broadcast(small_frame(self._spark, f"{name} string, {number} long", **columns))
+        return F.broadcast(small_frame(self._spark, f"{name} string, {number} int", **columns))
+
+
+def _expected_visits(shares: np.ndarray) -> np.ndarray:
+    """How often a walk from each state enters each state: the inverse of ``I - shares``.
+
+    One half of the states is folded into the other. Unlike a general solver this only adds and
+    multiplies chances, so what can't be reached gets exactly 0. (It also avoids the threaded LU
+    of some BLAS builds, which hangs in a process that has forked, as PySpark's does.)
+    """
+    if len(shares) <= 1:
+        return 1 / (1 - shares)
+    half = len(shares) // 2
+    within = _expected_visits(shares[:half, :half])
+    leaving, entering = within @ shares[:half, half:], shares[half:, :half] @ within
+    others = _expected_visits(shares[half:, half:] + shares[half:, :half] @ leaving)
+    across = leaving @ others
+    return np.block([[within + across @ entering, across], [others @ entering, others]])
 
 
 def _reached(goal: str) -> Column:
@@ -129,8 +153,8 @@ def _reached(goal: str) -> Column:
 
 
 def _chance() -> Column:
-    won, lost = _reached(WON), F.greatest(_reached(LOST), F.lit(0.0))
-    return F.when(won > _ROUNDING_NOISE, won / (won + lost)).otherwise(0.0)
+    won = _reached(WON)
+    return F.when(won > 0, won / (won + _reached(LOST))).otherwise(0.0)
 
 
 def _skip_corridors(moves: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from touchledger.functions.text import (
     read_timestamp,
     unquoted,
 )
+from touchledger.runtime import shuffle_partitions
 from touchledger.schemas import CHANNEL, EVENT_FIELDS, SPEND_FIELDS
 
 ORIGIN = ("file_name", "received_at", "line_no")
@@ -55,9 +56,12 @@ def triage_events(lines: DataFrame) -> Triage:
     return _triage(lines, typed, reason)
 
 
-def latest_versions(accepted: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per event the accepted line with the highest ``line_no``, and further ``aggregates``."""
-    version = F.max_by(F.struct(*EVENT_FIELDS[1:]), "line_no").alias("version")
+def latest_versions(
+    accepted: DataFrame, *aggregates: Column, fields: Sequence[str] = EVENT_FIELDS
+) -> DataFrame:
+    """Per event the ``fields`` of its line with the highest ``line_no``, and any ``aggregates``."""
+    values = F.struct(*[name for name in fields if name != "event_id"])
+    version = F.max_by(values, "line_no").alias("version")
     events = accepted.groupBy("event_id").agg(version, *aggregates)
     return events.select("event_id", "version.*", *events.columns[2:])
 
@@ -93,8 +97,9 @@ def spend_records(files: DataFrame) -> DataFrame:
     records = F.filter(numbered, lambda entry: (entry["line_no"] > 1) & (entry["line"] != ""))
     refused = F.least(*positions.values()) == 0
     quoted = {name: F.get("fields", position - 1) for name, position in positions.items()}
+    # Cutting lines costs far more than moving them, and files compress into very few splits.
     return (
-        header_positions(files)
+        header_positions(files.repartition(shuffle_partitions(files.sparkSession), "file_name"))
         .select("file_name", "received_at", "at", F.inline_outer(records))
         .withColumns({"refused": refused, "fields": csv_fields(F.col("line"))})
         .where(F.col("line_no").isNotNull() | F.col("refused"))

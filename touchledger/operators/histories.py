@@ -8,13 +8,10 @@ hold a third of a table, so ``Histories`` keeps two frames:
 * ``heavy`` holds the few outsized users, range-partitioned into consecutive slices. Every step
   runs its windows per slice and then adds what the other slices contribute, which it learns from
   one summary row per slice. The order is total, so even rows of one instant can be cut apart.
-
-Which users count as heavy changes the speed only, never a result.
 """
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -23,13 +20,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchledger.operators.joins import as_lookup, join_nulls_equal
-from touchledger.runtime import checkpoint, shuffle_partitions
-
-HEAVY_ROWS_SETTING = "spark.touchledger.heavyUserRows"
-DEFAULT_HEAVY_ROWS = 100_000
+from touchledger.operators.skew import HeavyUsers
+from touchledger.runtime import checkpoint
 
-_PROBES_PER_HEAVY_USER = 200
-_SLICES_PER_HEAVY_USER = 4
 _SLICE = "_slice"
 
 
@@ -176,21 +169,21 @@ class Histories:
     order: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str] = (), key: str = "user_id") -> Histories:
-        """Set the heavy keys of ``rows`` apart; this runs one small job over the key column.
+    def of(
+        cls, rows: DataFrame, order: Sequence[str] = (), heavy: HeavyUsers | None = None
+    ) -> Histories:
+        """The rows of each ``user_id``, null included. ``order`` must tell any two of them apart.
 
-        ``order`` must tell any two rows of a key apart. A null key is a key like any other.
+        Unless the ``heavy`` users are known already, one small job looks for them.
         """
-        heavy_keys, slices = _find_heavy(rows, key)
-        if not heavy_keys:
-            return cls(rows, None, (key,), tuple(order))
-        named = F.col(key).isin([value for value in heavy_keys if value is not None])
-        is_heavy = F.when(F.col(key).isNull(), None in heavy_keys).otherwise(named)
-        heavy = rows.where(is_heavy)
+        heavy = HeavyUsers.among(rows) if heavy is None else heavy
+        if not heavy:
+            return cls(rows, None, ("user_id",), tuple(order))
+        theirs = rows.where(heavy.owns_row())
         if order:
-            heavy = heavy.repartitionByRange(slices, key, *order)
-            heavy = heavy.withColumn(_SLICE, F.spark_partition_id())
-        return cls(rows.where(~is_heavy), heavy, (key,), tuple(order))
+            theirs = theirs.repartitionByRange(heavy.slices, "user_id", *order)
+            theirs = theirs.withColumn(_SLICE, F.spark_partition_id())
+        return cls(rows.where(~heavy.owns_row()), theirs, ("user_id",), tuple(order))
 
     def rows(self) -> DataFrame:
         """All rows as one frame."""
@@ -246,30 +239,6 @@ class Histories:
         return replace(self, light=light, heavy=heavy)
 
 
-def _find_heavy(rows: DataFrame, key: str) -> tuple[list, int]:
-    """The keys too big for one task, and into how many slices to cut their rows.
-
-    A key is heavy if it exceeds both the configured size and an even share of a shuffle, so there
-    are fewer heavy keys than shuffle partitions. Sizes are estimated, as Spark does for a sort.
-    """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    limit = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    rate = min(1.0, _PROBES_PER_HEAVY_USER / limit)
-    largest = (
-        rows.select(key)
-        .sample(rate, seed=0)
-        .rollup(key)
-        .agg((F.count("*") / rate).alias("size"), F.grouping(key).alias("is_total"))
-        .where(F.col("size") > limit)
-        .orderBy(F.desc("is_total"), F.desc("size"))
-        .take(partitions + 1)
-    )
-    heavy = [row for row in largest[1:] if row["size"] > largest[0]["size"] / partitions]
-    wanted = math.ceil(sum(row["size"] for row in heavy) * _SLICES_PER_HEAVY_USER / limit)
-    return [row[key] for row in heavy], min(wanted, _SLICES_PER_HEAVY_USER * partitions)
-
-
 def _scan_slices(
     heavy: DataFrame,
     run: Run,

@@ -8,25 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from touchledger.runtime import checkpoint
-
-BROADCAST_BYTES_SETTING = "spark.touchledger.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+from touchledger.runtime import BROADCAST_BYTES, checkpoint
 
 _BYTES_PER_FIELD = 16
 _VARYING_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the lookup side of a join whose other side may have very frequent keys.
+    """Prepare the lookup side of a join whose other side is large or has very frequent keys.
 
     The rows are stored and measured, and broadcast only if they are small. Otherwise the join
     shuffles, and as no aggregation then sits between shuffle and join, Spark's adaptive execution
     can split the skewed partitions.
     """
-    stored = checkpoint(rows)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if _size_in_bytes(stored) <= limit else stored.hint("merge")
+    return lookup_hint(checkpoint(rows))
+
+
+def lookup_hint(stored: DataFrame) -> DataFrame:
+    """Like ``as_lookup``, for rows that are stored already and so cheap to read twice."""
+    is_small = _size_in_bytes(stored) <= BROADCAST_BYTES.of(stored.sparkSession)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

@@ -30,6 +30,7 @@ from touchledger.functions.metrics import is_conversion, is_purchase, is_trackab
 from touchledger.functions.times import interval
 from touchledger.operators.histories import First, Histories, Overall, Previous, Total
 from touchledger.operators.sessions import ENTRY, SESSION_TIMEOUT, breaks_between, session_clues
+from touchledger.operators.thinning import thin_out
 from touchledger.schemas import CHANNEL
 
 # At one instant the steps come in this order, so a touch counts on both bounds of a period.
@@ -61,16 +62,16 @@ def from_events(
     picks the events to credit, by default signups and purchases. ``lookback`` marks that long
     before each conversion where its touches begin to count, for ``touchpoints.recent_pairs``.
     """
-    steps = _candidate_steps(events, labels, converts, lookback)
+    steps = _candidate_steps(events, labels, timeout, converts, lookback)
     return _numbered(_keep_session_starts(steps, interval(timeout)), labels)
 
 
 def under_timeouts(events: DataFrame, minutes: Sequence[int], labels: Sequence[str]) -> Histories:
     """Every user's journey once per session timeout, told apart by ``timeout_minutes``."""
-    steps = _candidate_steps(events, labels).with_columns(
-        timeout_minutes=F.explode(F.lit(list(minutes)))
-    )
-    starts = _keep_session_starts(steps, F.make_dt_interval(mins=F.col("timeout_minutes")))
+    shortest = timedelta(minutes=min(minutes))
+    steps = _keep_session_starts(_candidate_steps(events, labels, shortest), interval(shortest))
+    repeated = steps.with_columns(timeout_minutes=F.explode(F.lit(sorted(set(minutes)))))
+    starts = _keep_session_starts(repeated, F.make_dt_interval(mins=F.col("timeout_minutes")))
     return _numbered(starts.split_by("timeout_minutes"), labels)
 
 
@@ -120,11 +121,12 @@ def until_first_purchase(events: DataFrame, labels: Sequence[str]) -> Histories:
     Rows hold the session's ``touch`` and whether the user is a ``buyer``.
     """
     columns = dict.fromkeys(["user_id", "event_ts", "event_id", "utm_campaign", *labels])
-    narrow = events.where(is_trackable()).select(*columns, F.when(is_purchase(), 1).alias("bought"))
+    rows, heavy = thin_out(events.where(is_trackable()), SESSION_TIMEOUT)
+    narrow = rows.select(*columns, F.when(is_purchase(), 1).alias("bought"))
     bought = F.col("bought")
     starts_session = breaks_between(F.col("before"), session_clues(), interval(SESSION_TIMEOUT))
     return (
-        Histories.of(narrow, ("event_ts", "event_id"))
+        Histories.of(narrow, ("event_ts", "event_id"), heavy)
         .scan(before=Previous(session_clues()), done=Previous(bought), buyer=Overall(bought))
         .where(starts_session & F.col("done").isNull())
         .with_columns(touch=F.struct(*labels), buyer=F.col("buyer").isNotNull())
@@ -135,6 +137,7 @@ def until_first_purchase(events: DataFrame, labels: Sequence[str]) -> Histories:
 def _candidate_steps(
     events: DataFrame,
     labels: Sequence[str],
+    timeout: timedelta,
     converts: Column | None = None,
     lookback: timedelta | None = None,
 ) -> Histories:
@@ -145,32 +148,30 @@ def _candidate_steps(
     if lookback is not None:
         time = F.when(F.col("step") == HORIZON, time - interval(lookback)).otherwise(time)
     kinds = F.when(converts, F.lit(of_conversion)).otherwise(F.lit([TOUCH]))
-    steps = (
-        events.where(is_trackable())
-        .withColumn("step", F.explode(kinds))
-        .select(
-            "user_id",
-            time.alias("event_ts"),
-            "step",
-            "event_id",
-            F.when(at_conversion(), F.col("event_type")).alias("event_type"),
-            F.when(at_conversion(), F.col("revenue")).alias("revenue"),
-            *dict.fromkeys(["utm_campaign", *labels]),
-        )
+    rows, heavy = thin_out(events.where(is_trackable()), timeout)
+    steps = rows.withColumn("step", F.explode(kinds)).select(
+        "user_id",
+        time.alias("event_ts"),
+        "step",
+        "event_id",
+        F.when(at_conversion(), F.col("event_type")).alias("event_type"),
+        F.when(at_conversion(), F.col("revenue")).alias("revenue"),
+        *dict.fromkeys(["utm_campaign", *labels]),
     )
-    return Histories.of(steps, _ORDER).scan(before=Previous(F.when(at_touch(), session_clues())))
+    event_before = Previous(F.when(at_touch(), session_clues()))
+    return Histories.of(steps, _ORDER, heavy).scan(before=event_before)
 
 
 def _keep_session_starts(steps: Histories, timeout: Column) -> Histories:
     starts_session = breaks_between(F.col("before"), session_clues(), timeout)
-    return steps.where(~at_touch() | starts_session).drop("before")
+    return steps.where(~at_touch() | starts_session)
 
 
 def _numbered(steps: Histories, labels: Sequence[str]) -> Histories:
     touch, converts = F.col("touch"), at_conversion().cast("long")
     return (
         steps.with_columns(touch=F.when(at_touch(), F.struct(*labels)))
-        .drop("utm_campaign", *labels)
+        .drop("before", "utm_campaign", *labels)
         .scan(
             touches=Total(at_touch().cast("long")),
             converted=Total(converts),

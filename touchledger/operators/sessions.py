@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from touchledger.functions.metrics import is_conversion, is_trackable
 from touchledger.functions.times import interval
 from touchledger.operators.histories import Histories, Latest, Next, Previous, Total
-from touchledger.schemas import CHANNEL
+from touchledger.operators.thinning import Thinned, thin_out, unthinned
+from touchledger.schemas import CHANNEL, JOURNEY_FIELDS
 
 SESSION_TIMEOUT = timedelta(minutes=30)
 
@@ -47,42 +48,29 @@ def session_number(identifier: Column) -> Column:
 
 
 def sessionize(events: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -> Histories:
-    """Label every event with its place in the user's history and with its session so far.
+    """The events that begin or end a session or convert, each labelled with its session so far.
 
     A session's last event thus knows the whole session, and no grouping has to follow.
     """
-    pause = interval(timeout)
-    narrow = events.select(
-        "event_id",
-        "user_id",
-        "event_ts",
-        "event_type",
-        *CHANNEL,
-        "revenue",
-        F.col("event_ts").isNull().alias("untimed"),
-    )
-    before, here, after = F.col("before"), session_clues(), F.col("after")
-    starts, seq = F.col("is_session_start"), F.col("user_seq")
+    starts, converts = F.col("is_session_start"), is_conversion().eqNullSafe(True)
     return (
-        Histories.of(narrow, order=("untimed", "event_ts", "event_id"))
-        .scan(before=Previous(here), after=Next(here), user_seq=Total(F.lit(1)))
-        .with_columns(
-            user_seq=seq - 1,
-            is_session_start=breaks_between(before, here, pause),
-            is_session_end=after.isNull() | breaks_between(here, after, pause),
-        )
+        _with_neighbours(thin_out(events.select(*JOURNEY_FIELDS), timeout), timeout)
+        .where(starts | converts | F.col("is_session_end"))
         .scan(
             session_num=Total(starts.cast("long")),
             entry=Latest(F.when(starts, F.struct("event_id", "event_ts", "user_seq", *CHANNEL))),
-            converted_at_seq=Latest(F.when(is_conversion(), seq)),
+            converted=Latest(F.when(starts | converts, converts)),
         )
         .with_columns(session_id=session_id(F.col("session_num")))
     )
 
 
-def event_sessions(labelled: DataFrame) -> DataFrame:
-    """One row per sessionized event, with its predecessor and its session."""
-    return labelled.select(
+def event_sessions(events: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -> DataFrame:
+    """One row per event, with its place in the user's history, its predecessor and its session."""
+    narrow = events.select("event_id", "user_id", "event_ts", "utm_campaign")
+    labelled = _with_neighbours(unthinned(narrow), timeout).drop("after", "is_session_end")
+    numbered = labelled.scan(session_num=Total(F.col("is_session_start").cast("long")))
+    return numbered.rows().select(
         "event_id",
         "user_id",
         "event_ts",
@@ -91,7 +79,7 @@ def event_sessions(labelled: DataFrame) -> DataFrame:
         F.col("before.utm_campaign").alias("prev_campaign"),
         "is_session_start",
         "session_num",
-        "session_id",
+        session_id(F.col("session_num")).alias("session_id"),
     )
 
 
@@ -107,8 +95,8 @@ def session_details(labelled: DataFrame) -> DataFrame:
         last_time.alias("session_end"),
         *[entry[utm].alias(name) for utm, name in zip(CHANNEL, ENTRY)],
         entry["event_id"].alias("entry_event_id"),
-        (F.col("user_seq") - entry["user_seq"] + 1).alias("events"),
-        (F.col("converted_at_seq") >= entry["user_seq"]).eqNullSafe(True).alias("converted"),
+        (F.col("user_seq") + F.col("events") - entry["user_seq"]).alias("events"),
+        "converted",
     )
 
 
@@ -130,3 +118,18 @@ def conversions(labelled: DataFrame) -> DataFrame:
         F.col("event_type").alias("conversion_type"),
         "revenue",
     )
+
+
+def _with_neighbours(events: Thinned, timeout: timedelta) -> Histories:
+    """Tell every event what lies ``before`` and ``after`` it, and how many events precede it."""
+    rows = events.rows.withColumn("untimed", F.col("event_ts").isNull())
+    before, here, after, pause = F.col("before"), session_clues(), F.col("after"), interval(timeout)
+    return (
+        Histories.of(rows, ("untimed", "event_ts", "event_id"), events.heavy)
+        .scan(before=Previous(here), after=Next(here), user_seq=Total(F.col("events")))
+        .with_columns(
+            user_seq=F.col("user_seq") - F.col("events"),
+            is_session_start=breaks_between(before, here, pause),
+            is_session_end=after.isNull() | breaks_between(here, after, pause),
+        )
+    )

@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 from touchledger.operators.histories import Histories, Total
 from touchledger.operators.journeys import HORIZON, at_conversion, at_touch
 from touchledger.operators.sessions import session_id
-from touchledger.runtime import shuffle_partitions
+from touchledger.runtime import TILE_SIZE, shuffle_partitions
 from touchledger.schemas import CHANNEL
 
-TILE_SETTING = "spark.touchledger.tileSize"
-DEFAULT_TILE = 256
-
 TOUCHPOINT_COLUMNS = (
     "conversion_id",
     "user_id",
@@ -67,7 +64,7 @@ def pair_in_tiles(
     it. The result has ``user_id`` and the two structs given as ``touch`` and ``conversion``.
     """
     spark = steps.sparkSession
-    size = int(spark.conf.get(TILE_SETTING, str(DEFAULT_TILE)))
+    size = TILE_SIZE.of(spark)
 
     def tiles(span: Span) -> Column:
         covered = F.sequence(F.floor(span.first / size), F.floor(span.last / size))

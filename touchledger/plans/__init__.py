@@ -1,7 +1,9 @@
 """Everything the library can do, ready to run on a dataset folder.
 
-Each plan is a function of a Spark session and a folder (see ``sources.dataset``) that returns a
+A plan is a function of a Spark session and a folder (see ``sources.dataset``) that returns a
 DataFrame. Plans that store tables also take a ``warehouse``; without one they use a new scratch
-warehouse in the cluster's shared folder. The ``sql`` folder defines the exact results a second
-time, in plain and slow SQL, for the tests.
+warehouse in the cluster's shared folder. Every plan is a command of the command line as well, with
+its docstring as help and its further parameters as options.
+
+The ``sql`` folder states the exact results a second time, in plain and slow SQL, for the tests.
 """

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.analytics import audits, input_checks
+from touchledger.analytics import anomalies, audits, input_checks
 from touchledger.operators.roi import credited_cells
 from touchledger.runtime import checkpoint
 from touchledger.sources.dataset import Dataset
@@ -16,27 +16,44 @@ log = logging.getLogger(__name__)
 
 
 def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
-    """The expected columns that each delivered spend file lacks."""
+    """The expected columns that each delivered spend file lacks; a load would refuse the file.
+
+    Logs a warning per missing column, and goes on through all files.
+    """
     return input_checks.missing_spend_columns(Dataset(spark, folder).spend_files())
 
 
 def validate_event_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether a strict, all-or-nothing load of each event file would succeed."""
+    """Whether a strict, all-or-nothing load of each event file would succeed.
+
+    Missing or repeated ids and unreadable revenue would block it; unreadable times only count.
+    """
     return input_checks.event_file_verdicts(Dataset(spark, folder).event_feed())
 
 
 def event_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """The missing and repeated event ids in the feed, which would break the event table's key."""
+    """The missing and repeated event ids in the feed, which would break the event table's key.
+
+    An id with one version was merely resent; one with several was corrected.
+    """
     return input_checks.event_key_violations(Dataset(spark, folder).event_feed())
 
 
+def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days late the lines of each delivery day are, to choose how far to backfill.
+
+    One row per day of delivery and delay, with the share of that day's lines that are no later.
+    """
+    return input_checks.lateness(Dataset(spark, folder).event_feed())
+
+
 def ingest_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each raw export the ingest keeps, and why it drops the others."""
     return input_checks.drop_report(**_exports(spark, folder))
 
 
 def export_null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """For every column of the raw exports, how many values are missing and how many differ."""
+    """For every column of the raw exports: its nulls, missing markers and distinct values."""
     return input_checks.null_profile(**_exports(spark, folder))
 
 
@@ -46,28 +63,40 @@ def campaign_name_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_name_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw channel name with its source and medium, showing which are not known."""
+    """Every raw channel name with its source and medium, showing which the alias list lacks."""
     return input_checks.channel_names(**_exports(spark, folder))
 
 
 def spend_currency_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """The value of costs written as currency text, which the plain ingest counts as 0."""
+    """The value of costs written as currency text, which the plain ingest counts as 0.
+
+    One row per export line with an unreadable cost; the value is null if it is no currency either.
+    """
     return input_checks.currency_repairs(Dataset(spark, folder).spend_export())
 
 
 def conversion_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """The conversions that tied times put inside the span of several sessions."""
+    """The conversions that tied times put inside the span of several sessions.
+
+    The mart is not affected, but a query that joins them to sessions by time would repeat them.
+    """
     return audits.ambiguous_conversions(Dataset(spark, folder).web_events())
 
 
 def unmatched_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """The spend that the ROI report leaves out, because no credited conversion meets it."""
+    """The spend that the ROI report leaves out, because no credited conversion meets it.
+
+    One row per day and channel, with the reason: a null in its key, or no credit.
+    """
     data = Dataset(spark, folder)
     return audits.unmatched_spend(credited_cells(data.web_events()), data.ad_spend())
 
 
 def spend_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Days and channels with several spend rows, whose credit the ROI table repeats."""
+    """Days and channels with several spend rows, whose credit the ROI table repeats.
+
+    Rows of equal cost are likely double bookings, so the cost is also given without them.
+    """
     return audits.spend_fanout(Dataset(spark, folder).ad_spend())
 
 
@@ -76,7 +105,8 @@ def credit_reconciliation(
 ) -> DataFrame:
     """Whether each model hands out exactly the conversions and revenue that there are.
 
-    Conversions whose weights don't add up to 1 are listed in a table, with a warning.
+    One row per day and model, summed from the model's own credit rows. Conversions whose weights
+    don't add up to 1 go to the table unbalanced_conversions of the findings, with a warning.
     """
     events = Dataset(spark, folder).web_events()
     credit = checkpoint(audits.credit_per_conversion(events))
@@ -86,6 +116,33 @@ def credit_reconciliation(
     return audits.reconciliation(events, credit)
 
 
+def double_fired_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events that were recorded twice under different ids, and the revenue they overstate.
+
+    One row per day and event type that has such copies. The event key can't catch them.
+    """
+    return anomalies.double_fired(Dataset(spark, folder).web_events())
+
+
+def utm_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored utm values that differ from a more common one only in case or outer white space.
+
+    Text is compared exactly everywhere, so each variant splits off a channel's credit or spend.
+    """
+    data = Dataset(spark, folder)
+    return anomalies.spelling_variants(data.web_events(), data.ad_spend())
+
+
+def spend_spikes(
+    spark: SparkSession, folder: str, factor: float = anomalies.SPIKE_FACTOR
+) -> DataFrame:
+    """Days on which a channel cost several times its median of the four weeks before.
+
+    These are runaway budgets or booking errors, and they swamp that day's ROI.
+    """
+    return anomalies.spend_spikes(Dataset(spark, folder).ad_spend(), factor)
+
+
 def _exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     data = Dataset(spark, folder)
     return {"campaign_export": data.campaign_export(), "spend_export": data.spend_export()}

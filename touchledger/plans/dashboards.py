@@ -1,4 +1,8 @@
-"""The ROI dashboard: credit against spend, in total and sliced."""
+"""The ROI dashboard: position-based credit against spend, in total and sliced.
+
+Credit and cost are first summed per cell, which is one channel on one day of conversion, so each
+counts once. Spend that meets no credited cell is left out, unless a plan says otherwise.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,27 +14,33 @@ from touchledger.sources.dataset import Dataset
 
 
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """The headline figures: conversions, cost per conversion and per customer, return on spend."""
+    """The headline figures in one row: credit, cost, and the three ratios between them.
+
+    cpa is the cost per conversion, cac the cost per purchase, and roas the revenue per cost.
+    """
     return dashboard.totals(_cells(spark, folder))
 
 
 def cpa_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
-    """Cost per credited conversion of each campaign."""
+    """Cost per credited conversion of each campaign: its summed cost over its summed credit."""
     return dashboard.cpa_by_campaign(_cells(spark, folder))
 
 
 def roas_over_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Return on ad spend of each day."""
+    """Credited revenue, cost and return on ad spend of each day that has conversions."""
     return dashboard.roas_over_time(_cells(spark, folder))
 
 
 def spend_efficiency(spark: SparkSession, folder: str) -> DataFrame:
-    """Cost, credited revenue and conversions of each campaign."""
+    """Cost, credited revenue and conversions of each campaign, for a scatter plot."""
     return dashboard.spend_efficiency(_cells(spark, folder))
 
 
 def attribution_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """First-touch, last-touch and position-based credit of each campaign, side by side."""
+    """First-touch, last-touch and position-based credit of each campaign, side by side.
+
+    All three models hand out the same total, so a row shows which model favours a campaign.
+    """
     return credit_reports.model_matrix(Dataset(spark, folder).web_events())
 
 
@@ -43,12 +53,18 @@ def sliced_roi(
     media: Sequence[str] | None = ("cpc",),
     campaigns: Sequence[str] | None = ("awareness", "brand_search", "retargeting"),
 ) -> DataFrame:
-    """ROI per day and channel under the dashboard's four filters; None switches one off."""
+    """ROI per day and channel under the dashboard's four filters; None switches one off.
+
+    Filters pick rows and never change their figures: touches outside the slice keep their share.
+    """
     return _cells(spark, folder, dashboard.Slicer(first_day, last_day, sources, media, campaigns))
 
 
 def roi_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """ROI totals for every combination of the dashboard's four filters."""
+    """ROI totals for every combination of the dashboard's four filters, ready to be looked up.
+
+    rolled_up adds 8, 4, 2 and 1 for an omitted date, source, medium and campaign.
+    """
     return dashboard.roi_cube(_cells(spark, folder))
 
 
@@ -59,13 +75,16 @@ def roi_by_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roi_by_touch_date(spark: SparkSession, folder: str) -> DataFrame:
-    """ROI with credit booked on the day of the touch, and with all spend counted."""
+    """ROI with credit booked on the day of the touch, where it meets the spend that bought it.
+
+    Here all spend with a day and a channel counts, even if it has earned nothing.
+    """
     data = Dataset(spark, folder)
     return dashboard.roi_by_touch_date(data.web_events(), data.ad_spend())
 
 
 def _cells(
-    spark: SparkSession, folder: str, slicer: dashboard.Slicer = dashboard.Slicer()
+    spark: SparkSession, folder: str, slicer: dashboard.Slicer = dashboard.EVERYTHING
 ) -> DataFrame:
     data = Dataset(spark, folder)
     return dashboard.roi_cells(data.web_events(), data.ad_spend(), slicer)

@@ -21,61 +21,102 @@ log = logging.getLogger(__name__)
 
 
 def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Credit per source by how much the chance of a purchase falls without it."""
+    """Credit per source by how much the chance of a purchase falls without it.
+
+    Unlike fixed weights this also learns from the users who never bought.
+    """
     return markov.removal_effects(Dataset(spark, folder).web_events())
 
 
 def campaign_purchase_probability(spark: SparkSession, folder: str) -> DataFrame:
-    """For each channel, the chance that a journey through it ends in a purchase."""
+    """For each channel, the chance that a journey through it eventually ends in a purchase.
+
+    This values a campaign that seldom closes, but hands users on to ones that do.
+    """
     return markov.purchase_probabilities(Dataset(spark, folder).web_events())
 
 
 def regression_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """How having met each source changes the odds of buying, learned from all users."""
+    """How having met each source changes the odds of buying, all other sources being equal."""
     return exposure.source_odds(Dataset(spark, folder).web_events())
 
 
-def frequent_campaign_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """The combinations of campaigns that buyers commonly meet before their first purchase."""
-    return exposure.frequent_campaign_sets(Dataset(spark, folder).web_events())
+def frequent_campaign_sets(
+    spark: SparkSession, folder: str, percent: float = exposure.LEAST_SUPPORT_PERCENT
+) -> DataFrame:
+    """The combinations of campaigns that buyers commonly meet before their first purchase.
+
+    One row per set of any size that the given percentage of buyers met, and at least three.
+    """
+    return exposure.frequent_campaign_sets(Dataset(spark, folder).web_events(), percent)
 
 
 def roas_confidence(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source's return on ad spend with a 95% interval, from resampling users."""
+    """Each source's return on ad spend with a 95% interval, from resampling users.
+
+    A wide interval shows that the return rests on a few buyers.
+    """
     data = Dataset(spark, folder)
     return returns.roas_intervals(data.web_events(), data.ad_spend())
 
 
-def budget_reallocation(spark: SparkSession, folder: str) -> DataFrame:
-    """How to move the same total spend between campaigns for the most credited revenue."""
+def budget_reallocation(
+    spark: SparkSession,
+    folder: str,
+    least: float = returns.LEAST_BUDGET,
+    most: float = returns.MOST_BUDGET,
+) -> DataFrame:
+    """How to move the same total spend between channels for the most credited revenue.
+
+    Revenue is taken to grow with the square root of spend. No channel's budget leaves the range
+    from least to most times its cost.
+    """
     data = Dataset(spark, folder)
-    return returns.reallocate_budget(data.web_events(), data.ad_spend())
+    return returns.reallocate_budget(data.web_events(), data.ad_spend(), least, most)
 
 
 def media_mix_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The revenue that each source's spend brings, estimated from daily totals alone."""
+    """The revenue that each source's spend brings, estimated from daily totals alone.
+
+    It needs no user ids, which makes it a cross-check on credit from journeys.
+    """
     data = Dataset(spark, folder)
     return media_mix.media_mix(data.web_events(), data.ad_spend())
 
 
 def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each exported contact's chance of ending in a purchase; logs the held-out quality."""
+    """Each exported contact's chance of ending in a purchase.
+
+    Every fifth line is held out of training, and the quality of its scores is logged.
+    """
     scored = checkpoint(propensity.score_contacts(Dataset(spark, folder).campaign_export()))
     log.info("on the held-out lines: %s", propensity.held_out_quality(scored))
     return scored
 
 
-def customer_segments(spark: SparkSession, folder: str, count: int = segments.SEGMENTS) -> DataFrame:
-    """The export's customers, grouped into segments of similar profile."""
+def customer_segments(
+    spark: SparkSession, folder: str, count: int = segments.SEGMENTS
+) -> DataFrame:
+    """The export's customers in segments of similar age, income, visits, purchases and loyalty.
+
+    One row per customer with a complete profile, with the distance from the segment's mean.
+    """
     return segments.segment_customers(Dataset(spark, folder).campaign_export(), count)
 
 
 def conversion_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """A two-week forecast of each source's daily conversions, tested on the latest two weeks."""
+    """A two-week forecast of each source's daily conversions, tested on the latest two weeks.
+
+    Beside the forecast stand the actual count and a baseline that repeats the week before.
+    """
     return forecast.backtest(Dataset(spark, folder).web_events())
 
 
 def channel_incrementality(spark: SparkSession, folder: str) -> DataFrame:
-    """The purchases that each paid source causes, from comparing its users with similar ones."""
+    """The purchases that each paid source causes, from comparing its users with similar ones.
+
+    One row per source: the purchases of users who met it in their first week, those expected from
+    matched users who didn't, and the difference with a 95% interval.
+    """
     data = Dataset(spark, folder)
     return incrementality.incremental_purchases(data.web_events(), data.campaign_export())

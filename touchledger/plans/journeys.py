@@ -1,143 +1,98 @@
-"""Reports on journeys: further attribution models, paths, acquisition and audiences."""
-
-import logging
-from collections.abc import Sequence
-from datetime import timedelta
+"""What users do: their sessions, paths, funnels and cohorts, and the size of audiences."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.analytics import acquisition, audiences, credit_reports, paths
-from touchledger.operators import attribution, decay, sessions
+from touchledger.analytics import acquisition, audiences, paths
+from touchledger.operators import sessions
 from touchledger.sources.dataset import Dataset
-from touchledger.sources.warehouse import Warehouse
-
-EXCLUDED_USERS = "excluded_users"
-
-log = logging.getLogger(__name__)
 
 
 def event_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every event with its place in the user's history and its session."""
-    return sessions.event_sessions(sessions.sessionize(_events(spark, folder)).rows())
-
-
-def attribution_lookback(
-    spark: SparkSession, folder: str, days: int = attribution.LOOKBACK.days
-) -> DataFrame:
-    """Position-based credit that counts only the touches inside a look-back period."""
-    return attribution.within_lookback(_events(spark, folder), timedelta(days=days))
-
-
-def attribution_linear(spark: SparkSession, folder: str) -> DataFrame:
-    """Credit per day and channel when each conversion is shared equally over its touches."""
-    return credit_reports.linear_by_day(_events(spark, folder))
-
-
-def attribution_time_decay(
-    spark: SparkSession, folder: str, half_life_days: float = decay.HALF_LIFE.days
-) -> DataFrame:
-    """Credit per conversion and channel, with recent touches counting more."""
-    return decay.time_decay(_events(spark, folder), timedelta(days=half_life_days))
-
-
-def attribution_last_non_direct(spark: SparkSession, folder: str) -> DataFrame:
-    """Each conversion credited to its latest touch from a known source other than direct."""
-    return attribution.last_non_direct(_events(spark, folder))
-
-
-def shapley_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Credit per source and medium by Shapley value, whatever the order and number of touches."""
-    return credit_reports.shapley_credit(_events(spark, folder))
-
-
-def attribution_without_bots(
-    spark: SparkSession,
-    folder: str,
-    warehouse: Warehouse | None = None,
-    event_limit: int = credit_reports.HYPERACTIVE_EVENTS,
-) -> DataFrame:
-    """Each channel's credit with and without hyperactive users, who are listed in a table."""
-    events, findings = _events(spark, folder), (warehouse or Warehouse.scratch(spark)).findings
-    excluded = findings.replace(EXCLUDED_USERS, credit_reports.hyperactive_users(events, event_limit))
-    log.info("the excluded users are listed in %s of %s", EXCLUDED_USERS, findings.location)
-    return credit_reports.credit_without(events, excluded)
-
+    """Every event with its place in the user's history and its session.
 
-def session_timeout_sensitivity(
-    spark: SparkSession, folder: str, minutes: Sequence[int] = credit_reports.TIMEOUT_MINUTES
-) -> DataFrame:
-    """How sessions and credit per source move with the session timeout."""
-    return credit_reports.timeout_sensitivity(_events(spark, folder), minutes)
+    Each row also shows the previous event's time and campaign, and so why a session began there.
+    """
+    return sessions.event_sessions(Dataset(spark, folder).web_events())
 
 
-def landing_page_credit(spark: SparkSession, folder: str) -> DataFrame:
-    """Position-based credit by landing page and referring site."""
-    return credit_reports.landing_page_credit(_events(spark, folder))
-
+def session_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bounce rate, length and conversion rate of sessions, per source and medium.
 
-def assisted_conversions(spark: SparkSession, folder: str) -> DataFrame:
-    """How many conversions each channel opened, assisted and closed."""
-    return credit_reports.assisted_conversions(_events(spark, folder))
+    A session counts on the day it began, and bounces if it has a single event.
+    """
+    return acquisition.session_quality(Dataset(spark, folder).web_events())
 
 
 def top_conversion_paths(spark: SparkSession, folder: str, top: int = paths.TOP_PATHS) -> DataFrame:
-    """The most common sequences of sources that lead to a conversion."""
-    return paths.top_paths(_events(spark, folder), top)
+    """The most common sequences of sources that lead to a conversion, ranked.
+
+    A source that follows itself is written once. Paths are never shortened.
+    """
+    return paths.top_paths(Dataset(spark, folder).web_events(), top)
 
 
 def path_length_and_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """How many touches and days conversions take, to help choose a look-back period."""
-    return paths.length_and_lag(_events(spark, folder))
+    """How many touches and days conversions take, to help choose a look-back period.
+
+    One row per type of conversion, number of touches and whole days since the first touch.
+    """
+    return paths.length_and_lag(Dataset(spark, folder).web_events())
 
 
 def channel_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """From visit to signup to purchase, for the users whom each channel brought in."""
-    return acquisition.channel_funnel(_events(spark, folder))
+    """From visit to signup to purchase, for the users whom each channel brought in first."""
+    return acquisition.channel_funnel(Dataset(spark, folder).web_events())
 
 
 def new_customer_cac(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly cost of winning a new customer per source, crediting first purchases only."""
+    """The monthly cost of winning a new customer, per source.
+
+    Only each user's first purchase earns credit, so repeat buyers don't make a source look cheap.
+    """
     data = Dataset(spark, folder)
     return acquisition.new_customer_cost(data.web_events(), data.ad_spend())
 
 
 def cohort_payback(spark: SparkSession, folder: str) -> DataFrame:
-    """How the users first seen in a week pay back that week's spend on their source."""
+    """How the users first seen in a week pay back that week's spend on their source.
+
+    One row per cohort and later week with activity. A payback of 1 is the break-even.
+    """
     data = Dataset(spark, folder)
     return acquisition.cohort_payback(data.web_events(), data.ad_spend())
 
 
-def session_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily bounce rate, length and conversion rate of sessions, per source and medium."""
-    return acquisition.session_quality(_events(spark, folder))
-
-
 def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate of the users whom each campaign reached, per week and overall."""
-    return audiences.campaign_reach(_events(spark, folder))
+    """An estimate, good to 5%, of the users whom each campaign reached.
+
+    One row per campaign and week, and one with a null week for all time.
+    """
+    return audiences.campaign_reach(Dataset(spark, folder).web_events())
 
 
 def approx_rolling_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate of each source's users over the trailing 7 and 28 days."""
-    return audiences.rolling_reach(_events(spark, folder))
+    """An estimate, good to 5%, of each source's users in the 7 and 28 days up to each day."""
+    return audiences.rolling_reach(Dataset(spark, folder).web_events())
 
 
 def approx_source_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate of the users whom each two sources have in common."""
-    return audiences.source_overlap(_events(spark, folder))
+    """An estimate of the users whom each two sources have in common.
+
+    It is good to 3% of their joint audience. A large overlap means paying twice for one user.
+    """
+    return audiences.source_overlap(Dataset(spark, folder).web_events())
 
 
 def approx_conversion_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated percentiles of the time from first touch to conversion, per first source."""
-    return audiences.conversion_lag(_events(spark, folder))
+    """Estimated percentiles of the time from first touch to conversion.
+
+    One row per first source and type of conversion, with the 50th, 90th and 99th percentile.
+    """
+    return audiences.conversion_lag(Dataset(spark, folder).web_events())
 
 
 def approx_heavy_users(
     spark: SparkSession, folder: str, share: float = audiences.HEAVY_SHARE
 ) -> DataFrame:
     """The users who make an outsized share of all events: likely bots or shared ids."""
-    return audiences.heavy_users(_events(spark, folder), share)
-
-
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).web_events()
+    return audiences.heavy_users(Dataset(spark, folder).web_events(), share)

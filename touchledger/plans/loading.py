@@ -5,13 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from touchledger.jobs import corrections, ingest, load
 from touchledger.operators.deliveries import spend_records
 from touchledger.sources.dataset import Dataset
-from touchledger.sources.warehouse import Layout, Warehouse
+from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Layout, Warehouse
 
 
 def ingest_campaign_export(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Turn the campaign export into canonical web events, written as CSV."""
+    """Turn the campaign export into canonical web events, written as CSV.
+
+    Every contact that names a customer becomes a purchase, a signup or a page view, with its typed
+    channel and campaign names mapped to utm values. The export has no times, so the events are laid
+    seven minutes apart in the order of customer and line. Returns the written events.
+    """
     export = Dataset(spark, folder).campaign_export()
     return ingest.ingest_campaigns(warehouse or Warehouse.scratch(spark), export).rows
 
@@ -19,7 +24,11 @@ def ingest_campaign_export(
 def ingest_spend_export(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Turn the spend export into canonical ad spend, written as CSV."""
+    """Turn the spend export into canonical ad spend, written as CSV.
+
+    Names are mapped just as for events, so that spend and credit meet. A booking without a readable
+    day is dropped, and a cost that is no plain number counts 0. Returns the written rows.
+    """
     export = Dataset(spark, folder).spend_export()
     return ingest.ingest_spend(warehouse or Warehouse.scratch(spark), export).rows
 
@@ -27,7 +36,11 @@ def ingest_spend_export(
 def load_web_events(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Refresh the raw event table from the event feed, one row per event."""
+    """Refresh the raw event table from the event feed, one row per event.
+
+    Of several lines with one id the last is loaded. Superseded lines, and those without an id or
+    with unreadable revenue, go to the table rejected_events with a reason. Returns the new table.
+    """
     lines = Dataset(spark, folder).event_feed()
     return load.load_events(warehouse or Warehouse.scratch(spark), lines)
 
@@ -35,28 +48,38 @@ def load_web_events(
 def load_ad_spend(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Refresh the raw spend table from the spend files, each read by its own header."""
+    """Refresh the raw spend table from the spend files, each read by its own header.
+
+    Files that lack a column and records with an unreadable cost go to the table rejected_spend.
+    Spend has no key, so repeated records all stay. Returns the new table.
+    """
     records = spend_records(Dataset(spark, folder).spend_files())
     return load.load_spend(warehouse or Warehouse.scratch(spark), records)
 
 
 def load_raw_tables(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, period: str | None = None
 ) -> DataFrame:
-    """Create and refresh both raw tables, and count the rows read, loaded and rejected."""
+    """Create and refresh both raw tables, and count the rows read, loaded and rejected.
+
+    A period (day, week or month) partitions tables that are created now, so that later corrections
+    rewrite only the periods they change. Returns one row per table.
+    """
     data, warehouse = Dataset(spark, folder), warehouse or Warehouse.scratch(spark)
-    return load.load_raw_tables(warehouse, data.event_feed(), spend_records(data.spend_files()))
+    records = spend_records(data.spend_files())
+    return load.load_raw_tables(warehouse, data.event_feed(), records, period)
 
 
 def upsert_web_events(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge the event feed into the raw event table, and tell what became of each event.
+    """Merge the event feed into the raw event table instead of reloading it.
 
-    A warehouse without that table starts from a copy of the dataset's events.
+    A warehouse without that table starts from a copy of the dataset's events. Returns the merged
+    table, with each event's outcome: inserted, updated or unchanged.
     """
     data, warehouse = Dataset(spark, folder), warehouse or Warehouse.scratch(spark)
-    _copy_if_absent(warehouse, load.EVENTS, data.web_events(), Layout("event_ts"))
+    load.copy_if_absent(warehouse, RAW_EVENTS, data.web_events, Layout("event_ts"))
     return corrections.upsert_events(warehouse, data.event_feed())
 
 
@@ -65,14 +88,10 @@ def restate_ad_spend(
 ) -> DataFrame:
     """Apply the spend files to the raw spend table: per day and channel the newest file wins.
 
-    A warehouse without that table starts from a copy of the dataset's spend.
+    Ad platforms revise a day's cost for a while, so a file replaces figures and doesn't add to
+    them. A warehouse without the table starts from a copy of the dataset's spend. Returns the
+    table, with the name of the file behind each restated row.
     """
     data, warehouse = Dataset(spark, folder), warehouse or Warehouse.scratch(spark)
-    _copy_if_absent(warehouse, load.SPEND, data.ad_spend(), Layout("date", "month"))
+    load.copy_if_absent(warehouse, RAW_SPEND, data.ad_spend, Layout("date", "month"))
     return corrections.restate_spend(warehouse, spend_records(data.spend_files()))
-
-
-def _copy_if_absent(warehouse: Warehouse, table: str, rows: DataFrame, layout: Layout) -> None:
-    if table not in warehouse.raw.open():
-        with warehouse.raw.change() as raw:
-            raw.write(table, rows, layout)

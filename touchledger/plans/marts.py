@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchledger.jobs import mart
 from touchledger.jobs.project import run_project
 from touchledger.operators import attribution, journeys, sessions, touchpoints
+from touchledger.operators.models import position_based
 from touchledger.sources.dataset import Dataset
 from touchledger.sources.warehouse import Warehouse
 
@@ -16,30 +17,49 @@ def build_mart(
     roi_from: str = mart.POSITION,
     resume: bool = False,
 ) -> DataFrame:
-    """Build and store all seven model tables, and return the channel ROI table."""
+    """Build and store all seven model tables, and return the channel ROI table.
+
+    The tables are sessions, conversions, touchpoints, the credit under three models, and ROI, which
+    rests on the credit table named by roi_from. They replace the earlier seven together, or not at
+    all. With resume, tables that a stopped build had finished from the same input are kept.
+
+    The ROI table has a row per day, channel and spend row, so it repeats the credit of a day with
+    several spend rows. To add figures up, use the dashboard plans, which count each once.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    _build(warehouse, folder, roi_from).run(resume)
+    mart.MartBuild(warehouse, Dataset(spark, folder), roi_from).run(resume)
     return warehouse.mart.read(mart.ROI)
 
 
 def publish_views(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish both reporting views, and return the one that stacks the three models' credit."""
+    """Publish the two views that a BI tool reads, and return the attribution view.
+
+    v_attribution stacks the three models' credit rows with the day of conversion; v_roi shows the
+    ROI table. Both follow the mart through rebuilds. An incomplete mart is built first.
+    """
     return mart.read_published(_published(spark, folder, warehouse), mart.ATTRIBUTION_VIEW)
 
 
 def verify_mart_counts(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Count the rows of the seven mart tables and both views; fail if one is missing."""
+    """Count the rows of the seven mart tables and both views, as a check after a build.
+
+    Fails if one of the nine is missing. Without a warehouse, a scratch mart is built to be counted.
+    """
     return mart.output_counts(warehouse or _published(spark, folder, None))
 
 
 def exports_to_roi(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Run the whole project from the two raw exports, and return the published ROI view."""
+    """Run the whole project from the two raw exports, and return the published ROI view.
+
+    Ingests both exports, loads the raw tables from the CSV files so written, builds the mart,
+    publishes its views and logs the size of every table.
+    """
     data, warehouse = Dataset(spark, folder), warehouse or Warehouse.scratch(spark)
     run_project(warehouse, data.campaign_export(), data.spend_export())
     return mart.read_published(warehouse, mart.ROI_VIEW)
@@ -51,17 +71,24 @@ def resume_mart_build(
     warehouse: Warehouse | None = None,
     stop_after: str = mart.TOUCHPOINTS,
 ) -> DataFrame:
-    """Build the mart in two runs, the second resuming the first, and tell which built what."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    _build(warehouse, folder).run(resume=True, through=stop_after)
-    _build(warehouse, folder).run(resume=True)
+    """Rehearse a restart: stop a build after one table, and finish it in a second run.
+
+    The second run knows only what the first has stored. Returns, per table, the run that wrote it
+    and its rows. After a real stop, use build_mart with resume.
+    """
+    data, warehouse = Dataset(spark, folder), warehouse or Warehouse.scratch(spark)
+    mart.MartBuild(warehouse, data).run(resume=True, through=stop_after)
+    mart.MartBuild(warehouse, data).run(resume=True)
     return mart.build_report(warehouse)
 
 
 def build_sessions(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store each user's sessions, split by a 30-minute pause or a change of campaign."""
+    """Store each user's sessions, split by a pause above 30 minutes or a change of campaign.
+
+    One row per session, with its first and last time and the channel of its first event.
+    """
     labelled = sessions.sessionize(Dataset(spark, folder).web_events())
     return _store(mart.SESSIONS, sessions.sessions(labelled.rows()), warehouse)
 
@@ -69,7 +96,10 @@ def build_sessions(
 def build_conversions(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store every signup and purchase with the session in which it happened."""
+    """Store every signup and purchase with the session in which it happened.
+
+    A conversion without user or time stays in the table, but has no session and earns no credit.
+    """
     labelled = sessions.sessionize(Dataset(spark, folder).web_events())
     return _store(mart.CONVERSIONS, sessions.conversions(labelled.rows()), warehouse)
 
@@ -77,7 +107,10 @@ def build_conversions(
 def build_touchpoints(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store, for every conversion, the sessions that led up to it, in order."""
+    """Store, for every conversion, the sessions that led up to it, in order.
+
+    These touches are all of the user's sessions that began no later, its own included.
+    """
     pairs = touchpoints.touch_pairs(journeys.from_events(Dataset(spark, folder).web_events()))
     return _store(mart.TOUCHPOINTS, touchpoints.touchpoints(pairs), warehouse)
 
@@ -85,7 +118,7 @@ def build_touchpoints(
 def attribution_first_touch(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store each conversion's whole credit for its earliest touch."""
+    """Store each conversion's whole credit for its earliest touch: what brought the user in."""
     credit = attribution.first_touch(Dataset(spark, folder).web_events())
     return _store(mart.FIRST, credit, warehouse)
 
@@ -93,29 +126,33 @@ def attribution_first_touch(
 def attribution_last_touch(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store each conversion's whole credit for its latest touch."""
+    """Store each conversion's whole credit for its latest touch: what closed the deal."""
     credit = attribution.last_touch(Dataset(spark, folder).web_events())
     return _store(mart.LAST, credit, warehouse)
 
 
 def attribution_position(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    first: float = 0.4,
+    middle: float = 0.2,
+    last: float = 0.4,
 ) -> DataFrame:
-    """Store each conversion's credit: 40% for either end, 20% for the touches between them."""
-    credit = attribution.by_position(Dataset(spark, folder).web_events())
-    return _store(mart.POSITION, credit, warehouse)
+    """Store each conversion's credit: 40% for either end, 20% for the touches between them.
 
-
-def _build(warehouse: Warehouse, folder: str, roi_from: str = mart.POSITION) -> mart.MartBuild:
-    data = Dataset(warehouse.spark, folder)
-    return mart.MartBuild(warehouse, data.web_events(), data.ad_spend(), roi_from)
+    One row per conversion and touch. Two touches share everything, and a lone one takes it all.
+    """
+    model = position_based(first, middle, last)
+    credit = attribution.by_position(Dataset(spark, folder).web_events(), model)
+    return _store(mart.POSITION, credit, warehouse)
 
 
 def _published(spark: SparkSession, folder: str, warehouse: Warehouse | None) -> Warehouse:
     """A warehouse with both views, over a mart that is built first if it is incomplete."""
     warehouse = warehouse or Warehouse.scratch(spark)
     if not set(mart.TABLES) <= set(warehouse.mart.open()):
-        _build(warehouse, folder).run(resume=True)
+        mart.MartBuild(warehouse, Dataset(spark, folder)).run(resume=True)
     mart.publish_views(warehouse)
     return warehouse
 

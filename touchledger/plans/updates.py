@@ -1,4 +1,4 @@
-"""Keeping derived tables current: from a feed, for a range of days, or from a stream."""
+"""Keeping derived tables current in batch: from a feed of corrections, or for a range of days."""
 
 from datetime import date
 
@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from touchledger.jobs import incremental
 from touchledger.sources.dataset import Dataset
 from touchledger.sources.warehouse import Warehouse
-from touchledger.streaming import events, journeys, totals
-from touchledger.streaming.batches import StreamJob
 
 
 def incremental_sessions(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Bring the stored sessions up to date with the event feed, recomputing only its users."""
+    """Bring the stored sessions up to date with the event feed, recomputing only its users.
+
+    The table is first built from the dataset's events if it is absent. Returns it, equal to a full
+    rebuild from the merged events. Run this before the feed is merged into those events.
+    """
     _, after = _apply_feed(incremental.SESSIONS, Dataset(spark, folder), warehouse)
     return after
 
@@ -22,7 +24,11 @@ def incremental_sessions(
 def incremental_attribution(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Bring stored credit up to date with the event feed, and show each cell before and after."""
+    """Bring stored position-based credit up to date with the event feed, and show what moved.
+
+    Only the feed's users are recomputed. Returns each day's and channel's credit before and after,
+    which explains why figures already reported have changed. Run this before the feed is merged.
+    """
     before, after = _apply_feed(incremental.CREDIT, Dataset(spark, folder), warehouse)
     return incremental.restatement(before, after)
 
@@ -34,66 +40,19 @@ def backfill_channel_roi(
     first_day: date = date(2021, 3, 1),
     last_day: date = date(2021, 3, 31),
 ) -> DataFrame:
-    """Rebuild a range of days in the stored daily ROI table, leaving all other days alone."""
+    """Rebuild a range of days in the stored daily ROI table, leaving all other days alone.
+
+    Touches before the range still earn credit. Returns the stored rows of those days.
+    """
     data, warehouse = Dataset(spark, folder), warehouse or Warehouse.scratch(spark)
     return incremental.backfill_roi(
         warehouse, data.web_events(), data.ad_spend(), first_day, last_day
     )
 
 
-def stream_event_load(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Load arriving event lines into a keyed table that absorbs resends and corrections."""
-    stored = _catch_up(events.EVENT_LOAD, Dataset(spark, folder), "event_feed", warehouse)
-    return stored.drop("line_no")
-
-
-def stream_sessions(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Keep sessions current while events arrive, however late."""
-    return _catch_up(journeys.LIVE_SESSIONS, Dataset(spark, folder), "web_events", warehouse)
-
-
-def stream_conversion_credit(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Keep each conversion's first and last touch current while events arrive."""
-    stored = _catch_up(journeys.LIVE_CONVERSIONS, Dataset(spark, folder), "web_events", warehouse)
-    return stored.drop("user_id", "event_ts")
-
-
-def stream_channel_roi(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Keep daily position-based ROI current while events arrive, against the stored spend."""
-    data = Dataset(spark, folder)
-    return _catch_up(journeys.live_roi(data.ad_spend()), data, "web_events", warehouse)
-
-
-def stream_hourly_traffic(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Keep hourly events, signups, purchases and revenue per source and medium current."""
-    return _catch_up(totals.HOURLY_TRAFFIC, Dataset(spark, folder), "web_events", warehouse)
-
-
-def stream_spend_totals(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Keep daily spend per channel current while spend files arrive, counting each once."""
-    return _catch_up(totals.SPEND_TOTALS, Dataset(spark, folder), "spend_files", warehouse)
-
-
 def _apply_feed(
     table: incremental.UserTable, data: Dataset, warehouse: Warehouse | None
 ) -> tuple[DataFrame, DataFrame]:
     """A table before and after the feed; it is first built from the events if it is absent."""
     warehouse = warehouse or Warehouse.scratch(data.spark)
-    before = table.read_or_build(warehouse, data.web_events())
-    return before, table.apply_feed(warehouse, data.web_events(), data.event_feed())
-
-
-def _catch_up(job: StreamJob, data: Dataset, table: str, warehouse: Warehouse | None) -> DataFrame:
-    return job.catch_up(warehouse or Warehouse.scratch(data.spark), data.stream(table))
+    return table.apply_feed(warehouse, data.web_events(), data.event_feed())

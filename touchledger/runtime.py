@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
 
 import pyarrow as pa
@@ -28,6 +29,26 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Setting:
+    """A whole number in the Spark configuration that tunes execution and changes no result."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in this session."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# A user with no more rows than this is never spread over several tasks.
+HEAVY_USER_ROWS = Setting("spark.touchledger.heavyUserRows", 50_000)
+# The largest measured size at which the lookup side of a join is broadcast.
+BROADCAST_BYTES = Setting("spark.touchledger.broadcastBytes", 64 * 1024 * 1024)
+# How many conversions and how many touches of one user are paired in one go.
+TILE_SIZE = Setting("spark.touchledger.tileSize", 256)
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``settings`` override them."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}

@@ -32,6 +32,8 @@ WEB_EVENTS = StructType(
     ]
 )
 EVENT_FIELDS = tuple(WEB_EVENTS.fieldNames())
+# The fields of an event that sessions and credit depend on.
+JOURNEY_FIELDS = ("event_id", "user_id", "event_ts", "event_type", *CHANNEL, "revenue")
 
 AD_SPEND = StructType(
     [StructField("date", DateType()), *text_fields(*CHANNEL), StructField("cost", MONEY)]

@@ -1,6 +1,7 @@
 """A dataset folder: the six input tables, each as ``<name>.parquet`` (a file or a folder).
 
 The four text tables may lie there as ``<name>.csv`` instead, again a file or a folder of files.
+A warehouse serves as a dataset too: its raw tables stand for ``web_events`` and ``ad_spend``.
 """
 
 from collections.abc import Callable
@@ -12,10 +13,12 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from touchledger.schemas import AD_SPEND, EVENT_LINES, SPEND_FILES, WEB_EVENTS
 from touchledger.sources import csv_files
-from touchledger.sources.files import Folder
+from touchledger.sources.files import Folder, fingerprint
+from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Tables, Warehouse
 
 STORED_SPEND = StructType([StructField("spend_date", DateType()), *AD_SPEND.fields[1:]])
 
+_RAW_TABLES = {"web_events": RAW_EVENTS, "ad_spend": RAW_SPEND}
 _STREAM_SCHEMAS = {"web_events": WEB_EVENTS, "event_feed": EVENT_LINES, "spend_files": SPEND_FILES}
 
 
@@ -28,12 +31,16 @@ class Dataset:
 
     def web_events(self) -> DataFrame:
         """The typed events, keyed by ``event_id``."""
-        return self.spark.read.schema(WEB_EVENTS).parquet(self._parquet("web_events"))
+        return self._typed_table("web_events", WEB_EVENTS)
 
     def ad_spend(self) -> DataFrame:
-        """The typed spend; it has no key. The stored ``spend_date`` is called ``date``."""
-        stored = self.spark.read.schema(STORED_SPEND).parquet(self._parquet("ad_spend"))
-        return stored.withColumnRenamed("spend_date", "date")
+        """The typed spend; it has no key. A stored ``spend_date`` is called ``date``."""
+        return self._typed_table("ad_spend", STORED_SPEND).withColumnRenamed("spend_date", "date")
+
+    def version(self) -> str:
+        """A text that is the same only as long as the files of both typed tables are."""
+        paths = [path for table in _RAW_TABLES for path in self._typed_paths(table)]
+        return fingerprint(self.spark, paths)
 
     def event_feed(self) -> DataFrame:
         """Delivered lines of event files, as text."""
@@ -55,7 +62,7 @@ class Dataset:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of ``web_events``, ``event_feed`` or ``spend_files`` as they arrive."""
-        if not Folder(self.spark, self.folder).exists(f"{table}.parquet"):
+        if not self._has(f"{table}.parquet"):
             raise FileNotFoundError(f"{self.folder} holds no {table}.parquet")
         reader = self.spark.readStream.schema(_STREAM_SCHEMAS[table])
         if files_per_batch is not None:
@@ -66,12 +73,30 @@ class Dataset:
     def _parquet(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
+    def _has(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).exists(name)
+
+    def _typed_table(self, table: str, schema: StructType) -> DataFrame:
+        if self._has(f"{table}.parquet"):
+            return self.spark.read.schema(schema).parquet(self._parquet(table))
+        return self._raw_tables(table).read(_RAW_TABLES[table])
+
+    def _typed_paths(self, table: str) -> list[str]:
+        if self._has(f"{table}.parquet"):
+            return [self._parquet(table)]
+        return self._raw_tables(table).folders(_RAW_TABLES[table])
+
+    def _raw_tables(self, wanted: str) -> Tables:
+        raw = Warehouse(self.spark, self.folder).raw.open()
+        if _RAW_TABLES[wanted] not in raw:
+            raise FileNotFoundError(f"{self.folder} holds neither {wanted}.parquet nor a raw table")
+        return raw
+
     def _text_table(
         self, table: str, read_csv: Callable[[SparkSession, str], DataFrame]
     ) -> DataFrame:
-        folder = Folder(self.spark, self.folder)
-        if folder.exists(f"{table}.parquet"):
+        if self._has(f"{table}.parquet"):
             return self.spark.read.parquet(self._parquet(table))
-        if folder.exists(f"{table}.csv"):
-            return read_csv(self.spark, folder.path(f"{table}.csv"))
+        if self._has(f"{table}.csv"):
+            return read_csv(self.spark, f"{self.folder.rstrip('/')}/{table}.csv")
         raise FileNotFoundError(f"{self.folder} holds neither {table}.parquet nor {table}.csv")

@@ -1,7 +1,17 @@
 """Small files and listings on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+from touchledger.functions.metrics import checksum
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A text that changes if a file under these paths comes, goes or is rewritten; opens none."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.agg(checksum(["path", "length", "modificationTime"])).first()[0]
+
 
 class Folder:
     """A folder on Hadoop-compatible storage. Names are relative to it."""

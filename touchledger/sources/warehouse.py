@@ -32,6 +32,9 @@ CSV = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+RAW_EVENTS, RAW_SPEND = "raw_web_events", "ad_spend"
+
+# The one period of a table without partitions, and that of rows without a date.
 WHOLE, UNDATED = "whole", "undated"
 
 _MANIFESTS = "_manifests"
@@ -45,6 +48,10 @@ class Layout:
     column: str | None = None
     unit: str = "week"
 
+    def __post_init__(self) -> None:
+        if self.unit not in ("day", "week", "month"):
+            raise ValueError(f"a period is a day, a week or a month, not a {self.unit}")
+
     def period(self) -> Column:
         """The partition of a row, named by its first day."""
         if self.column is None:
@@ -53,6 +60,15 @@ class Layout:
         first_day = day if self.unit == "day" else F.trunc(day, self.unit)
         return F.coalesce(first_day.cast("string"), F.lit(UNDATED))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each period gets few files, yet a large one many tasks."""
+        if self.column is None:
+            return rows
+        return rows.withColumn("period", self.period()).hint("rebalance", "period").drop("period")
+
+
+UNPARTITIONED = Layout()
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -75,6 +91,7 @@ class Tables:
         stored = json.loads(self._root.read_text(f"{folder}/{latest}")) if latest else {}
         self.version: int = stored.get("version", 0)
         self.notes: dict = stored.get("notes", {})
+        self._views: dict[str, str] = stored.get("views", {})
         self._entries = {
             name: Entry(entry["schema"], Layout(**entry["layout"]), entry["parts"])
             for name, entry in stored.get("tables", {}).items()
@@ -87,7 +104,13 @@ class Tables:
     def __iter__(self) -> Iterator[str]:
         return iter(list(self._entries))
 
+    def require(self, *names: str) -> None:
+        """Fail unless there is a table or view of each name."""
+        if missing := [name for name in names if name not in self and name not in self._views]:
+            raise LookupError(f"{self._namespace.location} lacks {', '.join(missing)}")
+
     def layout(self, table: str) -> Layout:
+        """How the table is partitioned."""
         return self._entry(table).layout
 
     def periods(self, table: str, since: date | None = None) -> list[str]:
@@ -97,6 +120,7 @@ class Tables:
         return periods[max(len(earlier) - 1, 0) :]
 
     def folders(self, table: str, periods: Collection[str] | None = None) -> list[str]:
+        """Where the files of the table, or of some of its periods, lie."""
         parts = self._entry(table).parts
         wanted = [period for period in parts if periods is None or period in periods]
         return [self._root.path(folder) for period in wanted for folder in parts[period]]
@@ -108,27 +132,33 @@ class Tables:
             return empty_frame(self.spark, schema)
         return self.spark.read.load(folders, schema=schema, **self._namespace.options)
 
-    def create(self, table: str, schema: StructType, layout: Layout = Layout()) -> None:
+    def create(self, table: str, schema: StructType, layout: Layout = UNPARTITIONED) -> None:
         """Create an empty table, unless there is one of this name."""
         self._entries.setdefault(table, Entry(schema.jsonValue(), layout, {}))
 
-    def write(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+    def write(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
         """Replace all rows of a table. ``layout`` counts only if the table is new."""
         self.create(table, rows.schema, layout)
         self.write_periods(table, rows, self.periods(table))
 
-    def write_periods(self, table: str, rows: DataFrame, periods: Collection[str]) -> None:
-        """Empty the named periods and add ``rows``. No other file is touched."""
+    def write_periods(
+        self, table: str, rows: DataFrame, periods: Collection[str], gather: bool = True
+    ) -> None:
+        """Empty the named periods and add ``rows``. No other file is touched.
+
+        Rows that already lie roughly in order of time need not be shuffled to ``gather`` them.
+        """
         entry = self._entry(table)
+        written = self._store(table, entry.layout.gather(rows) if gather else rows)
         parts = {period: old for period, old in entry.parts.items() if period not in periods}
-        for period, folder in self._store(table, rows).items():
+        for period, folder in written.items():
             parts[period] = [*parts.get(period, []), folder]
         self._entries[table] = replace(entry, parts=parts)
 
-    def append(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
-        """Add rows, and compact the periods that have come to lie in many folders."""
-        self.create(table, rows.schema, layout)
-        self.write_periods(table, rows, ())
+    def append(self, table: str, arrivals: DataFrame, layout: Layout = UNPARTITIONED) -> None:
+        """Add rows as they came, and compact the periods that now lie in many folders."""
+        self.create(table, arrivals.schema, layout)
+        self.write_periods(table, arrivals, (), gather=False)
         parts = self._entry(table).parts
         scattered = [period for period in parts if len(parts[period]) > _FOLDERS_PER_PERIOD]
         if scattered:
@@ -142,6 +172,10 @@ class Tables:
         """Leave a table out of the next manifest; its files stay."""
         self._entries.pop(table, None)
 
+    def define_view(self, name: str, query: str) -> None:
+        """Define or replace a view in the catalog; ``{table}`` in its SQL stands for a table."""
+        self._views[name] = query
+
     def commit(self) -> None:
         """Make all changes visible at once, then point the catalog at the tables."""
         with self._committing:
@@ -159,7 +193,7 @@ class Tables:
 
     def _contents(self) -> dict:
         tables = {name: asdict(entry) for name, entry in dict(self._entries).items()}
-        return {"notes": dict(self.notes), "tables": tables}
+        return {"notes": dict(self.notes), "tables": tables, "views": dict(self._views)}
 
     def _entry(self, table: str) -> Entry:
         if table not in self._entries:
@@ -172,14 +206,14 @@ class Tables:
     def _store(self, table: str, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder, and tell where each period now lies."""
         schema, layout, options = self._schema(table), self.layout(table), self._namespace.options
-        if rows.schema.simpleString() != schema.simpleString():
-            raise ValueError(f"{table} is {schema.simpleString()}, not {rows.schema.simpleString()}")
+        declared, offered = schema.simpleString(), rows.schema.simpleString()
+        if offered != declared:
+            raise ValueError(f"{table} is {declared}, not {offered}")
         folder = f"{self._namespace.name}/{table}/{unique_name('rows')}"
         if layout.column is None:
             rows.write.save(self._root.path(folder), **options)
             return {WHOLE: folder}
-        # Rebalancing gives each period few files, yet spreads a large period over many tasks.
-        dated = rows.withColumn("period", layout.period()).hint("rebalance", "period")
+        dated = rows.withColumn("period", layout.period())
         dated.write.save(self._root.path(folder), partitionBy="period", **options)
         written = self._root.matching(f"{folder}/period=*")
         return {name.removeprefix("period="): f"{folder}/{name}" for name in written}
@@ -197,6 +231,9 @@ class Tables:
                 self._root.make(empty)
                 folders = [self._root.path(empty)]
             catalog.point_table(self.spark, name, schema, folders)
+        names = {table: f"{database}.{table}" for table in self}
+        for view, query in self._views.items():
+            catalog.define_view(self.spark, f"{database}.{view}", query.format(**names))
 
 
 @dataclass(frozen=True)
@@ -211,6 +248,7 @@ class Namespace:
 
     @property
     def location(self) -> str:
+        """The namespace's folder."""
         return self.root.path(self.name)
 
     def open(self) -> Tables:
@@ -218,6 +256,7 @@ class Namespace:
         return Tables(self)
 
     def read(self, table: str) -> DataFrame:
+        """One table as it is now."""
         return self.open().read(table)
 
     @contextmanager
@@ -251,6 +290,11 @@ class Warehouse:
         name = unique_name("scratch")
         return cls(spark, f"{shared_folder(spark)}/touchledger/{name}", f"{name}_")
 
+    def register(self) -> None:
+        """Name the raw and mart tables and views in a catalog that doesn't know them yet."""
+        for namespace in (self.raw, self.mart):
+            namespace.open().commit()
+
     def namespace(self, name: str) -> Namespace:
         """A further namespace of Parquet tables, for a job that keeps its own."""
         return Namespace(self.spark, self.root, name, None, PARQUET)

@@ -46,9 +46,9 @@ class StreamJob:
             .start()
         )
 
-    def catch_up(self, warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
-        """Absorb all that has arrived since the last run, stop, and return the result table."""
-        self.start(warehouse, arrivals).awaitTermination()
+    def run(self, warehouse: Warehouse, arrivals: DataFrame, every: str | None = None) -> DataFrame:
+        """Like ``start``, but wait until the stream ends and return the result table."""
+        self.start(warehouse, arrivals, every).awaitTermination()
         with warehouse.namespace(self.name).change() as tables:
             if self.result not in tables:
                 nothing = warehouse.spark.createDataFrame([], arrivals.schema)

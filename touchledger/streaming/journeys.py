@@ -20,7 +20,7 @@ from touchledger.operators.credit import total_by
 from touchledger.operators.histories import Histories
 from touchledger.operators.joins import as_lookup, stack
 from touchledger.runtime import checkpoint, concurrently
-from touchledger.schemas import CELL, CHANNEL
+from touchledger.schemas import CELL, CHANNEL, JOURNEY_FIELDS
 from touchledger.sources.warehouse import Layout, Tables
 from touchledger.streaming.batches import StreamJob
 
@@ -60,8 +60,7 @@ class _Change:
 
 
 def _trackable_events(events: DataFrame) -> DataFrame:
-    columns = ("event_id", "user_id", "event_ts", "event_type", *CHANNEL, "revenue")
-    return events.where(is_trackable()).select(*columns)
+    return events.where(is_trackable()).select(*JOURNEY_FIELDS)
 
 
 def _sessions_of(events: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def _absorb_sessions(tables: Tables, batch: DataFrame) -> _Change | None:
     if SESSIONS not in tables:
         concurrently(
             tables.spark,
-            lambda: tables.write(EVENTS, batch, Layout("event_ts")),
+            lambda: tables.append(EVENTS, batch, Layout("event_ts")),
             lambda: tables.write(SESSIONS, _sessions_of(batch), Layout("session_end")),
         )
         return None

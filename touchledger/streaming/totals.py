@@ -1,10 +1,12 @@
 """Running totals of traffic and spend. A batch is summed first and then added to its periods."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import is_conversion, is_purchase, is_signup, money_sum
-from touchledger.functions.times import hour_start
+from touchledger.functions.times import period_start
 from touchledger.jobs.merging import add_to_totals
 from touchledger.operators import deliveries
 from touchledger.runtime import checkpoint, concurrently
@@ -19,7 +21,7 @@ _HOUR = ("hour_start", "utm_source", "utm_medium")
 
 def _timed_events(events: DataFrame) -> DataFrame:
     timed = events.where(F.col("event_ts").isNotNull())
-    hourly = timed.withColumn("hour_start", hour_start(F.col("event_ts")))
+    hourly = timed.withColumn("hour_start", period_start(F.col("event_ts"), timedelta(hours=1)))
     return hourly.select(*_HOUR, "event_type", "revenue")
 
 

@@ -9,11 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchledger.functions.metrics import is_purchase, money_sum, ratio
 from touchledger.learning.scaling import varies
 from touchledger.operators.joins import stack
-from touchledger.runtime import checkpoint, small_frame
+from touchledger.runtime import checkpoint, empty_frame, small_frame
 
 PENALTY = 0.1
 CARRY_OVER = 0.5
@@ -22,6 +23,9 @@ CARRY_OVER = 0.5
 _MEMORY_DAYS = 64
 # The most features for which Spark solves a regression directly.
 _DIRECT_FEATURES = 4096
+_RESULT = (
+    "utm_source string, cost decimal(28,2), coefficient double, contribution double, roas double"
+)
 
 
 def media_mix(events: DataFrame, spend: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -33,7 +37,8 @@ def media_mix(events: DataFrame, spend: DataFrame, penalty: float = PENALTY) ->
     earned = money_sum(F.when(is_purchase(), F.col("revenue"))).cast("double").alias("label")
     daily = checkpoint(events.groupBy(F.col("event_ts").cast("date").alias("date")).agg(earned))
     first_day, last_day = daily.agg(F.min("date"), F.max("date")).first()
-    first_day, last_day = first_day or date.max, last_day or date.min
+    if first_day is None:
+        return empty_frame(events.sparkSession, StructType.fromDDL(_RESULT))
     feature = F.concat(F.lit("spend on "), "utm_source").alias("feature")
     costs = checkpoint(
         spend.where(F.col("date").between(first_day, last_day) & F.col("utm_source").isNotNull())
@@ -52,7 +57,7 @@ def media_mix(events: DataFrame, spend: DataFrame, penalty: float = PENALTY) ->
 
 def _features(costs: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The ``value`` of every ``feature`` on every ``date``."""
-    calendar = F.sequence(F.lit(first_day), F.lit(max(first_day, last_day)))
+    calendar = F.sequence(F.lit(first_day), F.lit(last_day))
     every_day = F.explode(calendar).alias("date")
     lag = F.explode(F.sequence(F.lit(0), F.lit(_MEMORY_DAYS))).alias("lag")
     carried = costs.select("*", lag).select(

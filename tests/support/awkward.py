@@ -28,7 +28,7 @@ CHANNELS = [
 KINDS = ["page_view"] * 5 + ["purchase", "purchase", "signup", "add_to_cart", "Purchase", None]
 AMOUNTS = [None, None, "0", "-12.50", "0.01", "19.99", "250", "1204.55"]
 PAGES = [None, "", "https://shop.example/", "https://shop.example/A?x=1#y", "/b#c?d", "?q"]
-REFERRERS = [None, "", "blog.example/a", "HTTPS://Blog.Example:8/a", "a://", "x?u=https://y.example"]
+REFERRERS = [None, "", "blog.example/a", "HTTPS://Blog.Example:8/a", "a://", "x?u=ftp://y.example"]
 # The night of March 14 has no 2 o'clock in the tests' time zone.
 NIGHTS = ["01-04", "01-31", "02-01", "02-03", "03-01", "03-02", "03-14", "03-31", "04-01"]
 
@@ -39,9 +39,13 @@ NUMBERS = [
 ]
 DAYS = [
     None, "", "n/a", "2021-01-01", "2021-01-01", "2021-01-01", "2021-03-14", "2021-02-29",
-    "2021-1-1", "01/02/2021", " 2021-01-01", "2021-01-01 00:00:00",
+    "2021-1-1", "01/02/2021", " 2021-01-01", "2021-01-01 00:00:00", "0001-01-01", "1582-10-10",
+    "9999-12-31",
+]
+TIMES = [
+    "2021-03-14 02:30:00", "2021-03-01T10:00:00", "2021-03-01 24:00:00", "2021-03-01", "NA",
+    "0001-01-01 00:00:00", "1899-12-30 00:00:00", "9999-12-31 23:59:59.999999",
 ]
-TIMES = ["2021-03-14 02:30:00", "2021-03-01T10:00:00", "2021-03-01 24:00:00", "2021-03-01", "NA"]
 NAMES = [
     None, "", " ", "None", "NONE", "Null", "N/A", "nan", "Facebook", "\tGOOGLE\u00a0", "(direct)",
     "Email", "LinkedIn", "TikTok", "Organic/Brand", "E-mail | Promo", "Social email", "Influencer",

@@ -39,7 +39,7 @@ DEFINITIONS = {
     for name in PLANS
     if files("touchledger.plans").joinpath(f"sql/{RENAMED.get(name, name)}.sql").is_file()
 }
-WITH_ROUNDED_RATIOS = ("build_mart", "exports_to_roi")
+WITH_ROUNDED_RATIOS = ("build_mart", "channel_roi", "exports_to_roi")
 
 # Settings under which a few hundred rows take the paths that are meant for billions.
 EXECUTIONS = {

@@ -61,7 +61,7 @@ def test_removal_effects_equal_solving_the_chain_without_each_source(spark, shop
         for source in {source for path, _ in journeys for source in path}
     }
     per_effect = buyers / sum(effects.values())
-    expected = {key: approx((value, value * per_effect), abs=1e-9) for key, value in effects.items()}
+    expected = {key: approx((lost, lost * per_effect), abs=1e-9) for key, lost in effects.items()}
     rows = rows_of(estimates.markov_attribution(spark, shop))
     assert {row[0]: row[1:] for row in rows} == expected
 
@@ -169,7 +169,8 @@ def test_reallocated_budgets_equal_a_bisection_on_the_marginal_return(spark, sho
     low, high = 1e-9, 1e9
     for _ in range(200):
         margin = math.sqrt(low * high)
-        budget = (both.revenue**2 / both.cost / (2 * margin) ** 2).clip(both.cost / 2, both.cost * 2)
+        unbounded = both.revenue**2 / both.cost / (2 * margin) ** 2
+        budget = unbounded.clip(both.cost / 2, both.cost * 2)
         low, high = (margin, high) if budget.sum() > both.cost.sum() else (low, margin)
     both = both.assign(new_cost=budget, new_revenue=both.revenue * np.sqrt(budget / both.cost))
     expected = both.drop(columns="cost").reset_index().itertuples(index=False, name=None)

@@ -36,7 +36,8 @@ def test_campaign_csv_is_ingested_by_its_headers(spark, warehouse, tmp_path, cap
         ("10", datetime(2021, 1, 1, 0, 0), "purchase", "radio", "unknown_campaign"),
         ("9", datetime(2021, 1, 1, 0, 7), "signup", "meta", "spring_sale"),
     ]
-    assert (md5(b"9|2021-01-01 00:07:00|spring_sale").hexdigest(),) in rows_of(done.rows, "event_id")
+    digest = md5(b"9|2021-01-01 00:07:00|spring_sale").hexdigest()
+    assert (digest,) in rows_of(done.rows, "event_id")
     assert "lacks the columns email_clicks, advertising_platform" in caplog.text
     assert "kept 2 of 3 rows" in caplog.text
     (written,) = Path(done.folder.removeprefix("file:")).glob("*.csv")
@@ -52,6 +53,12 @@ def test_spend_csv_without_costs_costs_nothing_and_replaces_the_last(spark, ware
     ]
 
 
+def test_quoted_values_may_span_lines(spark, warehouse, tmp_path):
+    (tmp_path / "spend_export.csv").write_text('Campaign_Type,Date\n"Two\nLines",2021-01-01\n')
+    spend = loading.ingest_spend_export(spark, str(tmp_path), warehouse, multiline=True)
+    assert rows_of(spend, "utm_campaign") == [("two_lines",)]
+
+
 def test_an_absent_export_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="campaign_export"):
         loading.ingest_campaign_export(spark, str(tmp_path))

@@ -48,6 +48,13 @@ def test_only_outsized_users_are_heavy(spark, cramped, awkward_shop):
     assert set(heavy.sizes) == {"bot", "terminal"}
 
 
+def test_a_calm_user_is_thinned_while_a_restless_one_stays_heavy(cramped, awkward_shop):
+    events = Dataset(cramped, awkward_shop).web_events()
+    rows, heavy = thin_out(events, sessions.SESSION_TIMEOUT)
+    assert rows.count() < rows.agg(F.sum("events")).first()[0] == events.count()
+    assert set(heavy.sizes) == {"bot"}
+
+
 @pytest.mark.parametrize("within", [(), ("colour",)])
 def test_measures_over_slices_equal_plain_windows(cramped, within):
     random, size = Random(1), 900
@@ -64,8 +71,8 @@ def test_measures_over_slices_equal_plain_windows(cramped, within):
     measures["Next"] = histories.Next(F.struct("value"))
     sliced, plain = Histories.of(rows, ["place"]), Histories.of(rows, ["place"], HeavyUsers({}, 1))
     assert sliced.heavy.count() > size / 2
-    results = [way.scan(within, **measures).attach(within, top=F.max("value")) for way in (sliced, plain)]
-    assert_same_rows(*[result.rows() for result in results])
+    scanned = [way.scan(within, **measures) for way in (sliced, plain)]
+    assert_same_rows(*[way.attach(within, top=F.max("value")).rows() for way in scanned])
 
 
 @pytest.mark.parametrize("user", ["terminal", None])

@@ -50,7 +50,8 @@ def test_late_events_join_and_split_sessions(spark, warehouse, tmp_path):
 
     def sessions_after(*arrived):
         deliver(folder, "web_events", arrived)
-        return rows_of(streams.stream_sessions(spark, folder, warehouse), "entry_event_id", "events")
+        sessions = streams.stream_sessions(spark, folder, warehouse)
+        return rows_of(sessions, "entry_event_id", "events")
 
     assert sessions_after(*ends) == [("a", 1), ("c", 1)]
     assert sessions_after(event("b", "u", "2021-01-04 00:00")) == [("a", 3)]

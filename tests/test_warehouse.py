@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.results import rows_of
 from touchledger.runtime import shared_folder, small_frame
-from touchledger.sources.warehouse import Layout, Warehouse
+from touchledger.sources.warehouse import UNDATED, Layout, Warehouse
 
 JANUARY, FEBRUARY = date(2021, 1, 5), date(2021, 2, 5)
 MONTHLY = Layout("day", "month")
@@ -53,7 +53,7 @@ def test_rows_of_another_schema_are_refused(spark, warehouse, days):
 def test_rewriting_a_period_spares_the_files_of_the_others(warehouse, days):
     tables = warehouse.raw.open()
     tables.write("days", days(JANUARY, FEBRUARY, None), MONTHLY)
-    spared = tables.folders("days", ["2021-01-01", "undated"])
+    spared = tables.folders("days", ["2021-01-01", UNDATED])
     tables.write_periods("days", days(date(2021, 2, 9)), ["2021-02-01"])
     assert set(spared) < set(tables.folders("days"))
     assert rows_of(tables.read("days")) == [(None,), (JANUARY,), (date(2021, 2, 9),)]

@@ -133,6 +133,13 @@ def test_headline_figures_count_credit_and_cost_once(spark, folder):
     assert figures == approx((5, 3, 170, 50, 10, 50 / 3, 3.4))
 
 
+def test_roi_under_a_single_touch_model_has_only_credited_cells(spark, folder):
+    roi = dashboards.channel_roi(spark, folder, "first_touch").where("date = '2024-01-02'")
+    assert rows_of(roi, "utm_source", "revenue") == [("google", 50), ("tiktok", 20)]
+    with pytest.raises(ValueError, match="must be one of"):
+        dashboards.channel_roi(spark, folder, "best_touch")
+
+
 def test_filters_can_be_switched_off(spark, folder):
     meta = dashboards.sliced_roi(spark, folder, None, None, ["meta"], None, None)
     assert [row[0] for row in rows_of(meta, "conversions")] == approx([0.2 / 3, 0.2 / 3, 0.3, 0.5])

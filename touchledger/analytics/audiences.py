@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.functions.metrics import is_conversion, is_trackable, ratio
+from touchledger.functions.metrics import is_trackable, ratio
 from touchledger.functions.times import seconds_between, week_start
-from touchledger.operators.histories import First, Histories
+from touchledger.operators import journeys
 from touchledger.operators.numbering import number_in_order
 from touchledger.runtime import checkpoint, shuffle_partitions
 
@@ -76,19 +76,16 @@ def source_overlap(events: DataFrame) -> DataFrame:
 
 def conversion_lag(events: DataFrame) -> DataFrame:
     """Percentiles of the seconds from a user's first event to a conversion, by first source."""
-    kind = F.when(is_conversion(), F.col("event_type")).alias("conversion_type")
-    narrow = events.where(is_trackable()).select(
-        "user_id", "event_ts", "event_id", "utm_source", kind
-    )
-    histories = Histories.of(narrow, ("event_ts", "event_id")).scan(
-        entry=First(F.struct("event_ts", "utm_source"))
-    )
-    lag = seconds_between(F.col("entry.event_ts"), F.col("event_ts")).cast("double")
+    labels = ("utm_source", "session_start")
+    steps = journeys.from_events(journeys.with_session_start(events), labels)
+    lag = seconds_between(F.col("first_touch.session_start"), F.col("event_ts")).cast("double")
     lags = F.percentile_approx(lag, [rank / 100 for rank in LAG_PERCENTILES], _RANK_ACCURACY)
     return (
-        histories.where(F.col("conversion_type").isNotNull())
-        .rows()
-        .groupBy(F.col("entry.utm_source").alias("utm_source"), "conversion_type")
+        journeys.conversion_steps(steps)
+        .groupBy(
+            F.col("first_touch.utm_source").alias("utm_source"),
+            F.col("event_type").alias("conversion_type"),
+        )
         .agg(
             F.count("*").alias("conversions"),
             *[lags[at].alias(f"p{rank}_seconds") for at, rank in enumerate(LAG_PERCENTILES)],

@@ -73,7 +73,8 @@ def credit_without(events: DataFrame, users: DataFrame) -> DataFrame:
     }
     bookings = touch_credit(journeys.through_last_conversion(journeys.from_events(events)), shares)
     per_user = bookings.map(lambda rows: total_by(rows, shares, "user_id", *CHANNEL)).rows()
-    marked = per_user.join(users.select("user_id", F.lit(True).alias("excluded")), "user_id", "left")
+    excluded = users.select("user_id", F.lit(True).alias("excluded"))
+    marked = per_user.join(excluded, "user_id", "left")
     kept = {
         name.replace("_all", "_kept"): F.when(F.col("excluded").isNull(), F.col(name))
         for name in shares
@@ -91,15 +92,15 @@ def assisted_conversions(events: DataFrame) -> DataFrame:
     steps = journeys.through_last_conversion(journeys.from_events(events)).scan(
         earned=Total(earned), earnings=Overall(earned)
     )
-    to_come = F.when(at_touch(), F.col("conversions") - F.col("converted"))
     is_first = F.col("last_touch").isNull()
+    to_come = F.when(at_touch() & ~is_first, F.col("conversions") - F.col("converted"))
 
     def per_user(rows: DataFrame) -> DataFrame:
         return rows.groupBy("user_id", F.coalesce("last_touch", "touch").alias("channel")).agg(
             F.max(F.when(is_first, F.col("conversions"))).alias("opened"),
             F.count_if(at_conversion()).alias("closed"),
-            F.max(F.when(~is_first, to_come)).alias("assisted"),
-            F.max_by(F.col("earnings") - F.col("earned"), F.when(~is_first, to_come)).alias("worth"),
+            F.max(to_come).alias("assisted"),
+            F.max_by(F.col("earnings") - F.col("earned"), to_come).alias("worth"),
         )
 
     counts = [count_sum(name).alias(name) for name in ("opened", "closed", "assisted")]

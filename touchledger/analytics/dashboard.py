@@ -88,7 +88,8 @@ def roi_by_model(
     shares = {}
     for model in models:
         shares |= roi_shares(model, f"{model.name}_")
-    side_by_side = total_by(daily_credit(journeys.from_events(events), shares).rows(), shares, *CELL)
+    bookings = daily_credit(journeys.from_events(events), shares)
+    side_by_side = total_by(bookings.rows(), shares, *CELL)
 
     def figures(model: Model) -> Column:
         credit = [F.col(f"{model.name}_{name}").alias(name) for name in roi.CREDIT]

@@ -27,11 +27,11 @@ log = logging.getLogger(__name__)
 def missing_spend_columns(files: DataFrame) -> DataFrame:
     """One row per spend file and expected column that its header lacks; warns if there are any."""
     lacking = F.array(*[F.when(F.col("at")[name] == 0, name) for name in SPEND_FIELDS])
-    missing = header_positions(files).select("file_name", F.explode(lacking).alias("missing_column"))
-    missing = checkpoint(missing.dropna())
+    each_lacking = F.explode(lacking).alias("missing_column")
+    missing = checkpoint(header_positions(files).select("file_name", each_lacking).dropna())
     summary = missing.groupBy("missing_column").agg(F.count("*"), F.min("file_name"))
-    for column, count, example in sorted(summary.collect()):
-        log.warning("the column %s is missing in %d spend files, such as %s", column, count, example)
+    for column, count, first in sorted(summary.collect()):
+        log.warning("the column %s is missing in %d spend files, such as %s", column, count, first)
     return missing
 
 
@@ -113,7 +113,8 @@ def campaign_names(campaign_export: DataFrame, spend_export: DataFrame) -> DataF
     """Every raw campaign spelling, its normalised name, and how many spellings share that name."""
     raw_name = field("campaign_type").alias("raw_name")
     spellings = _lines_per_export(campaign_export.select(raw_name), spend_export.select(raw_name))
-    names = checkpoint(spellings.withColumn("utm_campaign", channels.utm_campaign(F.col("raw_name"))))
+    normalised = channels.utm_campaign(F.col("raw_name"))
+    names = checkpoint(spellings.withColumn("utm_campaign", normalised))
     sizes = names.groupBy("utm_campaign").agg(F.count("*").alias("spellings"))
     return names.join(as_lookup(sizes), "utm_campaign").select(
         "raw_name", "utm_campaign", "campaign_lines", "spend_lines", "spellings"
@@ -138,7 +139,7 @@ def channel_names(campaign_export: DataFrame, spend_export: DataFrame) -> DataFr
 
 
 def currency_repairs(spend_export: DataFrame) -> DataFrame:
-    """The costs that the ingest can't read and counts as 0, with their value if they are currency."""
+    """The costs that the ingest can't read and counts as 0, valued if they are currency text."""
     text = F.col("acquisition_cost")
     return spend_export.where(is_unreadable("acquisition_cost", read_number)).select(
         "line_no", text.alias("raw_cost"), read_currency(text).alias("cost")
@@ -150,7 +151,8 @@ def _long_form(name: str, export: DataFrame) -> DataFrame:
     columns = [column for column in export.columns if column != "line_no"]
     values = export.unpivot([], columns, "column_name", "value").withColumn("lines", F.lit(1))
     headers = small_frame(export.sparkSession, "column_name string", column_name=columns)
-    return stack(values, headers.withColumn("lines", F.lit(0))).withColumn("export_name", F.lit(name))
+    rows = stack(values, headers.withColumn("lines", F.lit(0)))
+    return rows.withColumn("export_name", F.lit(name))
 
 
 def _lines_per_export(contacts: DataFrame, bookings: DataFrame) -> DataFrame:

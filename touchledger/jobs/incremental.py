@@ -11,7 +11,6 @@ from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchledger.jobs.corrections import EventChanges
 from touchledger.jobs.merging import Scope, keyed_by, replace_if_changed

@@ -5,19 +5,18 @@ finished build moves into the mart, all seven tables at once.
 """
 
 import logging
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.metrics import PURCHASE, is_conversion
+from touchledger.functions.metrics import is_conversion
 from touchledger.operators import journeys, roi, sessions, touchpoints
 from touchledger.operators.attribution import credit_rows
-from touchledger.operators.credit import total_by
 from touchledger.operators.joins import stack
 from touchledger.operators.models import FIRST_TOUCH, LAST_TOUCH, POSITION_BASED
 from touchledger.runtime import checkpoint, concurrently
-from touchledger.schemas import CELL, CHANNEL
+from touchledger.schemas import CHANNEL
 from touchledger.sources.dataset import Dataset
 from touchledger.sources.warehouse import Warehouse
 
@@ -26,7 +25,7 @@ FIRST, LAST, POSITION = "attribution_first_touch", "attribution_last_touch", "at
 CREDIT_TABLES = {FIRST: FIRST_TOUCH, LAST: LAST_TOUCH, POSITION: POSITION_BASED}
 
 # The tables of a stage need only those of earlier stages, and are written side by side.
-STAGES = ((SESSIONS, CONVERSIONS), (TOUCHPOINTS,), tuple(CREDIT_TABLES), (ROI,))
+STAGES = ((SESSIONS, CONVERSIONS), (TOUCHPOINTS,), (*CREDIT_TABLES, ROI))
 TABLES = tuple(table for stage in STAGES for table in stage)
 ATTRIBUTION_VIEW, ROI_VIEW = "v_attribution", "v_roi"
 OUTPUTS = (*TABLES, ATTRIBUTION_VIEW, ROI_VIEW)
@@ -46,20 +45,24 @@ class MartBuild:
         self._inputs = [data.version(), roi_from]
         self._events, self._spend = data.web_events(), data.ad_spend()
         self._staged = warehouse.namespace(STAGING).open()
+        self._labelled: DataFrame | None = None
 
     def run(self, resume: bool = False, through: str = ROI) -> None:
         """Build the tables in order up to ``through``, and move them into the mart once all exist.
 
         With ``resume``, complete tables of earlier runs are kept if they came from the same files.
         """
+        if through not in TABLES:
+            raise ValueError(f"{through} is none of {', '.join(TABLES)}")
         self._begin(resume)
         wanted = TABLES[: TABLES.index(through) + 1]
         for stage in STAGES:
             due = [table for table in stage if table in wanted and table not in self._staged]
-            if CREDIT_TABLES.keys() & due:
+            if SESSIONS in due or CONVERSIONS in due:
+                self._labelled = _session_ends_and_conversions(self._events)
+            if TOUCHPOINTS in due:
                 require_unique_conversions(self._staged.read(CONVERSIONS))
-            writes = [partial(self._store, table, self._rows(table)) for table in due]
-            concurrently(self._warehouse.spark, *writes)
+            concurrently(self._warehouse.spark, *[partial(self._store, table) for table in due])
         if all(table in self._staged for table in TABLES):
             with self._warehouse.mart.change() as mart:
                 for table in TABLES:
@@ -72,9 +75,9 @@ class MartBuild:
             self._staged.notes = {"inputs": self._inputs, "run": 0}
         self._staged.notes["run"] += 1
 
-    def _store(self, table: str, rows: DataFrame) -> None:
+    def _store(self, table: str) -> None:
         self._staged.notes[table] = self._staged.notes["run"]
-        self._staged.write(table, rows)
+        self._staged.write(table, self._rows(table))
         self._staged.commit()
         log.info("built %s", table)
 
@@ -88,16 +91,19 @@ class MartBuild:
             in_order = sessions.session_number(F.col("session_id"))
             steps = journeys.from_tables(read(SESSIONS), read(CONVERSIONS), in_order)
             return touchpoints.touchpoints(touchpoints.touch_pairs(steps))
+        worth = read(CONVERSIONS).select("conversion_id", "conversion_type", "revenue")
+        pairs = read(TOUCHPOINTS).join(worth, "conversion_id")
         if table == ROI:
-            return roi.per_spend_row(_cells(read(self._roi_from), read(CONVERSIONS)), self._spend)
-        revenues = read(CONVERSIONS).select("conversion_id", "revenue")
-        return credit_rows(read(TOUCHPOINTS).join(revenues, "conversion_id"), CREDIT_TABLES[table])
+            cells = roi.cells_of_pairs(pairs, CREDIT_TABLES[self._roi_from])
+            return roi.per_spend_row(cells, self._spend)
+        return credit_rows(pairs, CREDIT_TABLES[table])
 
-    @cached_property
-    def _labelled(self) -> DataFrame:
-        """The sessionized events that either of the first two tables needs."""
-        labelled = sessions.sessionize(self._events).rows()
-        return checkpoint(labelled.where(F.col("is_session_end") | is_conversion()).drop("after"))
+
+def _session_ends_and_conversions(events: DataFrame) -> DataFrame:
+    """Sessionize once what both of the first two tables are read from."""
+    labelled = sessions.sessionize(events).rows()
+    needed = labelled.where(F.col("is_session_end") | is_conversion())
+    return checkpoint(needed.drop("after", *CHANNEL))
 
 
 def require_unique_conversions(conversions: DataFrame) -> None:
@@ -152,14 +158,3 @@ def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
     size = F.count("*").alias("row_count")
     counts = [rows.agg(F.lit(name).alias("table_name"), size) for name, rows in tables.items()]
     return stack(*counts)
-
-
-def _cells(credit: DataFrame, conversions: DataFrame) -> DataFrame:
-    bookings = credit.join(conversions, "conversion_id").select(
-        F.col("event_ts").cast("date").alias("date"),
-        *CHANNEL,
-        F.col("weight").alias("conversions"),
-        F.when(F.col("conversion_type") == PURCHASE, F.col("weight")).alias("customers"),
-        F.col("credit_revenue").alias("revenue"),
-    )
-    return total_by(bookings, roi.CREDIT, *CELL)

@@ -20,8 +20,8 @@ def keyed_by(keys: DataFrame) -> Scope:
 
 
 def periods_of(rows: DataFrame, layout: Layout) -> list[str]:
-    """The periods in which rows lie: at most one entry per calendar day."""
-    return [row[0] for row in rows.select(layout.period()).distinct().collect()]
+    """The periods in which rows lie."""
+    return list(layout.per_period(rows, F.count("*")))
 
 
 def replace_rows(
@@ -30,16 +30,15 @@ def replace_rows(
     """Within ``periods``, put the ``fresh`` rows in place of the stored ones inside ``scope``."""
     if periods:
         layout, kept = tables.layout(table), scope(tables.read(table, periods), "anti")
-        added = layout.gather(fresh.where(layout.period().isin(list(periods))))
+        added = layout.gather(fresh.where(layout.lies_in(periods)))
         tables.write_periods(table, kept.unionByName(added), periods, gather=False)
 
 
 def replace_if_changed(tables: Tables, table: str, scope: Scope, fresh: DataFrame) -> None:
     """Like ``replace_rows`` for the whole table, sparing periods that would come out the same."""
-    period = tables.layout(table).period()
 
     def checksums(rows: DataFrame) -> dict[str, str]:
-        return dict(rows.groupBy(period).agg(checksum(fresh.columns)).collect())
+        return tables.layout(table).per_period(rows, checksum(fresh.columns))
 
     before, stored = concurrently(
         tables.spark,

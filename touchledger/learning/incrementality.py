@@ -47,16 +47,18 @@ def incremental_purchases(
         .agg(F.count("*").alias("n"), F.sum(bought).alias("y"), F.sum(bought**2).alias("squares"))
     )
     is_total = F.col("utm_source").isNull()
-    strata = sums.where(is_total).drop("utm_source").toDF("stratum", "all_n", "all_y", "all_squares")
+    totals = sums.where(is_total).drop("utm_source")
+    strata = totals.toDF("stratum", "all_n", "all_y", "all_squares")
     return _compare(sums.where(~is_total).join(strata, "stratum"))
 
 
 def _user_outcomes(events: DataFrame, exposure_days: int, outcome_days: int) -> DataFrame:
     """Per user: the paid sources and activity of their first days, and their later purchases."""
     paid_source = F.when(~F.col("utm_medium").isin(*UNPAID_MEDIA), F.col("utm_source"))
+    day = F.col("event_ts").cast("date")
     days = (
         events.where(is_trackable())
-        .groupBy("user_id", F.col("event_ts").cast("date").alias("day"), paid_source.alias("source"))
+        .groupBy("user_id", day.alias("day"), paid_source.alias("source"))
         .agg(F.count("*").alias("events"), F.count_if(is_purchase()).alias("purchases"))
     )
     age = F.datediff("day", "first_day")

@@ -67,7 +67,8 @@ def score_contacts(export: DataFrame) -> DataFrame:
         )
     )
     for_training = ~F.col("held_out")
-    lines, purchases = contacts.where(for_training).agg(F.count("*"), F.count_if("purchased")).first()
+    counts = contacts.where(for_training).agg(F.count("*"), F.count_if("purchased"))
+    lines, purchases = counts.first()
     if purchases in (0, lines):
         scored = contacts.withColumn("score", F.lit((purchases + 1) / (lines + 2)))
     else:

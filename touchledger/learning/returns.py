@@ -57,7 +57,8 @@ def roas_intervals(
         users, earned = source.sort_values(["revenue", "users"])[["users", "revenue"]].to_numpy().T
         draws = np.random.default_rng(0).poisson(users, (resamples, len(users)))
         low, high = np.quantile(draws @ (earned / users), tails, method="inverted_cdf")
-        return source[["utm_source"]].head(1).assign(roas=earned.sum(), roas_low=low, roas_high=high)
+        name = source[["utm_source"]].head(1)
+        return name.assign(roas=earned.sum(), roas_low=low, roas_high=high)
 
     figures = ("roas", "roas_low", "roas_high")
     schema = "utm_source string, roas double, roas_low double, roas_high double"

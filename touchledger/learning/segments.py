@@ -28,9 +28,9 @@ _SETTLED_SHARE = 0.005
 def latest_profiles(export: DataFrame) -> DataFrame:
     """Per customer, the last line on which the whole ``PROFILE`` is readable."""
     numbers = [read_number(F.col(name)).alias(name) for name in PROFILE]
-    complete = export.select(field("customer_id").alias("customer_id"), "line_no", *numbers).dropna()
+    lines = export.select(field("customer_id").alias("customer_id"), "line_no", *numbers)
     latest = [F.max_by(name, "line_no").alias(name) for name in PROFILE]
-    return complete.groupBy("customer_id").agg(F.max("line_no").alias("line_no"), *latest)
+    return lines.dropna().groupBy("customer_id").agg(F.max("line_no").alias("line_no"), *latest)
 
 
 def segment_customers(export: DataFrame, segments: int = SEGMENTS) -> DataFrame:

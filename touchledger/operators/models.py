@@ -78,3 +78,11 @@ LINEAR = Model("linear", _even, _even, _even)
 EVERY_TOUCH = Model("every_touch", _always(1.0), _always(1.0), _always(1.0))
 
 MART_MODELS = (FIRST_TOUCH, LAST_TOUCH, POSITION_BASED)
+
+
+def model_named(name: str) -> Model:
+    """One of the ready-made models, by its name."""
+    models = {model.name: model for model in (*MART_MODELS, LINEAR)}
+    if name not in models:
+        raise ValueError(f"the model must be one of {', '.join(models)}")
+    return models[name]

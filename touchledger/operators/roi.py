@@ -9,14 +9,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.metrics import credit_sum, is_conversion, money_sum, roi_ratios
+from touchledger.functions.metrics import PURCHASE, credit_sum, is_conversion, money_sum, roi_ratios
 from touchledger.functions.times import interval, moment
 from touchledger.operators import journeys
+from touchledger.operators.attribution import credit_rows
 from touchledger.operators.credit import daily_credit, roi_shares, total_by
 from touchledger.operators.histories import Histories
 from touchledger.operators.joins import as_lookup, stack
 from touchledger.operators.models import POSITION_BASED, Model
-from touchledger.schemas import CELL, MONEY, MONEY_TOTAL
+from touchledger.schemas import CELL, CHANNEL, MONEY, MONEY_TOTAL
 
 CREDIT = ("conversions", "customers", "revenue")
 ROI_COLUMNS = (*CELL, *CREDIT, "cost", "cpa", "cac", "roas")
@@ -36,12 +37,24 @@ def credited_cells(
     if last_day is not None:
         events = events.where(F.col("event_ts") < moment(last_day) + interval(timedelta(days=1)))
     bookings = daily_credit(journeys.from_events(events, converts=converts), roi_shares(model))
-    return total_by(bookings.rows(), CREDIT, *CELL)
+    return total_by(bookings.where(_has_credit()).rows(), CREDIT, *CELL)
+
+
+def cells_of_pairs(pairs: DataFrame, model: Model = POSITION_BASED) -> DataFrame:
+    """The credit of every cell, from touchpoints that know their conversion's type and revenue."""
+    bookings = credit_rows(pairs, model, "conversion_ts", "conversion_type").select(
+        F.col("conversion_ts").cast("date").alias("date"),
+        *CHANNEL,
+        F.col("weight").alias("conversions"),
+        F.when(F.col("conversion_type") == PURCHASE, F.col("weight")).alias("customers"),
+        F.col("credit_revenue").alias("revenue"),
+    )
+    return total_by(bookings, CREDIT, *CELL)
 
 
 def user_credit(steps: Histories, model: Model = POSITION_BASED) -> DataFrame:
     """Each user's part of every cell's credit: the grain at which stored credit is updated."""
-    bookings = daily_credit(steps, roi_shares(model))
+    bookings = daily_credit(steps, roi_shares(model)).where(_has_credit())
     return bookings.map(lambda rows: total_by(rows, CREDIT, "user_id", *CELL)).rows()
 
 
@@ -80,3 +93,8 @@ def roi_sums() -> list[Column]:
 def in_days(first_day: date | None, last_day: date | None) -> Column:
     """Whether ``date`` lies in a range, both ends included; a missing end is open."""
     return F.col("date").between(first_day or date.min, last_day or date.max)
+
+
+def _has_credit() -> Column:
+    """A touch to which a single-touch model gives nothing makes no cell."""
+    return F.col("conversions") > 0

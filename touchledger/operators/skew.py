@@ -16,6 +16,9 @@ from touchledger.runtime import HEAVY_USER_ROWS, shuffle_partitions
 
 _PROBES_PER_HEAVY_USER = 200
 _SLICES_PER_TASK = 8
+_FEWEST_CORES = 8
+# A task may run this many times longer than configured, as long as it holds up no other core.
+_LONGEST_TASK = 20
 
 
 @dataclass(frozen=True)
@@ -27,16 +30,22 @@ class HeavyUsers:
 
     @classmethod
     def among(cls, rows: DataFrame) -> HeavyUsers:
-        """The users who exceed both the configured size and an even share of a shuffle.
+        """The users above the configured size whom the rest of a stage would have to wait for.
 
-        There are thus fewer of them than shuffle partitions. One small job over ``user_id``
-        estimates the sizes, as Spark does before a sort.
+        Each has more than an even share of a shuffle, so they are fewer than its partitions.
         """
-        return cls._above(rows, HEAVY_USER_ROWS.of(rows.sparkSession))
+        spark = rows.sparkSession
+        least = HEAVY_USER_ROWS.of(spark)
+        total, sizes = _estimate_sizes(rows, least)
+        per_core = total / max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
+        per_partition = total / shuffle_partitions(spark)
+        task_rows = max(least, per_partition, min(per_core, least * _LONGEST_TASK))
+        return cls({user: size for user, size in sizes.items() if size > task_rows}, task_rows)
 
     def still_among(self, rows: DataFrame) -> HeavyUsers:
         """Those of these users who are heavy even in what a step has left of their rows."""
-        return self._above(rows.where(self.owns_row()), self.task_rows) if self else self
+        _, sizes = _estimate_sizes(rows.where(self.owns_row()), self.task_rows)
+        return HeavyUsers(sizes, self.task_rows)
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -47,24 +56,31 @@ class HeavyUsers:
         named = user.isin([name for name in self.sizes if name is not None])
         return user.isNull() | named if None in self.sizes else user.isNotNull() & named
 
+    @property
+    def rows(self) -> float:
+        """About how many rows these users have together."""
+        return sum(self.sizes.values())
+
     @property
     def slices(self) -> int:
         """Into how many parts to cut these users' rows, so that hashing spreads them evenly."""
-        return math.ceil(sum(self.sizes.values()) / self.task_rows * _SLICES_PER_TASK)
-
-    @classmethod
-    def _above(cls, rows: DataFrame, limit: float) -> HeavyUsers:
-        partitions = shuffle_partitions(rows.sparkSession)
-        rate = min(1.0, _PROBES_PER_HEAVY_USER / limit)
-        largest = (
-            rows.select("user_id")
-            .sample(rate, seed=0)
-            .rollup("user_id")
-            .agg((F.count("*") / rate).alias("size"), F.grouping("user_id").alias("is_total"))
-            .where(F.col("size") > limit)
-            .orderBy(F.desc("is_total"), F.desc("size"))
-            .take(partitions + 1)
-        )
-        task_rows = max(limit, largest[0].size / partitions) if largest else limit
-        sizes = {user.user_id: user.size for user in largest[1:] if user.size > task_rows}
-        return cls(sizes, task_rows)
+        return math.ceil(self.rows / self.task_rows * _SLICES_PER_TASK)
+
+
+def _estimate_sizes(rows: DataFrame, least: float) -> tuple[float, dict[str | None, float]]:
+    """The number of rows, and those of the largest users above ``least``.
+
+    One small job probes the key column, as Spark itself does before a sort.
+    """
+    rate = min(1.0, _PROBES_PER_HEAVY_USER / least)
+    largest = (
+        rows.select("user_id")
+        .sample(rate, seed=0)
+        .rollup("user_id")
+        .agg((F.count("*") / rate).alias("size"), F.grouping("user_id").alias("is_total"))
+        .where(F.col("size") > least)
+        .orderBy(F.desc("is_total"), F.desc("size"))
+        .take(shuffle_partitions(rows.sparkSession) + 1)
+    )
+    total = largest[0].size if largest else 0
+    return total, {user.user_id: user.size for user in largest[1:]}

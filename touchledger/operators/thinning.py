@@ -16,13 +16,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.metrics import is_conversion
+from touchledger.functions.metrics import count_sum, is_conversion
 from touchledger.functions.times import period_start
-from touchledger.operators.joins import as_lookup, stack
+from touchledger.operators.joins import lookup_hint, stack
 from touchledger.operators.skew import HeavyUsers
+from touchledger.runtime import checkpoint, concurrently
 
 _LONGEST_SPELL = timedelta(minutes=15)
 _SPELL = ("user_id", "spell")
+_ROWS_PER_SPELL = 2
+# Below this share of the heavy users' events, leaving them out would save less than it costs.
+_WORTHWHILE_SHARE = 0.1
 
 
 class Thinned(NamedTuple):
@@ -42,22 +46,32 @@ def thin_out(events: DataFrame, timeout: timedelta) -> Thinned:
     rows, heavy = unthinned(events)
     if not heavy or timeout <= timedelta(0):
         return Thinned(rows, heavy)
-    time = F.col("event_ts")
-    spell = period_start(time, min(timeout, _LONGEST_SPELL))
-    calm = as_lookup(_calm_spells(rows.where(heavy.owns_row()).withColumn("spell", spell)))
-    openings = calm.select(*_SPELL, "first_ts").toDF("calm_user", "calm_spell", "first_ts")
-    same_user = F.col("user_id").eqNullSafe(F.col("calm_user"))
-    is_summarised = F.col("first_ts").isNotNull()
-    kept = (
-        rows.withColumn("spell", F.when(heavy.owns_row(), spell))
-        .join(openings, same_user & (F.col("spell") == F.col("calm_spell")), "left")
-        .where(~is_summarised | (time == F.col("first_ts")) | is_conversion())
-        .select(*events.columns, (~is_summarised).cast("long").alias("events"))
+    spell = period_start(F.col("event_ts"), min(timeout, _LONGEST_SPELL))
+    in_spells = rows.withColumn("spell", F.when(heavy.owns_row(), spell))
+    calm = checkpoint(_calm_spells(in_spells.where(heavy.owns_row())))
+    openings, (spared,) = concurrently(
+        events.sparkSession,
+        lambda: lookup_hint(calm.select(*_SPELL, "first_ts")),
+        lambda: calm.agg(count_sum(F.col("events") - _ROWS_PER_SPELL)).first(),
     )
-    thinned = stack(kept, calm.drop("spell", "first_ts"))
+    if spared < heavy.rows * _WORTHWHILE_SHARE:
+        return Thinned(rows, heavy)
+    thinned = stack(_telling_events(in_spells, openings), calm).select(*rows.columns)
     return Thinned(thinned, heavy.still_among(thinned))
 
 
+def _telling_events(events: DataFrame, openings: DataFrame) -> DataFrame:
+    """The events that no summary can replace. Those in a calm spell are counted by its summary."""
+    calm = openings.toDF("calm_user", "calm_spell", "first_ts")
+    same_user = F.col("user_id").eqNullSafe(F.col("calm_user"))
+    stands_alone = F.col("first_ts").isNull()
+    return (
+        events.join(calm, same_user & (F.col("spell") == F.col("calm_spell")), "left")
+        .where(stands_alone | (F.col("event_ts") == F.col("first_ts")) | is_conversion())
+        .withColumn("events", stands_alone.cast("long"))
+    )
+
+
 def _calm_spells(events: DataFrame) -> DataFrame:
     """One summary per spell that has a single campaign and something to leave out."""
     campaigns = events.groupBy(*_SPELL, "utm_campaign").agg(
@@ -69,5 +83,5 @@ def _calm_spells(events: DataFrame) -> DataFrame:
     spells = campaigns.groupBy(*_SPELL).agg(
         F.count("*").alias("campaigns"), *[F.min(name).alias(name) for name in summary]
     )
-    shrinks = (F.col("events") > 2) & (F.col("event_ts") > F.col("first_ts"))
+    shrinks = (F.col("events") > _ROWS_PER_SPELL) & (F.col("event_ts") > F.col("first_ts"))
     return spells.where((F.col("campaigns") == 1) & shrinks).drop("campaigns")

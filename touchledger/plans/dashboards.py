@@ -10,9 +10,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.analytics import credit_reports, dashboard
+from touchledger.operators import roi
+from touchledger.operators.models import POSITION_BASED, model_named
 from touchledger.sources.dataset import Dataset
 
 
+def channel_roi(spark: SparkSession, folder: str, model: str = POSITION_BASED.name) -> DataFrame:
+    """The mart's ROI table straight from the events, without building or storing the mart.
+
+    Like that table it has a row per day, channel and spend row, and so repeats credit. The model is
+    first_touch, last_touch, position_based or linear.
+    """
+    data = Dataset(spark, folder)
+    cells = roi.credited_cells(data.web_events(), model_named(model))
+    return roi.per_spend_row(cells, data.ad_spend())
+
+
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures in one row: credit, cost, and the three ratios between them.
 

@@ -1,4 +1,7 @@
-"""Getting data in: ingest of the raw exports, full loads and corrections."""
+"""Getting data in: ingest of the raw exports, full loads and corrections.
+
+Set ``multiline`` for CSV input whose quoted values may hold line breaks.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +12,7 @@ from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Layout, Warehou
 
 
 def ingest_campaign_export(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, multiline: bool = False
 ) -> DataFrame:
     """Turn the campaign export into canonical web events, written as CSV.
 
@@ -17,31 +20,31 @@ def ingest_campaign_export(
     channel and campaign names mapped to utm values. The export has no times, so the events are laid
     seven minutes apart in the order of customer and line. Returns the written events.
     """
-    export = Dataset(spark, folder).campaign_export()
+    export = Dataset(spark, folder, multiline).campaign_export()
     return ingest.ingest_campaigns(warehouse or Warehouse.scratch(spark), export).rows
 
 
 def ingest_spend_export(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, multiline: bool = False
 ) -> DataFrame:
     """Turn the spend export into canonical ad spend, written as CSV.
 
     Names are mapped just as for events, so that spend and credit meet. A booking without a readable
     day is dropped, and a cost that is no plain number counts 0. Returns the written rows.
     """
-    export = Dataset(spark, folder).spend_export()
+    export = Dataset(spark, folder, multiline).spend_export()
     return ingest.ingest_spend(warehouse or Warehouse.scratch(spark), export).rows
 
 
 def load_web_events(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, multiline: bool = False
 ) -> DataFrame:
     """Refresh the raw event table from the event feed, one row per event.
 
     Of several lines with one id the last is loaded. Superseded lines, and those without an id or
     with unreadable revenue, go to the table rejected_events with a reason. Returns the new table.
     """
-    lines = Dataset(spark, folder).event_feed()
+    lines = Dataset(spark, folder, multiline).event_feed()
     return load.load_events(warehouse or Warehouse.scratch(spark), lines)
 
 
@@ -58,14 +61,18 @@ def load_ad_spend(
 
 
 def load_raw_tables(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, period: str | None = None
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    period: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Create and refresh both raw tables, and count the rows read, loaded and rejected.
 
     A period (day, week or month) partitions tables that are created now, so that later corrections
     rewrite only the periods they change. Returns one row per table.
     """
-    data, warehouse = Dataset(spark, folder), warehouse or Warehouse.scratch(spark)
+    data, warehouse = Dataset(spark, folder, multiline), warehouse or Warehouse.scratch(spark)
     records = spend_records(data.spend_files())
     return load.load_raw_tables(warehouse, data.event_feed(), records, period)
 

@@ -53,14 +53,14 @@ def verify_mart_counts(
 
 
 def exports_to_roi(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, multiline: bool = False
 ) -> DataFrame:
     """Run the whole project from the two raw exports, and return the published ROI view.
 
     Ingests both exports, loads the raw tables from the CSV files so written, builds the mart,
     publishes its views and logs the size of every table.
     """
-    data, warehouse = Dataset(spark, folder), warehouse or Warehouse.scratch(spark)
+    data, warehouse = Dataset(spark, folder, multiline), warehouse or Warehouse.scratch(spark)
     run_project(warehouse, data.campaign_export(), data.spend_export())
     return mart.read_published(warehouse, mart.ROI_VIEW)
 

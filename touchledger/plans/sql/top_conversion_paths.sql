@@ -6,7 +6,8 @@ FROM (
   FROM (
     SELECT *, coalesce(utm_source, '(none)') AS source
     FROM touches
-    QUALIFY source IS DISTINCT FROM lag(source) OVER (PARTITION BY conversion_id ORDER BY touch_order)
+    QUALIFY source
+      IS DISTINCT FROM lag(source) OVER (PARTITION BY conversion_id ORDER BY touch_order)
   )
   GROUP BY ALL
 )

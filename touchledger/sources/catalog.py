@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
+    """Create a database, unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
 
 
@@ -32,6 +33,7 @@ def point_view(spark: SparkSession, name: str, schema: StructType, folders: Sequ
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view, or replace the one of this name."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 

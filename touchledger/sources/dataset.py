@@ -4,7 +4,7 @@ The four text tables may lie there as ``<name>.csv`` instead, again a file or a
 A warehouse serves as a dataset too: its raw tables stand for ``web_events`` and ``ad_spend``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,10 +24,14 @@ _STREAM_SCHEMAS = {"web_events": WEB_EVENTS, "event_feed": EVENT_LINES, "spend_f
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables of one shop's marketing data."""
+    """The tables of one shop's marketing data.
+
+    ``multiline`` lets quoted CSV values span lines, at the price that no file is cut into splits.
+    """
 
     spark: SparkSession
     folder: str
+    multiline: bool = False
 
     def web_events(self) -> DataFrame:
         """The typed events, keyed by ``event_id``."""
@@ -44,7 +48,8 @@ class Dataset:
 
     def event_feed(self) -> DataFrame:
         """Delivered lines of event files, as text."""
-        return self._text_table("event_feed", csv_files.read_lines)
+        read_csv = partial(csv_files.read_lines, multiline=self.multiline)
+        return self._text_table("event_feed", read_csv)
 
     def spend_files(self) -> DataFrame:
         """Delivered spend files, each with its whole content."""
@@ -52,13 +57,11 @@ class Dataset:
 
     def campaign_export(self) -> DataFrame:
         """The raw export of customer contacts, as text."""
-        read_csv = partial(csv_files.read_export, headers=csv_files.CAMPAIGN_HEADERS)
-        return self._text_table("campaign_export", read_csv)
+        return self._export("campaign_export", csv_files.CAMPAIGN_HEADERS)
 
     def spend_export(self) -> DataFrame:
         """The raw export of campaign bookings, as text."""
-        read_csv = partial(csv_files.read_export, headers=csv_files.SPEND_HEADERS)
-        return self._text_table("spend_export", read_csv)
+        return self._export("spend_export", csv_files.SPEND_HEADERS)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of ``web_events``, ``event_feed`` or ``spend_files`` as they arrive."""
@@ -92,6 +95,10 @@ class Dataset:
             raise FileNotFoundError(f"{self.folder} holds neither {wanted}.parquet nor a raw table")
         return raw
 
+    def _export(self, table: str, headers: Mapping[str, str]) -> DataFrame:
+        read_csv = partial(csv_files.read_export, headers=headers, multiline=self.multiline)
+        return self._text_table(table, read_csv)
+
     def _text_table(
         self, table: str, read_csv: Callable[[SparkSession, str], DataFrame]
     ) -> DataFrame:

@@ -24,9 +24,11 @@ class Folder:
         self.location = self._storage.makeQualified(root).toString().rstrip("/")
 
     def path(self, name: str) -> str:
+        """The full address of a name."""
         return f"{self.location}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
         return self._storage.exists(self._locate(name))
 
     def make(self, name: str) -> None:
@@ -38,10 +40,12 @@ class Folder:
         return [entry.getPath().getName() for entry in self._glob(pattern)]
 
     def last_matching(self, pattern: str) -> str | None:
+        """The last of ``matching``, if there is any."""
         entries = self._glob(pattern)
         return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
+        """The whole content of a small file."""
         stream = self._storage.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()

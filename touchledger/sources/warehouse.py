@@ -34,10 +34,11 @@ CSV = {
 
 RAW_EVENTS, RAW_SPEND = "raw_web_events", "ad_spend"
 
-# The one period of a table without partitions, and that of rows without a date.
-WHOLE, UNDATED = "whole", "undated"
+# A period is named by its first day. This one holds rows without a date, and unpartitioned tables.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 _MANIFESTS = "_manifests"
+_PERIOD = "period"
 _FOLDERS_PER_PERIOD = 16
 
 
@@ -52,19 +53,26 @@ class Layout:
         if self.unit not in ("day", "week", "month"):
             raise ValueError(f"a period is a day, a week or a month, not a {self.unit}")
 
-    def period(self) -> Column:
-        """The partition of a row, named by its first day."""
-        if self.column is None:
-            return F.lit(WHOLE)
-        day = F.col(self.column).cast("date")
-        first_day = day if self.unit == "day" else F.trunc(day, self.unit)
-        return F.coalesce(first_day.cast("string"), F.lit(UNDATED))
+    def first_day(self) -> Column:
+        """The day on which a row's period begins; null if it has none."""
+        day = (F.col(self.column) if self.column else F.lit(None)).cast("date")
+        return day if self.unit == "day" else F.trunc(day, self.unit)
+
+    def lies_in(self, periods: Collection[str]) -> Column:
+        """Whether the row belongs to one of the named periods."""
+        return F.coalesce(self.first_day().cast("string"), F.lit(UNDATED)).isin(list(periods))
+
+    def per_period(self, rows: DataFrame, aggregate: Column) -> dict[str, object]:
+        """An aggregate for each period in which rows lie: at most one per calendar day."""
+        values = rows.groupBy(self.first_day().alias(_PERIOD)).agg(aggregate.alias("value"))
+        named = values.select(F.col(_PERIOD).cast("string"), "value").collect()
+        return {period or UNDATED: value for period, value in named}
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each period gets few files, yet a large one many tasks."""
         if self.column is None:
             return rows
-        return rows.withColumn("period", self.period()).hint("rebalance", "period").drop("period")
+        return rows.withColumn(_PERIOD, self.first_day()).hint("rebalance", _PERIOD).drop(_PERIOD)
 
 
 UNPARTITIONED = Layout()
@@ -212,11 +220,11 @@ class Tables:
         folder = f"{self._namespace.name}/{table}/{unique_name('rows')}"
         if layout.column is None:
             rows.write.save(self._root.path(folder), **options)
-            return {WHOLE: folder}
-        dated = rows.withColumn("period", layout.period())
-        dated.write.save(self._root.path(folder), partitionBy="period", **options)
-        written = self._root.matching(f"{folder}/period=*")
-        return {name.removeprefix("period="): f"{folder}/{name}" for name in written}
+            return {UNDATED: folder}
+        dated = rows.withColumn(_PERIOD, layout.first_day())
+        dated.write.save(self._root.path(folder), partitionBy=_PERIOD, **options)
+        written = self._root.matching(f"{folder}/{_PERIOD}=*")
+        return {name.removeprefix(f"{_PERIOD}="): f"{folder}/{name}" for name in written}
 
     def _register(self) -> None:
         database = self._namespace.database
@@ -301,9 +309,13 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The written folders that no table uses now: old versions and unfinished writes."""
-        names, used = self.root.matching("*"), set()
-        for tables in (self.namespace(name).open() for name in names):
-            used |= {path.split("/period=")[0] for name in tables for path in tables.folders(name)}
+        names = self.root.matching("*")
+        used = {
+            folder.split(f"/{_PERIOD}=")[0]
+            for tables in (self.namespace(name).open() for name in names)
+            for table in tables
+            for folder in tables.folders(table)
+        }
         written = [
             self.root.path(f"{name}/{table}/{folder}")
             for name in names

@@ -80,13 +80,13 @@ def _spark_type(arrow_type):
 
 
 def deliver(folder, table, rows):
-    """Add one file of rows to a table of a dataset folder."""
+    """Add one file of rows to a table of a dataset folder, and return its path."""
     files = Path(folder, f"{table}.parquet")
     files.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(files.iterdir())):03d}.parquet"
     # A running stream must not see the file before it is whole.
     pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), files / "_draft")
-    (files / "_draft").rename(files / name)
+    return (files / "_draft").rename(files / name)
 
 
 def write_dataset(folder, **tables):

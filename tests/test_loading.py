@@ -48,7 +48,7 @@ def test_spend_csv_without_costs_costs_nothing_and_replaces_the_last(spark, ware
     for day in ("2021-01-01", "2021-01-02"):
         (tmp_path / "spend_export.csv").write_text(f"Date,Channel_Used\n{day},Email\nsoon,Email\n")
         loading.ingest_spend_export(spark, str(tmp_path), warehouse)
-    assert rows_of(warehouse.canonical.read(ingest.SPEND_OUTPUT)) == [
+    assert rows_of(warehouse.canonical_spend.read(ingest.OUTPUT)) == [
         (date(2021, 1, 2), "newsletter", "email", "unknown_campaign", 0)
     ]
 

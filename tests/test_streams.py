@@ -1,5 +1,6 @@
 """Streams reach the batch result for any arrival order, and across stops."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -9,8 +10,9 @@ from tests.support import awkward
 from tests.support.results import assert_same_rows, defined, rows_of
 from tests.support.tables import deliver, event, write_dataset
 from touchledger.plans import streams
+from touchledger.runtime import STREAM_BATCH_BYTES
 from touchledger.sources.dataset import Dataset
-from touchledger.sources.warehouse import Tables
+from touchledger.sources.warehouse import Tables, Warehouse
 from touchledger.streaming import events, totals
 
 # Each stream with the table that it reads and the definition of its result.
@@ -103,3 +105,15 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
             assert rows_of(warehouse.namespace(job.name).read(job.result), "events") == [(count,)]
     finally:
         query.stop()
+
+
+def test_a_backlog_is_taken_in_batches_and_no_file_is_too_old(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(STREAM_BATCH_BYTES.key, 1)
+    folder, warehouse = write_dataset(tmp_path / "data"), Warehouse.scratch(session)
+    deliver(folder, "web_events", [event("new", None, "2021-01-01 10:00")])
+    streams.stream_hourly_traffic(session, folder, warehouse)
+    assert warehouse.namespace(totals.HOURLY_TRAFFIC.name).open().notes["batch_id"] == 1
+    restored = deliver(folder, "web_events", [event("old", None, "2021-01-01 10:00")])
+    os.utime(restored, (1, 1))
+    assert rows_of(streams.stream_hourly_traffic(session, folder, warehouse), "events") == [(2,)]

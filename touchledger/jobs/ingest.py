@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from touchledger.operators import canonical
 from touchledger.operators.deliveries import require_columns
 from touchledger.runtime import concurrently
-from touchledger.sources.warehouse import Warehouse
+from touchledger.sources.warehouse import Namespace, Warehouse
 
-EVENTS_OUTPUT, SPEND_OUTPUT = "events", "ad_spend"
+OUTPUT = "csv"
 
 log = logging.getLogger(__name__)
 
@@ -31,17 +31,15 @@ def ingest_campaigns(warehouse: Warehouse, export: DataFrame) -> Ingested:
     """Write the campaign export as canonical events, in place of the earlier ones."""
     complete = _with_expected(export, canonical.CAMPAIGN_INPUTS, "campaign export")
     require_columns(export, ["customer_id"], "the campaign export's lines")
-    return _ingest(
-        warehouse, EVENTS_OUTPUT, complete, canonical.canonical_events, canonical.dropped_contacts
-    )
+    drops = canonical.dropped_contacts(complete)
+    return _ingest(warehouse.canonical_events, lambda: canonical.canonical_events(complete), drops)
 
 
 def ingest_spend(warehouse: Warehouse, export: DataFrame) -> Ingested:
     """Write the spend export as canonical spend, in place of the earlier files."""
     complete = _with_expected(export, canonical.SPEND_INPUTS, "spend export")
-    return _ingest(
-        warehouse, SPEND_OUTPUT, complete, canonical.canonical_spend, canonical.dropped_bookings
-    )
+    drops = canonical.dropped_bookings(complete)
+    return _ingest(warehouse.canonical_spend, lambda: canonical.canonical_spend(complete), drops)
 
 
 def _with_expected(export: DataFrame, expected: Sequence[str], what: str) -> DataFrame:
@@ -51,19 +49,9 @@ def _with_expected(export: DataFrame, expected: Sequence[str], what: str) -> Dat
     return export.withColumns({name: F.lit(None).cast("string") for name in missing})
 
 
-def _ingest(
-    warehouse: Warehouse,
-    output: str,
-    export: DataFrame,
-    convert: Callable[[DataFrame], DataFrame],
-    count_drops: Callable[[DataFrame], DataFrame],
-) -> Ingested:
-    with warehouse.canonical.change() as files:
-        counts, _ = concurrently(
-            warehouse.spark,
-            lambda: count_drops(export).first(),
-            lambda: files.write(output, convert(export)),
-        )
-    (folder,) = files.folders(output)
-    log.info("%s: kept %d of %d rows in %s", output, counts.rows_after, counts.rows_before, folder)
-    return Ingested(folder, files.read(output), counts.rows_before, counts.rows_after)
+def _ingest(target: Namespace, convert: Callable[[], DataFrame], drops: DataFrame) -> Ingested:
+    with target.change() as files:
+        counts, _ = concurrently(target.spark, drops.first, lambda: files.write(OUTPUT, convert()))
+    (folder,) = files.folders(OUTPUT)
+    log.info("kept %d of %d rows in %s", counts.rows_after, counts.rows_before, folder)
+    return Ingested(folder, files.read(OUTPUT), counts.rows_before, counts.rows_after)

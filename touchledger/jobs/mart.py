@@ -5,6 +5,7 @@ finished build moves into the mart, all seven tables at once.
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,15 +24,14 @@ from touchledger.sources.warehouse import Warehouse
 SESSIONS, CONVERSIONS, TOUCHPOINTS, ROI = "sessions", "conversions", "touchpoints", "channel_roi"
 FIRST, LAST, POSITION = "attribution_first_touch", "attribution_last_touch", "attribution_position"
 CREDIT_TABLES = {FIRST: FIRST_TOUCH, LAST: LAST_TOUCH, POSITION: POSITION_BASED}
-
-# The tables of a stage need only those of earlier stages, and are written side by side.
-STAGES = ((SESSIONS, CONVERSIONS), (TOUCHPOINTS,), (*CREDIT_TABLES, ROI))
-TABLES = tuple(table for stage in STAGES for table in stage)
+TABLES = (SESSIONS, CONVERSIONS, TOUCHPOINTS, *CREDIT_TABLES, ROI)
 ATTRIBUTION_VIEW, ROI_VIEW = "v_attribution", "v_roi"
 OUTPUTS = (*TABLES, ATTRIBUTION_VIEW, ROI_VIEW)
 
 STAGING = "staging"
 
+Recipe = Callable[[], DataFrame]
+
 log = logging.getLogger(__name__)
 
 
@@ -45,7 +45,6 @@ class MartBuild:
         self._inputs = [data.version(), roi_from]
         self._events, self._spend = data.web_events(), data.ad_spend()
         self._staged = warehouse.namespace(STAGING).open()
-        self._labelled: DataFrame | None = None
 
     def run(self, resume: bool = False, through: str = ROI) -> None:
         """Build the tables in order up to ``through``, and move them into the mart once all exist.
@@ -56,13 +55,17 @@ class MartBuild:
             raise ValueError(f"{through} is none of {', '.join(TABLES)}")
         self._begin(resume)
         wanted = TABLES[: TABLES.index(through) + 1]
-        for stage in STAGES:
-            due = [table for table in stage if table in wanted and table not in self._staged]
-            if SESSIONS in due or CONVERSIONS in due:
-                self._labelled = _session_ends_and_conversions(self._events)
-            if TOUCHPOINTS in due:
-                require_unique_conversions(self._staged.read(CONVERSIONS))
-            concurrently(self._warehouse.spark, *[partial(self._store, table) for table in due])
+        # The tables of a stage need only those of earlier stages, and are written side by side.
+        stages = {
+            (SESSIONS, CONVERSIONS): self._from_events,
+            (TOUCHPOINTS,): self._from_sessions,
+            (*CREDIT_TABLES, ROI): self._from_touchpoints,
+        }
+        for tables, prepare in stages.items():
+            if due := [table for table in tables if table in wanted and table not in self._staged]:
+                recipes = prepare()
+                writes = [partial(self._store, table, recipes[table]) for table in due]
+                concurrently(self._warehouse.spark, *writes)
         if all(table in self._staged for table in TABLES):
             with self._warehouse.mart.change() as mart:
                 for table in TABLES:
@@ -75,35 +78,38 @@ class MartBuild:
             self._staged.notes = {"inputs": self._inputs, "run": 0}
         self._staged.notes["run"] += 1
 
-    def _store(self, table: str) -> None:
+    def _store(self, table: str, recipe: Recipe) -> None:
         self._staged.notes[table] = self._staged.notes["run"]
-        self._staged.write(table, self._rows(table))
+        self._staged.write(table, recipe())
         self._staged.commit()
         log.info("built %s", table)
 
-    def _rows(self, table: str) -> DataFrame:
-        read = self._staged.read
-        if table == SESSIONS:
-            return sessions.sessions(self._labelled)
-        if table == CONVERSIONS:
-            return sessions.conversions(self._labelled)
-        if table == TOUCHPOINTS:
-            in_order = sessions.session_number(F.col("session_id"))
-            steps = journeys.from_tables(read(SESSIONS), read(CONVERSIONS), in_order)
-            return touchpoints.touchpoints(touchpoints.touch_pairs(steps))
-        worth = read(CONVERSIONS).select("conversion_id", "conversion_type", "revenue")
-        pairs = read(TOUCHPOINTS).join(worth, "conversion_id")
-        if table == ROI:
-            cells = roi.cells_of_pairs(pairs, CREDIT_TABLES[self._roi_from])
-            return roi.per_spend_row(cells, self._spend)
-        return credit_rows(pairs, CREDIT_TABLES[table])
-
-
-def _session_ends_and_conversions(events: DataFrame) -> DataFrame:
-    """Sessionize once what both of the first two tables are read from."""
-    labelled = sessions.sessionize(events).rows()
-    needed = labelled.where(F.col("is_session_end") | is_conversion())
-    return checkpoint(needed.drop("after", *CHANNEL))
+    def _from_events(self) -> dict[str, Recipe]:
+        labelled = sessions.sessionize(self._events).rows().drop("after", *CHANNEL)
+        labelled = checkpoint(labelled.where(F.col("is_session_end") | is_conversion()))
+        return {
+            SESSIONS: partial(sessions.sessions, labelled),
+            CONVERSIONS: partial(sessions.conversions, labelled),
+        }
+
+    def _from_sessions(self) -> dict[str, Recipe]:
+        visits, conversions = self._staged.read(SESSIONS), self._staged.read(CONVERSIONS)
+        in_order = sessions.session_number(F.col("session_id"))
+        steps, _ = concurrently(
+            self._warehouse.spark,
+            lambda: journeys.from_tables(visits, conversions, in_order),
+            lambda: require_unique_conversions(conversions),
+        )
+        return {TOUCHPOINTS: partial(touchpoints.touchpoints, touchpoints.touch_pairs(steps))}
+
+    def _from_touchpoints(self) -> dict[str, Recipe]:
+        worth = self._staged.read(CONVERSIONS).select("conversion_id", "conversion_type", "revenue")
+        pairs = self._staged.read(TOUCHPOINTS).join(worth, "conversion_id")
+        cells = roi.cells_of_pairs(pairs, CREDIT_TABLES[self._roi_from])
+        return {
+            **{table: partial(credit_rows, pairs, model) for table, model in CREDIT_TABLES.items()},
+            ROI: partial(roi.per_spend_row, cells, self._spend),
+        }
 
 
 def require_unique_conversions(conversions: DataFrame) -> None:

@@ -12,7 +12,7 @@ from touchledger.functions import channels
 from touchledger.functions.text import field, folded, read_flag, read_number
 from touchledger.learning.scaling import standard_scores, without_outliers
 from touchledger.operators.canonical import contact_channel
-from touchledger.runtime import checkpoint
+from touchledger.runtime import checkpoint, on_all_cores
 
 HOLD_OUT_EVERY = 5
 
@@ -56,7 +56,7 @@ def score_contacts(export: DataFrame) -> DataFrame:
     Every fifth line is ``held_out``: it is scored, but nothing is learned from it.
     """
     contacts = checkpoint(
-        export.select(
+        on_all_cores(export, "line_no").select(
             "line_no",
             (F.col("line_no") % HOLD_OUT_EVERY == 0).alias("held_out"),
             read_flag(F.col("conversion_flag")).alias("purchased"),

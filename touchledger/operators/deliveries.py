@@ -16,7 +16,7 @@ from touchledger.functions.text import (
     read_timestamp,
     unquoted,
 )
-from touchledger.runtime import shuffle_partitions
+from touchledger.runtime import on_all_cores
 from touchledger.schemas import CHANNEL, EVENT_FIELDS, SPEND_FIELDS
 
 ORIGIN = ("file_name", "received_at", "line_no")
@@ -97,9 +97,8 @@ def spend_records(files: DataFrame) -> DataFrame:
     records = F.filter(numbered, lambda entry: (entry["line_no"] > 1) & (entry["line"] != ""))
     refused = F.least(*positions.values()) == 0
     quoted = {name: F.get("fields", position - 1) for name, position in positions.items()}
-    # Cutting lines costs far more than moving them, and files compress into very few splits.
     return (
-        header_positions(files.repartition(shuffle_partitions(files.sparkSession), "file_name"))
+        header_positions(on_all_cores(files, "file_name"))
         .select("file_name", "received_at", "at", F.inline_outer(records))
         .withColumns({"refused": refused, "fields": csv_fields(F.col("line"))})
         .where(F.col("line_no").isNotNull() | F.col("refused"))

@@ -40,12 +40,12 @@ class HeavyUsers:
         per_core = total / max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
         per_partition = total / shuffle_partitions(spark)
         task_rows = max(least, per_partition, min(per_core, least * _LONGEST_TASK))
-        return cls({user: size for user, size in sizes.items() if size > task_rows}, task_rows)
+        return cls({}, task_rows).resized(sizes)
 
-    def still_among(self, rows: DataFrame) -> HeavyUsers:
-        """Those of these users who are heavy even in what a step has left of their rows."""
-        _, sizes = _estimate_sizes(rows.where(self.owns_row()), self.task_rows)
-        return HeavyUsers(sizes, self.task_rows)
+    def resized(self, sizes: Mapping[str | None, float]) -> HeavyUsers:
+        """Who is heavy by the same standard, given other numbers of rows."""
+        heavy = {user: size for user, size in sizes.items() if size > self.task_rows}
+        return HeavyUsers(heavy, self.task_rows)
 
     def __bool__(self) -> bool:
         return bool(self.sizes)

@@ -6,7 +6,7 @@ can begin after the first of them. Such a calm spell is fully described by its f
 conversions, and one summary row with its last time and its number of events. Sessions, touches
 and conversions come out exactly as from all events.
 
-Calm spells are found by a map-side aggregation over three columns. A user who changes campaign
+Calm spells are found by a map-side aggregation over four columns. A user who changes campaign
 all the time has few, stays heavy, and is cut into slices by ``histories.Histories`` instead.
 """
 
@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.metrics import count_sum, is_conversion
+from touchledger.functions.metrics import is_conversion
 from touchledger.functions.times import period_start
 from touchledger.operators.joins import lookup_hint, stack
 from touchledger.operators.skew import HeavyUsers
@@ -24,7 +24,7 @@ from touchledger.runtime import checkpoint, concurrently
 
 _LONGEST_SPELL = timedelta(minutes=15)
 _SPELL = ("user_id", "spell")
-_ROWS_PER_SPELL = 2
+_SUMMARY = ("utm_campaign", "first_ts", "event_ts")
 # Below this share of the heavy users' events, leaving them out would save less than it costs.
 _WORTHWHILE_SHARE = 0.1
 
@@ -48,19 +48,38 @@ def thin_out(events: DataFrame, timeout: timedelta) -> Thinned:
         return Thinned(rows, heavy)
     spell = period_start(F.col("event_ts"), min(timeout, _LONGEST_SPELL))
     in_spells = rows.withColumn("spell", F.when(heavy.owns_row(), spell))
-    calm = checkpoint(_calm_spells(in_spells.where(heavy.owns_row())))
-    openings, (spared,) = concurrently(
+    spells = checkpoint(_summaries(in_spells.where(heavy.owns_row())))
+    calm = spells.where(F.col("rows_left") < F.col("events"))
+    openings, users = concurrently(
         events.sparkSession,
         lambda: lookup_hint(calm.select(*_SPELL, "first_ts")),
-        lambda: calm.agg(count_sum(F.col("events") - _ROWS_PER_SPELL)).first(),
+        lambda: spells.groupBy("user_id").sum("events", "rows_left").collect(),
     )
-    if spared < heavy.rows * _WORTHWHILE_SHARE:
+    if sum(before - after for _, before, after in users) < heavy.rows * _WORTHWHILE_SHARE:
         return Thinned(rows, heavy)
-    thinned = stack(_telling_events(in_spells, openings), calm).select(*rows.columns)
-    return Thinned(thinned, heavy.still_among(thinned))
+    thinned = stack(_irreplaceable(in_spells, openings), calm).select(*rows.columns)
+    return Thinned(thinned, heavy.resized({user: after for user, _, after in users}))
 
 
-def _telling_events(events: DataFrame, openings: DataFrame) -> DataFrame:
+def _summaries(events: DataFrame) -> DataFrame:
+    """One row per spell, with its ``events`` and the most ``rows_left`` of them after thinning."""
+    # Weights that halve each second: their sum over the largest bounds the first instant's events.
+    fading = F.pow(0.5, (F.col("event_ts") - F.col("spell")).cast("long"))
+    campaigns = events.groupBy(*_SPELL, "utm_campaign").agg(
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("event_ts"),
+        F.count("*").alias("events"),
+        (F.sum(fading) / F.max(fading) + F.count_if(is_conversion())).alias("irreplaceable"),
+    )
+    if_calm = F.when(F.count("*") == 1, F.sum("irreplaceable") + 1)
+    return campaigns.groupBy(*_SPELL).agg(
+        *[F.min(name).alias(name) for name in _SUMMARY],
+        F.sum("events").alias("events"),
+        F.least(if_calm, F.sum("events")).alias("rows_left"),
+    )
+
+
+def _irreplaceable(events: DataFrame, openings: DataFrame) -> DataFrame:
     """The events that no summary can replace. Those in a calm spell are counted by its summary."""
     calm = openings.toDF("calm_user", "calm_spell", "first_ts")
     same_user = F.col("user_id").eqNullSafe(F.col("calm_user"))
@@ -70,18 +89,3 @@ def _telling_events(events: DataFrame, openings: DataFrame) -> DataFrame:
         .where(stands_alone | (F.col("event_ts") == F.col("first_ts")) | is_conversion())
         .withColumn("events", stands_alone.cast("long"))
     )
-
-
-def _calm_spells(events: DataFrame) -> DataFrame:
-    """One summary per spell that has a single campaign and something to leave out."""
-    campaigns = events.groupBy(*_SPELL, "utm_campaign").agg(
-        F.min("event_ts").alias("first_ts"),
-        F.max("event_ts").alias("event_ts"),
-        F.count("*").alias("events"),
-    )
-    summary = [name for name in campaigns.columns if name not in _SPELL]
-    spells = campaigns.groupBy(*_SPELL).agg(
-        F.count("*").alias("campaigns"), *[F.min(name).alias(name) for name in summary]
-    )
-    shrinks = (F.col("events") > _ROWS_PER_SPELL) & (F.col("event_ts") > F.col("first_ts"))
-    return spells.where((F.col("campaigns") == 1) & shrinks).drop("campaigns")

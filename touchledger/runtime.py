@@ -51,6 +51,8 @@ HEAVY_USER_ROWS = Setting("spark.touchledger.heavyUserRows", 50_000)
 BROADCAST_BYTES = Setting("spark.touchledger.broadcastBytes", 64 * 1024 * 1024)
 # How many conversions and how many touches of one user are paired in one go.
 TILE_SIZE = Setting("spark.touchledger.tileSize", 256)
+# A stream works through a backlog in batches of this size, so that a stop loses little work.
+STREAM_BATCH_BYTES = Setting("spark.touchledger.streamBatchBytes", 256 * 1024**3)
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -98,6 +100,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Spread a scan of fewer files than cores; text compresses well but is costly to parse."""
+    if len(scan.inputFiles()) >= scan.sparkSession.sparkContext.defaultParallelism:
+        return scan
+    return scan.repartition(unique_key)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimiser drops from joins and unions."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
+from touchledger.runtime import STREAM_BATCH_BYTES
 from touchledger.schemas import AD_SPEND, EVENT_LINES, SPEND_FILES, WEB_EVENTS
 from touchledger.sources import csv_files
 from touchledger.sources.files import Folder, fingerprint
@@ -18,6 +19,7 @@ from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Tables, Warehou
 
 STORED_SPEND = StructType([StructField("spend_date", DateType()), *AD_SPEND.fields[1:]])
 
+_ANY_AGE = "36500d"
 _RAW_TABLES = {"web_events": RAW_EVENTS, "ad_spend": RAW_SPEND}
 _STREAM_SCHEMAS = {"web_events": WEB_EVENTS, "event_feed": EVENT_LINES, "spend_files": SPEND_FILES}
 
@@ -63,13 +65,14 @@ class Dataset:
         """The raw export of campaign bookings, as text."""
         return self._export("spend_export", csv_files.SPEND_HEADERS)
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """The Parquet files of ``web_events``, ``event_feed`` or ``spend_files`` as they arrive."""
         if not self._has(f"{table}.parquet"):
             raise FileNotFoundError(f"{self.folder} holds no {table}.parquet")
         reader = self.spark.readStream.schema(_STREAM_SCHEMAS[table])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES.of(self.spark))
+        # By default Spark ignores a file that is over a week older than the newest it has seen.
+        reader = reader.option("maxFileAge", _ANY_AGE)
         # A stream takes a plain path for a folder; a pattern matches a single file as well.
         return reader.parquet(self._parquet(f"{{{table}}}"))
 

@@ -287,7 +287,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database_prefix: str = ""):
         self.spark = spark
         self.root = Folder(spark, location)
-        self.canonical = Namespace(spark, self.root, "canonical", None, CSV)
+        self.canonical_events = Namespace(spark, self.root, "canonical_events", None, CSV)
+        self.canonical_spend = Namespace(spark, self.root, "canonical_spend", None, CSV)
         self.raw = Namespace(spark, self.root, "raw", f"{database_prefix}raw", PARQUET)
         self.mart = Namespace(spark, self.root, "mart", f"{database_prefix}mart", PARQUET)
         self.findings = self.namespace("findings")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from touchledger.runtime import shared_folder
+from touchledger.runtime import empty_frame, shared_folder
 from touchledger.sources.warehouse import Tables, Warehouse
 
 
@@ -14,14 +14,14 @@ from touchledger.sources.warehouse import Tables, Warehouse
 class StreamJob:
     """A stream with a namespace of its own, called ``name``, whose ``result`` table it maintains.
 
-    ``prepare`` is applied to the stream, so that its filters and columns reach the file scan.
-    ``absorb`` works one prepared batch into the tables.
+    ``absorb`` works one batch into the tables. ``prepare`` is applied to the stream before that,
+    so that its filters and columns reach the file scan.
     """
 
     name: str
     result: str
-    prepare: Callable[[DataFrame], DataFrame]
     absorb: Callable[[Tables, DataFrame], None]
+    prepare: Callable[[DataFrame], DataFrame] = lambda arrivals: arrivals
 
     def start(
         self, warehouse: Warehouse, arrivals: DataFrame, every: str | None = None
@@ -51,6 +51,6 @@ class StreamJob:
         self.start(warehouse, arrivals, every).awaitTermination()
         with warehouse.namespace(self.name).change() as tables:
             if self.result not in tables:
-                nothing = warehouse.spark.createDataFrame([], arrivals.schema)
+                nothing = empty_frame(warehouse.spark, arrivals.schema)
                 self.absorb(tables, self.prepare(nothing))
         return tables.read(self.result)

@@ -7,7 +7,6 @@ from touchledger.jobs.merging import keyed_by, periods_of, replace_rows
 from touchledger.operators import deliveries
 from touchledger.operators.joins import stack
 from touchledger.runtime import checkpoint, concurrently
-from touchledger.schemas import EVENT_LINES
 from touchledger.sources.warehouse import Layout, Tables
 from touchledger.streaming.batches import StreamJob
 
@@ -47,6 +46,4 @@ def _one_per_event(versions: DataFrame) -> DataFrame:
     )
 
 
-EVENT_LOAD = StreamJob(
-    "live_events", EVENTS, lambda lines: lines.select(EVENT_LINES.fieldNames()), _absorb_lines
-)
+EVENT_LOAD = StreamJob("live_events", EVENTS, _absorb_lines)

@@ -98,8 +98,10 @@ def _from_changed_day(change: _Change, column: str) -> Scope:
 
 def _changed_journeys(tables: Tables, change: _Change | None) -> Histories:
     """The conversions on or after their user's day of change, with all of that user's sessions."""
-    touches, events = tables.read(SESSIONS), tables.read(EVENTS).where(is_conversion())
-    if change is not None:
+    touches = tables.read(SESSIONS)
+    if change is None:
+        events = tables.read(EVENTS).where(is_conversion())
+    else:
         recent = change.recent(tables, EVENTS).where(is_conversion())
         events = checkpoint(_from_changed_day(change, "event_ts")(recent, "semi"))
         converters = as_lookup(events.select("user_id").distinct())
@@ -147,12 +149,12 @@ def _absorb_roi(spend: DataFrame, tables: Tables, batch: DataFrame) -> None:
     tables.write_periods(ROI, rows, periods)
 
 
-LIVE_SESSIONS = StreamJob("live_sessions", SESSIONS, _trackable_events, _absorb_sessions)
+LIVE_SESSIONS = StreamJob("live_sessions", SESSIONS, _absorb_sessions, _trackable_events)
 LIVE_CONVERSIONS = StreamJob(
-    "live_conversions", CONVERSIONS, _trackable_events, _absorb_conversions
+    "live_conversions", CONVERSIONS, _absorb_conversions, _trackable_events
 )
 
 
 def live_roi(spend: DataFrame) -> StreamJob:
     """The stream that keeps daily position-based ROI current against a fixed spend table."""
-    return StreamJob("live_roi", ROI, _trackable_events, partial(_absorb_roi, spend))
+    return StreamJob("live_roi", ROI, partial(_absorb_roi, spend), _trackable_events)

@@ -35,8 +35,9 @@ def _add_traffic(tables: Tables, events: DataFrame) -> None:
     add_to_totals(tables, TOTALS, increments, _HOUR, Layout("hour_start", "month"))
 
 
-def _add_spend(tables: Tables, records: DataFrame) -> None:
-    accepted, rejected = deliveries.triage_spend(checkpoint(records), needs_date=True)
+def _add_spend(tables: Tables, files: DataFrame) -> None:
+    records = checkpoint(deliveries.spend_records(files))
+    accepted, rejected = deliveries.triage_spend(records, needs_date=True)
     # A file arrives whole and once, so the batches' counts of distinct files add up.
     increments = accepted.groupBy(*CELL).agg(
         F.count("*").alias("spend_rows"),
@@ -50,5 +51,5 @@ def _add_spend(tables: Tables, records: DataFrame) -> None:
     )
 
 
-HOURLY_TRAFFIC = StreamJob("live_traffic", TOTALS, _timed_events, _add_traffic)
-SPEND_TOTALS = StreamJob("live_spend", TOTALS, deliveries.spend_records, _add_spend)
+HOURLY_TRAFFIC = StreamJob("live_traffic", TOTALS, _add_traffic, _timed_events)
+SPEND_TOTALS = StreamJob("live_spend", TOTALS, _add_spend)

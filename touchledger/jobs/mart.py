@@ -58,8 +58,7 @@ class MartBuild:
         # The tables of a stage need only those of earlier stages, and are written side by side.
         stages = {
             (SESSIONS, CONVERSIONS): self._from_events,
-            (TOUCHPOINTS,): self._from_sessions,
-            (*CREDIT_TABLES, ROI): self._from_touchpoints,
+            (TOUCHPOINTS, *CREDIT_TABLES, ROI): self._from_sessions_and_conversions,
         }
         for tables, prepare in stages.items():
             if due := [table for table in tables if table in wanted and table not in self._staged]:
@@ -92,7 +91,7 @@ class MartBuild:
             CONVERSIONS: partial(sessions.conversions, labelled),
         }
 
-    def _from_sessions(self) -> dict[str, Recipe]:
+    def _from_sessions_and_conversions(self) -> dict[str, Recipe]:
         visits, conversions = self._staged.read(SESSIONS), self._staged.read(CONVERSIONS)
         in_order = sessions.session_number(F.col("session_id"))
         steps, _ = concurrently(
@@ -100,13 +99,10 @@ class MartBuild:
             lambda: journeys.from_tables(visits, conversions, in_order),
             lambda: require_unique_conversions(conversions),
         )
-        return {TOUCHPOINTS: partial(touchpoints.touchpoints, touchpoints.touch_pairs(steps))}
-
-    def _from_touchpoints(self) -> dict[str, Recipe]:
-        worth = self._staged.read(CONVERSIONS).select("conversion_id", "conversion_type", "revenue")
-        pairs = self._staged.read(TOUCHPOINTS).join(worth, "conversion_id")
+        pairs = touchpoints.touch_pairs(steps, reused=True)
         cells = roi.cells_of_pairs(pairs, CREDIT_TABLES[self._roi_from])
         return {
+            TOUCHPOINTS: partial(touchpoints.touchpoints, pairs),
             **{table: partial(credit_rows, pairs, model) for table, model in CREDIT_TABLES.items()},
             ROI: partial(roi.per_spend_row, cells, self._spend),
         }

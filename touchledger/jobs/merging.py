@@ -1,6 +1,7 @@
 """Changing some rows of a stored table while rewriting only the periods that they lie in."""
 
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,19 +35,25 @@ def replace_rows(
         tables.write_periods(table, kept.unionByName(added), periods, gather=False)
 
 
-def replace_if_changed(tables: Tables, table: str, scope: Scope, fresh: DataFrame) -> None:
-    """Like ``replace_rows`` for the whole table, sparing periods that would come out the same."""
+def replace_if_changed(
+    tables: Tables, table: str, scope: Scope, fresh: DataFrame, since: date | None = None
+) -> set[str]:
+    """Like ``replace_rows``, in just the periods that would not come out the same; returns those.
+
+    ``since`` promises that no row in scope is dated earlier, which spares reading older periods.
+    """
 
     def checksums(rows: DataFrame) -> dict[str, str]:
         return tables.layout(table).per_period(rows, checksum(fresh.columns))
 
     before, stored = concurrently(
         tables.spark,
-        lambda: checksums(scope(tables.read(table), "semi")),
+        lambda: checksums(scope(tables.read(table, tables.periods(table, since)), "semi")),
         lambda: checkpoint(fresh),
     )
     changed = {name for name, _ in before.items() ^ checksums(stored).items()}
     replace_rows(tables, table, scope, stored, changed)
+    return changed
 
 
 def add_to_totals(

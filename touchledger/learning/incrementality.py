@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.channels import DIRECT
 from touchledger.functions.metrics import count_sum, credit_sum, is_purchase, is_trackable, ratio
+from touchledger.functions.text import folded
 from touchledger.functions.times import week_start
 from touchledger.learning.segments import latest_profiles
 from touchledger.operators.histories import Histories
@@ -66,7 +67,9 @@ def _user_outcomes(events: DataFrame, exposure_days: int, outcome_days: int) ->
 
     def per_user(rows: DataFrame) -> DataFrame:
         return rows.groupBy("user_id", "first_day").agg(
-            F.collect_set(F.when(early, F.col("source"))).alias("sources"),
+            # Who met a source under another spelling must not pass for unexposed.
+            F.collect_set(F.when(early, folded(F.col("source")))).alias("sources"),
+            F.size(F.collect_set(F.when(early, F.col("day")))).alias("early_days"),
             count_sum(F.when(early, F.col("events"))).alias("early_events"),
             count_sum(F.when(early, F.col("purchases"))).alias("early_purchases"),
             count_sum(F.when(later, F.col("purchases"))).alias("purchases"),
@@ -79,6 +82,7 @@ def _stratum() -> Column:
     """What matched users have in common. Having no profile is a profile too."""
     return F.struct(
         week_start(F.col("first_day")).alias("arrival"),
+        F.col("early_days").alias("returns"),
         F.floor(F.log(3.0, "early_events")).alias("activity"),
         (F.col("early_purchases") > 0).alias("bought_early"),
         F.floor(F.col("age") / _AGE_BAND_YEARS).alias("age"),

@@ -29,7 +29,7 @@ from touchledger.operators.histories import (
     Total,
 )
 from touchledger.operators.journeys import at_touch
-from touchledger.operators.touchpoints import Span, pair_in_tiles
+from touchledger.operators.touchpoints import Placement, Span, in_tiles, own_column, pairs_in
 
 HALF_LIFE = timedelta(days=7)
 
@@ -40,17 +40,20 @@ _ORIGIN = date(2020, 1, 1)
 def time_decay(events: DataFrame, half_life: timedelta = HALF_LIFE) -> DataFrame:
     """One row per conversion and channel among its touches, with their number and weight."""
     steps = _scored(journeys.through_last_conversion(journeys.from_events(events)), half_life)
-    # A touch stands for its channel until the channel's next touch takes over.
-    paired = pair_in_tiles(
-        steps.rows(),
-        touch=F.struct(F.col("touch").alias("channel"), "visits", "channel_score"),
-        row=F.pmod(F.xxhash64("touch"), F.col("channels")),
-        serves=Span(F.col("converted") + 1, F.coalesce("handed_over", "conversions")),
-        conversion=F.struct("event_id", revenue().alias("revenue"), "score"),
-        takes=Span(F.lit(0), F.col("channels") - 1),
+    # The grid has about a row per channel, which a touch fills until the channel's next one.
+    row = F.pmod(F.xxhash64("touch"), F.col("channels"))
+    touch = Placement(
+        F.struct(F.col("touch").alias("channel"), "visits", "channel_score"),
+        rows=Span(row, row),
+        columns=Span(F.col("converted") + 1, F.coalesce("handed_over", "conversions")),
+    )
+    conversion = Placement(
+        F.struct("event_id", revenue().alias("revenue"), "score"),
+        rows=Span(F.lit(0), F.col("channels") - 1),
+        columns=own_column(),
     )
     weight = F.pow(2.0, F.col("touch.channel_score") - F.col("conversion.score"))
-    return paired.select(
+    return pairs_in(in_tiles(steps.rows(), touch, conversion)).select(
         F.col("conversion.event_id").alias("conversion_id"),
         "touch.channel.*",
         F.col("touch.visits").alias("touches"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchledger.operators.histories import Histories, Total
 from touchledger.operators.journeys import HORIZON, at_conversion, at_touch
 from touchledger.operators.sessions import session_id
-from touchledger.runtime import TILE_SIZE, shuffle_partitions
+from touchledger.runtime import TILE_SIZE, checkpoint, shuffle_partitions
 from touchledger.schemas import CHANNEL
 
 TOUCHPOINT_COLUMNS = (
@@ -35,19 +35,36 @@ class Span(NamedTuple):
     last: Column
 
 
-def touch_pairs(journeys: Histories) -> DataFrame:
-    """Every conversion with all its touches: ``TOUCHPOINT_COLUMNS`` and its ``revenue``."""
-    return _pairs(journeys.rows(), skipped=F.lit(0), last_served=F.col("conversions"))
+class Placement(NamedTuple):
+    """The ``values`` that a step brings to its pairs, and the part of the grid that it covers."""
+
+    values: Column
+    rows: Span
+    columns: Span
+
+
+def touch_pairs(journeys: Histories, reused: bool = False) -> DataFrame:
+    """Every conversion with all its touches: ``TOUCHPOINT_COLUMNS``, its type and its revenue.
+
+    If the pairs will be ``reused``, their tiles are checkpointed, which take far less room.
+    """
+    tiles = _touch_tiles(journeys.rows(), skipped=F.lit(0), last_served=F.col("conversions"))
+    return _as_touchpoints(pairs_in(checkpoint(tiles) if reused else tiles))
 
 
 def recent_pairs(journeys: Histories) -> DataFrame:
-    """Like ``touch_pairs``, within the look-back period that the journeys were built with."""
+    """Like ``touch_pairs``, within the look-back period that the journeys were built with.
+
+    A conversion skips the touches before its horizon, and a touch serves only the conversions whose
+    horizon has passed.
+    """
     at_horizon = F.col("step") == HORIZON
     same_event = Window.partitionBy("user_id", "event_id")
     steps = journeys.scan(horizons=Total(at_horizon.cast("long"))).with_columns(
         skipped=F.max(F.when(at_horizon, F.col("touches"))).over(same_event)
     )
-    return _pairs(steps.rows(), skipped=F.col("skipped"), last_served=F.col("horizons"))
+    tiles = _touch_tiles(steps.rows(), skipped=F.col("skipped"), last_served=F.col("horizons"))
+    return _as_touchpoints(pairs_in(tiles))
 
 
 def touchpoints(pairs: DataFrame) -> DataFrame:
@@ -55,64 +72,79 @@ def touchpoints(pairs: DataFrame) -> DataFrame:
     return pairs.select(*TOUCHPOINT_COLUMNS).orderBy("conversion_id", "touch_order")
 
 
-def pair_in_tiles(
-    steps: DataFrame, touch: Column, row: Column, serves: Span, conversion: Column, takes: Span
-) -> DataFrame:
-    """Pair each touch among ``steps`` with the conversions whose numbers it ``serves``.
+def own_column() -> Span:
+    """The one column of the grid that a conversion covers: its number among the user's."""
+    return Span(F.col("converted"), F.col("converted"))
 
-    A touch lies in a ``row`` of the grid, and a conversion ``takes`` the rows of all that serve
-    it. The result has ``user_id`` and the two structs given as ``touch`` and ``conversion``.
-    """
+
+def in_tiles(steps: DataFrame, touch: Placement, conversion: Placement) -> DataFrame:
+    """One row per tile, with the ``touches`` and ``conversions`` among ``steps`` that reach it."""
     spark = steps.sparkSession
     size = TILE_SIZE.of(spark)
 
-    def tiles(span: Span) -> Column:
-        covered = F.sequence(F.floor(span.first / size), F.floor(span.last / size))
-        return F.when(span.first <= span.last, covered)
+    def covered(span: Span) -> Column:
+        tiles = F.sequence(F.floor(span.first / size), F.floor(span.last / size))
+        return F.when(span.first <= span.last, tiles)
 
-    def placed(of_touch: Span, of_conversion: Span) -> Column:
-        return F.when(at_touch(), tiles(of_touch)).when(at_conversion(), tiles(of_conversion))
+    def each_tile(of_touch: Span, of_conversion: Span) -> Column:
+        tiles = F.when(at_touch(), covered(of_touch)).when(at_conversion(), covered(of_conversion))
+        return F.explode(tiles)
 
-    number = F.col("converted")
-    offer = F.struct(touch.alias("touch"), serves.first.alias("first"), serves.last.alias("last"))
-    demand = F.struct(conversion.alias("conversion"), number)
+    first, last = touch.columns
+    serving = F.struct(touch.values.alias("touch"), first.alias("first"), last.alias("last"))
+    number = conversion.columns.first.alias("number")
+    served = F.struct(conversion.values.alias("conversion"), number)
     tile = ("user_id", "tile_row", "tile_column")
     return (
-        steps.withColumn("tile_column", F.explode(placed(serves, Span(number, number))))
-        .withColumn("tile_row", F.explode(placed(Span(row, row), takes)))
+        steps.withColumn("tile_column", each_tile(touch.columns, conversion.columns))
+        .withColumn("tile_row", each_tile(touch.rows, conversion.rows))
         .select(
             *tile,
-            F.when(at_touch(), offer).alias("offer"),
-            F.when(at_conversion(), demand).alias("demand"),
+            F.when(at_touch(), serving).alias("touches"),
+            F.when(at_conversion(), served).alias("conversions"),
         )
         # A fixed number of partitions: Spark would merge them by their input, not their output.
         .repartition(shuffle_partitions(spark), *tile)
         .groupBy(*tile)
-        .agg(F.collect_list("offer").alias("offers"), F.collect_list("demand").alias("demands"))
-        .select("user_id", "offers", F.inline("demands"))
-        .select("user_id", "conversion", number, F.inline("offers"))
-        .where(number.between(F.col("first"), F.col("last")))
+        .agg(*[F.collect_list(side).alias(side) for side in ("touches", "conversions")])
+    )
+
+
+def pairs_in(tiles: DataFrame) -> DataFrame:
+    """The ``user_id`` and the values of each ``touch`` and ``conversion`` that meet in the grid."""
+    return (
+        tiles.select("user_id", "touches", F.inline("conversions"))
+        .select("user_id", "conversion", "number", F.inline("touches"))
+        .where(F.col("number").between(F.col("first"), F.col("last")))
         .select("user_id", "conversion", "touch")
     )
 
 
-def _pairs(steps: DataFrame, skipped: Column, last_served: Column) -> DataFrame:
+def _touch_tiles(steps: DataFrame, skipped: Column, last_served: Column) -> DataFrame:
     touches = F.col("touches")
-    paired = pair_in_tiles(
-        steps,
-        touch=F.struct(touches.alias("session_num"), "touch.*"),
-        row=touches,
-        serves=Span(F.col("converted") + 1, last_served),
-        conversion=F.struct("event_id", "event_ts", "revenue", touches, skipped.alias("skipped")),
-        takes=Span(skipped + 1, touches),
+    touch = Placement(
+        F.struct(touches.alias("session_num"), "touch.*"),
+        rows=Span(touches, touches),
+        columns=Span(F.col("converted") + 1, last_served),
+    )
+    event = ("event_id", "event_ts", "event_type", "revenue")
+    conversion = Placement(
+        F.struct(*event, touches, skipped.alias("skipped")),
+        rows=Span(skipped + 1, touches),
+        columns=own_column(),
     )
-    return paired.select("user_id", "conversion.*", "touch.*").select(
+    return in_tiles(steps, touch, conversion)
+
+
+def _as_touchpoints(pairs: DataFrame) -> DataFrame:
+    return pairs.select("user_id", "conversion.*", "touch.*").select(
         F.col("event_id").alias("conversion_id"),
         "user_id",
         session_id(F.col("session_num")).alias("session_id"),
         F.col("event_ts").alias("conversion_ts"),
         *CHANNEL,
         (F.col("session_num") - F.col("skipped")).alias("touch_order"),
-        (touches - F.col("skipped")).alias("total_touches"),
+        (F.col("touches") - F.col("skipped")).alias("total_touches"),
+        F.col("event_type").alias("conversion_type"),
         "revenue",
     )

@@ -2,9 +2,10 @@
 
 An event changes nothing that lies well before it. So each batch finds, for each of its users, the
 time ``since`` which things may have changed, and recomputes only that user from that time on.
-Only the periods from the batch's earliest event on are rewritten.
+Only the periods in which something then differs are rewritten.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import is_conversion, is_trackable, revenue
-from touchledger.functions.times import interval
-from touchledger.jobs.merging import Scope
+from touchledger.functions.times import interval, moment
+from touchledger.jobs.merging import Scope, replace_if_changed
 from touchledger.operators import journeys, roi, sessions
 from touchledger.operators.credit import total_by
 from touchledger.operators.histories import Histories
@@ -42,8 +43,10 @@ class _Change:
 
     @classmethod
     def of(cls, users: DataFrame, since: Column) -> "_Change":
+        """The change of users whose rows are affected from the time ``since`` on."""
         users = as_lookup(users.withColumnRenamed("user_id", "changed_user"))
-        return cls(users, users.agg(F.min(since).cast("date")).first()[0] or date.max)
+        day = F.greatest(since, moment(date.min)).cast("date")
+        return cls(users, users.agg(F.min(day)).first()[0] or date.max)
 
     def scope(self, condition: Column) -> Scope:
         """The rows of the changed users that meet a condition, which may name ``since``."""
@@ -54,10 +57,6 @@ class _Change:
         """The periods of a table that may hold affected rows."""
         return tables.read(table, tables.periods(table, self.first_day))
 
-    def replace(self, tables: Tables, table: str, scope: Scope, fresh: DataFrame) -> None:
-        kept = scope(self.recent(tables, table), "anti")
-        tables.write_periods(table, kept.unionByName(fresh), tables.periods(table, self.first_day))
-
 
 def _trackable_events(events: DataFrame) -> DataFrame:
     return events.where(is_trackable()).select(*JOURNEY_FIELDS)
@@ -84,11 +83,13 @@ def _absorb_sessions(tables: Tables, batch: DataFrame) -> _Change | None:
     entries = reopened(change.recent(tables, SESSIONS), "semi").withColumnsRenamed(
         {"session_start": "event_ts", "entry_event_id": "event_id"}
     )
+    # The others are worked out again from the first event of the earliest among them.
     place = F.struct("event_ts", "event_id")
     earliest = stack(entries, batch).groupBy("user_id").agg(F.min(place).alias("since"))
     replay = _Change.of(earliest, F.col("since.event_ts"))
     events = replay.scope(place >= F.col("since"))(replay.recent(tables, EVENTS), "semi")
-    change.replace(tables, SESSIONS, reopened, _sessions_of(checkpoint(events)))
+    revised = _sessions_of(checkpoint(events))
+    replace_if_changed(tables, SESSIONS, reopened, revised, change.first_day)
     return change
 
 
@@ -112,11 +113,13 @@ def _changed_journeys(tables: Tables, change: _Change | None) -> Histories:
 
 def _store_revised(
     tables: Tables, table: str, dated_by: str, change: _Change | None, fresh: DataFrame
-) -> None:
+) -> Collection[str]:
+    """Store the rows that ``_changed_journeys`` led to, and return the periods that changed."""
     if change is None:
         tables.write(table, fresh, Layout(dated_by))
-    else:
-        change.replace(tables, table, _from_changed_day(change, dated_by), fresh)
+        return tables.periods(table)
+    scope = _from_changed_day(change, dated_by)
+    return replace_if_changed(tables, table, scope, fresh, change.first_day)
 
 
 def _absorb_conversions(tables: Tables, batch: DataFrame) -> None:
@@ -141,9 +144,7 @@ def _absorb_roi(spend: DataFrame, tables: Tables, batch: DataFrame) -> None:
     """Cells are summed anew from their users' credit, so one that loses all credit vanishes."""
     change = _absorb_sessions(tables, batch)
     revised = roi.user_credit(_changed_journeys(tables, change))
-    _store_revised(tables, USER_CREDIT, "date", change, revised)
-    since = change and change.first_day
-    periods = {*tables.periods(USER_CREDIT, since), *(tables.periods(ROI, since) if change else ())}
+    periods = _store_revised(tables, USER_CREDIT, "date", change, revised)
     rows = roi.with_cost(total_by(tables.read(USER_CREDIT, periods), roi.CREDIT, *CELL), spend)
     tables.create(ROI, rows.schema, tables.layout(USER_CREDIT))
     tables.write_periods(ROI, rows, periods)

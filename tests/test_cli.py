@@ -49,3 +49,8 @@ def test_a_job_stores_its_table_and_shows_it(spark, folder, tmp_path, capsys):
 def test_missing_input_ends_with_a_plain_message(tmp_path, caplog):
     assert main(["kpi_overview", str(tmp_path)]) == 1
     assert "holds neither web_events.parquet" in caplog.text
+
+
+def test_an_existing_output_folder_is_refused_before_any_work(folder, caplog):
+    assert main(["kpi_overview", "nowhere", "--output", folder]) == 1
+    assert "exists already" in caplog.text

@@ -138,6 +138,14 @@ def test_incomplete_spend_files_are_warned_of(spark, awkward_shop, caplog):
     assert "the column date is missing in 3 spend files" in caplog.text
 
 
+def test_an_empty_file_in_a_folder_lacks_every_column(spark, tmp_path):
+    (tmp_path / "spend_files.csv").mkdir()
+    (tmp_path / "spend_files.csv/März 100%.csv").write_text(SPEND_HEADER)
+    (tmp_path / "spend_files.csv/empty.csv").touch()
+    missing = checks.required_columns_check(spark, str(tmp_path))
+    assert rows_of(missing, "file_name") == [("empty.csv",)] * 5
+
+
 def test_merging_a_feed_again_rewrites_nothing(spark, warehouse, awkward_shop):
     loading.upsert_web_events(spark, awkward_shop, warehouse)
     folders = warehouse.raw.open().folders(RAW_EVENTS)

@@ -23,6 +23,7 @@ from touchledger.plans import (
 )
 from touchledger.runtime import build_session
 from touchledger.sources.csv_files import CSV_OPTIONS
+from touchledger.sources.files import Folder
 from touchledger.sources.warehouse import Warehouse
 
 Plan = Callable[..., DataFrame]
@@ -53,8 +54,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if "warehouse" in options:
         options["warehouse"] = Warehouse(spark, chosen.warehouse, chosen.database_prefix)
     try:
+        if chosen.output and Folder(spark, chosen.output).exists():
+            raise FileExistsError(f"{chosen.output} exists already, and is never overwritten")
         _deliver(chosen.plan(spark, chosen.data, **options), chosen)
-    except (FileNotFoundError, LookupError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError) as error:
         log.error("%s failed: %s", chosen.plan.__name__, error)
         return 1
     return 0

@@ -141,8 +141,10 @@ def _add_later_days(booked: DataFrame, keys: Sequence[str], shares: Shares) -> D
 
 
 def _weighted(shares: Shares, weight: Callable[[Model, Column], Column]) -> dict[str, Column]:
-    touches = F.col("touches")
-    return {name: weight(share.model, touches) * share.amount for name, share in shares.items()}
+    """Per share, what the conversion at this step pays a touch of the given place."""
+    models = {share.model for share in shares.values()}
+    weights = {model: weight(model, F.col("touches")) for model in models}
+    return {name: weights[share.model] * share.amount for name, share in shares.items()}
 
 
 def _with_middle_credit(

@@ -53,7 +53,7 @@ def time_decay(events: DataFrame, half_life: timedelta = HALF_LIFE) -> DataFrame
         columns=own_column(),
     )
     weight = F.pow(2.0, F.col("touch.channel_score") - F.col("conversion.score"))
-    return pairs_in(in_tiles(steps.rows(), touch, conversion)).select(
+    return pairs_in(in_tiles(steps, touch, conversion)).select(
         F.col("conversion.event_id").alias("conversion_id"),
         "touch.channel.*",
         F.col("touch.visits").alias("touches"),

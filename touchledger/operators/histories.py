@@ -161,12 +161,13 @@ class Next(Measure):
 
 @dataclass(frozen=True)
 class Histories:
-    """Rows grouped by ``keys`` and sorted by ``order``, ready for running computations."""
+    """About ``size`` rows, grouped by ``keys`` and sorted by ``order`` for running computations."""
 
     light: DataFrame
     heavy: DataFrame | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    size: float
 
     @classmethod
     def of(
@@ -178,12 +179,12 @@ class Histories:
         """
         heavy = HeavyUsers.among(rows) if heavy is None else heavy
         if not heavy:
-            return cls(rows, None, ("user_id",), tuple(order))
-        theirs = rows.where(heavy.owns_row())
+            return cls(rows, None, ("user_id",), tuple(order), heavy.all_rows)
+        others, theirs = rows.where(~heavy.owns_row()), rows.where(heavy.owns_row())
         if order:
             theirs = theirs.repartitionByRange(heavy.slices, "user_id", *order)
             theirs = theirs.withColumn(_SLICE, F.spark_partition_id())
-        return cls(rows.where(~heavy.owns_row()), theirs, ("user_id",), tuple(order))
+        return cls(others, theirs, ("user_id",), tuple(order), heavy.all_rows)
 
     def rows(self) -> DataFrame:
         """All rows as one frame."""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,14 @@ _LONGEST_TASK = 20
 
 @dataclass(frozen=True)
 class HeavyUsers:
-    """The estimated ``sizes`` of the users who have more than the ``task_rows`` of one task."""
+    """The estimated ``sizes`` of the users who have more than the ``task_rows`` of one task.
+
+    ``all_rows`` estimates the rows of all users together; it is 0 if they fit in one task.
+    """
 
     sizes: Mapping[str | None, float]
     task_rows: float
+    all_rows: float = 0
 
     @classmethod
     def among(cls, rows: DataFrame) -> HeavyUsers:
@@ -40,12 +44,12 @@ class HeavyUsers:
         per_core = total / max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
         per_partition = total / shuffle_partitions(spark)
         task_rows = max(least, per_partition, min(per_core, least * _LONGEST_TASK))
-        return cls({}, task_rows).resized(sizes)
+        return cls({}, task_rows, total).resized(sizes)
 
     def resized(self, sizes: Mapping[str | None, float]) -> HeavyUsers:
         """Who is heavy by the same standard, given other numbers of rows."""
         heavy = {user: size for user, size in sizes.items() if size > self.task_rows}
-        return HeavyUsers(heavy, self.task_rows)
+        return replace(self, sizes=heavy)
 
     def __bool__(self) -> bool:
         return bool(self.sizes)

@@ -27,6 +27,8 @@ TOUCHPOINT_COLUMNS = (
     "total_touches",
 )
 
+_STEPS_PER_TASK = 250_000
+
 
 class Span(NamedTuple):
     """A range of numbers, both ends included."""
@@ -48,7 +50,7 @@ def touch_pairs(journeys: Histories, reused: bool = False) -> DataFrame:
 
     If the pairs will be ``reused``, their tiles are checkpointed, which take far less room.
     """
-    tiles = _touch_tiles(journeys.rows(), skipped=F.lit(0), last_served=F.col("conversions"))
+    tiles = _touch_tiles(journeys, skipped=F.lit(0), last_served=F.col("conversions"))
     return _as_touchpoints(pairs_in(checkpoint(tiles) if reused else tiles))
 
 
@@ -63,7 +65,7 @@ def recent_pairs(journeys: Histories) -> DataFrame:
     steps = journeys.scan(horizons=Total(at_horizon.cast("long"))).with_columns(
         skipped=F.max(F.when(at_horizon, F.col("touches"))).over(same_event)
     )
-    tiles = _touch_tiles(steps.rows(), skipped=F.col("skipped"), last_served=F.col("horizons"))
+    tiles = _touch_tiles(steps, skipped=F.col("skipped"), last_served=F.col("horizons"))
     return _as_touchpoints(pairs_in(tiles))
 
 
@@ -77,10 +79,13 @@ def own_column() -> Span:
     return Span(F.col("converted"), F.col("converted"))
 
 
-def in_tiles(steps: DataFrame, touch: Placement, conversion: Placement) -> DataFrame:
+def in_tiles(steps: Histories, touch: Placement, conversion: Placement) -> DataFrame:
     """One row per tile, with the ``touches`` and ``conversions`` among ``steps`` that reach it."""
-    spark = steps.sparkSession
+    spark = steps.light.sparkSession
     size = TILE_SIZE.of(spark)
+    # Left to itself, Spark would merge the partitions by their small input and not by their pairs.
+    wanted = max(spark.sparkContext.defaultParallelism, int(steps.size / _STEPS_PER_TASK))
+    tasks = min(wanted, shuffle_partitions(spark))
 
     def covered(span: Span) -> Column:
         tiles = F.sequence(F.floor(span.first / size), F.floor(span.last / size))
@@ -96,15 +101,15 @@ def in_tiles(steps: DataFrame, touch: Placement, conversion: Placement) -> DataF
     served = F.struct(conversion.values.alias("conversion"), number)
     tile = ("user_id", "tile_row", "tile_column")
     return (
-        steps.withColumn("tile_column", each_tile(touch.columns, conversion.columns))
+        steps.rows()
+        .withColumn("tile_column", each_tile(touch.columns, conversion.columns))
         .withColumn("tile_row", each_tile(touch.rows, conversion.rows))
         .select(
             *tile,
             F.when(at_touch(), serving).alias("touches"),
             F.when(at_conversion(), served).alias("conversions"),
         )
-        # A fixed number of partitions: Spark would merge them by their input, not their output.
-        .repartition(shuffle_partitions(spark), *tile)
+        .repartition(tasks, *tile)
         .groupBy(*tile)
         .agg(*[F.collect_list(side).alias(side) for side in ("touches", "conversions")])
     )
@@ -120,7 +125,7 @@ def pairs_in(tiles: DataFrame) -> DataFrame:
     )
 
 
-def _touch_tiles(steps: DataFrame, skipped: Column, last_served: Column) -> DataFrame:
+def _touch_tiles(steps: Histories, skipped: Column, last_served: Column) -> DataFrame:
     touches = F.col("touches")
     touch = Placement(
         F.struct(touches.alias("session_num"), "touch.*"),

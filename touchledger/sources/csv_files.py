@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchledger.operators.numbering import number_as_filed
+from touchledger.runtime import small_frame
 from touchledger.schemas import text_fields
 
 # Commas, a header, doubled quotes, and white space that belongs to the value.
@@ -89,7 +90,13 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Small files whose headers differ, one row each, as ``schemas.SPEND_FILES``."""
     with _present(path):
         files = spark.read.text(path, wholetext=True)
-    return _with_file(files).select("file_name", "received_at", F.col("value").alias("content"))
+    # Spark lists an empty file but reads no row from it, and that delivery must be noticed too.
+    names = list({uri.rpartition("/")[2] for uri in files.inputFiles()})
+    return (
+        small_frame(spark, "file_name string", file_name=names)
+        .join(_with_file(files), "file_name", "full")
+        .select("file_name", "received_at", F.coalesce("value", F.lit("")).alias("content"))
+    )
 
 
 def _with_file(rows: DataFrame) -> DataFrame:

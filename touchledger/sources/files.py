@@ -27,8 +27,8 @@ class Folder:
         """The full address of a name."""
         return f"{self.location}/{name}"
 
-    def exists(self, name: str) -> bool:
-        """Whether there is a file or folder of this name."""
+    def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of this name, or without one, this folder itself."""
         return self._storage.exists(self._locate(name))
 
     def make(self, name: str) -> None:

@@ -168,6 +168,14 @@ def test_a_correction_moves_an_event_and_spares_other_periods(spark, warehouse):
     assert raw.folders(RAW_EVENTS, ["2021-02-01"]) == february
 
 
+def test_rejects_of_successive_feeds_add_up_without_repeats(spark, warehouse):
+    load.create_raw_tables(warehouse)
+    for line_no in (1, 2, 2):
+        lines = frame(spark, "event_feed", [feed_line(line_no, VIEW, event_id="")])
+        corrections.upsert_events(warehouse, lines)
+    assert rows_of(warehouse.raw.read(load.REJECTED[RAW_EVENTS]), "line_no") == [(1,), (2,)]
+
+
 def test_a_spend_file_applied_late_or_twice_undoes_no_newer_one(spark, warehouse):
     load.create_raw_tables(warehouse, "month")
     newer = spend_file("newer", SPEND_HEADER + "2021-01-01,a,,c,2\n" * 2, "2021-05-03")

@@ -5,12 +5,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.results import assert_same_rows, defined, rows_of
 from tests.support.tables import deliver, event, write_dataset
 from touchledger.jobs import mart
 from touchledger.plans import dashboards, marts
-from touchledger.sources.warehouse import Tables, Warehouse
+from touchledger.sources.warehouse import Warehouse
 
 JOURNEY = [
     event("a", "u", "2021-01-01 10:00", via="meta/cpc/opener"),
@@ -57,21 +58,23 @@ def test_counting_needs_all_outputs_but_not_the_session_that_made_them(spark, wa
 def test_a_build_resumes_wherever_it_stopped(
     spark, warehouse, awkward_shop, monkeypatch, stopped_at
 ):
-    write = Tables.write
+    save = DataFrameWriter.save
 
-    def write_half_and_stop(tables, table, rows):
-        if table != stopped_at:
-            return write(tables, table, rows)
-        rows.limit(1).write.parquet(f"{warehouse.root.location}/staging/{table}/rows_half")
+    def write_and_stop(writer, path, **options):
+        if f"/{stopped_at}/" not in path:
+            return save(writer, path, **options)
+        spark.range(1).write.parquet(path)
         raise ConnectionError("a stop made up for the test")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Tables, "write", write_half_and_stop)
+        patch.setattr(DataFrameWriter, "save", write_and_stop)
         marts.build_mart(spark, awkward_shop, warehouse)
     assert not _folders(warehouse)
 
-    roi = marts.build_mart(spark, awkward_shop, warehouse, resume=True)
-    assert_same_rows(roi, defined(awkward_shop, "channel_roi"), rounded=("cpa", "cac", "roas"))
+    marts.build_mart(spark, awkward_shop, warehouse, resume=True)
+    for table in mart.TABLES:
+        stored = warehouse.mart.read(table)
+        assert_same_rows(stored, defined(awkward_shop, table), rounded=("cpa", "cac", "roas"))
     runs = dict(rows_of(mart.build_report(warehouse), "table_name", "built_in_run"))
     assert (runs[mart.SESSIONS], runs[stopped_at]) == (1, 2)
 

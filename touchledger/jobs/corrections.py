@@ -13,7 +13,7 @@ from touchledger.operators import deliveries
 from touchledger.operators.joins import as_lookup, join_nulls_equal, lookup_hint, stack
 from touchledger.runtime import checkpoint, concurrently
 from touchledger.schemas import CELL, EVENT_FIELDS, SPEND_FIELDS
-from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Warehouse
+from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Tables, Warehouse
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -64,7 +64,7 @@ def upsert_events(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         changes, _ = concurrently(
             warehouse.spark,
             lambda: EventChanges.between(raw.read(RAW_EVENTS), accepted),
-            lambda: raw.write(REJECTED[RAW_EVENTS], rejected),
+            lambda: _quarantine(raw, REJECTED[RAW_EVENTS], rejected),
         )
         periods = periods_of(changes.old_and_new("event_ts"), raw.layout(RAW_EVENTS))
         replace_rows(raw, RAW_EVENTS, changes.scope, changes.events(), periods)
@@ -95,6 +95,11 @@ def restate_spend(warehouse: Warehouse, records: DataFrame) -> DataFrame:
             warehouse.spark,
             lambda: replace_rows(raw, RAW_SPEND, keyed_by(news.select(*CELL)), fresh, periods),
             lambda: raw.write(SPEND_SOURCES, winners.drop("applied")),
-            lambda: raw.write(REJECTED[RAW_SPEND], rejected),
+            lambda: _quarantine(raw, REJECTED[RAW_SPEND], rejected),
         )
     return join_nulls_equal(raw.read(RAW_SPEND), winners.select(*CELL, "file_name"), CELL, "left")
+
+
+def _quarantine(raw: Tables, table: str, rejected: DataFrame) -> None:
+    """Add rejects to those since the last full load; a line that comes again is listed once."""
+    raw.write(table, stack(raw.read(table), rejected).distinct() if table in raw else rejected)

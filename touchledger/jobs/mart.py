@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchledger import __version__
 from touchledger.functions.metrics import is_conversion
 from touchledger.operators import journeys, roi, sessions, touchpoints
 from touchledger.operators.attribution import credit_rows
@@ -42,7 +43,7 @@ class MartBuild:
         if roi_from not in CREDIT_TABLES:
             raise ValueError(f"roi_from must be one of {', '.join(CREDIT_TABLES)}")
         self._warehouse, self._roi_from = warehouse, roi_from
-        self._inputs = [data.version(), roi_from]
+        self._inputs = [data.version(), roi_from, __version__]
         self._events, self._spend = data.web_events(), data.ad_spend()
         self._staged = warehouse.namespace(STAGING).open()
 
@@ -142,16 +143,13 @@ def publish_views(warehouse: Warehouse) -> None:
 
 def read_published(warehouse: Warehouse, name: str) -> DataFrame:
     """A table or view of the mart, as a SQL user finds it in the catalog."""
-    qualified = f"{warehouse.mart.database}.{name}"
-    if not warehouse.spark.catalog.tableExists(qualified):
-        with warehouse.mart.change() as mart:
-            mart.require(name)
-    return warehouse.spark.table(qualified)
+    return warehouse.spark.table(f"{warehouse.mart.database}.{name}")
 
 
 def output_counts(warehouse: Warehouse) -> DataFrame:
     """The rows of the seven tables and two views; fails if one of them is missing."""
-    warehouse.mart.open().require(*OUTPUTS)
+    with warehouse.mart.change() as mart:
+        mart.require(*OUTPUTS)
     return count_rows({name: read_published(warehouse, name) for name in OUTPUTS})
 
 

@@ -54,7 +54,8 @@ def _fit_logistic(examples: DataFrame, sources: list[str], penalty: float) -> np
         return np.zeros(len(sources))
     encoder = CountVectorizerModel.from_vocabulary(sources, "sources", "features")
     training = encoder.transform(examples).withColumn("label", F.col("buyer").cast("double"))
-    # Spark halves the penalty that it is given.
+    # Spark halves the penalty that it is given. The fit runs until doubles can't tell a further
+    # gain, which the optimiser may log as a failed line search.
     learner = LogisticRegression(
         regParam=2 * penalty, standardization=False, weightCol="count", tol=1e-14, maxIter=1000
     )

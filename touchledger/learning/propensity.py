@@ -2,9 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +35,8 @@ CATEGORIES = ("source", "campaign", *PLAIN_CATEGORIES)
 
 # The penalty on coefficients weighs as much as this many lines, and so fades as data grows.
 _PRIOR_LINES = 30
-_CATEGORY_SLOTS = 4096
+_CATEGORY_SLOTS = 512
+_NEWTON_STEPS = 8
 _SCORE_STEPS = 10_000
 
 
@@ -72,10 +72,14 @@ def score_contacts(export: DataFrame) -> DataFrame:
     if purchases in (0, lines):
         scored = contacts.withColumn("score", F.lit((purchases + 1) / (lines + 2)))
     else:
-        examples = _examples(contacts, for_training)
-        learner = LogisticRegression(regParam=_PRIOR_LINES / lines, standardization=False, tol=1e-4)
-        predicted = learner.fit(examples.where(for_training)).transform(examples)
-        scored = predicted.withColumn("score", vector_to_array("probability")[1])
+        examples = checkpoint(_examples(contacts, for_training))
+        # This solver takes Newton steps, so it needs a few passes where L-BFGS needs dozens.
+        # It weighs its penalty by the labels' total variance.
+        penalty = _PRIOR_LINES / (purchases * (1 - purchases / lines))
+        learner = GeneralizedLinearRegression(
+            family="binomial", regParam=penalty, maxIter=_NEWTON_STEPS, predictionCol="score"
+        )
+        scored = learner.fit(examples.where(for_training)).transform(examples)
     return scored.select("line_no", "held_out", "purchased", "score")
 
 
@@ -107,4 +111,5 @@ def _examples(contacts: DataFrame, for_training: Column) -> DataFrame:
     hasher = FeatureHasher(inputCols=CATEGORIES, outputCol="kinds", numFeatures=_CATEGORY_SLOTS)
     assembler = VectorAssembler(inputCols=[*NUMBERS, "kinds"], outputCol="features")
     featured = assembler.transform(hasher.transform(scaled.fillna(0.0, NUMBERS)))
-    return featured.withColumn("label", F.col("purchased").cast("double"))
+    label = F.col("purchased").cast("double").alias("label")
+    return featured.select("line_no", "held_out", "purchased", "features", label)

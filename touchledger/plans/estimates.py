@@ -14,7 +14,6 @@ from touchledger.learning import (
     returns,
     segments,
 )
-from touchledger.runtime import checkpoint
 from touchledger.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
@@ -89,7 +88,7 @@ def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
 
     Every fifth line is held out of training, and the quality of its scores is logged.
     """
-    scored = checkpoint(propensity.score_contacts(Dataset(spark, folder).campaign_export()))
+    scored = propensity.score_contacts(Dataset(spark, folder).campaign_export())
     log.info("on the held-out lines: %s", propensity.held_out_quality(scored))
     return scored
 

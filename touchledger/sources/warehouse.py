@@ -86,6 +86,10 @@ class Entry:
     layout: Layout
     parts: Mapping[str, list[str]]
 
+    def struct_type(self) -> StructType:
+        """The schema, which is kept in its JSON form."""
+        return StructType.fromJson(self.schema)
+
 
 class Tables:
     """A namespace's tables as of one manifest, with the changes made through this object."""
@@ -135,7 +139,7 @@ class Tables:
 
     def read(self, table: str, periods: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its periods. Later writes never change what the frame holds."""
-        schema, folders = self._schema(table), self.folders(table, periods)
+        schema, folders = self._entry(table).struct_type(), self.folders(table, periods)
         if not folders:
             return empty_frame(self.spark, schema)
         return self.spark.read.load(folders, schema=schema, **self._namespace.options)
@@ -146,8 +150,9 @@ class Tables:
 
     def write(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
         """Replace all rows of a table. ``layout`` counts only if the table is new."""
-        self.create(table, rows.schema, layout)
-        self.write_periods(table, rows, self.periods(table))
+        # A new table is entered only once it is written, as another thread may commit meanwhile.
+        entry = self._entries.get(table) or Entry(rows.schema.jsonValue(), layout, {})
+        self._entries[table] = self._add(table, replace(entry, parts={}), entry.layout.gather(rows))
 
     def write_periods(
         self, table: str, rows: DataFrame, periods: Collection[str], gather: bool = True
@@ -157,11 +162,9 @@ class Tables:
         Rows that already lie roughly in order of time need not be shuffled to ``gather`` them.
         """
         entry = self._entry(table)
-        written = self._store(table, entry.layout.gather(rows) if gather else rows)
-        parts = {period: old for period, old in entry.parts.items() if period not in periods}
-        for period, folder in written.items():
-            parts[period] = [*parts.get(period, []), folder]
-        self._entries[table] = replace(entry, parts=parts)
+        others = {period: old for period, old in entry.parts.items() if period not in periods}
+        rows = entry.layout.gather(rows) if gather else rows
+        self._entries[table] = self._add(table, replace(entry, parts=others), rows)
 
     def append(self, table: str, arrivals: DataFrame, layout: Layout = UNPARTITIONED) -> None:
         """Add rows as they came, and compact the periods that now lie in many folders."""
@@ -208,15 +211,19 @@ class Tables:
             raise LookupError(f"there is no table {table} in {self._namespace.location}")
         return self._entries[table]
 
-    def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._entry(table).schema)
-
-    def _store(self, table: str, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder, and tell where each period now lies."""
-        schema, layout, options = self._schema(table), self.layout(table), self._namespace.options
-        declared, offered = schema.simpleString(), rows.schema.simpleString()
+    def _add(self, table: str, entry: Entry, rows: DataFrame) -> Entry:
+        """Store rows, and return an entry that lists them beside those of the given one."""
+        declared, offered = entry.struct_type().simpleString(), rows.schema.simpleString()
         if offered != declared:
             raise ValueError(f"{table} is {declared}, not {offered}")
+        parts = dict(entry.parts)
+        for period, folder in self._store(table, entry.layout, rows).items():
+            parts[period] = [*parts.get(period, []), folder]
+        return replace(entry, parts=parts)
+
+    def _store(self, table: str, layout: Layout, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder, and tell where each period now lies."""
+        options = self._namespace.options
         folder = f"{self._namespace.name}/{table}/{unique_name('rows')}"
         if layout.column is None:
             rows.write.save(self._root.path(folder), **options)
@@ -230,7 +237,8 @@ class Tables:
         database = self._namespace.database
         catalog.create_database(self.spark, database, self._namespace.location)
         for table in self:
-            name, schema, folders = f"{database}.{table}", self._schema(table), self.folders(table)
+            name, folders = f"{database}.{table}", self.folders(table)
+            schema = self._entry(table).struct_type()
             if self.layout(table).column is not None:
                 catalog.point_view(self.spark, name, schema, folders)
                 continue

@@ -72,10 +72,18 @@ def test_csv_lines_are_numbered_through_files_and_splits(spark, tmp_path):
         (tmp_path / name).write_text("number\n" + "".join(f"{number}\n" for number in numbers))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 500)
-    lines = read_lines(session, str(tmp_path))
+    lines = read_lines(session, str(tmp_path), ["number"])
     assert rows_of(lines, "line_no", "number") == [(n, str(n)) for n in range(1, 900)]
 
 
+def test_an_unnamed_index_column_is_passed_over_but_another_header_is_not(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",x,y\n0,1,2\n")
+    assert rows_of(read_lines(spark, str(tmp_path), ["y", "z"]), "y") == [("2",)]
+    (tmp_path / "b.csv").write_text(",y,x\n0,2,1\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_lines(spark, str(tmp_path), ["y"])
+
+
 def test_raw_tables_load_from_csv_folders_and_twice_alike(spark, warehouse, tmp_path):
     header = ",".join(reversed(EVENT_FIELDS))
     (tmp_path / "event_feed.csv").write_text(f"{header}\n1.005,,,,,,,never,u,a\n,,,,,,,,u,\n")

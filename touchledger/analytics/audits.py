@@ -11,7 +11,7 @@ from touchledger.functions.metrics import (
     money_sum,
 )
 from touchledger.operators import journeys, sessions
-from touchledger.operators.attribution import stacked_credit_rows
+from touchledger.operators.attribution import summed_credit_rows
 from touchledger.operators.joins import stack
 from touchledger.operators.models import MART_MODELS
 from touchledger.operators.touchpoints import touch_pairs
@@ -78,9 +78,7 @@ def ambiguous_conversions(events: DataFrame) -> DataFrame:
 
 def credit_per_conversion(events: DataFrame) -> DataFrame:
     """The sums of each model's own credit rows, per conversion."""
-    rows = stacked_credit_rows(touch_pairs(journeys.from_events(events)), MART_MODELS)
-    sums = [F.sum(name).alias(name) for name in ("weight", *_CREDIT)]
-    return rows.groupBy("conversion_id", "model", "date").agg(*sums)
+    return summed_credit_rows(touch_pairs(journeys.from_events(events)), MART_MODELS)
 
 
 def unbalanced(credit: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def run_project(
     spark = warehouse.spark
 
     def lines_of(ingested: ingest.Ingested) -> DataFrame:
-        return read_lines(spark, ingested.folder, multiline=True)
+        return read_lines(spark, ingested.folder, ingested.rows.columns, multiline=True)
 
     event_lines, spend_lines = concurrently(
         spark,

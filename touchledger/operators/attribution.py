@@ -24,14 +24,22 @@ def credit_rows(pairs: DataFrame, model: Model, *kept: str) -> DataFrame:
     names further columns of the pairs to pass on.
     """
     key = ["conversion_id"] if model.middle is None else ["conversion_id", "touch_order"]
-    return pairs.select(*key, *kept, *_credit_by_place(model)).where(F.col("weight") > 0)
+    credit = _credit(model, _weight_by_place(model))
+    return pairs.select(*key, *kept, *credit).where(F.col("weight") > 0)
 
 
-def stacked_credit_rows(pairs: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """The ``credit_rows`` of several models, with the conversion's ``date``, in one pass."""
-    credits = F.array(*[F.struct(*_credit_by_place(model)) for model in models])
+def summed_credit_rows(pairs: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Per conversion and model, the sums of its ``credit_rows``; all models take one pass."""
+
+    def sums(model: Model) -> Column:
+        amounts = _amounts(_weight_by_place(model))
+        totals = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+        return F.struct(F.lit(model.name).alias("model"), *totals)
+
+    conversions = pairs.groupBy("conversion_id", "conversion_ts")
+    summed = conversions.agg(F.array(*map(sums, models)).alias("models"))
     day = F.col("conversion_ts").cast("date").alias("date")
-    return pairs.select("conversion_id", day, F.inline(credits)).where(F.col("weight") > 0)
+    return summed.select("conversion_id", day, F.inline("models"))
 
 
 def first_touch(events: DataFrame) -> DataFrame:
@@ -81,15 +89,14 @@ def _single_touch(events: DataFrame, model: Model, touch: str) -> DataFrame:
     return named.select("conversion_id", *_credit(model, F.lit(1.0)))
 
 
-def _credit_by_place(model: Model) -> list[Column | str]:
-    return _credit(model, model.weight(F.col("touch_order"), F.col("total_touches")))
+def _weight_by_place(model: Model) -> Column:
+    return model.weight(F.col("touch_order"), F.col("total_touches"))
+
+
+def _amounts(weight: Column) -> dict[str, Column]:
+    return {"weight": weight, "credit_conversions": weight, "credit_revenue": weight * revenue()}
 
 
 def _credit(model: Model, weight: Column) -> list[Column | str]:
-    return [
-        F.lit(model.name).alias("model"),
-        *CHANNEL,
-        weight.alias("weight"),
-        weight.alias("credit_conversions"),
-        (weight * revenue()).alias("credit_revenue"),
-    ]
+    amounts = [amount.alias(name) for name, amount in _amounts(weight).items()]
+    return [F.lit(model.name).alias("model"), *CHANNEL, *amounts]

@@ -59,7 +59,7 @@ def from_events(
     """The journeys in web events; those without user or time belong to none.
 
     ``labels`` names the columns of a session's first event that describe the touch. ``converts``
-    picks the events to credit, by default signups and purchases. ``lookback`` marks that long
+    narrows down which signups and purchases are credited. ``lookback`` marks that long
     before each conversion where its touches begin to count, for ``touchpoints.recent_pairs``.
     """
     steps = _candidate_steps(events, labels, timeout, converts, lookback)
@@ -142,7 +142,7 @@ def _candidate_steps(
     lookback: timedelta | None = None,
 ) -> Histories:
     """Every event as a possible touch that knows the event before it, and each conversion again."""
-    converts = is_conversion() if converts is None else converts
+    converts = is_conversion() if converts is None else is_conversion() & converts
     of_conversion = [TOUCH, CONVERSION] if lookback is None else [HORIZON, TOUCH, CONVERSION]
     time = F.col("event_ts")
     if lookback is not None:

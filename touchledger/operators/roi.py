@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.metrics import PURCHASE, credit_sum, is_conversion, money_sum, roi_ratios
+from touchledger.functions.metrics import PURCHASE, credit_sum, money_sum, roi_ratios
 from touchledger.functions.times import interval, moment
 from touchledger.operators import journeys
 from touchledger.operators.attribution import credit_rows
@@ -31,9 +31,7 @@ def credited_cells(
     last_day: date | None = None,
 ) -> DataFrame:
     """The credit of every cell, optionally for a range of days; earlier touches still count."""
-    converts = is_conversion()
-    if first_day is not None:
-        converts &= F.col("event_ts") >= moment(first_day)
+    converts = None if first_day is None else F.col("event_ts") >= moment(first_day)
     if last_day is not None:
         events = events.where(F.col("event_ts") < moment(last_day) + interval(timedelta(days=1)))
     bookings = daily_credit(journeys.from_events(events, converts=converts), roi_shares(model))

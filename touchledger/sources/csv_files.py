@@ -1,6 +1,6 @@
 """Readers for the CSV files that reach the warehouse. Every value is read as the text it is."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -67,22 +67,24 @@ def read_export(
     spark: SparkSession, path: str, headers: Mapping[str, str], multiline: bool = False
 ) -> DataFrame:
     """A raw export: ``line_no`` and those of the known ``headers`` that it has, renamed."""
-    lines = read_lines(spark, path, multiline)
-    known = [header for header in headers if header in lines.columns]
-    return lines.select("line_no", *[F.col(header).alias(headers[header]) for header in known])
+    lines = read_lines(spark, path, list(headers), multiline).drop("file_name", "received_at")
+    return lines.withColumnsRenamed(dict(headers))
 
 
-def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The records of CSV files that share one header, numbered from 1 through all of them.
+def read_lines(
+    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = False
+) -> DataFrame:
+    """Those of ``columns`` that CSV files have, with each record's file and ``line_no`` among all.
 
-    A file with another header fails the read. ``multiline`` allows line breaks inside quotes, at
+    Files whose headers differ fail the read. ``multiline`` allows line breaks inside quotes, at
     the price that Spark can't cut a large file into splits.
     """
     options = {**CSV_OPTIONS, "multiLine": multiline, "enforceSchema": False}
     with _present(path):
         header = spark.read.options(**options).csv(path).columns
     records = spark.read.schema(StructType(text_fields(*header))).options(**options).csv(path)
-    numbered = number_as_filed(_with_file(records), "line_no")
+    wanted = records.select([name for name in columns if name in header])
+    numbered = number_as_filed(_with_file(wanted), "line_no")
     return numbered.withColumn("line_no", F.col("line_no") + 1)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from touchledger.runtime import STREAM_BATCH_BYTES
-from touchledger.schemas import AD_SPEND, EVENT_LINES, SPEND_FILES, WEB_EVENTS
+from touchledger.schemas import AD_SPEND, EVENT_FIELDS, EVENT_LINES, SPEND_FILES, WEB_EVENTS
 from touchledger.sources import csv_files
 from touchledger.sources.files import Folder, fingerprint
 from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Tables, Warehouse
@@ -50,7 +50,7 @@ class Dataset:
 
     def event_feed(self) -> DataFrame:
         """Delivered lines of event files, as text."""
-        read_csv = partial(csv_files.read_lines, multiline=self.multiline)
+        read_csv = partial(csv_files.read_lines, columns=EVENT_FIELDS, multiline=self.multiline)
         return self._text_table("event_feed", read_csv)
 
     def spend_files(self) -> DataFrame:

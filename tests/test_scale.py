@@ -68,7 +68,7 @@ def test_measures_over_slices_equal_plain_windows(cramped, within):
     )
     kinds = ("Total", "Remaining", "Overall", "Latest", "Previous", "First")
     measures = {kind: getattr(histories, kind)(F.col("value")) for kind in kinds}
-    measures["Next"] = histories.Next(F.struct("value"))
+    measures |= {kind: getattr(histories, kind)(F.struct("value")) for kind in ("Next", "Prior")}
     sliced, plain = Histories.of(rows, ["place"]), Histories.of(rows, ["place"], HeavyUsers({}, 1))
     assert sliced.heavy.count() > size / 2
     scanned = [way.scan(within, **measures) for way in (sliced, plain)]

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger import __version__
-from touchledger.functions.metrics import is_conversion
 from touchledger.operators import journeys, roi, sessions, touchpoints
 from touchledger.operators.attribution import credit_rows
 from touchledger.operators.joins import stack
 from touchledger.operators.models import FIRST_TOUCH, LAST_TOUCH, POSITION_BASED
-from touchledger.runtime import checkpoint, concurrently
+from touchledger.runtime import concurrently
 from touchledger.schemas import CHANNEL
 from touchledger.sources.dataset import Dataset
 from touchledger.sources.warehouse import Warehouse
@@ -31,6 +30,7 @@ OUTPUTS = (*TABLES, ATTRIBUTION_VIEW, ROI_VIEW)
 
 STAGING = "staging"
 
+# A table's rows are asked for only if it is due, since planning them may already run jobs.
 Recipe = Callable[[], DataFrame]
 
 log = logging.getLogger(__name__)
@@ -85,12 +85,8 @@ class MartBuild:
         log.info("built %s", table)
 
     def _from_events(self) -> dict[str, Recipe]:
-        labelled = sessions.sessionize(self._events).rows().drop("after", *CHANNEL)
-        labelled = checkpoint(labelled.where(F.col("is_session_end") | is_conversion()))
-        return {
-            SESSIONS: partial(sessions.sessions, labelled),
-            CONVERSIONS: partial(sessions.conversions, labelled),
-        }
+        visits, conversions = sessions.sessions_and_conversions(self._events)
+        return {SESSIONS: lambda: visits, CONVERSIONS: lambda: conversions}
 
     def _from_sessions_and_conversions(self) -> dict[str, Recipe]:
         visits, conversions = self._staged.read(SESSIONS), self._staged.read(CONVERSIONS)

@@ -10,6 +10,7 @@ from touchledger.functions.metrics import PAGE_VIEW, PURCHASE, SIGNUP
 from touchledger.functions.text import field, read_date, read_flag, read_money, read_number
 from touchledger.functions.times import interval, moment
 from touchledger.operators.numbering import number_in_order
+from touchledger.runtime import on_all_cores
 from touchledger.schemas import EVENT_FIELDS, MONEY, SPEND_FIELDS
 
 # The campaign export has no times, so its contacts are laid on this made-up time line.
@@ -75,7 +76,8 @@ def canonical_spend(export: DataFrame) -> DataFrame:
     """One spend row per booking with a readable day. A cost that is no plain number counts 0."""
     cost = F.coalesce(read_money(F.col("acquisition_cost")), F.lit(0).cast(MONEY))
     return (
-        export.withColumns({"date": read_date(F.col("spend_date")), "cost": cost})
+        on_all_cores(export, "line_no")
+        .withColumns({"date": read_date(F.col("spend_date")), "cost": cost})
         .where(F.col("date").isNotNull())
         .transform(_with_utm_values, booking_channel())
         .select(*SPEND_FIELDS)

@@ -130,6 +130,13 @@ class Previous(Latest):
         return F.last(self.value, ignorenulls=True).over(rows.so_far(-1))
 
 
+class Prior(Latest):
+    """The value of the row before: a faster ``Previous`` for values that are never null."""
+
+    def local(self, rows):
+        return F.lag(self.value).over(rows.forwards())
+
+
 class First(Measure):
     """The first non-null value up to and including this row."""
 

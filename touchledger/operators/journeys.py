@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import is_conversion, is_purchase, is_trackable
 from touchledger.functions.times import interval
-from touchledger.operators.histories import First, Histories, Overall, Previous, Total
+from touchledger.operators.histories import First, Histories, Overall, Previous, Prior, Total
 from touchledger.operators.sessions import ENTRY, SESSION_TIMEOUT, breaks_between, session_clues
 from touchledger.operators.thinning import thin_out
 from touchledger.schemas import CHANNEL
@@ -127,7 +127,7 @@ def until_first_purchase(events: DataFrame, labels: Sequence[str]) -> Histories:
     starts_session = breaks_between(F.col("before"), session_clues(), interval(SESSION_TIMEOUT))
     return (
         Histories.of(narrow, ("event_ts", "event_id"), heavy)
-        .scan(before=Previous(session_clues()), done=Previous(bought), buyer=Overall(bought))
+        .scan(before=Prior(session_clues()), done=Previous(bought), buyer=Overall(bought))
         .where(starts_session & F.col("done").isNull())
         .with_columns(touch=F.struct(*labels), buyer=F.col("buyer").isNotNull())
         .drop("before", "done", "bought", "utm_campaign", *labels)

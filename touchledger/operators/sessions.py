@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import is_conversion, is_trackable
 from touchledger.functions.times import interval
-from touchledger.operators.histories import Histories, Latest, Next, Previous, Total
+from touchledger.operators.histories import Histories, Latest, Next, Prior, Total
 from touchledger.operators.thinning import Thinned, thin_out, unthinned
+from touchledger.runtime import checkpoint
 from touchledger.schemas import CHANNEL, JOURNEY_FIELDS
 
 SESSION_TIMEOUT = timedelta(minutes=30)
 
 ENTRY = ("entry_source", "entry_medium", "entry_campaign")
-SESSION_COLUMNS = ("session_id", "user_id", "session_start", "session_end", *ENTRY)
 
 
 def session_clues() -> Column:
@@ -58,7 +58,10 @@ def sessionize(events: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -> Histo
         .where(starts | converts | F.col("is_session_end"))
         .scan(
             session_num=Total(starts.cast("long")),
-            entry=Latest(F.when(starts, F.struct("event_id", "event_ts", "user_seq", *CHANNEL))),
+            entry=Latest(F.when(starts, F.struct("event_ts", *CHANNEL))),
+            # Few readers need these three; as columns of their own, Spark can leave them out.
+            entry_event_id=Latest(F.when(starts, F.col("event_id"))),
+            entry_seq=Latest(F.when(starts, F.col("user_seq"))),
             converted=Latest(F.when(starts | converts, converts)),
         )
         .with_columns(session_id=session_id(F.col("session_num")))
@@ -83,8 +86,8 @@ def event_sessions(events: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -> D
     )
 
 
-def session_details(labelled: DataFrame) -> DataFrame:
-    """One row per session of sessionized events, with its size and whether it converted."""
+def sessions(labelled: DataFrame, *further: Column | str) -> DataFrame:
+    """The sessions table: one row per session, tagged with its first event's utm values."""
     entry = F.col("entry")
     # Only its last event can lack a time, and then the one before it ends the session's span.
     last_time = F.coalesce("event_ts", F.when(~F.col("is_session_start"), F.col("before.event_ts")))
@@ -94,15 +97,14 @@ def session_details(labelled: DataFrame) -> DataFrame:
         entry["event_ts"].alias("session_start"),
         last_time.alias("session_end"),
         *[entry[utm].alias(name) for utm, name in zip(CHANNEL, ENTRY)],
-        entry["event_id"].alias("entry_event_id"),
-        (F.col("user_seq") + F.col("events") - entry["user_seq"]).alias("events"),
-        "converted",
+        *further,
     )
 
 
-def sessions(labelled: DataFrame) -> DataFrame:
-    """The sessions table: one row per session, tagged with its first event's utm values."""
-    return session_details(labelled).select(*SESSION_COLUMNS)
+def session_details(labelled: DataFrame) -> DataFrame:
+    """The ``sessions``, each with its first event's id, its size and whether it converted."""
+    size = F.col("user_seq") + F.col("events") - F.col("entry_seq")
+    return sessions(labelled, "entry_event_id", size.alias("events"), "converted")
 
 
 def conversions(labelled: DataFrame) -> DataFrame:
@@ -120,13 +122,22 @@ def conversions(labelled: DataFrame) -> DataFrame:
     )
 
 
+def sessions_and_conversions(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables from a single, checkpointed pass over the events."""
+    of_session = ("session_id", "entry", "before", "is_session_start", "is_session_end")
+    of_event = ("event_id", "user_id", "event_ts", "event_type", "revenue")
+    needed = sessionize(events).rows().where(F.col("is_session_end") | is_conversion())
+    labelled = checkpoint(needed.select(*of_session, *of_event))
+    return sessions(labelled), conversions(labelled)
+
+
 def _with_neighbours(events: Thinned, timeout: timedelta) -> Histories:
     """Tell every event what lies ``before`` and ``after`` it, and how many events precede it."""
     rows = events.rows.withColumn("untimed", F.col("event_ts").isNull())
     before, here, after, pause = F.col("before"), session_clues(), F.col("after"), interval(timeout)
     return (
         Histories.of(rows, ("untimed", "event_ts", "event_id"), events.heavy)
-        .scan(before=Previous(here), after=Next(here), user_seq=Total(F.col("events")))
+        .scan(before=Prior(here), after=Next(here), user_seq=Total(F.col("events")))
         .with_columns(
             user_seq=F.col("user_seq") - F.col("events"),
             is_session_start=breaks_between(before, here, pause),

@@ -11,6 +11,7 @@ from tests.support.results import assert_same_rows, defined, rows_of
 from tests.support.tables import deliver, event, write_dataset
 from touchledger.jobs import mart
 from touchledger.plans import dashboards, marts
+from touchledger.runtime import TILE_SIZE
 from touchledger.sources.warehouse import Warehouse
 
 JOURNEY = [
@@ -86,6 +87,7 @@ def test_a_build_resumes_wherever_it_stopped(
 def test_touchpoints_are_stored_in_order(spark, tmp_path, awkward_shop):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set(TILE_SIZE.key, 7)
     marts.build_touchpoints(session, awkward_shop, Warehouse(session, str(tmp_path), "ordered_"))
     files = sorted(Path(tmp_path).rglob("part-*.parquet"))
     stored = pa.concat_tables(map(pq.read_table, files)).to_pydict()

@@ -17,7 +17,7 @@ from touchledger.operators.joins import as_lookup
 from touchledger.operators.numbering import number_in_order
 from touchledger.operators.skew import HeavyUsers
 from touchledger.operators.thinning import thin_out
-from touchledger.operators.touchpoints import touch_pairs
+from touchledger.operators.touchpoints import touch_pairs, touch_tiles
 from touchledger.plans import dashboards
 from touchledger.runtime import BROADCAST_BYTES, HEAVY_USER_ROWS, TILE_SIZE, small_frame
 from touchledger.sources.dataset import Dataset
@@ -103,7 +103,7 @@ def test_pairs_of_one_user_are_spread_over_all_tasks(spark):
     session = spark.newSession()
     session.conf.set(TILE_SIZE.key, 10)
     buys = [event(f"e{n}", "bot", NOON + timedelta(hours=n), "purchase") for n in range(200)]
-    pairs = touch_pairs(journeys.from_events(frame(session, "web_events", buys)))
+    pairs = touch_pairs(touch_tiles(journeys.from_events(frame(session, "web_events", buys))))
     per_task = [size for _, size in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 200 * 201 / 2
     assert max(per_task) < sum(per_task) / 5

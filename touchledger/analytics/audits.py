@@ -14,7 +14,7 @@ from touchledger.operators import journeys, sessions
 from touchledger.operators.attribution import summed_credit_rows
 from touchledger.operators.joins import stack
 from touchledger.operators.models import MART_MODELS
-from touchledger.operators.touchpoints import touch_pairs
+from touchledger.operators.touchpoints import touch_pairs, touch_tiles
 from touchledger.schemas import CELL
 
 WEIGHT_TOLERANCE = 1e-7
@@ -78,7 +78,7 @@ def ambiguous_conversions(events: DataFrame) -> DataFrame:
 
 def credit_per_conversion(events: DataFrame) -> DataFrame:
     """The sums of each model's own credit rows, per conversion."""
-    return summed_credit_rows(touch_pairs(journeys.from_events(events)), MART_MODELS)
+    return summed_credit_rows(touch_pairs(touch_tiles(journeys.from_events(events))), MART_MODELS)
 
 
 def unbalanced(credit: DataFrame) -> DataFrame:

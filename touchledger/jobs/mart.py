@@ -16,7 +16,7 @@ from touchledger.operators import journeys, roi, sessions, touchpoints
 from touchledger.operators.attribution import credit_rows
 from touchledger.operators.joins import stack
 from touchledger.operators.models import FIRST_TOUCH, LAST_TOUCH, POSITION_BASED
-from touchledger.runtime import concurrently
+from touchledger.runtime import checkpoint, concurrently
 from touchledger.schemas import CHANNEL
 from touchledger.sources.dataset import Dataset
 from touchledger.sources.warehouse import Warehouse
@@ -96,10 +96,11 @@ class MartBuild:
             lambda: journeys.from_tables(visits, conversions, in_order),
             lambda: require_unique_conversions(conversions),
         )
-        pairs = touchpoints.touch_pairs(steps, reused=True)
+        tiles = checkpoint(touchpoints.touch_tiles(steps))
+        pairs = touchpoints.touch_pairs(tiles)
         cells = roi.cells_of_pairs(pairs, CREDIT_TABLES[self._roi_from])
         return {
-            TOUCHPOINTS: partial(touchpoints.touchpoints, pairs),
+            TOUCHPOINTS: partial(touchpoints.touchpoints, tiles),
             **{table: partial(credit_rows, pairs, model) for table, model in CREDIT_TABLES.items()},
             ROI: partial(roi.per_spend_row, cells, self._spend),
         }

@@ -11,7 +11,7 @@ from touchledger.functions.metrics import revenue
 from touchledger.operators import journeys
 from touchledger.operators.histories import Latest
 from touchledger.operators.models import FIRST_TOUCH, LAST_TOUCH, POSITION_BASED, Model
-from touchledger.operators.touchpoints import recent_pairs, touch_pairs
+from touchledger.operators.touchpoints import recent_tiles, touch_pairs, touch_tiles
 from touchledger.schemas import CHANNEL
 
 LOOKBACK = timedelta(days=30)
@@ -54,14 +54,14 @@ def last_touch(events: DataFrame) -> DataFrame:
 
 def by_position(events: DataFrame, model: Model = POSITION_BASED) -> DataFrame:
     """Each conversion's credit, shared over all its touches."""
-    return credit_rows(touch_pairs(journeys.from_events(events)), model)
+    return credit_rows(touch_pairs(touch_tiles(journeys.from_events(events))), model)
 
 
 def within_lookback(
     events: DataFrame, lookback: timedelta = LOOKBACK, model: Model = POSITION_BASED
 ) -> DataFrame:
     """Each conversion's credit, shared over the touches that began at most ``lookback`` before."""
-    pairs = recent_pairs(journeys.from_events(events, lookback=lookback))
+    pairs = touch_pairs(recent_tiles(journeys.from_events(events, lookback=lookback)))
     return credit_rows(pairs, model, "total_touches").drop("model", "credit_conversions")
 
 

@@ -60,7 +60,7 @@ def from_events(
 
     ``labels`` names the columns of a session's first event that describe the touch. ``converts``
     narrows down which signups and purchases are credited. ``lookback`` marks that long
-    before each conversion where its touches begin to count, for ``touchpoints.recent_pairs``.
+    before each conversion where its touches begin to count, for ``touchpoints.recent_tiles``.
     """
     steps = _candidate_steps(events, labels, timeout, converts, lookback)
     return _numbered(_keep_session_starts(steps, interval(timeout)), labels)

@@ -3,7 +3,7 @@
 Here the pairs are the result, and one busy user can have billions. Picture a user's pairs as a
 grid with a row per touch and a column per conversion. The grid is cut into square tiles, each
 step is sent to the tiles it takes part in, and every tile writes its own pairs. So the pairs are
-spread evenly over all tasks and are never shuffled.
+spread evenly over all tasks, and arise only in the task that stores or sums them.
 """
 
 from typing import NamedTuple
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchledger.operators.histories import Histories, Total
 from touchledger.operators.journeys import HORIZON, at_conversion, at_touch
 from touchledger.operators.sessions import session_id
-from touchledger.runtime import TILE_SIZE, checkpoint, shuffle_partitions
+from touchledger.runtime import TILE_SIZE, shuffle_partitions
 from touchledger.schemas import CHANNEL
 
 TOUCHPOINT_COLUMNS = (
@@ -45,17 +45,28 @@ class Placement(NamedTuple):
     columns: Span
 
 
-def touch_pairs(journeys: Histories, reused: bool = False) -> DataFrame:
-    """Every conversion with all its touches: ``TOUCHPOINT_COLUMNS``, its type and its revenue.
+def touch_tiles(journeys: Histories) -> DataFrame:
+    """Every conversion with all its touches, as tiles, which take far less room than pairs."""
+    return _touch_tiles(journeys, skipped=F.lit(0), last_served=F.col("conversions"))
 
-    If the pairs will be ``reused``, their tiles are checkpointed, which take far less room.
+
+def touch_pairs(tiles: DataFrame) -> DataFrame:
+    """The pairs in ``touch_tiles``: ``TOUCHPOINT_COLUMNS``, ``conversion_type`` and ``revenue``."""
+    return _as_touchpoints(pairs_in(tiles))
+
+
+def touchpoints(tiles: DataFrame) -> DataFrame:
+    """The touchpoints table from ``touch_tiles``, ordered by conversion and touch.
+
+    What is sorted is not the pairs, but one row per conversion and tile.
     """
-    tiles = _touch_tiles(journeys, skipped=F.lit(0), last_served=F.col("conversions"))
-    return _as_touchpoints(pairs_in(checkpoint(tiles) if reused else tiles))
+    runs = _per_conversion(tiles.withColumn("touches", F.sort_array("touches")))
+    pairs = _per_touch(runs.orderBy("conversion.event_id", "tile_row"))
+    return _as_touchpoints(pairs).select(*TOUCHPOINT_COLUMNS)
 
 
-def recent_pairs(journeys: Histories) -> DataFrame:
-    """Like ``touch_pairs``, within the look-back period that the journeys were built with.
+def recent_tiles(journeys: Histories) -> DataFrame:
+    """Like ``touch_tiles``, within the look-back period that the journeys were built with.
 
     A conversion skips the touches before its horizon, and a touch serves only the conversions whose
     horizon has passed.
@@ -65,13 +76,7 @@ def recent_pairs(journeys: Histories) -> DataFrame:
     steps = journeys.scan(horizons=Total(at_horizon.cast("long"))).with_columns(
         skipped=F.max(F.when(at_horizon, F.col("touches"))).over(same_event)
     )
-    tiles = _touch_tiles(steps, skipped=F.col("skipped"), last_served=F.col("horizons"))
-    return _as_touchpoints(pairs_in(tiles))
-
-
-def touchpoints(pairs: DataFrame) -> DataFrame:
-    """The touchpoints table, in the order in which it is stored."""
-    return pairs.select(*TOUCHPOINT_COLUMNS).orderBy("conversion_id", "touch_order")
+    return _touch_tiles(steps, skipped=F.col("skipped"), last_served=F.col("horizons"))
 
 
 def own_column() -> Span:
@@ -117,9 +122,16 @@ def in_tiles(steps: Histories, touch: Placement, conversion: Placement) -> DataF
 
 def pairs_in(tiles: DataFrame) -> DataFrame:
     """The ``user_id`` and the values of each ``touch`` and ``conversion`` that meet in the grid."""
+    return _per_touch(_per_conversion(tiles))
+
+
+def _per_conversion(tiles: DataFrame) -> DataFrame:
+    return tiles.select("user_id", "tile_row", "touches", F.inline("conversions"))
+
+
+def _per_touch(conversions: DataFrame) -> DataFrame:
     return (
-        tiles.select("user_id", "touches", F.inline("conversions"))
-        .select("user_id", "conversion", "number", F.inline("touches"))
+        conversions.select("user_id", "conversion", "number", F.inline("touches"))
         .where(F.col("number").between(F.col("first"), F.col("last")))
         .select("user_id", "conversion", "touch")
     )

@@ -111,8 +111,8 @@ def build_touchpoints(
 
     These touches are all of the user's sessions that began no later, its own included.
     """
-    pairs = touchpoints.touch_pairs(journeys.from_events(Dataset(spark, folder).web_events()))
-    return _store(mart.TOUCHPOINTS, touchpoints.touchpoints(pairs), warehouse)
+    tiles = touchpoints.touch_tiles(journeys.from_events(Dataset(spark, folder).web_events()))
+    return _store(mart.TOUCHPOINTS, touchpoints.touchpoints(tiles), warehouse)
 
 
 def attribution_first_touch(

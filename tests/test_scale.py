@@ -9,9 +9,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.results import assert_same_rows, defined, rows_of
-from tests.support.tables import event, frame
+from tests.support.tables import SPEND_HEADER, event, frame, spend_file
 from touchledger.analytics.paths import top_paths
 from touchledger.operators import histories, journeys, sessions
+from touchledger.operators.deliveries import spend_records
 from touchledger.operators.histories import Histories
 from touchledger.operators.joins import as_lookup
 from touchledger.operators.numbering import number_in_order
@@ -109,6 +110,14 @@ def test_pairs_of_one_user_are_spread_over_all_tasks(spark):
     assert max(per_task) < sum(per_task) / 5
 
 
+def test_the_lines_of_one_large_file_are_parsed_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    file = spend_file("large", SPEND_HEADER + "2021-01-01,a,b,c,1\n" * 1000)
+    records = spend_records(frame(session, "spend_files", [file]))
+    assert max(rows_of(records.groupBy(F.spark_partition_id()).count(), "count")) < (200,)
+
+
 @pytest.mark.parametrize("top", [7, 1000])
 def test_paths_are_whole_however_little_of_them_is_counted_as_text(spark, awkward_shop, top):
     expected = defined(awkward_shop, "top_conversion_paths").sort_by("path_rank")[:top]

@@ -1,12 +1,14 @@
 """Tables change together or not at all, and SQL users see them by name."""
 
 from datetime import date
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support.results import rows_of
+from tests.support.results import assert_same_rows, rows_of
 from touchledger.runtime import shared_folder, small_frame
+from touchledger.sources.csv_files import read_lines
 from touchledger.sources.warehouse import UNDATED, Layout, Warehouse
 
 JANUARY, FEBRUARY = date(2021, 1, 5), date(2021, 2, 5)
@@ -76,6 +78,24 @@ def test_the_catalog_follows_a_table(spark, tmp_path, days, layout):
         assert rows_of(spark.table(f"{warehouse.raw.database}.days")) == [(day,) for day in values]
 
 
+def test_a_new_catalog_can_learn_the_stored_tables(spark, warehouse, days):
+    warehouse.raw.replace("days", days(JANUARY))
+    Warehouse(spark, warehouse.root.location, "registered_").register()
+    assert rows_of(spark.table("registered_raw.days")) == [(JANUARY,)]
+
+
+def test_any_text_survives_the_canonical_files(spark, warehouse):
+    # Made-up values: every short mix of the characters that CSV treats specially.
+    special = [",", '"', "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "a"]
+    values = ["".join(chars) for size in (1, 2, 3) for chars in product(special, repeat=size)]
+    ids = [str(number) for number in range(len(values))]
+    rows = small_frame(spark, "id string, x string, y string", id=ids, x=values, y=values)
+    assert_same_rows(warehouse.canonical_events.replace("csv", rows), rows)
+    (folder,) = warehouse.canonical_events.open().folders("csv")
+    loaded = read_lines(spark, folder, rows.columns, multiline=True)
+    assert_same_rows(loaded.select(rows.columns), rows)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -16,7 +16,6 @@ from touchledger.functions.text import (
     read_timestamp,
     unquoted,
 )
-from touchledger.runtime import on_all_cores
 from touchledger.schemas import CHANNEL, EVENT_FIELDS, SPEND_FIELDS
 
 ORIGIN = ("file_name", "received_at", "line_no")
@@ -98,8 +97,10 @@ def spend_records(files: DataFrame) -> DataFrame:
     refused = F.least(*positions.values()) == 0
     quoted = {name: F.get("fields", position - 1) for name, position in positions.items()}
     return (
-        header_positions(on_all_cores(files, "file_name"))
+        header_positions(files)
         .select("file_name", "received_at", "at", F.inline_outer(records))
+        # Parsing a line costs far more than moving it, and one file may hold much of a delivery.
+        .repartition("file_name", "line_no")
         .withColumns({"refused": refused, "fields": csv_fields(F.col("line"))})
         .where(F.col("line_no").isNotNull() | F.col("refused"))
         .withColumns(quoted)

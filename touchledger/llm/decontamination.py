@@ -9,7 +9,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -152,16 +152,18 @@ class _LeakFinder:
     def _best_passage(self, hashes: np.ndarray, item: int, starts: list[int]) -> tuple[float, int]:
         wanted = Counter(self._item_shingles(item).tolist())
         length = self._words.bounds[item + 1] - self._words.bounds[item]
-        best = 0.0, 0
-        for start in starts:
-            passage = hashes[max(start, 0) : start + length]
+
+        @cache
+        def similarity(start: int) -> float:
+            passage = hashes[max(start, 0) : max(start + length, 0)]
             present = Counter(shingles(passage, self._search.shingle_words).tolist())
-            similarity = round(self._weight(wanted & present) / self._weight(wanted | present), 12)
-            if similarity > best[0]:
-                best = similarity, max(start, 0)
-            if similarity == 1:
-                break
-        return best
+            return round(self._weight(wanted & present) / self._weight(wanted | present), 12)
+
+        start = max(starts, key=similarity)
+        # Neighbouring windows have close fingerprints, so a candidate may be a few words off.
+        while (better := max((start, start - 1, start + 1), key=similarity)) != start:
+            start = better
+        return similarity(start), max(start, 0)
 
     def _weight(self, counts: Counter) -> float:
         return math.fsum(

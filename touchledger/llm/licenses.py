@@ -182,7 +182,7 @@ class _Scanner:
         inside, tail = Counter(), 0
         for place, shingle in present:
             inside[shingle] += 1
-            while present[tail][0] <= place - len(template) or inside[present[tail][1]] > 1:
+            while present[tail][0] <= place - len(template):
                 leaving = present[tail][1]
                 inside[leaving] -= 1
                 if not inside[leaving]:
@@ -209,7 +209,7 @@ def _in_pairs(minima: np.ndarray) -> np.ndarray:
 
 def _without_overlaps(matches: list[_Match], places: int) -> list[_Match]:
     taken, chosen = np.zeros(places, bool), []
-    for match in sorted(matches, key=lambda match: (-match.merit, match.notice, match.first)):
+    for match in sorted(matches, key=lambda m: (-m.merit, m.notice, m.first - m.last, m.first)):
         if not taken[match.first : match.last + 1].any():
             taken[match.first : match.last + 1] = True
             chosen.append(match)

@@ -100,7 +100,7 @@ def _repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     if not max_edits:
         return exact
     shared = _shared_keys(distinct.withColumnRenamed("first", "place"))
-    suspects = lines.join(as_lookup(shared), "place")
+    suspects = lines.join(as_lookup(shared), "place").dropDuplicates(["place"])
     near = _near_repeats(_unfolded(suspects.withColumn("variants", widest), max_edits), max_edits)
     return exact.union(near.withColumn("is_exact", F.lit(False)))
 

@@ -13,8 +13,8 @@ LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 # Names that the operators use for their results or while they work.
-CLASHING = """row size digest cell key keys line place draw label offset origin slot shard score kept
-    leaks licenses secrets n_words n_lines class_id node target first doc pieces""".split()
+CLASHING = """row size digest cell key keys line place draw label offset origin slot shard score
+    kept leaks licenses secrets n_words n_lines class_id node target first doc pieces""".split()
 
 _SYLLABLES = "ka lo mi ren tu sha vel or in pé dro qua zi un est ñe".split()
 

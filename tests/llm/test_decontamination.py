@@ -21,10 +21,11 @@ def test_window_fingerprints_equal_a_plain_vote(width):
     random = np.random.default_rng(0)
     hashes, weights = random.integers(0, 2**64, 900, np.uint64), random.integers(1, 5, 900)
     starts = np.arange(0, 900 - width, 37)
-    for start, found in zip(starts, WindowHasher(hashes, weights, width).fingerprints(starts, width)):
+    fingerprints = WindowHasher(hashes, weights, width).fingerprints(starts, width)
+    for start, found in zip(starts, fingerprints):
         own, weight = hashes[start : start + width], weights[start : start + width]
-        votes = [2 * weight[own >> np.uint64(bit) & 1 == 1].sum() > weight.sum() for bit in range(64)]
-        assert int(found) == sum(1 << bit for bit in range(64) if votes[bit])
+        votes = [weight[own >> np.uint64(bit) & 1 == 1].sum() for bit in range(64)]
+        assert int(found) == sum(1 << bit for bit in range(64) if 2 * votes[bit] > weight.sum())
 
 
 @pytest.mark.parametrize("radius, key_blocks", [(0, 1), (3, 1), (6, 2), (8, 3)])

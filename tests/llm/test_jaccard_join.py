@@ -25,7 +25,8 @@ def _families():
         texts.append(copy)
     for number in range(40):
         drifting = [*drifting[5:], *words(5, 100 + number)]
-        texts += [drifting, words(60, 2) + words(number, 200 + number), words(50, 300 + number % 30)]
+        texts += [drifting, words(60, 2) + words(number, 200 + number)]
+        texts.append(words(50, 300 + number % 30))
     random.shuffle(texts)
     return [" ".join(text) for text in texts]
 

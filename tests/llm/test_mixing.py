@@ -69,7 +69,8 @@ def test_own_weights_budget_and_sizes(spark):
     docs = frame(spark, ROWS).withColumn("tokens", F.lit(1000))
     plan = mix_sources(docs, weights, Recipe(budget=0.2), F.col("tokens")).plan()
     taken = dict(rows_of(plan.groupBy("source").sum("taken")))
-    assert taken == pytest.approx(dict.fromkeys(SOURCES, 0) | {"a": 140_250, None: 46_750}, rel=0.01)
+    expected = dict.fromkeys(SOURCES, 0) | {"a": 140_250, None: 46_750}
+    assert taken == pytest.approx(expected, rel=0.01)
 
 
 def test_odd_rows_and_an_empty_table(spark):

@@ -29,7 +29,7 @@ def encoder():
 def plain():
     entries = map(bytes.split, default_vocabulary().content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _segments(packed, end_id):

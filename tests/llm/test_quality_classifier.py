@@ -30,7 +30,8 @@ def test_dual_coordinate_descent_reaches_the_minimum_of_the_hinge_loss():
     weights = fit_hinge_loss(rows, signs > 0, 5, cost=0.5, tolerance=1e-7)
 
     def objective(candidate):
-        return candidate @ candidate / 2 + 0.5 * np.maximum(1 - signs * (points @ candidate), 0).sum()
+        losses = np.maximum(1 - signs * (points @ candidate), 0)
+        return candidate @ candidate / 2 + 0.5 * losses.sum()
 
     nearby = weights + 1e-3 * random.normal(size=(500, 5))
     assert objective(weights) <= min(map(objective, nearby))

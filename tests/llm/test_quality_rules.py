@@ -28,8 +28,7 @@ def test_the_sample_corpus_is_counted_rightly_and_cleaned(spark, medium_shop):
     verdicts = queries.quality_verdicts(spark, medium_shop).toArrow()
     expected = defined(pq.read_table(f"{medium_shop}/documents.parquet"), "text_counts")
     assert_same_rows(verdicts.select(expected.column_names), expected)
-    known = verdicts.join(pq.read_table(f"{medium_shop}/labels.parquet"), "doc_id", join_type="inner")
-    known = known.to_pandas()
+    known = verdicts.to_pandas().merge(pq.read_table(f"{medium_shop}/labels.parquet").to_pandas())
     assert not known.kept[known.base_failed].any()
     assert (known.kept == known.quality)[~known.base_failed].mean() > 0.99
 

@@ -16,7 +16,9 @@ from touchledger.llm.char_network import CharNetwork, frames_of
 from touchledger.llm.queries import secret_report
 from touchledger.llm.secret_scan import find_secrets, label_candidates, redacted, train_secret_model
 
-FINDINGS = pa.schema({**dict.fromkeys(["before", "value", "after"], pa.string()), "label": pa.int32()})
+FINDINGS = pa.schema(
+    {"before": pa.string(), "value": pa.string(), "after": pa.string(), "label": pa.int32()}
+)
 
 
 def _findings(count, seed):
@@ -36,7 +38,7 @@ def _findings(count, seed):
 
 
 def _pattern_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) > 7]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
@@ -45,14 +47,14 @@ def _pattern_spans(text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    odd = [(None, "x" * 500, None, 0), ("a", None, "b", 1), ("a", "", "b", 1), ("a", "b", "c", None)]
+    odd = [(None, "x" * 500, None, 0), ("a", None, "b", 1), ("a", "", "b", 1), ("", "b", "", None)]
     return train_secret_model(frame(spark, [*_findings(3000, 0), *odd], FINDINGS), steps=300)
 
 
 def test_backpropagation_equals_numerical_gradients():
     network, labels, random = CharNetwork(), np.array([0, 1]), np.random.default_rng(0)
     frames = np.array([next(frames_of(prose(30, seed), 40, 70)) for seed in (0, 1)])
-    start = {name: value + random.normal(0, 0.01, value.shape) for name, value in network.weights.items()}
+    start = {name: random.normal(value, 0.01) for name, value in network.weights.items()}
 
     def loss(name, change):
         network.weights = start | {name: start[name] + change}
@@ -69,7 +71,8 @@ def test_backpropagation_equals_numerical_gradients():
 def test_held_out_findings_are_recalled_and_calibrated(model):
     findings = list(_findings(1000, 1))
     labels = np.array([label for *_, label in findings])
-    chances = model.chances([(b + value + a, len(b), len(b + value)) for b, value, a, _ in findings])
+    placed = [(left + key + right, len(left), len(left + key)) for left, key, right, _ in findings]
+    chances = model.chances(placed)
     assert (chances[labels == 1] >= model.threshold).mean() >= 0.98
     assert (chances[labels == 0] >= model.threshold).mean() <= 0.02
     assert np.mean((chances - labels) ** 2) < 0.01
@@ -90,7 +93,8 @@ def test_pattern_spans_and_their_digest_equal_plain_regular_expressions(spark):
         0123456789abcdef 0123456789abcdef 𝔘 é ; =""".split() + [" ", "\n"]
     texts = ["".join(random.choices(pieces, k=length % 60)) for length in range(600)]
     report = secret_report(frame(spark, enumerate([*texts, None])), frame(spark, [], FINDINGS))
-    for text, (_, *counts, digest, spans, learned) in zip([*texts, ""], rows_of(report), strict=True):
+    for text, row in zip([*texts, ""], rows_of(report), strict=True):
+        _, *counts, digest, spans, learned = row
         expected = ",".join(f"{kind}:{start}:{end}" for kind, start, end in _pattern_spans(text))
         assert (spans, digest, learned) == (expected, hashlib.sha256(spans.encode()).hexdigest(), 0)
         assert counts == [expected.count(kind) for kind in ("assign", "access", "hex")]

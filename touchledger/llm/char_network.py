@@ -109,6 +109,6 @@ class CharNetwork:
 
 
 def _symbol_traits() -> np.ndarray:
-    """Each symbol's identity and kind, so that what is learned of one digit holds for the others."""
+    """Each symbol's identity and kind, so that what is learned of one digit holds for all."""
     kinds = [[chr(code) in kind for kind in _KINDS] for code in range(128)]
     return np.hstack([np.eye(_SYMBOLS) / 2, np.kron(np.eye(2), kinds)]).astype(np.float32)

@@ -100,5 +100,7 @@ def common_notices() -> list[Notice]:
     for code, (title, category) in _CREATIVE_COMMONS.items():
         wordings[f"CC-{code}-4.0"] = (category, f"CC {code} 4.0", f"Creative Commons {title} 4.0")
     return [
-        Notice(name, category, text) for name, (category, *texts) in wordings.items() for text in texts
+        Notice(name, category, text)
+        for name, (category, *texts) in wordings.items()
+        for text in texts
     ]

@@ -170,7 +170,7 @@ def _apportion(targets: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _selections(targets: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: where its blocks ``start`` on the tape, their ``length``, and each shard's end."""
+    """Per source: where its blocks ``start`` on the tape, their ``length``, and shards' ends."""
     reach = F.col("seats") * F.col("block_size")
     won = quotas.groupBy("origin", "block_size").agg(
         F.sort_array(F.collect_list(reach)).alias("shard_ends"), F.max(reach).alias("reach")

@@ -36,7 +36,7 @@ LEARNED = "learned"
 # Ten or more key characters, with a digit or a capital after a small letter among them.
 _KEY = "[A-Za-z0-9+/_.-]"
 _TELLTALE = "[0-9]|[a-z][A-Z]"
-_CANDIDATE = re.compile(f"(?<!{_KEY})(?={_KEY}*?(?:{_TELLTALE})){_KEY}{{9,}}[A-Za-z0-9+/_-]={{0,2}}")
+_CANDIDATE = re.compile(f"(?<!{_KEY})(?={_KEY}*?(?:{_TELLTALE})){_KEY}{{10,}}(?<![.])={{0,2}}")
 
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "chance": pa.float64()}.items()
@@ -55,7 +55,7 @@ class SecretModel:
     threshold: float
 
     def chances(self, candidates: list[tuple[str, int, int]]) -> np.ndarray:
-        """For each text, start and end, the probability of a secret: that of its likeliest frame."""
+        """For each text, start and end, the chance of a secret: that of its likeliest frame."""
         framed = [list(frames_of(*candidate)) for candidate in candidates]
         frames = np.array([frame for own in framed for frame in own], np.uint8).reshape(-1, FRAME)
         owners = np.repeat(np.arange(len(framed)), [len(own) for own in framed])

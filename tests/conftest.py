@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        # The tests' jobs are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -37,6 +38,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample shop's data in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

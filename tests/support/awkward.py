@@ -137,7 +137,7 @@ def _event_feed(random, events):
                 {"revenue": random.choice(NUMBERS)},
             ]
         )
-        received = f"2021-05-0{random.randint(2, 5)}"
+        received = f"2021-05-{random.choice(['02', '04', '05', '12'])}"
         lines.append(feed_line(line_no, random.choice(known), received, **corruption))
     return lines
 
@@ -150,7 +150,7 @@ def _spend_files(random):
 
     contents = SPEND_CONTENTS + [SPEND_HEADER + "".join(record() for _ in range(25)) for _ in DAYS]
     return [
-        spend_file(f"spend_{number}.csv", content, f"2021-05-0{random.randint(2, 4)}")
+        spend_file(f"spend_{number}.csv", content, f"2021-05-{random.choice(['02', '05', '12'])}")
         for number, content in enumerate(contents)
     ]
 
@@ -161,7 +161,8 @@ def _export(random, table):
         **dict.fromkeys(named, NAMES),
         "customer_id": [*USERS, "NA", " 7", "7,0", '"7"'],
         "conversion_flag": [*NUMBERS[:8], " YES\u00a0", "y", "True", "False", "1e0", "1d"],
-        "spend_date": DAYS,
+        "spend_date": [*DAYS, "03/05/2021", " 05.03.2021T10:30 ", "2021/02/30"],
+        "duration": ["3 days", " 1 DAY ", "0 days", "0045 days", "12345 days", "3days", "2", None],
     }
     mostly_readable = NUMBERS + [str(number) for number in range(150)]
     columns = SCHEMAS[table].names

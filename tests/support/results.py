@@ -41,21 +41,37 @@ def close_to(rows, rel):
 
 
 def assert_same_rows(actual, expected, rounded=()):
-    """Equal columns and rows, in any order.
+    """Equal column names and types, and equal rows in any order.
 
     Doubles may differ by their noise, and those in ``rounded`` columns by one in the fourth
     decimal, since a half can fall either way.
     """
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
     assert actual.column_names == expected.column_names
+    assert list(map(_type_name, actual.schema)) == list(map(_type_name, expected.schema))
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
+    actual, expected = _with_days_as_text(actual), _with_days_as_text(expected)
     for row, wanted in zip(rows_of(actual, *names), rows_of(expected, *names)):
         for name, value, wanted_value in zip(names, row, wanted):
             slack = 1.01e-4 if name in rounded else 1e-9
             assert _same(value, wanted_value, slack), f"{name} of {names}: {row} is not {wanted}"
 
 
+def _with_days_as_text(table):
+    """Python's dates end with the year 9999, and a booking can run beyond that."""
+    columns = [(c.name, pa.string() if pa.types.is_date(c.type) else c.type) for c in table.schema]
+    return table.cast(pa.schema(columns))
+
+
+def _type_name(column):
+    """The type, but for its width: DuckDB sums integers to 128 bits, which arrive as decimals."""
+    kind = column.type
+    if pa.types.is_decimal(kind):
+        return column.name, f"decimal with {kind.scale} places" if kind.scale else "integer"
+    return column.name, "integer" if pa.types.is_integer(kind) else str(kind)
+
+
 def _same(value, wanted, slack):
     if isinstance(value, float) and wanted is not None:
         return math.isclose(value, wanted, rel_tol=1e-9, abs_tol=slack)

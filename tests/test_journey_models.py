@@ -13,7 +13,7 @@ from tests.support.tables import event, frame
 from touchledger.learning import chains, exposure, markov
 from touchledger.plans import estimates
 from touchledger.plans.definitions import definition
-from touchledger.runtime import small_frame
+from touchledger.runtime import HEAVY_USER_ROWS, small_frame
 from touchledger.schemas import CHANNEL
 
 
@@ -53,6 +53,13 @@ def _win_chances(moves, removed=chains.LOST):
     return dict(zip(states, np.linalg.matrix_power(shares, 2**30)[:, won]))
 
 
+def _move_rows(spark, moves):
+    inner = {move: count for move, count in moves.items() if move[0] != "start"}
+    state, target = map(list, zip(*inner))
+    schema = "state string, target string, moves long"
+    return small_frame(spark, schema, state=state, target=target, moves=list(inner.values()))
+
+
 def test_removal_effects_equal_solving_the_chain_without_each_source(spark, shop):
     journeys = _source_journeys(shop)
     moves, buyers = _moves(journeys), sum(buyer for _, buyer in journeys)
@@ -78,23 +85,42 @@ def test_purchase_probabilities(spark, shop):
     assert {row[:3]: row[3:] for row in rows} == expected
 
 
-def test_a_chain_with_more_states_than_hubs(spark):
+def test_a_chain_in_several_blocks(spark):
     """A bot circles between a and b; the rare states hold a cycle, a corridor and a dead end."""
     journeys = [(list("ab" * 500), False), (list("cdcefgh"), True), (list("xxy"), False)]
     journeys += [(list("ca"), True), (["d"], False)] * 50
     moves = _moves(journeys)
-    inner = {move: count for move, count in moves.items() if move[0] != "start"}
-    state, target = map(list, zip(*inner))
-    schema = "state string, target string, moves long"
-    rows = small_frame(spark, schema, state=state, target=target, moves=list(inner.values()))
+    rows, state = _move_rows(spark, moves), {state for path, _ in journeys for state in path}
     exact = _win_chances(moves)
-    chances = dict(rows_of(chains.win_chances(rows, hubs=2)))
+    chances = dict(rows_of(chains.win_chances(rows, block_size=2)))
     assert chances == approx({name: exact[name] for name in state}, rel=1e-8, abs=0)
     lost = {name: exact["start"] - _win_chances(moves, name)["start"] for name in state}
-    wins = dict(rows_of(chains.wins_through(rows, hubs=2)))
+    wins = dict(rows_of(chains.wins_through(rows, block_size=2)))
     assert wins == approx({name: share * len(journeys) for name, share in lost.items()}, abs=1e-6)
 
 
+def test_a_chain_of_thousands_of_states_equals_plain_iteration(spark):
+    random, size = np.random.default_rng(1), 3500
+    paths = [[first, *random.zipf(1.3, random.integers(4)) % size] for first in range(size)]
+    moves = _moves([(list(map(str, path)), random.random() < 0.3) for path in paths])
+    entries, exact = Counter(str(state) for path in paths for state in path), Counter()
+    for _ in range(300):
+        before, exact = exact | Counter({chains.WON: 1}), Counter()
+        for (state, target), count in moves.items():
+            if state != "start":
+                exact[state] += count / entries[state] * before[target]
+    chances = dict(rows_of(chains.win_chances(_move_rows(spark, moves))))
+    assert size > chains.BLOCK_SIZE and chances == approx(exact, rel=1e-8, abs=0)
+
+
+def test_journeys_of_heavy_users_are_the_same_when_sliced(spark, awkward_shop):
+    cramped = spark.newSession()
+    cramped.conf.set(HEAVY_USER_ROWS.key, 200)
+    plain = rows_of(estimates.campaign_purchase_probability(spark, awkward_shop))
+    sliced = rows_of(estimates.campaign_purchase_probability(cramped, awkward_shop))
+    assert sliced == close_to(plain, rel=1e-9)
+
+
 @pytest.mark.parametrize("kind, effect", [("page_view", 0), ("purchase", 1)])
 def test_when_nobody_or_everybody_buys(spark, kind, effect):
     events = frame(spark, "web_events", [event("a", "u", "2021-01-01 10:00", kind)])

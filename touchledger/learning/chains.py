@@ -1,151 +1,116 @@
 """Absorbing Markov chains of any size, given as counted moves between states.
 
-The busiest states, the hubs, are where walks spend most of their time. The moves among them form
-a matrix of bounded size, which is inverted once. All other states stay in Spark and are solved by
-block Jacobi iteration against the hubs, which converges quickly because a walk seldom avoids the
-hubs for long. A chain that consists of hubs alone is solved by the first pass.
+The states are ranked by how busy they are and cut into blocks. In each pass, one task per block
+solves the moves within it exactly, given what the other blocks were worth a pass earlier (block
+Jacobi). Walks spend most of their time among the busiest states, which share a block, so few
+passes are needed. They end when no walk's outcome is open any more.
 """
 
-import math
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import credit_sum
-from touchledger.operators.joins import stack
-from touchledger.runtime import checkpoint, small_frame
+from touchledger.operators.joins import lookup_hint, stack
+from touchledger.operators.numbering import number_in_order
+from touchledger.runtime import checkpoint
 
 WON, LOST = "won", "lost"
-HUBS = 3000
+# A task holds a square matrix of this side. The result is the same for any value.
+BLOCK_SIZE = 2048
 
-_TOLERANCE = 1e-9
-_MOST_PASSES = 1000
-_GOALS_PER_SOLUTION = 250
+_TOLERANCE = 1e-10
 
 
-def win_chances(moves: DataFrame, hubs: int = HUBS) -> DataFrame:
+def win_chances(moves: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each state's ``chance`` of ending in ``WON``, given rows of state, target and moves."""
-    chain = Chain(moves, hubs)
-    if chain.has_outskirts:
-        chain = Chain(_skip_corridors(moves), hubs)
-    return chain.expectations().groupBy("state").agg(_chance().alias("chance"))
+    values = Chain(_skip_corridors(moves), block_size).expectations()
+    return values.groupBy("state").agg(_chance().alias("chance"))
 
 
-def wins_through(moves: DataFrame, hubs: int = HUBS) -> DataFrame:
+def wins_through(moves: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Per state, how many of the observed ``wins`` the chain expects to pass through it.
 
     The walks that reach a state are its entries over the entries that a walk makes once it is
     there. So the chain needn't be solved again with each state removed.
     """
-    chain = Chain(moves, hubs)
-    state, value = F.col("state"), F.col("value")
-    returns = F.sum(F.when(F.col("goal") == state, value))
-    groups = max(math.ceil(chain.size / _GOALS_PER_SOLUTION), 1)
-    solved = []
-    for group in range(groups):
-        in_group = F.pmod(F.xxhash64(state), groups) == group
-        counted = chain.states.where(in_group).select(state, state.alias("goal"), F.lit(1.0))
-        own = chain.expectations(counted.toDF("state", "goal", "value")).where(in_group)
-        solved.append(checkpoint(own.groupBy(state).agg((_chance() / returns).alias("per_entry"))))
-    wins = F.col("per_entry") * F.col("entries")
-    return stack(*solved).join(chain.states, "state").select(state, wins.alias("wins"))
+    chain = Chain(moves, block_size)
+    visits = chain.states.selectExpr("state", "state AS goal", "1D AS value")
+    returns = F.sum(F.when(F.col("goal") == F.col("state"), F.col("value")))
+    solved = chain.expectations(visits).groupBy("state", "entries")
+    return solved.agg((_chance() / returns * F.col("entries")).alias("wins")).drop("entries")
 
 
 class Chain:
     """A chain without its moves from a state to itself, which never change where a walk ends."""
 
-    def __init__(self, moves: DataFrame, hubs: int):
-        self._spark = moves.sparkSession
+    def __init__(self, moves: DataFrame, block_size: int):
         leaving = moves.where(F.col("state") != F.col("target"))
-        self.states = checkpoint(leaving.groupBy("state").agg(F.sum("moves").alias("entries")))
-        busiest = self.states.orderBy(F.desc("entries"), "state").take(hubs + 1)
-        self.has_outskirts = len(busiest) > hubs
-        self.size = self.states.count() if self.has_outskirts else len(busiest)
-        self._names = [row.state for row in busiest[:hubs]]
-        steps = checkpoint(
+        counted = leaving.groupBy("state").agg(F.sum("moves").alias("entries"))
+        by_traffic = counted.withColumn("quiet", -F.col("entries"))
+        self.states = number_in_order(by_traffic, ["quiet", "state"], "rank").drop("quiet")
+        self._block_size = block_size
+        self._steps = checkpoint(
             leaving.join(self.states, "state")
-            .select("state", "target", (F.col("moves") / F.col("entries")).alias("share"))
-            .join(self._hub_numbers("state", "hub"), "state", "left")
-            .join(self._hub_numbers("target", "target_hub"), "target", "left")
+            .join(self.states.selectExpr("state AS target", "rank AS next"), "target", "left")
+            .select("rank", "next", "target", (F.col("moves") / F.col("entries")).alias("share"))
         )
-        ends = F.col("target").isin(WON, LOST)
-        among_hubs = F.col("hub").isNotNull() & F.col("target_hub").isNotNull()
-        self._endings = steps.where(ends).selectExpr("state", "target AS goal", "share AS value")
-        self._outer_steps = steps.where(~ends & ~among_hubs)
-        inner = steps.where(among_hubs).select("hub", "target_hub", "share").toArrow()
-        shares = np.zeros((len(self._names), len(self._names)))
-        rows, columns, values = (column.to_numpy() for column in inner.columns)
-        np.add.at(shares, (rows, columns), values)
-        self._visits = _expected_visits(shares)
 
     def expectations(self, rewards: DataFrame | None = None) -> DataFrame:
-        """Per ``state`` and ``goal``, the ``value`` that a walk from there collects on average.
+        """Per ``state`` and reachable ``goal``, the ``value`` that a walk collects on average.
 
         A walk collects 1 for the goal ``WON`` or ``LOST`` when it ends so, and the ``rewards``
         of every state that it enters.
         """
-        rewards = self._endings if rewards is None else stack(self._endings, rewards)
-        inflow = rewards
-        for _ in range(_MOST_PASSES):
-            values, hubs_resolved = self._through_hubs(inflow)
-            if not self.has_outskirts or (hubs_resolved and self._unresolved(values) < _TOLERANCE):
-                return values
-            onward = self._outer_steps.join(values.withColumnRenamed("state", "target"), "target")
-            inflow = stack(rewards, onward.selectExpr("state", "goal", "share * value AS value"))
-        raise RuntimeError(f"walks linger outside the {len(self._names)} hubs; allow more hubs")
-
-    def _through_hubs(self, inflow: DataFrame) -> tuple[DataFrame, bool]:
-        """Sum what flows into each state, and let the hubs pass theirs on among themselves.
-
-        Also tells whether all walks that start at a hub have ended.
-        """
-        summed = inflow.groupBy("state", "goal").agg(F.sum("value").alias("value"))
-        summed = summed.join(self._hub_numbers("state", "hub"), "state", "left")
-        summed = checkpoint(summed) if self.has_outskirts else summed
-        at_hubs = summed.where(F.col("hub").isNotNull()).toArrow()
-        goals, goal_numbers = np.unique(at_hubs["goal"].to_numpy(), return_inverse=True)
-        received = np.zeros((len(self._names), len(goals)))
-        received[at_hubs["hub"].to_numpy(), goal_numbers] = at_hubs["value"].to_numpy()
-        settled = self._visits @ received
-        values = small_frame(
-            self._spark,
-            "state string, goal string, value double",
-            state=[name for name in self._names for _ in goals],
-            goal=list(goals) * len(self._names),
-            value=settled.ravel(),
+        ends = self._steps.where(F.col("next").isNull())
+        own = ends.selectExpr("rank", "target AS goal", "share AS value")
+        if rewards is not None:
+            own = own.unionByName(rewards.join(self.states, "state").select(*own.columns))
+        stays = self._block_of("rank") == self._block_of("next")
+        size, inflow, ended_before = self.states.count(), own, -1.0
+        while True:
+            values = checkpoint(self._solve_blocks(self._steps.where(stays), inflow))
+            ended = values.agg(_reached(WON) + _reached(LOST)).first()[0]
+            # The chances of having ended only grow, and what they lack of 1 bounds every error.
+            # If they stop growing short of that, the rest is below the precision of a double.
+            if size - ended < _TOLERANCE or ended <= ended_before:
+                return values.join(self.states, "rank")
+            beyond = lookup_hint(values.withColumnRenamed("rank", "next"))
+            onward = self._steps.where(~stays).join(beyond, "next")
+            inflow = stack(own, onward.selectExpr("rank", "goal", "share * value AS value"))
+            ended_before = ended
+
+    def _block_of(self, rank: str) -> Column:
+        return F.floor(F.col(rank) / self._block_size)
+
+    def _solve_blocks(self, inner_steps: DataFrame, inflow: DataFrame) -> DataFrame:
+        """Let the states of each block pass what flows into them on among themselves."""
+
+        def solve(rows: pa.Table) -> pa.Table:
+            steps, flows = rows.filter(rows["goal"].is_null()), rows.filter(rows["goal"].is_valid())
+            ranks = np.union1d(rows["rank"], steps["next"])
+            goals, goal_numbers = np.unique(flows["goal"].to_numpy(), return_inverse=True)
+            shares, received = np.zeros((len(ranks),) * 2), np.zeros((len(ranks), len(goals)))
+            moves = ranks.searchsorted(steps["rank"]), ranks.searchsorted(steps["next"])
+            shares[moves] = steps["value"]
+            received[ranks.searchsorted(flows["rank"]), goal_numbers] = flows["value"]
+            values = np.linalg.solve(np.eye(len(ranks)) - shares, received)
+            # Rounding must not give a value to a goal that no walk can reach.
+            reaches = received > 0
+            while (wider := reaches | (shares @ reaches > 0)).sum() > reaches.sum():
+                reaches = wider
+            state, goal = np.nonzero(reaches)
+            named = pa.array(goals[goal], pa.string())
+            return pa.table({"rank": ranks[state], "goal": named, "value": values[reaches]})
+
+        return (
+            stack(inner_steps.withColumnRenamed("share", "value"), inflow)
+            .groupBy(self._block_of("rank").alias("block"), "rank", "next", "goal")
+            .agg(F.sum("value").alias("value"))
+            .groupBy("block")
+            .applyInArrow(solve, "rank long, goal string, value double")
         )
-        if self.has_outskirts:
-            values = stack(values, summed.where(F.col("hub").isNull()).drop("hub"))
-        ended = settled[:, np.isin(goals, (WON, LOST))].sum(axis=1)
-        return values, bool(np.all(ended > 1 - _TOLERANCE))
-
-    def _unresolved(self, values: DataFrame) -> float:
-        """The largest chance that a walk has not yet ended, which bounds every error."""
-        ended = values.groupBy("state").agg((_reached(WON) + _reached(LOST)).alias("ended"))
-        known, least = ended.agg(F.count("*"), F.min("ended")).first()
-        return 1 - least if known == self.size else 1
-
-    def _hub_numbers(self, name: str, number: str) -> DataFrame:
-        columns = {name: self._names, number: list(range(len(self._names)))}
-        return F.broadcast(small_frame(self._spark, f"{name} string, {number} int", **columns))
-
-
-def _expected_visits(shares: np.ndarray) -> np.ndarray:
-    """How often a walk from each state enters each state: the inverse of ``I - shares``.
-
-    One half of the states is folded into the other. Unlike a general solver this only adds and
-    multiplies chances, so what can't be reached gets exactly 0. (It also avoids the threaded LU
-    of some BLAS builds, which hangs in a process that has forked, as PySpark's does.)
-    """
-    if len(shares) <= 1:
-        return 1 / (1 - shares)
-    half = len(shares) // 2
-    within = _expected_visits(shares[:half, :half])
-    leaving, entering = within @ shares[:half, half:], shares[half:, :half] @ within
-    others = _expected_visits(shares[half:, half:] + shares[half:, :half] @ leaving)
-    across = leaving @ others
-    return np.block([[within + across @ entering, across], [others @ entering, others]])
 
 
 def _reached(goal: str) -> Column:

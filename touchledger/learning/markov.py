@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import count_sum, credit_sum
-from touchledger.learning.chains import HUBS, LOST, WON, win_chances, wins_through
+from touchledger.learning.chains import LOST, WON, win_chances, wins_through
 from touchledger.operators.histories import Next
 from touchledger.operators.journeys import until_first_purchase
 from touchledger.runtime import checkpoint
@@ -30,14 +30,14 @@ def observed_moves(events: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def removal_effects(events: DataFrame, hubs: int = HUBS) -> DataFrame:
+def removal_effects(events: DataFrame) -> DataFrame:
     """Per source: by what share purchases would fall without it, and buyers shared accordingly."""
     moves = observed_moves(events, ["utm_source"])
     states = _states(moves)
     buyers = states.agg(count_sum("direct_wins")).first()[0]
     lost = F.col("wins") / max(buyers, 1)
     effect = F.when(lost >= SMALLEST_EFFECT, F.least(lost, F.lit(1.0))).otherwise(0.0)
-    effects = wins_through(moves, hubs).select("state", effect.alias("removal_effect"))
+    effects = wins_through(moves).select("state", effect.alias("removal_effect"))
     total = effects.agg(credit_sum("removal_effect")).first()[0]
     credit = F.col("removal_effect") * (buyers / total if total else 0.0)
     return states.join(effects, "state").select(
@@ -45,11 +45,11 @@ def removal_effects(events: DataFrame, hubs: int = HUBS) -> DataFrame:
     )
 
 
-def purchase_probabilities(events: DataFrame, hubs: int = HUBS) -> DataFrame:
+def purchase_probabilities(events: DataFrame) -> DataFrame:
     """Per channel: the chance that a journey passing through it ends in a purchase."""
     moves = observed_moves(events, CHANNEL)
     chance = F.col("chance").alias("purchase_probability")
-    valued = _states(moves).join(win_chances(moves, hubs), "state")
+    valued = _states(moves).join(win_chances(moves), "state")
     return valued.select("touch.*", "sessions", "direct_wins", chance)
 
 

@@ -93,6 +93,13 @@ def test_thinning_shrinks_a_calm_user_and_keeps_its_sessions(cramped, user):
     ]
 
 
+def test_thinning_does_not_shuffle_the_events_of_ordinary_users(cramped, awkward_shop, plan_of):
+    cramped.conf.set(BROADCAST_BYTES.key, -1)
+    rows, _ = thin_out(Dataset(cramped, awkward_shop).web_events(), sessions.SESSION_TIMEOUT)
+    ordinary = plan_of(rows).partition("Scan parquet")[0]
+    assert "Union" in ordinary and "Exchange" not in ordinary
+
+
 def test_copies_of_one_event_are_cut_into_slices(cramped):
     copies = frame(cramped, "web_events", [event(f"e{n}", "bot", NOON) for n in range(1000)])
     rows, heavy = thin_out(copies, sessions.SESSION_TIMEOUT)
@@ -119,9 +126,9 @@ def test_the_lines_of_one_large_file_are_parsed_by_many_tasks(spark):
 
 
 @pytest.mark.parametrize("top", [7, 1000])
-def test_paths_are_whole_however_little_of_them_is_counted_as_text(spark, awkward_shop, top):
+def test_paths_are_whole_however_many_are_asked_for(spark, awkward_shop, top):
     expected = defined(awkward_shop, "top_conversion_paths").sort_by("path_rank")[:top]
-    paths = top_paths(Dataset(spark, awkward_shop).web_events(), top, head_hops=1)
+    paths = top_paths(Dataset(spark, awkward_shop).web_events(), top)
     assert_same_rows(paths.where("path_rank <= 100"), expected)
 
 

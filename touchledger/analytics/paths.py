@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.metrics import money_sum
 from touchledger.operators import journeys
 from touchledger.operators.histories import Histories, Total
-from touchledger.operators.joins import as_lookup, stack
+from touchledger.operators.joins import lookup_hint
 from touchledger.operators.journeys import at_conversion, at_touch
 from touchledger.runtime import checkpoint
 
@@ -14,7 +14,8 @@ TOP_PATHS = 100
 NO_SOURCE = "(none)"
 SEPARATOR = " > "
 
-_HEAD_HOPS = 32
+_DIGEST = ("digest_high", "digest_low")
+_HOPS_PER_PIECE = 4096
 
 
 def length_and_lag(events: DataFrame) -> DataFrame:
@@ -32,81 +33,69 @@ def length_and_lag(events: DataFrame) -> DataFrame:
     )
 
 
-def top_paths(events: DataFrame, top: int = TOP_PATHS, head_hops: int = _HEAD_HOPS) -> DataFrame:
+def top_paths(events: DataFrame, top: int = TOP_PATHS) -> DataFrame:
     """The most common sequences of sources before a conversion; ties go to the smaller text.
 
     Spelling out every conversion's path would take quadratic space for a busy user. Paths are
-    counted by the text of their first ``head_hops`` hops and a hash of the rest, and a long one is
-    spelled out, in full, only if it may be among the top.
+    counted by a 128-bit digest of all their hops, and only those frequent enough are spelled out.
     """
-    hops = _hops(events, head_hops)
-    counted = checkpoint(_count_paths(hops, head_hops))
-    leaders = checkpoint(counted.orderBy(F.desc("conversions"), "path", "rest").limit(top))
-    is_long = F.col("rest").isNotNull()
-    long_leaders = leaders.where(is_long).select("path").distinct().collect()
-    if long_leaders:
-        # The rest of a long path can rank it only against paths that begin with its head.
-        fewest = leaders.agg(F.min("conversions")).first()[0]
-        heads = F.lit([row.path for row in long_leaders])
-        is_rival = F.exists(heads, lambda head: F.col("path").startswith(head))
-        rivals = counted.where(is_rival & (F.col("conversions") >= fewest))
-        spelled = _spell_out(rivals.where(is_long), hops, top)
-        leaders = stack(leaders.where(~is_rival), rivals.where(~is_long), spelled)
+    hops = _hops(events).map(checkpoint)
+    counted = checkpoint(
+        hops.where(at_conversion())
+        .rows()
+        .groupBy(*_DIGEST)
+        .agg(
+            F.count("*").alias("conversions"),
+            money_sum("revenue").alias("revenue"),
+            F.min("hop").alias("length"),
+            F.min("user_id").alias("user_id"),
+        )
+    )
+    leaders = counted.orderBy(F.desc("conversions")).limit(top)
+    fewest = leaders.agg(F.min("conversions")).first()[0]
+    # One user's paths are prefixes of one another, so among them the shorter text is the smaller.
+    among_own = Window.partitionBy("user_id").orderBy(F.desc("conversions"), "length")
+    rivals = checkpoint(
+        counted.where(F.col("conversions") >= fewest)
+        .withColumn("place", F.row_number().over(among_own))
+        .where(F.col("place") <= top)
+    )
     order = (F.desc("conversions"), "path")
-    ranked = leaders.orderBy(*order).limit(top)
+    ranked = _spelled_out(rivals, hops.where(at_touch()).rows()).orderBy(*order).limit(top)
     rank = F.row_number().over(Window.orderBy(*order))
     return ranked.select(rank.alias("path_rank"), "path", "conversions", "revenue")
 
 
-def _hops(events: DataFrame, head_hops: int) -> Histories:
-    """Conversions and changes of source, each with the ``hop`` reached and a hash of the rest."""
+def _hops(events: DataFrame) -> Histories:
+    """Conversions and changes of source, each with the ``hop`` reached and the path's digest."""
     named = events.withColumn("source", F.coalesce("utm_source", F.lit(NO_SOURCE)))
     steps = journeys.through_last_conversion(journeys.from_events(named, ["source"]))
     # Paths are compared as text, in which a source that contains the separator reads as two.
     parts = F.posexplode_outer(F.split("touch.source", SEPARATOR)).alias("part", "source")
-    beyond_head = at_touch() & (F.col("hop") > head_hops)
+    hashes = [F.xxhash64(F.lit(half), "hop", "source").cast("decimal(28,0)") for half in _DIGEST]
+    digest = {half: Total(F.when(at_touch(), value)) for half, value in zip(_DIGEST, hashes)}
     return (
         steps.where(~F.col("touch").eqNullSafe(F.col("last_touch")))
         .map(lambda rows: rows.select("*", parts).drop("touch", "first_touch", "last_touch"))
         .ordered_by(*steps.order, "part")
         .scan(hop=Total(at_touch().cast("long")))
-        .scan(rest=Total(F.when(beyond_head, F.xxhash64("hop", "source").cast("decimal(28,0)"))))
+        .scan(**digest)
+        .map(lambda rows: rows.select("user_id", "step", "hop", "source", "revenue", *_DIGEST))
     )
 
 
-def _count_paths(hops: Histories, head_hops: int) -> DataFrame:
-    """Per distinct path: its head as ``path``, its figures, and an ``example`` of where it is."""
-    headed = hops.attach(head=_sources(at_touch() & (F.col("hop") <= head_hops)))
-    return (
-        headed.where(at_conversion())
-        .rows()
-        .groupBy(_text("head").alias("path"), "rest")
-        .agg(
-            F.count("*").alias("conversions"),
-            money_sum("revenue").alias("revenue"),
-            F.min(F.struct("user_id", "hop")).alias("example"),
-        )
-    )
+def _spelled_out(paths: DataFrame, hops: DataFrame) -> DataFrame:
+    """Add each ``path`` from the hops of a user who took it; a long one is joined from pieces."""
 
+    def joined(place: str, text: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(place, text)))[text], SEPARATOR)
 
-def _spell_out(paths: DataFrame, hops: Histories, top: int) -> DataFrame:
-    # One user's paths are prefixes of one another, so among them the shorter text is the smaller.
-    among_own = Window.partitionBy("user_id").orderBy(F.desc("conversions"), "hop")
-    placed = paths.select("conversions", "revenue", "example.*")
-    wanted = placed.withColumn("place", F.row_number().over(among_own)).where(F.col("place") <= top)
-    lengths = as_lookup(wanted.groupBy("user_id").agg(F.max("hop").alias("longest")))
-    walked = hops.where(at_touch()).rows().join(lengths, "user_id").where("hop <= longest")
-    sources = walked.groupBy("user_id").agg(_sources(F.lit(True)).alias("sources"))
-    return wanted.join(sources, "user_id").select(
-        _text("sources").alias("path"), "conversions", "revenue"
+    return (
+        hops.select("user_id", "hop", "source")
+        .join(lookup_hint(paths), "user_id")
+        .where(F.col("hop") <= F.col("length"))
+        .groupBy(*paths.columns, F.floor(F.col("hop") / _HOPS_PER_PIECE).alias("piece"))
+        .agg(joined("hop", "source").alias("text"))
+        .groupBy(*paths.columns)
+        .agg(joined("piece", "text").alias("path"))
     )
-
-
-def _sources(condition: Column) -> Column:
-    return F.collect_list(F.when(condition, F.struct("hop", "source")))
-
-
-def _text(sources: str) -> Column:
-    """The collected sources up to the row's ``hop``, as a path."""
-    in_order = F.sort_array(sources)["source"]
-    return F.array_join(F.slice(in_order, 1, F.least("hop", F.size(sources))), SEPARATOR)

@@ -47,8 +47,8 @@ def thin_out(events: DataFrame, timeout: timedelta) -> Thinned:
     if not heavy or timeout <= timedelta(0):
         return Thinned(rows, heavy)
     spell = period_start(F.col("event_ts"), min(timeout, _LONGEST_SPELL))
-    in_spells = rows.withColumn("spell", F.when(heavy.owns_row(), spell))
-    spells = checkpoint(_summaries(in_spells.where(heavy.owns_row())))
+    in_spells = rows.where(heavy.owns_row()).withColumn("spell", spell)
+    spells = checkpoint(_summaries(in_spells))
     calm = spells.where(F.col("rows_left") < F.col("events"))
     openings, users = concurrently(
         events.sparkSession,
@@ -57,7 +57,8 @@ def thin_out(events: DataFrame, timeout: timedelta) -> Thinned:
     )
     if sum(before - after for _, before, after in users) < heavy.rows * _WORTHWHILE_SHARE:
         return Thinned(rows, heavy)
-    thinned = stack(_irreplaceable(in_spells, openings), calm).select(*rows.columns)
+    ordinary = rows.where(~heavy.owns_row())
+    thinned = stack(ordinary, _irreplaceable(in_spells, openings), calm).select(*rows.columns)
     return Thinned(thinned, heavy.resized({user: after for user, _, after in users}))
 
 

@@ -11,7 +11,7 @@ from pytest import approx
 
 from tests.support.results import ask_duckdb, assert_same_rows, close_to, defined, rows_of
 from tests.support.tables import event, frame
-from touchledger.learning import forecast, incrementality, propensity, segments
+from touchledger.learning import customer_value, forecast, incrementality, propensity, segments
 from touchledger.plans import estimates
 from touchledger.sources.dataset import Dataset
 
@@ -128,23 +128,79 @@ def test_forecast_counts_rightly_and_never_sees_the_test_days(spark, shop):
     assert_same_rows(forecast.backtest(doubled).drop("actual"), result.drop("actual"))
 
 
-def test_incrementality_tells_a_cause_from_a_mere_companion(spark):
-    """Keen users browse more, buy more and are likelier to meet the idle source."""
-    random, events, caused = Random(1), [], 0
-    arrival = datetime(2021, 1, 4)
-    for user in map(str, range(6000)):
+def test_forecast_learns_from_weeks_however_old(spark):
+    def expected_with(ancient):
+        days = [0] * ancient + list(range(120))
+        times = [datetime(2021, 1, 1) + timedelta(days=day) for day in days]
+        signups = [event(str(n), "u", time, "signup") for n, time in enumerate(times)]
+        return forecast.backtest(frame(spark, "web_events", signups)).agg(F.sum("forecast")).first()
+
+    assert expected_with(0)[0] == approx(14)
+    assert expected_with(500)[0] > 14.5
+
+
+def test_customer_value_ranks_buyers_and_meets_the_total(spark, large_shop):
+    users = estimates.customer_value_forecast(spark, large_shop)
+    query = """
+        WITH e AS (FROM web_events WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+          aged AS (
+            SELECT *, event_ts::DATE <= max(event_ts::DATE) OVER () - 28 AS past,
+              if(event_type = 'purchase', coalesce(revenue, 0), NULL) AS paid
+            FROM e
+          )
+        SELECT user_id, first(utm_source ORDER BY event_ts, event_id) AS utm_source,
+          coalesce(sum(paid) FILTER (past), 0) AS past_revenue,
+          coalesce(sum(paid) FILTER (NOT past), 0) AS actual_revenue,
+          count(paid) FILTER (NOT past) > 0 AS purchased, max(event_ts) FILTER (past) AS seen
+        FROM aged GROUP BY user_id HAVING bool_or(past)"""
+    expected = ask_duckdb(large_shop, query)
+    assert_same_rows(users.drop("predicted_revenue"), expected.drop("seen"))
+    seen, purchased = expected["seen"].to_numpy(), expected["purchased"].to_numpy()
+    by_recency = (seen[purchased][:, None] > seen[~purchased]).mean()
+    quality = customer_value.quality(users)
+    assert quality.area_under_roc >= by_recency - 0.02
+    assert quality.predicted_over_actual == approx(1, abs=0.3)
+
+
+def test_customer_value_never_sees_the_test_days(spark, shop):
+    events = Dataset(spark, shop).web_events()
+    last_day = events.where("user_id IS NOT NULL").agg(F.max("event_ts").cast("date")).first()[0]
+    is_test = F.col("event_ts").cast("date") > last_day - timedelta(days=28)
+    kind = F.when(is_test, "purchase").otherwise(F.col("event_type"))
+    usual, changed = (
+        rows_of(customer_value.backtest(rows), "user_id", "predicted_revenue")
+        for rows in (events, events.withColumn("event_type", kind))
+    )
+    assert all(0 <= value < 1e18 for _, value in usual)
+    assert changed == close_to(usual, rel=1e-9)
+
+
+@pytest.mark.parametrize("delay", [0, 9, 50])
+def test_incrementality_tells_a_cause_from_a_mere_companion(spark, delay):
+    """Keen users have bought before, browse first, buy more and often meet the idle source.
+
+    A fifth of the users arrive on the last day, too late for any delayed purchase to be seen.
+    """
+    random, events, profiles, caused = Random(1), [], [], 0
+    end = datetime(2021, 3, 1, 23)
+    for user in map(str, range(8000)):
+        arrival = datetime(2021, 3, 1) if random.random() < 0.2 else datetime(2021, 1, 4)
         keen = random.random() < 0.5
-        met = {"idle": random.random() < (0.8 if keen else 0.2), "real": random.random() < 0.5}
-        visits = [f"{name}/cpc/x" if seen else "direct/direct/-" for name, seen in met.items()]
-        for number, via in enumerate(visits + ["direct/direct/-"] * 3 * keen):
-            events.append(event(f"{user}-{number}", user, arrival, via=via))
-        persuaded = met["real"] and random.random() < 0.2
-        caused += persuaded
-        for number in range(persuaded + (random.random() < (0.5 if keen else 0.05))):
-            events.append(event(f"{user}+{number}", user, arrival + timedelta(days=9), "purchase"))
+        profile = dict.fromkeys(segments.PROFILE, "30") | {"previous_purchases": str(int(keen))}
+        profiles.append(profile | {"line_no": int(user), "customer_id": user})
+        (source,) = random.choices(["idle", "real", None], [4 if keen else 1, 3, 3])
+        visits = ["direct/direct/-"] * 2 * keen + [f"{source}/cpc/x" if source else "-/organic/-"]
+        for hour, via in enumerate(visits):
+            events.append(event(f"{user}-{hour}", user, arrival + timedelta(hours=hour), via=via))
+        bought_at = arrival + timedelta(days=delay, hours=5)
+        persuaded = source == "real" and random.random() < 0.2
+        if bought_at <= end:
+            caused += persuaded
+            for number in range(persuaded + (random.random() < (0.5 if keen else 0.05))):
+                events.append(event(f"{user}+{number}", user, bought_at, "purchase", "shop/own/x"))
     effects = incrementality.incremental_purchases(
-        frame(spark, "web_events", events), frame(spark, "campaign_export", [])
+        frame(spark, "web_events", events), frame(spark, "campaign_export", profiles)
     )
-    idle, real = rows_of(effects, "utm_source", "incremental_low", "incremental_high")
+    idle, real, _ = rows_of(effects, "utm_source", "incremental_low", "incremental_high")
     assert idle[1] < 0 < idle[2]
     assert caused / 2 < real[1] < caused < real[2]

@@ -5,13 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.functions.metrics import count_sum, is_conversion
+from touchledger.functions.metrics import count_sum, credit_sum, is_conversion
 from touchledger.operators.joins import stack
 from touchledger.runtime import checkpoint
 
 TEST_DAYS = 14
 
-_HISTORY_WEEKS = 6
+# Every week of the history counts, each this much of the week after it.
+_WEEKLY_DECAY = 0.7
 # By about this share a source's true level moves from one week to the next.
 _WEEKLY_DRIFT = 0.1
 # A source's own weekday pattern outweighs the shop's from this many conversions on.
@@ -22,15 +23,15 @@ def backtest(events: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Per source and test day: the actual count, a seasonal baseline and the forecast.
 
     The forecast is a weekly level times a weekday pattern, learned only from before the test days.
-    Both lean on a steadier estimate where a source has few conversions: the level on earlier
-    weeks, the pattern on all sources together. The baseline just repeats the last week.
+    Both lean on a steadier estimate where a source has few conversions: the level on all earlier
+    weeks, weighted by recency, and the pattern on all sources. The baseline repeats the last week.
     """
     day = F.col("event_ts").cast("date").alias("date")
     conversions = events.where(is_conversion()).dropna(subset=["event_ts", "utm_source"])
     daily = checkpoint(conversions.groupBy("utm_source", day).count())
     first_day, last_day = daily.agg(F.min("date"), F.max("date")).first()
     start = (last_day or date.max) - timedelta(days=test_days - 1)
-    history = min((start - (first_day or start)).days, 7 * _HISTORY_WEEKS)
+    history = (start - (first_day or start)).days
     weekdays = _weekday_forecasts(daily.where(F.col("date") < start), start, history)
     weeks_ahead = F.explode(F.sequence(F.lit(0), F.lit((test_days - 1) // 7))).alias("week")
     offset = F.col("week") * 7 + F.col("weekday")
@@ -49,6 +50,8 @@ def _weekday_forecasts(past: DataFrame, start: date, history: int) -> DataFrame:
     age, count, weekday = F.datediff(F.lit(start), "date"), F.col("count"), F.col("weekday")
     every_weekday = F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday")
     times_seen = F.greatest(F.floor((weekday + history) / 7), F.lit(1))
+    weight = F.pow(_WEEKLY_DECAY, F.floor((age - 1) / 7))
+    all_weights = (1 - F.pow(_WEEKLY_DECAY, times_seen)) / (1 - _WEEKLY_DECAY)
     weekdays = checkpoint(
         stack(
             past.withColumn("weekday", F.pmod(-age, 7)),
@@ -57,7 +60,7 @@ def _weekday_forecasts(past: DataFrame, start: date, history: int) -> DataFrame:
         .groupBy("utm_source", weekday)
         .agg(
             count_sum(F.when(age <= 7, count)).alias("baseline"),
-            (count_sum(F.when(age <= history, count)) / times_seen).alias("usual"),
+            (credit_sum(weight * count) / all_weights).alias("usual"),
         )
     )
     of_source = Window.partitionBy("utm_source")
@@ -65,7 +68,8 @@ def _weekday_forecasts(past: DataFrame, start: date, history: int) -> DataFrame:
     # The last week counts as far as real change outweighs the noise of counting.
     drift = _WEEKLY_DRIFT**2 * usual_week
     level = (drift * last_week + usual_week) / (drift + 1)
-    prior = _PATTERN_PRIOR / _HISTORY_WEEKS
+    effective_weeks = (1 + _WEEKLY_DECAY) / (1 - _WEEKLY_DECAY)
+    prior = _PATTERN_PRIOR / effective_weeks
     pattern = (F.col("usual") + prior * _shop_pattern(weekdays)) / (usual_week + prior)
     return weekdays.withColumn("forecast", level * pattern)
 

@@ -1,111 +1,128 @@
 """How many purchases a paid source causes, as against merely coming before them.
 
-Users who met a source in their first days are compared with similar users who did not, by what
-they bought in the weeks after. Exposure is settled before the outcome begins, so buying can't be
-the cause of being exposed. Users are similar if they fall into the same stratum of arrival,
-early activity and customer profile (coarsened exact matching). This is no experiment: whatever
-sets the exposed apart beyond those strata still counts as the source's effect.
+A user is exposed at their first visit through the source. That visit is compared with unpaid visits
+of users who had not met the source by then, and who were alike in all that was known beforehand:
+the week, the number of the visit, earlier purchases and the customer profile (risk-set matching).
+The outcome is every purchase from the visit to the end of the data, per day observed.
+
+This is no experiment. Whatever sets the exposed apart beyond those strata counts as the source's
+effect, and controls who meet the source later make the effect look smaller than it is.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.channels import DIRECT
-from touchledger.functions.metrics import count_sum, credit_sum, is_purchase, is_trackable, ratio
+from touchledger.functions.metrics import count_sum, credit_sum, is_purchase, ratio
 from touchledger.functions.text import folded
 from touchledger.functions.times import week_start
 from touchledger.learning.segments import latest_profiles
-from touchledger.operators.histories import Histories
+from touchledger.operators import journeys
+from touchledger.operators.joins import as_lookup
 from touchledger.runtime import checkpoint
 
-EXPOSURE_DAYS = 7
-OUTCOME_DAYS = 28
 UNPAID_MEDIA = (DIRECT, "organic")
 
 _AGE_BAND_YEARS = 20
 _LEAST_CONTROLS = 2
 _DEVIATIONS_FOR_95_PERCENT = 1.96
+# What is summed over visits: their number, purchases, squared purchases and days observed.
+_SUMS = ("n", "y", "squares", "days")
 
 
-def incremental_purchases(
-    events: DataFrame,
-    campaign_export: DataFrame,
-    exposure_days: int = EXPOSURE_DAYS,
-    outcome_days: int = OUTCOME_DAYS,
-) -> DataFrame:
+def incremental_purchases(events: DataFrame, campaign_export: DataFrame) -> DataFrame:
     """Per paid source: its users' purchases, those expected without it, and the difference.
 
     The figures are those of the ``matched_users``, who have unexposed users to be compared with.
     ``incremental_low`` and ``incremental_high`` bound a 95% interval.
     """
     profiles = latest_profiles(campaign_export).withColumnRenamed("customer_id", "user_id")
-    users = _user_outcomes(events, exposure_days, outcome_days).join(profiles, "user_id", "left")
-    bought = F.col("purchases")
-    # Each user also counts under a null source, which thus sums up the whole stratum.
+    visits = _visits(events).join(as_lookup(profiles), "user_id", "left")
+    is_exposure, bought = F.col("source").isNotNull(), F.col("purchases")
+    # An unpaid visit counts under a null source, which sums up the stratum's controls, and under
+    # each source that its user has met before, for which it is taken out again.
+    counted_under = F.when(is_exposure, F.array("source")).otherwise(F.array_append("met", None))
+    totals = F.count("*"), F.sum(bought), F.sum(bought**2), F.sum("days")
+    summed = F.struct(*[total.alias(name) for name, total in zip(_SUMS, totals)])
     sums = checkpoint(
-        users.withColumn("utm_source", F.explode(F.array_append("sources", F.lit(None))))
-        .groupBy(_stratum().alias("stratum"), "utm_source")
-        .agg(F.count("*").alias("n"), F.sum(bought).alias("y"), F.sum(bought**2).alias("squares"))
+        visits.withColumn("utm_source", F.explode(counted_under))
+        .groupBy(_stratum().alias("stratum"), "utm_source", is_exposure.alias("is_exposure"))
+        .agg(summed.alias("sums"))
     )
-    is_total = F.col("utm_source").isNull()
-    totals = sums.where(is_total).drop("utm_source")
-    strata = totals.toDF("stratum", "all_n", "all_y", "all_squares")
-    return _compare(sums.where(~is_total).join(strata, "stratum"))
-
-
-def _user_outcomes(events: DataFrame, exposure_days: int, outcome_days: int) -> DataFrame:
-    """Per user: the paid sources and activity of their first days, and their later purchases."""
-    paid_source = F.when(~F.col("utm_medium").isin(*UNPAID_MEDIA), F.col("utm_source"))
-    day = F.col("event_ts").cast("date")
-    days = (
-        events.where(is_trackable())
-        .groupBy("user_id", day.alias("day"), paid_source.alias("source"))
-        .agg(F.count("*").alias("events"), F.count_if(is_purchase()).alias("purchases"))
+
+    def part(condition: Column, name: str, *keys: str) -> DataFrame:
+        return sums.where(condition).select("stratum", *keys, F.col("sums").alias(name))
+
+    exposed = F.col("is_exposure")
+    return _compare(
+        part(exposed, "exposed", "utm_source")
+        .join(part(F.col("utm_source").isNull(), "unpaid"), "stratum", "left")
+        .join(part(~exposed, "met_before", "utm_source"), ["stratum", "utm_source"], "left")
     )
-    age = F.datediff("day", "first_day")
-    early, later = age < exposure_days, age.between(exposure_days, exposure_days + outcome_days - 1)
-
-    def per_user(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id", "first_day").agg(
-            # Who met a source under another spelling must not pass for unexposed.
-            F.collect_set(F.when(early, folded(F.col("source")))).alias("sources"),
-            F.size(F.collect_set(F.when(early, F.col("day")))).alias("early_days"),
-            count_sum(F.when(early, F.col("events"))).alias("early_events"),
-            count_sum(F.when(early, F.col("purchases"))).alias("early_purchases"),
-            count_sum(F.when(later, F.col("purchases"))).alias("purchases"),
-        )
 
-    return Histories.of(checkpoint(days)).attach(first_day=F.min("day")).map(per_user).rows()
+
+def _visits(events: DataFrame) -> DataFrame:
+    """Unpaid visits and first visits through a paid ``source``, with what came before and after."""
+    # Who met a source under another spelling must not pass for unexposed.
+    paid_source = F.when(~F.col("utm_medium").isin(*UNPAID_MEDIA), folded(F.col("utm_source")))
+    # A click on another source's ad begins a visit even if the campaign has the same name.
+    tagged = events.withColumn("source", paid_source).withColumn(
+        "utm_campaign", F.to_json(F.struct("source", "utm_campaign"))
+    )
+    last_day = events.agg(F.max("event_ts").cast("date")).first()[0]
+    source, number = F.col("source"), F.col("touches")
+    is_first = source.isNotNull() & (number == F.col("first_number"))
+    return (
+        journeys.from_events(tagged, ["source"], converts=is_purchase())
+        .where(journeys.at_touch())
+        .with_columns(source=F.col("touch.source"))
+        .attach(["source"], first_number=F.min(number))
+        .where(source.isNull() | is_first)
+        .attach(firsts=F.collect_list(F.when(is_first, F.struct(source, number))))
+        .rows()
+        .select(
+            "user_id",
+            "event_ts",
+            source,
+            number.alias("visit"),
+            F.filter("firsts", lambda first: first["touches"] < number)["source"].alias("met"),
+            F.col("converted").alias("earlier_purchases"),
+            (F.col("conversions") - F.col("converted")).alias("purchases"),
+            (F.datediff(F.lit(last_day), F.col("event_ts").cast("date")) + 1).alias("days"),
+        )
+    )
 
 
 def _stratum() -> Column:
-    """What matched users have in common. Having no profile is a profile too."""
+    """What matched visits have in common. Having no profile is a profile too."""
     return F.struct(
-        week_start(F.col("first_day")).alias("arrival"),
-        F.col("early_days").alias("returns"),
-        F.floor(F.log(3.0, "early_events")).alias("activity"),
-        (F.col("early_purchases") > 0).alias("bought_early"),
+        week_start(F.col("event_ts")).alias("week"),
+        "visit",
+        (F.col("earlier_purchases") > 0).alias("has_bought"),
         F.floor(F.col("age") / _AGE_BAND_YEARS).alias("age"),
         F.floor(F.log2("income")).alias("income"),
         (F.col("previous_purchases") > 0).alias("bought_before"),
     )
 
 
-def _compare(exposed: DataFrame) -> DataFrame:
-    """Add up the strata of each source; ``n`` counts their users and ``y`` their purchases."""
-    n, y, all_n, all_y = map(F.col, ("n", "y", "all_n", "all_y"))
-    controls = all_n - n
-    variance = (F.col("all_squares") - all_y**2 / all_n) / (all_n - 1)
+def _compare(strata: DataFrame) -> DataFrame:
+    """Add up the strata of each source."""
+    n, y, squares, days = (F.col("exposed")[name] for name in _SUMS)
+    others, their_y, their_squares, their_days = (
+        F.col("unpaid")[name] - F.coalesce(F.col("met_before")[name], F.lit(0)) for name in _SUMS
+    )
+    scale = days / their_days
+    pooled = (squares + their_squares - (y + their_y) ** 2 / (n + others)) / (n + others - 1)
 
     def matched(value: Column) -> Column:
-        return F.when(controls >= _LEAST_CONTROLS, value)
+        return F.when(others >= _LEAST_CONTROLS, value)
 
-    sources = exposed.groupBy("utm_source").agg(
+    sources = strata.groupBy("utm_source").agg(
         F.sum(n).alias("exposed_users"),
         count_sum(matched(n)).alias("matched_users"),
         count_sum(matched(y)).alias("purchases"),
-        credit_sum(matched((all_y - y) / controls * n)).alias("expected_purchases"),
-        F.sqrt(credit_sum(matched(variance * n * (1 + n / controls)))).alias("error"),
+        credit_sum(matched(their_y * scale)).alias("expected_purchases"),
+        F.sqrt(credit_sum(matched(pooled * (n + others * scale**2)))).alias("error"),
     )
     gain = F.col("purchases") - F.col("expected_purchases")
     margin = _DEVIATIONS_FOR_95_PERCENT * F.col("error")

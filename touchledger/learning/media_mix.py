@@ -5,9 +5,10 @@ It needs no user ids, and so also sees the purchases that no journey can be trac
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.stat import Correlation
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +20,6 @@ from touchledger.runtime import checkpoint, empty_frame, small_frame
 PENALTY = 0.1
 CARRY_OVER = 0.5
 
-# After this many halvings, spend has faded below the precision of a double.
-_MEMORY_DAYS = 64
-# The most features for which Spark solves a regression directly.
-_DIRECT_FEATURES = 4096
 _RESULT = (
     "utm_source string, cost decimal(28,2), coefficient double, contribution double, roas double"
 )
@@ -59,22 +56,45 @@ def _features(costs: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The ``value`` of every ``feature`` on every ``date``."""
     calendar = F.sequence(F.lit(first_day), F.lit(last_day))
     every_day = F.explode(calendar).alias("date")
-    lag = F.explode(F.sequence(F.lit(0), F.lit(_MEMORY_DAYS))).alias("lag")
-    carried = costs.select("*", lag).select(
-        "feature",
-        F.date_add("date", "lag").alias("date"),
-        (F.pow(CARRY_OVER, "lag") * F.col("cost")).alias("value"),
-    )
     idle = costs.select("feature").distinct().select("*", every_day, F.lit(0.0).alias("value"))
     weekdays = costs.sparkSession.range(7).select("id", every_day).select(
         F.concat(F.lit("weekday "), "id").alias("feature"),
         "date",
         (F.weekday("date") == F.col("id")).cast("double").alias("value"),
     )
-    values = stack(carried, idle, weekdays).where(F.col("date") <= last_day)
+    values = stack(_carried_over(costs, last_day), idle, weekdays)
     return values.groupBy("feature", "date").agg(F.sum("value").alias("value"))
 
 
+def _carried_over(costs: DataFrame, last_day: date) -> DataFrame:
+    """Each source's cost plus half its value of the day before, from its first spend on.
+
+    The recurrence steps from one day with spend to the next; between them the value only fades.
+    """
+
+    def step(done: Column, today: Column) -> Column:
+        before = F.try_element_at(done, F.lit(-1))
+        left = before["value"] * F.pow(CARRY_OVER, F.datediff(today["date"], before["date"]))
+        value = today["value"] + F.coalesce(left, F.lit(0.0))
+        return F.array_append(done, today.withField("value", value))
+
+    spent = F.collect_list(F.struct("date", F.col("cost").cast("double").alias("value")))
+    no_days = F.array().cast("array<struct<date: date, value: double>>")
+    next_spend = F.get("days", F.col("pos") + 1)["date"]
+    idle_days = F.datediff(F.coalesce(next_spend - 1, F.lit(last_day)), "col.date")
+    return (
+        costs.groupBy("feature")
+        .agg(F.aggregate(F.sort_array(spent), no_days, step).alias("days"))
+        .select("*", F.posexplode("days"))
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), idle_days)))
+        .select(
+            "feature",
+            F.date_add("col.date", "lag").alias("date"),
+            (F.col("col.value") * F.pow(CARRY_OVER, "lag")).alias("value"),
+        )
+    )
+
+
 def _fit(features: DataFrame, daily: DataFrame, penalty: float) -> DataFrame:
     """Per feature its coefficient, 0 if it is constant, and its contribution over all days."""
     value = F.col("value")
@@ -108,13 +128,11 @@ def _examples(features: DataFrame, daily: DataFrame, varying: list[Row]) -> Data
 
 
 def _ridge(examples: DataFrame, width: int, penalty: float) -> list[float]:
-    # Spark divides the penalty by the label's deviation, which each solver measures its own way.
-    solver, spread = ("normal", F.stddev_pop) if width <= _DIRECT_FEATURES else ("l-bfgs", F.stddev)
-    mean, deviation = examples.agg(F.avg("label"), spread("label")).first()
+    """Solve the normal equations, which for standardised features consist of correlations."""
+    mean, deviation = examples.agg(F.avg("label"), F.stddev_pop("label")).first()
     if not varies(mean, deviation):
         return [0.0] * width
-    learner = LinearRegression(
-        regParam=penalty * deviation, standardization=False, solver=solver, tol=1e-12, maxIter=1000
-    )
-    model = learner.fit(examples.withColumn("features", array_to_vector("scores")))
-    return model.coefficients.toArray().tolist()
+    columns = array_to_vector(F.array_append("scores", (F.col("label") - mean) / deviation))
+    together = Correlation.corr(examples.select(columns.alias("all")), "all").first()[0].toArray()
+    system = together[:-1, :-1] + penalty * np.eye(width)
+    return (np.linalg.lstsq(system, together[:-1, -1])[0] * deviation).tolist()

@@ -2,14 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions import channels
 from touchledger.functions.text import field, folded, read_flag, read_number
-from touchledger.learning.scaling import standard_scores, without_outliers
+from touchledger.learning.evaluation import area_under_roc
+from touchledger.learning.scaling import NO_LIMIT, standard_scores, without_outliers
 from touchledger.operators.canonical import contact_channel
 from touchledger.runtime import checkpoint, on_all_cores
 
@@ -35,9 +37,7 @@ CATEGORIES = ("source", "campaign", *PLAIN_CATEGORIES)
 
 # The penalty on coefficients weighs as much as this many lines, and so fades as data grows.
 _PRIOR_LINES = 30
-_CATEGORY_SLOTS = 512
-_NEWTON_STEPS = 8
-_SCORE_STEPS = 10_000
+_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -73,43 +73,31 @@ def score_contacts(export: DataFrame) -> DataFrame:
         scored = contacts.withColumn("score", F.lit((purchases + 1) / (lines + 2)))
     else:
         examples = checkpoint(_examples(contacts, for_training))
-        # This solver takes Newton steps, so it needs a few passes where L-BFGS needs dozens.
-        # It weighs its penalty by the labels' total variance.
-        penalty = _PRIOR_LINES / (purchases * (1 - purchases / lines))
-        learner = GeneralizedLinearRegression(
-            family="binomial", regParam=penalty, maxIter=_NEWTON_STEPS, predictionCol="score"
+        learner = LogisticRegression(
+            regParam=_PRIOR_LINES / lines, standardization=False, tol=_TOLERANCE, maxIter=NO_LIMIT
         )
-        scored = learner.fit(examples.where(for_training)).transform(examples)
+        predicted = learner.fit(examples.where(for_training)).transform(examples)
+        scored = predicted.withColumn("score", vector_to_array("probability")[1])
     return scored.select("line_no", "held_out", "purchased", "score")
 
 
 def held_out_quality(scored: DataFrame) -> Quality:
-    """Judge ``score_contacts`` on its held-out lines, from a histogram of their scores."""
-    steps = (
-        scored.where("held_out")
-        .groupBy(F.floor(F.col("score") * _SCORE_STEPS))
-        .agg(F.count_if("purchased"), F.count_if(~F.col("purchased")), F.sum("score"))
-    )
-    buyers = others = rightly_ordered = total_score = 0
-    for _, step_buyers, step_others, step_score in sorted(steps.collect()):
-        rightly_ordered += step_buyers * (others + step_others / 2)
-        buyers, others = buyers + step_buyers, others + step_others
-        total_score += step_score
-    lines = buyers + others
-    return Quality(
-        lines,
-        area_under_roc=rightly_ordered / (buyers * others) if buyers and others else None,
-        mean_score=total_score / lines if lines else None,
-        purchase_rate=buyers / lines if lines else None,
-    )
+    """Judge ``score_contacts`` on its held-out lines."""
+    held_out = scored.where("held_out")
+    rate = F.avg(F.col("purchased").cast("int"))
+    lines, mean_score, purchase_rate = held_out.agg(F.count("*"), F.avg("score"), rate).first()
+    area = area_under_roc(held_out, F.col("score"), F.col("purchased"))
+    return Quality(lines, area, mean_score, purchase_rate)
 
 
 def _examples(contacts: DataFrame, for_training: Column) -> DataFrame:
-    """Features and label. An unknown number counts as the mean of the training lines."""
+    """Features and label. An unknown number counts as the mean; each category has a feature."""
     tamed = contacts.withColumns(without_outliers(contacts.where(for_training), NUMBERS))
     scaled = tamed.withColumns(standard_scores(tamed.where(for_training), NUMBERS))
-    hasher = FeatureHasher(inputCols=CATEGORIES, outputCol="kinds", numFeatures=_CATEGORY_SLOTS)
+    tags = F.array(*[F.concat_ws("=", F.lit(name), name) for name in CATEGORIES])
+    tagged = scaled.fillna(0.0, NUMBERS).withColumn("tags", tags)
+    indexer = CountVectorizer(inputCol="tags", outputCol="kinds", vocabSize=NO_LIMIT)
     assembler = VectorAssembler(inputCols=[*NUMBERS, "kinds"], outputCol="features")
-    featured = assembler.transform(hasher.transform(scaled.fillna(0.0, NUMBERS)))
+    featured = assembler.transform(indexer.fit(tagged.where(for_training)).transform(tagged))
     label = F.col("purchased").cast("double").alias("label")
     return featured.select("line_no", "held_out", "purchased", "features", label)

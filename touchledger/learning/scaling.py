@@ -6,6 +6,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# MLlib wants a number of steps or features. This one leaves it to convergence and to the data.
+NO_LIMIT = 2**31 - 1
+
 _OUTLIER_DEVIATIONS = 4
 _CONSTANT_BELOW = 1e-13
 

@@ -1,28 +1,29 @@
 """Customer segments by k-means, the same on every run and for any partitioning.
 
-Starting centres come from a lightweight coreset (Bachem, Lucic and Krause, 2018): a weighted
-summary of fixed size, picked by a hash of the customer, on which many starts are cheap to try.
-Lloyd's iteration over all customers then settles the segments.
+MLlib seeds by k-means|| over all customers and iterates until the centres rest. Its draws follow
+the order of the rows, so the customers are first dealt out and sorted by their ids.
 """
 
-from functools import reduce
+import math
+from functools import partial, reduce
 from operator import add
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.text import field, read_number
-from touchledger.learning.scaling import standard_scores
-from touchledger.runtime import checkpoint
+from touchledger.learning.scaling import NO_LIMIT, standard_scores
+from touchledger.runtime import checkpoint, concurrently
 
 PROFILE = ("age", "income", "website_visits", "previous_purchases", "loyalty_points")
 SEGMENTS = 4
 
-_CORESET_SIZE = 4000
-_STARTS = 16
-_MOST_PASSES = 100
-_SETTLED_SHARE = 0.005
+_STARTS = 4
+# Centres rest once none moves by more than this many standard deviations.
+_TOLERANCE = 2e-3
+_CUSTOMERS_PER_TASK = 500_000
 
 
 def latest_profiles(export: DataFrame) -> DataFrame:
@@ -37,86 +38,23 @@ def segment_customers(export: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each customer's segment, and the distance of their standardised profile from its mean."""
     profiles = checkpoint(latest_profiles(export))
     points = profiles.withColumns(standard_scores(profiles, PROFILE))
-    centres = means = np.zeros((1, len(PROFILE)))
-    if customers := profiles.count():
-        centres, means = _settle(points, _starting_centres(points, customers, segments))
-    return points.withColumn("segment", _nearest(centres)).select(
-        "customer_id",
-        "line_no",
-        "segment",
-        F.sqrt(F.get(_squared_distances(means), "segment")).alias("distance"),
-    )
-
-
-def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centres, and their segments' means, such that hardly anyone is nearer to another mean."""
-    assigned = _nearest(centres)
-    means, _ = _segment_means(points, assigned, assigned)
-    for _ in range(_MOST_PASSES):
-        reassigned = _nearest(means)
-        next_means, moved = _segment_means(points, reassigned, assigned)
-        if moved <= _SETTLED_SHARE or len(next_means) < len(means):
-            break
-        centres, means, assigned = means, next_means, reassigned
-    return centres, means
-
-
-def _segment_means(points: DataFrame, segment: Column, before: Column) -> tuple[np.ndarray, float]:
-    """The mean of each segment, and the share of customers who were in another one ``before``."""
-    rows = sorted(
-        points.withColumn("segment", segment)
-        .groupBy("segment")
-        .agg(F.count("*"), F.count_if(F.col("segment") != before), *map(F.avg, PROFILE))
-        .collect()
-    )
-    table = np.array(rows)
-    return table[:, 3:], table[:, 2].sum() / table[:, 1].sum()
-
-
-def _starting_centres(points: DataFrame, customers: int, segments: int) -> np.ndarray:
-    # Far-out customers are likelier to be picked, as they may deserve a segment of their own.
-    outlying = _squared_distances(np.zeros((1, len(PROFILE))))[0] / len(PROFILE)
-    chance = F.least((1 + outlying) * (_CORESET_SIZE / 2 / customers), F.lit(1.0))
-    lot = F.xxhash64("customer_id") / 2.0**64 + 0.5
-    coreset = np.array(sorted(points.where(lot <= chance).select(*PROFILE, 1 / chance).collect()))
-    if len(np.unique(coreset[:, :-1], axis=0)) < segments:
-        rare = points.select(*PROFILE, F.lit(1.0)).distinct().orderBy(*PROFILE).take(segments)
-        coreset = np.vstack([coreset, rare])
-    random = np.random.default_rng(0)
-    tries = [_k_means(coreset[:, :-1], coreset[:, -1], segments, random) for _ in range(_STARTS)]
-    return min(tries, key=lambda tried: (-len(tried[0]), tried[1]))[0]
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """Up to ``k`` centres of weighted points from one k-means++ start, and their cost."""
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    while len(centres) < k and odds.sum() > 0:
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * gaps(centres).min(axis=1)
-    nearest = gaps(centres).argmin(axis=1)
-    for _ in range(_MOST_PASSES):
-        members = (nearest == np.unique(nearest)[:, None]) * weights
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-        before, nearest = nearest, gaps(centres).argmin(axis=1)
-        if np.array_equal(before, nearest):
-            break
-    return centres[np.unique(nearest)], weights @ gaps(centres).min(axis=1)
-
-
-def _squared_distances(centres: np.ndarray) -> Column:
-    def to(centre: np.ndarray) -> Column:
-        offsets = [F.col(name) - float(value) for name, value in zip(PROFILE, centre)]
-        return reduce(add, [offset * offset for offset in offsets])
-
-    return F.array(*map(to, centres))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    assigned = points.withColumn("segment", F.lit(0))
+    if segments > 1 and (customers := profiles.count()):
+        assigned = _cluster(points, segments, math.ceil(customers / _CUSTOMERS_PER_TASK))
+    means = assigned.groupBy("segment").agg(F.array(*map(F.avg, PROFILE)).alias("mean"))
+    squares = [(F.col(name) - F.col("mean")[axis]) ** 2 for axis, name in enumerate(PROFILE)]
+    distance = F.sqrt(reduce(add, squares)).alias("distance")
+    return assigned.join(means, "segment").select("customer_id", "line_no", "segment", distance)
+
+
+def _cluster(points: DataFrame, segments: int, tasks: int) -> DataFrame:
+    """Add the ``segment`` from the tightest of several starts."""
+    dealt = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    examples = checkpoint(dealt.withColumn("features", array_to_vector(F.array(*PROFILE))))
+    # Each seeding step finds another distinct point, even where one outlier dwarfs the rest.
+    settings = {"k": segments, "initSteps": segments + 1, "tol": _TOLERANCE, "maxIter": NO_LIMIT}
+    learners = [KMeans(seed=seed, predictionCol="segment", **settings) for seed in range(_STARTS)]
+    models = concurrently(points.sparkSession, *[partial(one.fit, examples) for one in learners])
+    # Starts that end alike differ by rounding, which must not decide whose numbering is used.
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost + 1:.9e}"))
+    return best.transform(examples)

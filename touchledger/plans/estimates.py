@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.learning import (
+    customer_value,
     exposure,
     forecast,
     incrementality,
@@ -111,11 +112,24 @@ def conversion_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.backtest(Dataset(spark, folder).web_events())
 
 
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each known user's purchase revenue in the next four weeks, tested on the latest four.
+
+    One row per user, with the source that first brought them. The quality of the forecast and the
+    past, predicted and actual revenue of every source are logged.
+    """
+    users = customer_value.backtest(Dataset(spark, folder).web_events())
+    log.info("on the test days: %s", customer_value.quality(users))
+    for source in customer_value.per_source(users).toLocalIterator():
+        log.info("%s: %d users, revenue %s before, %.2f predicted, %s actual", *source)
+    return users
+
+
 def channel_incrementality(spark: SparkSession, folder: str) -> DataFrame:
     """The purchases that each paid source causes, from comparing its users with similar ones.
 
-    One row per source: the purchases of users who met it in their first week, those expected from
-    matched users who didn't, and the difference with a 95% interval.
+    One row per source: the purchases that users made from their first visit through it on, those
+    expected from matched users who came unpaid, and the difference with a 95% interval.
     """
     data = Dataset(spark, folder)
     return incrementality.incremental_purchases(data.web_events(), data.campaign_export())

@@ -1,6 +1,7 @@
 """Reading typed values out of untrusted CSV text. Unreadable text gives null, never an error."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ _NUMBER = r"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
 _CURRENCY = r"^ *-?\$?([0-9]++|[0-9]{1,3}(?:,[0-9]{3})++)(\.[0-9]++)? *\z"
 _DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+_TIME_PART = "yyyy|MM|dd|HH|mm|ss"
 _OUTER_SPACE = r"^\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 
@@ -74,14 +76,38 @@ def read_currency(text: Column) -> Column:
     return F.when(text.rlike(_CURRENCY), read_money(F.translate(text, "$,", "")))
 
 
-def read_date(text: Column) -> Column:
-    """A real day written exactly ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_DAY + r"\z"), text.try_cast("date"))
+def read_date(text: Column, formats: Sequence[str] = ()) -> Column:
+    """A real day written exactly ``yyyy-MM-dd``, or else in one of the further ``formats``."""
+    usual = F.when(text.rlike(_DAY + r"\z"), text.try_cast("date"))
+    return F.coalesce(usual, read_formatted(text, formats).cast("date")) if formats else usual
 
 
-def read_timestamp(text: Column) -> Column:
-    """A real moment written ``yyyy-MM-dd HH:mm:ss`` with up to six fraction digits."""
-    return F.when(text.rlike(_DAY + _CLOCK + r"\z"), text.try_cast("timestamp_ntz"))
+def read_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
+    """A real moment written ``yyyy-MM-dd HH:mm:ss[.ffffff]``, or else in one of ``formats``."""
+    usual = F.when(text.rlike(_DAY + _CLOCK + r"\z"), text.try_cast("timestamp_ntz"))
+    return F.coalesce(usual, read_formatted(text, formats)) if formats else usual
+
+
+def read_formatted(text: Column, formats: Sequence[str]) -> Column:
+    """The real moment that a text is in the first format that fits; midnight if that has no time.
+
+    A format holds ``yyyy``, ``MM`` and ``dd`` and may hold ``HH``, ``mm`` and ``ss``, each for
+    exactly so many ASCII digits. All other characters stand for themselves.
+    """
+    readings = [_in_format(text, written) for written in formats]
+    return F.coalesce(*readings, F.lit(None).cast("timestamp_ntz"))
+
+
+def _in_format(text: Column, written: str) -> Column:
+    """Rewrite the text in the usual format. Spark's own parser accepts other widths and digits."""
+    parts = re.findall(_TIME_PART, written)
+    if not {"yyyy", "MM", "dd"} <= set(parts) or len(set(parts)) < len(parts):
+        raise ValueError(f"the format {written} must hold yyyy, MM and dd, and no part twice")
+    digits = re.sub(_TIME_PART, lambda part: f"([0-9]{{{len(part[0])}}})", re.escape(written))
+    groups = {part: f"${number}" for number, part in enumerate(parts, 1)}
+    usual = re.sub(_TIME_PART, lambda part: groups.get(part[0], "00"), "yyyy-MM-dd HH:mm:ss")
+    pattern = rf"^{digits}\z"
+    return F.when(text.rlike(pattern), read_timestamp(F.regexp_replace(text, pattern, usual)))
 
 
 def read_flag(text: Column) -> Column:

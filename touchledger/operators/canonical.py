@@ -1,5 +1,6 @@
 """From the two raw exports to canonical web events and ad spend."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -72,15 +73,20 @@ def canonical_events(
     )
 
 
-def canonical_spend(export: DataFrame) -> DataFrame:
-    """One spend row per booking with a readable day. A cost that is no plain number counts 0."""
+def canonical_spend(
+    export: DataFrame, date_formats: Sequence[str] = (), kept: Sequence[str] = ()
+) -> DataFrame:
+    """One spend row per booking with a readable day. A cost that is no plain number counts 0.
+
+    ``date_formats`` are accepted besides the usual one. ``kept`` names further columns to pass on.
+    """
     cost = F.coalesce(read_money(F.col("acquisition_cost")), F.lit(0).cast(MONEY))
     return (
         on_all_cores(export, "line_no")
-        .withColumns({"date": read_date(F.col("spend_date")), "cost": cost})
+        .withColumns({"date": read_date(F.col("spend_date"), date_formats), "cost": cost})
         .where(F.col("date").isNotNull())
         .transform(_with_utm_values, booking_channel())
-        .select(*SPEND_FIELDS)
+        .select(*SPEND_FIELDS, *kept)
     )
 
 
@@ -90,9 +96,9 @@ def dropped_contacts(export: DataFrame) -> DataFrame:
     return _drop_counts(export, "campaign_export", text=customer, value=customer)
 
 
-def dropped_bookings(export: DataFrame) -> DataFrame:
+def dropped_bookings(export: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """One row: how many lines ``canonical_spend`` keeps, and why it drops the others."""
-    day = read_date(F.col("spend_date"))
+    day = read_date(F.col("spend_date"), date_formats)
     return _drop_counts(export, "spend_export", text=field("spend_date"), value=day)
 
 

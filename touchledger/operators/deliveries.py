@@ -44,11 +44,12 @@ def require_columns(rows: DataFrame, names: Sequence[str], what: str) -> None:
         raise ValueError(f"{what} lack the columns {', '.join(missing)}")
 
 
-def triage_events(lines: DataFrame) -> Triage:
+def triage_events(lines: DataFrame, date_formats: Sequence[str] = ()) -> Triage:
     """Reject lines without an id or with unreadable revenue. An unreadable time becomes null."""
     require_columns(lines, EVENT_FIELDS, "the event lines")
     typed = {name: field(name) for name in EVENT_FIELDS}
-    typed.update(event_ts=read_timestamp(F.col("event_ts")), revenue=read_money(F.col("revenue")))
+    typed["event_ts"] = read_timestamp(F.col("event_ts"), date_formats)
+    typed["revenue"] = read_money(F.col("revenue"))
     reason = F.when(typed["event_id"].isNull(), MISSING_ID).when(
         is_unreadable("revenue", read_number), UNREADABLE_REVENUE
     )
@@ -65,6 +66,15 @@ def latest_versions(
     return events.select("event_id", "version.*", *events.columns[2:])
 
 
+def line_rank(lines: DataFrame) -> Column:
+    """What orders the versions of an event from one feed to the next.
+
+    That is ``line_no``, unless the numbers begin anew in each feed and the lines name a ``series``.
+    """
+    series = F.col("series") if "series" in lines.columns else F.lit("")
+    return F.struct(series.alias("series"), "line_no")
+
+
 def superseded_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """The accepted lines, as they came, of which there is a later version."""
     winners = accepted.groupBy("event_id").agg(F.max("line_no").alias("line_no"))
@@ -85,8 +95,8 @@ def header_positions(files: DataFrame) -> DataFrame:
 def spend_records(files: DataFrame) -> DataFrame:
     """The non-empty lines below each file's header, cut into the spend columns by that header.
 
-    ``refused`` marks the records of a file that lacks a column. If such a file has no records,
-    one row without a ``line_no`` stands for it.
+    ``record_no`` counts them from 1, and ``refused`` marks those of a file that lacks a column. If
+    such a file has no records, one row without a ``line_no`` stands for it.
     """
     positions = {name: F.col("at")[name] for name in SPEND_FIELDS}
     numbered = F.transform(
@@ -98,24 +108,28 @@ def spend_records(files: DataFrame) -> DataFrame:
     quoted = {name: F.get("fields", position - 1) for name, position in positions.items()}
     return (
         header_positions(files)
-        .select("file_name", "received_at", "at", F.inline_outer(records))
+        .select("file_name", "received_at", "at", F.posexplode_outer(records))
+        .select("file_name", "received_at", "at", (F.col("pos") + 1).alias("record_no"), "col.*")
         # Parsing a line costs far more than moving it, and one file may hold much of a delivery.
         .repartition("file_name", "line_no")
         .withColumns({"refused": refused, "fields": csv_fields(F.col("line"))})
         .where(F.col("line_no").isNotNull() | F.col("refused"))
         .withColumns(quoted)
-        .select(*ORIGIN, *[unquoted(F.col(name)).alias(name) for name in quoted], "refused")
+        .withColumns({name: unquoted(F.col(name)) for name in quoted})
+        .select(*ORIGIN, *quoted, "record_no", "refused")
     )
 
 
-def triage_spend(records: DataFrame, needs_date: bool = False) -> Triage:
+def triage_spend(
+    records: DataFrame, needs_date: bool = False, date_formats: Sequence[str] = ()
+) -> Triage:
     """Reject the records of refused files and those with an unreadable cost.
 
     An unreadable date becomes null, unless ``needs_date`` rejects the record for it.
     """
     require_columns(records, SPEND_FIELDS, "the spend records")
     typed = {
-        "date": read_date(F.col("date")),
+        "date": read_date(F.col("date"), date_formats),
         **{name: field(name) for name in CHANNEL},
         "cost": read_money(F.col("cost")),
     }
@@ -131,6 +145,6 @@ def triage_spend(records: DataFrame, needs_date: bool = False) -> Triage:
 def _triage(rows: DataFrame, typed: dict[str, Column], reason: Column) -> Triage:
     judged, passed = rows.withColumn("reason", reason), F.col("reason").isNull()
     return Triage(
-        judged.where(passed).withColumns(typed).select(*ORIGIN, *typed),
+        judged.where(passed).withColumns(typed).drop("reason"),
         judged.where(~passed).select(*ORIGIN, *typed, "reason"),
     )

@@ -46,6 +46,23 @@ def test_a_job_stores_its_table_and_shows_it(spark, folder, tmp_path, capsys):
     assert rows_of(stored) == rows_of(spark.table("cli_mart.sessions"))
 
 
+def test_ingest_load_and_build_run_as_separate_commands(spark, tmp_path):
+    (tmp_path / "campaign_export.csv").write_text("CustomerID,Conversion\n1,no\n2,yes\n")
+    (tmp_path / "spend_export.csv").write_text("Date,Acquisition_Cost\n02/02/2022,7\n")
+    exports, location = str(tmp_path), str(tmp_path / "warehouse")
+    there = ["--warehouse", location, "--database-prefix=staged_"]
+    assert main(["load_raw_tables", location, *there]) == 1
+    for command in (
+        ["ingest_campaign_export", exports, "--start=2022-02-01T23:00", "--step-minutes=60"],
+        ["ingest_spend_export", exports, "--date-formats=MM/dd/yyyy"],
+        ["load_raw_tables", location],
+        ["build_mart", location],
+    ):
+        assert main([*command, *there]) == 0
+    roi = spark.sql("SELECT string(date), customers, cost FROM staged_mart.channel_roi")
+    assert rows_of(roi) == [("2022-02-02", 1, 7)]
+
+
 def test_missing_input_ends_with_a_plain_message(tmp_path, caplog):
     assert main(["kpi_overview", str(tmp_path)]) == 1
     assert "holds neither web_events.parquet" in caplog.text

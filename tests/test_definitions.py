@@ -68,6 +68,9 @@ ALONG_HISTORIES = (
     "top_conversion_paths",
     "path_length_and_lag",
     "new_customer_cac",
+    "reported_vs_attributed",
+    "incremental_sessions",
+    "incremental_attribution",
 )
 WITH_LOOKUPS = ("upsert_web_events", "restate_ad_spend", "campaign_name_map", "build_mart")
 

@@ -1,7 +1,7 @@
 """Ingest from CSV files, full loads and corrections. The faulty lines are made up for the tests."""
 
 import logging
-from datetime import date, datetime
+from datetime import datetime
 from hashlib import md5
 from pathlib import Path
 
@@ -10,14 +10,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support.results import assert_same_rows, defined, rows_of
-from tests.support.tables import SPEND_HEADER, event, feed_line, frame, spend_file
+from tests.support.tables import SPEND_HEADER, event, feed_line, frame, spend_file, write_dataset
 from touchledger.jobs import corrections, ingest, load
+from touchledger.operators import deliveries
 from touchledger.operators.deliveries import spend_records
 from touchledger.plans import checks, loading
 from touchledger.schemas import EVENT_FIELDS
 from touchledger.sources.csv_files import read_lines
 from touchledger.sources.dataset import Dataset
-from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND
+from touchledger.sources.warehouse import CANONICAL_SPEND, RAW_EVENTS, RAW_SPEND
 
 VIEW = event("a", "u", "2021-01-01 10:00")
 
@@ -48,11 +49,47 @@ def test_spend_csv_without_costs_costs_nothing_and_replaces_the_last(spark, ware
     for day in ("2021-01-01", "2021-01-02"):
         (tmp_path / "spend_export.csv").write_text(f"Date,Channel_Used\n{day},Email\nsoon,Email\n")
         loading.ingest_spend_export(spark, str(tmp_path), warehouse)
-    assert rows_of(warehouse.canonical_spend.read(ingest.OUTPUT)) == [
-        (date(2021, 1, 2), "newsletter", "email", "unknown_campaign", 0)
+    fixed_folder = warehouse.root.path(CANONICAL_SPEND)
+    assert rows_of(spark.read.csv(fixed_folder, header=True, recursiveFileLookup=True)) == [
+        ("2021-01-02", "newsletter", "email", "unknown_campaign", "0.00")
     ]
 
 
+def test_the_loads_accept_further_date_formats_only_if_told(spark, warehouse, tmp_path):
+    folder = write_dataset(
+        tmp_path / "data",
+        event_feed=[feed_line(1, VIEW, event_ts="31.01.2021 10:30")],
+        spend_files=[spend_file("us", SPEND_HEADER + "01/31/2021,a,b,c,1\n")],
+    )
+    formats = ["dd.MM.yyyy HH:mm", "MM/dd/yyyy"]
+    for told, time in (([], None), (formats, datetime(2021, 1, 31, 10, 30))):
+        loading.load_raw_tables(spark, folder, warehouse, date_formats=told)
+        assert rows_of(warehouse.raw.read(RAW_EVENTS), "event_ts") == [(time,)]
+        assert rows_of(warehouse.raw.read(RAW_SPEND), "date") == [(time and time.date(),)]
+    with pytest.raises(ValueError, match="must hold yyyy, MM and dd"):
+        loading.load_ad_spend(spark, folder, warehouse, date_formats=["MM/dd"])
+
+
+def test_a_line_that_a_load_loses_shows_in_its_counts(spark, warehouse, tmp_path, monkeypatch):
+    folder = write_dataset(tmp_path / "data", event_feed=[feed_line(1, VIEW)])
+    latest = deliveries.latest_versions
+    monkeypatch.setattr(deliveries, "latest_versions", lambda lines: latest(lines).limit(0))
+    assert (RAW_EVENTS, 1, 0, 1) in rows_of(loading.load_raw_tables(spark, folder, warehouse))
+
+
+def test_a_csv_feed_corrects_an_earlier_one_whose_lines_had_higher_numbers(
+    spark, warehouse, tmp_path
+):
+    load.create_raw_tables(warehouse)
+    for day, amounts in (("02", [1, 2]), ("03", [3]), ("01", [4, 5, 6])):
+        files = tmp_path / day / "event_feed.csv"
+        files.mkdir(parents=True)
+        lines = [",".join(EVENT_FIELDS), *[f"a,u,,,,,,,,{amount}" for amount in amounts]]
+        (files / f"events_2021-05-{day}.csv").write_text("\n".join(lines))
+        merged = loading.upsert_web_events(spark, str(files.parent), warehouse)
+    assert rows_of(merged, "revenue") == [(3,)]
+
+
 def test_quoted_values_may_span_lines(spark, warehouse, tmp_path):
     (tmp_path / "spend_export.csv").write_text('Campaign_Type,Date\n"Two\nLines",2021-01-01\n')
     spend = loading.ingest_spend_export(spark, str(tmp_path), warehouse, multiline=True)
@@ -164,16 +201,17 @@ def test_merging_a_feed_again_rewrites_nothing(spark, warehouse, awkward_shop):
     assert warehouse.raw.read(load.REJECTED[RAW_EVENTS]).count() > 0
 
 
-def test_a_correction_moves_an_event_and_spares_other_periods(spark, warehouse):
+def test_a_correction_moves_an_event_and_writes_nothing_else(spark, warehouse):
     load.create_raw_tables(warehouse, "month")
     lines = [feed_line(1, VIEW), feed_line(2, event("b", "u", "2021-02-01 10:00"))]
     load.load_events(warehouse, frame(spark, "event_feed", lines))
-    february = warehouse.raw.open().folders(RAW_EVENTS, ["2021-02-01"])
     moved = feed_line(3, VIEW, event_ts="2021-03-01 10:00:00")
     corrections.upsert_events(warehouse, frame(spark, "event_feed", [moved]))
     raw = warehouse.raw.open()
-    assert raw.periods(RAW_EVENTS) == ["2021-02-01", "2021-03-01"]
-    assert raw.folders(RAW_EVENTS, ["2021-02-01"]) == february
+    months = raw.read(RAW_EVENTS).select("event_id", F.month("event_ts"))
+    assert rows_of(months) == [("a", 3), ("b", 2)]
+    written = raw[RAW_EVENTS].versions(spark, warehouse.root)
+    assert rows_of(written, "batch", "event_id") == [(0, "a"), (0, "b"), (1, "a")]
 
 
 def test_rejects_of_successive_feeds_add_up_without_repeats(spark, warehouse):

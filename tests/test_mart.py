@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support.results import assert_same_rows, defined, rows_of
 from tests.support.tables import deliver, event, write_dataset
 from touchledger.jobs import mart
-from touchledger.plans import dashboards, marts
+from touchledger.plans import checks, dashboards, marts
 from touchledger.runtime import TILE_SIZE
 from touchledger.sources.warehouse import Warehouse
 
@@ -44,6 +44,27 @@ def test_views_follow_a_rebuild_and_a_failed_one_changes_nothing(spark, warehous
     assert mart.read_published(warehouse, mart.ROI_VIEW).count() == 3
 
 
+def test_the_attribution_view_is_read_without_a_shuffle(spark, warehouse, folder, capsys):
+    marts.publish_views(spark, folder, warehouse).explain()
+    plan = capsys.readouterr().out
+    assert "Union" in plan and "Exchange" not in plan
+
+
+def test_reconciliation_names_the_conversions_of_a_damaged_table(spark, warehouse, folder):
+    marts.build_mart(spark, folder, warehouse)
+    with warehouse.mart.change() as tables:
+        for table, left in ((mart.POSITION, "touch_order = 1"), (mart.LAST, "false")):
+            tables.write(table, tables.read(table, hidden=True).where(left))
+    totals = checks.credit_reconciliation(spark, folder, warehouse)
+    assert dict(rows_of(totals, "model", "credit_revenue")) == {
+        "first_touch": 10,
+        "last_touch": 0,
+        "position_based": 5,
+    }
+    faults = warehouse.findings.read(checks.UNBALANCED_CONVERSIONS)
+    assert rows_of(faults, "conversion_id", "weight") == [("b", None), ("b", 0.5)]
+
+
 def test_counting_needs_all_outputs_but_not_the_session_that_made_them(spark, warehouse, folder):
     roi = marts.build_mart(spark, folder, warehouse, roi_from=mart.FIRST)
     assert rows_of(roi, "utm_campaign", "revenue") == [("opener", 10)]

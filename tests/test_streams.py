@@ -1,7 +1,7 @@
 """Streams reach the batch result for any arrival order, and across stops."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,10 +10,10 @@ from tests.support import awkward
 from tests.support.results import assert_same_rows, defined, rows_of
 from tests.support.tables import deliver, event, write_dataset
 from touchledger.plans import streams
-from touchledger.runtime import STREAM_BATCH_BYTES
+from touchledger.runtime import HEAVY_USER_ROWS, STREAM_BATCH_BYTES
 from touchledger.sources.dataset import Dataset
 from touchledger.sources.warehouse import Tables, Warehouse
-from touchledger.streaming import events, totals
+from touchledger.streaming import totals
 
 # Each stream with the table that it reads and the definition of its result.
 STREAMS = {
@@ -72,12 +72,9 @@ def test_a_cell_that_loses_all_credit_vanishes(spark, warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("stored_before_stop", [False, True])
-@pytest.mark.parametrize(
-    "name, job",
-    [("stream_event_load", events.EVENT_LOAD), ("stream_spend_totals", totals.SPEND_TOTALS)],
-)
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_stop_neither_loses_nor_doubles_a_batch(
-    spark, warehouse, awkward_shop, monkeypatch, name, job, stored_before_stop
+    spark, warehouse, awkward_shop, monkeypatch, name, stored_before_stop
 ):
     commit, plan = Tables.commit, getattr(streams, name)
 
@@ -90,8 +87,37 @@ def test_a_stop_neither_loses_nor_doubles_a_batch(
         patch.setattr(Tables, "commit", stop)
         plan(spark, awkward_shop, warehouse)
     assert_same_rows(plan(spark, awkward_shop, warehouse), defined(awkward_shop, STREAMS[name][1]))
-    rejected = rows_of(warehouse.namespace(job.name).read("rejected"), "file_name", "line_no")
-    assert rejected and len(rejected) == len(set(rejected))
+    if STREAMS[name][0] != "web_events":
+        (namespace,) = warehouse.namespaces()
+        rejected = rows_of(namespace.read("rejected"), "file_name", "line_no")
+        assert rejected and len(rejected) == len(set(rejected))
+
+
+def test_one_late_event_a_week_writes_little_more_than_it_changes(spark, warehouse, tmp_path):
+    weeks = [datetime(2021, 1, 4) + timedelta(weeks=week) for week in range(5)]
+    users = [(f"{day:%j}-{number}", day) for day in weeks for number in range(40)]
+    buys = [event(user, user, day, "purchase", f"meta/cpc/{user}") for user, day in users]
+    folder = write_dataset(tmp_path / "data", web_events=buys)
+    streams.stream_channel_roi(spark, folder, warehouse)
+    late = [event(f"late{user}", user, day - timedelta(hours=1)) for user, day in users[::40]]
+    deliver(folder, "web_events", late)
+    roi = streams.stream_channel_roi(spark, folder, warehouse)
+    assert_same_rows(roi, defined(folder, "roi_cells"))
+    tables = warehouse.namespace("live_roi").open()
+    versions = {table: tables[table].versions(spark, warehouse.root) for table in tables}
+    written = {table: rows.where("batch > 0").count() for table, rows in versions.items()}
+    assert written == {"events": 5, "sessions": 5, "user_credit": 10, "channel_roi": 10}
+
+
+def test_a_heavy_user_passes_through_a_stream(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(HEAVY_USER_ROWS.key, 100)
+    folder, warehouse = write_dataset(tmp_path / "data"), Warehouse.scratch(session)
+    rows = awkward.tables()["web_events"]
+    for arrived in (rows[::2], rows[1::2]):
+        deliver(folder, "web_events", arrived)
+        current = streams.stream_conversion_credit(session, folder, warehouse)
+    assert_same_rows(current, defined(folder, "conversion_ends"))
 
 
 def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):

@@ -1,19 +1,20 @@
 """Incremental updates, backfills and the side tables of checks."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from tests.support.results import assert_same_rows, defined, rows_of
-from tests.support.tables import event, feed_line, frame, write_dataset
+from tests.support.tables import deliver, event, feed_line, frame, write_dataset
 from touchledger.analytics import audits
 from touchledger.jobs import incremental
-from touchledger.plans import attribution, updates
+from touchledger.plans import attribution, loading, updates
 from touchledger.runtime import small_frame
 
 
-def _folders(warehouse, table, periods=None):
-    return warehouse.namespace(incremental.DERIVED).open().folders(table, periods)
+def _folders(warehouse, table):
+    return warehouse.namespace(incremental.DERIVED).open().folders(table)
 
 
 def test_applying_a_feed_to_sessions_again_rewrites_nothing(spark, warehouse, awkward_shop):
@@ -31,6 +32,31 @@ def test_applying_a_feed_to_credit_again_restates_nothing(spark, warehouse, awkw
     assert again["revenue_before"] == pytest.approx(again["revenue_after"])
 
 
+@pytest.mark.parametrize("feed_grows", [False, True])
+def test_successive_feeds_each_give_what_a_rebuild_gives(spark, warehouse, tmp_path, feed_grows):
+    first = event("a", "u", "2021-01-01 10:00", "purchase", "meta/cpc/opener", "10")
+    second = event("b", "u", "2021-01-09 10:00", "purchase", revenue="10")
+    third = event("c", "u", "2021-01-20 10:00", "purchase", revenue="5")
+    feeds = [
+        [feed_line(1, second), feed_line(2, first, revenue="99")],
+        [feed_line(4, third), feed_line(5, first)],
+        [feed_line(6, second, user_id="v"), feed_line(3, first, revenue="7")],
+    ]
+    so_far = write_dataset(tmp_path / "all", web_events=[first])
+    for number, lines in enumerate(feeds):
+        deliver(so_far, "event_feed", lines)
+        alone = write_dataset(tmp_path / str(number), web_events=[first], event_feed=lines)
+        folder = so_far if feed_grows else alone
+        sessions = updates.incremental_sessions(spark, folder, warehouse)
+        assert_same_rows(sessions, defined(so_far, "incremental_sessions"))
+        credit = updates.incremental_attribution(spark, folder, warehouse)
+        columns = "date", "utm_source", "conversions_after", "revenue_after"
+        expected = rows_of(defined(so_far, "incremental_attribution"), *columns)
+        assert rows_of(credit.where("conversions_after > 0"), *columns) == expected
+        merged = loading.upsert_web_events(spark, folder, warehouse)
+        assert_same_rows(merged.drop("outcome"), defined(so_far, "merged_events").drop("outcome"))
+
+
 def test_only_the_users_whom_a_feed_changes_are_recomputed(spark, warehouse):
     events = [event(user, user, "2021-01-01 10:00") for user in ("from", "to", "resent", "other")]
     lines = [feed_line(1, events[0], user_id="to"), feed_line(2, events[2])]
@@ -40,7 +66,7 @@ def test_only_the_users_whom_a_feed_changes_are_recomputed(spark, warehouse):
         seen.append(rows_of(rows, "event_id"))
         return incremental.SESSIONS.derive(rows)
 
-    table = incremental.UserTable("sessions", incremental.SESSIONS.layout, derive)
+    table = replace(incremental.SESSIONS, derive=derive)
     _, after = table.apply_feed(
         warehouse, frame(spark, "web_events", events), frame(spark, "event_feed", lines)
     )
@@ -53,7 +79,7 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, warehouse, tmp_path):
     buys = [event(str(day), str(day), f"{day} 23:59:59.5", "purchase", revenue="1") for day in days]
     original = write_dataset(tmp_path / "original", web_events=buys)
     updates.backfill_channel_roi(spark, original, warehouse, days[0], days[2])
-    untouched = _folders(warehouse, incremental.DAILY_ROI, ["2021-03-01"])
+    untouched, _ = _folders(warehouse, incremental.DAILY_ROI)
 
     corrected = write_dataset(tmp_path / "corrected", web_events=[{**buys[2], "revenue": 5}])
     for _ in range(2):
@@ -61,7 +87,7 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, warehouse, tmp_path):
         assert rows_of(rebuilt, "date", "revenue") == [(days[2], 5)]
     stored = warehouse.namespace(incremental.DERIVED).read(incremental.DAILY_ROI)
     assert rows_of(stored, "date", "revenue") == [(days[0], 1), (days[2], 5)]
-    assert _folders(warehouse, incremental.DAILY_ROI, ["2021-03-01"]) == untouched
+    assert untouched in _folders(warehouse, incremental.DAILY_ROI)
     with pytest.raises(ValueError, match="is empty"):
         updates.backfill_channel_roi(spark, corrected, warehouse, days[2], days[0])
 

@@ -1,5 +1,6 @@
 """Tables change together or not at all, and SQL users see them by name."""
 
+import re
 from datetime import date
 from itertools import product
 from types import SimpleNamespace
@@ -7,9 +8,11 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support.results import assert_same_rows, rows_of
+from touchledger.jobs.compaction import compact
 from touchledger.runtime import shared_folder, small_frame
-from touchledger.sources.csv_files import read_lines
-from touchledger.sources.warehouse import UNDATED, Layout, Warehouse
+from touchledger.sources.csv_files import publish, read_lines
+from touchledger.sources.stored_table import Layout
+from touchledger.sources.warehouse import Warehouse
 
 JANUARY, FEBRUARY = date(2021, 1, 5), date(2021, 2, 5)
 MONTHLY = Layout("day", "month")
@@ -28,7 +31,6 @@ def test_a_failed_change_leaves_all_tables_as_they_were(warehouse, days):
         raise ZeroDivisionError
     assert list(warehouse.raw.open()) == ["first"]
     assert rows_of(warehouse.raw.read("first")) == [(JANUARY,)]
-    assert len(warehouse.unused_folders()) == 2
 
 
 def test_a_reader_keeps_the_version_that_it_opened(warehouse, days):
@@ -37,13 +39,13 @@ def test_a_reader_keeps_the_version_that_it_opened(warehouse, days):
     assert rows_of(old) == [(JANUARY,)]
 
 
-def test_the_second_of_two_writers_is_refused(warehouse, days):
-    slow = warehouse.raw.open()
-    slow.write("days", days(JANUARY))
-    warehouse.raw.replace("days", days(FEBRUARY))
-    with pytest.raises(FileExistsError):
-        slow.commit()
-    assert rows_of(warehouse.raw.read("days")) == [(FEBRUARY,)]
+def test_a_batch_of_a_stopped_job_is_never_read(spark, warehouse, days):
+    warehouse.raw.replace("days", days(JANUARY))
+    warehouse.raw.open().revise("days", days(JANUARY), days(None))
+    with warehouse.raw.change() as tables:
+        tables.append("days", days(FEBRUARY))
+    for stored in (tables.read("days"), spark.table(f"{warehouse.raw.database}.days")):
+        assert rows_of(stored) == [(JANUARY,), (FEBRUARY,)]
 
 
 def test_rows_of_another_schema_are_refused(spark, warehouse, days):
@@ -52,21 +54,33 @@ def test_rows_of_another_schema_are_refused(spark, warehouse, days):
         warehouse.raw.replace("days", spark.range(1))
 
 
-def test_rewriting_a_period_spares_the_files_of_the_others(warehouse, days):
-    tables = warehouse.raw.open()
-    tables.write("days", days(JANUARY, FEBRUARY, None), MONTHLY)
-    spared = tables.folders("days", ["2021-01-01", UNDATED])
-    tables.write_periods("days", days(date(2021, 2, 9)), ["2021-02-01"])
+@pytest.mark.parametrize("layout", [Layout(), MONTHLY, Layout("day", "day")])
+def test_revisions_only_add_files_until_they_are_compacted(spark, warehouse, days, layout):
+    with warehouse.raw.change() as tables:
+        tables.write("days", days(JANUARY, FEBRUARY, FEBRUARY, None), layout)
+        spared = tables.folders("days")
+        tables.revise("days", days(FEBRUARY, None), days())
+        tables.revise("days", days(FEBRUARY), days(FEBRUARY))
     assert set(spared) < set(tables.folders("days"))
-    assert rows_of(tables.read("days")) == [(None,), (JANUARY,), (date(2021, 2, 9),)]
-
-
-def test_many_appends_are_compacted(warehouse, days):
-    tables = warehouse.raw.open()
-    for _ in range(18):
-        tables.append("days", days(JANUARY), MONTHLY)
-    assert tables.read("days").count() == 18
-    assert len(tables.folders("days")) < 5
+    for report in ([("raw.days", 5, 2)], []):
+        for stored in (warehouse.raw.read("days"), spark.table(f"{warehouse.raw.database}.days")):
+            assert rows_of(stored) == [(JANUARY,), (FEBRUARY,)]
+        assert rows_of(compact(warehouse)) == report
+    assert len(warehouse.raw.open().folders("days")) == 1
+
+
+def test_a_date_filter_prunes_partitions(spark, warehouse, days, capsys):
+    with warehouse.raw.change() as tables:
+        tables.write("daily", days(JANUARY, FEBRUARY), Layout("day", "day"))
+        tables.write("monthly", days(JANUARY, FEBRUARY), MONTHLY)
+    for february in (
+        tables.read("daily").where("day >= '2021-02-02'"),
+        spark.table(f"{warehouse.raw.database}.daily").where("day >= '2021-02-02'"),
+        tables.read("monthly", MONTHLY.between(date(2021, 2, 2))),
+    ):
+        february.explain("formatted")
+        assert re.search(r"PartitionFilters: .*period#\d+ >= 2021-02-0", capsys.readouterr().out)
+        assert rows_of(february) == [(FEBRUARY,)]
 
 
 @pytest.mark.parametrize("layout", [Layout(), MONTHLY])
@@ -90,9 +104,8 @@ def test_any_text_survives_the_canonical_files(spark, warehouse):
     values = ["".join(chars) for size in (1, 2, 3) for chars in product(special, repeat=size)]
     ids = [str(number) for number in range(len(values))]
     rows = small_frame(spark, "id string, x string, y string", id=ids, x=values, y=values)
-    assert_same_rows(warehouse.canonical_events.replace("csv", rows), rows)
-    (folder,) = warehouse.canonical_events.open().folders("csv")
-    loaded = read_lines(spark, folder, rows.columns, multiline=True)
+    assert_same_rows(publish(warehouse.root, "files", rows), rows)
+    loaded = read_lines(spark, warehouse.root.path("files"), rows.columns, multiline=True)
     assert_same_rows(loaded.select(rows.columns), rows)
 
 

@@ -1,16 +1,20 @@
 """Thirteen events whose sessions, credit and ROI were worked out by hand."""
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pytest import approx
 
 from tests.support.results import rows_of
-from tests.support.tables import event, frame, spend, write_dataset
+from tests.support.tables import event, feed_line, frame, spend, write_dataset
+from touchledger.analytics import bookings
 from touchledger.jobs import mart
-from touchledger.operators import attribution, decay
+from touchledger.operators import attribution, decay, journeys
 from touchledger.operators.models import position_based
-from touchledger.plans import dashboards, marts
+from touchledger.plans import checks, dashboards, marts
+from touchledger.plans.attribution import assisted_conversions, shapley_attribution
+from touchledger.plans.journeys import channel_funnel, cohort_payback
 from touchledger.schemas import CHANNEL
 from touchledger.sources.warehouse import Warehouse
 
@@ -106,7 +110,7 @@ def test_position_weights(table, conversion, weights):
 
 def test_position_shares_can_be_chosen(spark):
     events = frame(spark, "web_events", EVENTS)
-    credit = attribution.by_position(events, position_based(0.2, 0.2, 0.6))
+    credit = attribution.credit_table(journeys.from_events(events), position_based(0.2, 0.2, 0.6))
     assert _weights(credit, "e07") == approx([0.2, 0.1, 0.1, 0.6])
     assert _weights(credit, "e10") == approx([0.25, 0.75])
     with pytest.raises(ValueError, match="add up to 1"):
@@ -159,3 +163,90 @@ def test_time_decay_even_over_more_half_lives_than_a_double_holds(spark, half_li
     credit = decay.time_decay(frame(spark, "web_events", EVENTS), half_life)
     weights = rows_of(credit.where("conversion_id = 'e10'"), *CHANNEL, "weight")
     assert [row[-1] for row in weights] == approx([earlier, 1 - earlier])
+
+
+def test_shapley_values_share_a_conversion_among_its_distinct_players(spark, folder):
+    expected = [
+        ("google", 3, 13 / 12, 62.5),
+        ("linkedin", 1, 1 / 4, 12.5),
+        ("meta", 3, 13 / 12, 62.5),
+        ("newsletter", 2, 7 / 12, 12.5),
+        ("tiktok", 2, 2, 20),
+    ]
+    values = shapley_attribution(spark, folder).drop("utm_medium")
+    assert rows_of(values) == [approx(row) for row in expected]
+
+
+def test_channels_open_close_and_assist(spark, folder):
+    assert rows_of(assisted_conversions(spark, folder).drop("utm_medium")) == [
+        ("google", "awareness", 3, 0, 3, 150, None),
+        ("linkedin", "conversion", 0, 1, 0, 0, 0),
+        ("meta", "awareness", 0, 0, 3, 150, None),
+        ("meta", "retargeting", 0, 1, 2, 50, 2),
+        ("newsletter", None, 0, 1, 1, 50, 1),
+        ("tiktok", "awareness", 2, 1, 1, 20, 1),
+        ("tiktok", "retargeting", 0, 1, 0, 0, 0),
+    ]
+
+
+def test_users_belong_to_the_channel_that_first_brought_them(spark, folder):
+    assert rows_of(channel_funnel(spark, folder).drop("utm_medium", "utm_campaign")) == [
+        ("google", 1, 1, 1, 1, 1, 1),
+        ("meta", 1, 0, 0, 0, 0, None),
+        ("tiktok", 1, 1, 1, 1, 1, 1),
+    ]
+    assert rows_of(cohort_payback(spark, folder), "utm_source", "revenue", "cost", "payback") == [
+        ("google", 150, 139, approx(150 / 139)),
+        ("meta", 0, 0, None),
+        ("tiktok", 20, 0, None),
+    ]
+
+
+def test_credit_by_touch_date_meets_all_spend(spark, folder):
+    third = 0.2 / 3
+    expected = [
+        (1, "google", 1.2, 60, 40),
+        (1, "meta", 0.3 + third, 20 + 50 * third, 0),
+        (1, "meta", 0.5 + third, 40 + 50 * third, 0),
+        (1, "newsletter", 0.4 + third, 50 * third, 0),
+        (1, "tiktok", 1.5, 10, 0),
+        (2, "linkedin", 0.4, 20, 10),
+        (2, "tiktok", 0.5, 10, 0),
+        (5, "google", 0, 0, 99),
+    ]
+    roi = dashboards.roi_by_touch_date(spark, folder)
+    shown = roi.selectExpr("day(date)", "utm_source", "conversions", "revenue", "cost")
+    assert rows_of(shown) == [approx(row) for row in expected]
+
+
+def test_the_cube_adds_up_by_day_and_overall(spark, folder):
+    totals = dashboards.roi_cube(spark, folder).where("rolled_up IN (7, 15)")
+    figures = rows_of(totals, "rolled_up", "cost", "conversions", "revenue")
+    assert figures == [approx(row) for row in [(7, 10, 2, 70), (7, 40, 3, 100), (15, 50, 5, 170)]]
+
+
+def test_audits_find_one_planted_fault_each(spark, tmp_path):
+    misspelled = event("e15", "u4", "2024-01-01 10:00", via="Google /cpc/awareness")
+    steady = [spend(f"2024-01-0{day}", "meta/cpc/awareness", "2") for day in range(1, 8)]
+    faulty = write_dataset(
+        tmp_path,
+        web_events=[*EVENTS, EVENTS[3] | {"event_id": "e14"}, misspelled],
+        ad_spend=[*steady, spend("2024-01-08", "meta/cpc/awareness", "11")],
+        event_feed=[feed_line(n, EVENTS[n], "2024-01-03") for n in (0, 3, 7, 9)],
+    )
+    assert rows_of(checks.double_fired_events(spark, faulty).drop("date")) == [("purchase", 1, 100)]
+    variants = rows_of(checks.utm_spelling_variants(spark, faulty))
+    assert variants == [("utm_source", "Google ", "google", 1, 0)]
+    assert rows_of(checks.spend_spikes(spark, faulty), "cost", "factor") == [(11, 5.5)]
+    delays = checks.feed_lateness(spark, faulty).drop("received_on")
+    assert rows_of(delays) == [(1, 2, 2, 0.5), (2, 2, 1, 1)]
+
+
+def test_a_booking_is_spread_to_the_cent(spark):
+    booking = {"spend_date": "2024-01-31", "acquisition_cost": "-1.01", "duration": "3 Days"}
+    days = bookings.spread_cost(frame(spark, "spend_export", [booking]))
+    assert rows_of(days.selectExpr("string(date)", "cost", "booked_cost")) == [
+        ("2024-01-31", Decimal("-0.35"), Decimal("-1.01")),
+        ("2024-02-01", Decimal("-0.33"), 0),
+        ("2024-02-02", Decimal("-0.33"), 0),
+    ]

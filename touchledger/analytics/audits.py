@@ -1,5 +1,7 @@
 """Checks that credit and spend add up, and where the ROI table leaves out or repeats."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,9 @@ from touchledger.functions.metrics import (
     is_trackable,
     money_sum,
 )
-from touchledger.operators import journeys, sessions
-from touchledger.operators.attribution import summed_credit_rows
+from touchledger.operators import sessions
 from touchledger.operators.joins import stack
 from touchledger.operators.models import MART_MODELS
-from touchledger.operators.touchpoints import touch_pairs, touch_tiles
 from touchledger.schemas import CELL
 
 WEIGHT_TOLERANCE = 1e-7
@@ -22,6 +22,23 @@ WEIGHT_TOLERANCE = 1e-7
 _CREDIT = ("credit_conversions", "credit_revenue")
 
 
+def raw_cells(events: DataFrame, spend: DataFrame) -> DataFrame:
+    """The events and the spend of each cell that has either; nulls are equal here."""
+    is_event = F.col("event_id").isNotNull()
+    first = F.min(F.when(is_event, F.struct("event_ts", "event_id")))
+    return (
+        stack(events.withColumn("date", F.col("event_ts").cast("date")), spend)
+        .groupBy(*CELL)
+        .agg(
+            F.count_if(is_event).alias("events"),
+            F.count_if(is_conversion()).alias("conversions"),
+            first["event_id"].alias("first_event_id"),
+            F.count_if(~is_event).alias("spend_rows"),
+            money_sum("cost").alias("cost"),
+        )
+    )
+
+
 def unmatched_spend(cells: DataFrame, spend: DataFrame) -> DataFrame:
     """The spend that meets none of the credited cells, with the reason."""
     summed = spend.groupBy(*CELL).agg(
@@ -76,9 +93,20 @@ def ambiguous_conversions(events: DataFrame) -> DataFrame:
     )
 
 
-def credit_per_conversion(events: DataFrame) -> DataFrame:
-    """The sums of each model's own credit rows, per conversion."""
-    return summed_credit_rows(touch_pairs(touch_tiles(journeys.from_events(events))), MART_MODELS)
+def credit_per_conversion(events: DataFrame, credit_tables: Sequence[DataFrame]) -> DataFrame:
+    """The sums of the models' own rows, per conversion and model.
+
+    A conversion that should have rows and has none gets null sums, and rows of a conversion that
+    the events don't hold get a null ``date``.
+    """
+    due = events.where(is_conversion() & is_trackable()).select(
+        F.col("event_id").alias("conversion_id"),
+        F.explode(F.lit([model.name for model in MART_MODELS])).alias("model"),
+        F.col("event_ts").cast("date").alias("date"),
+    )
+    sums = [F.sum(name).alias(name) for name in ("weight", *_CREDIT)]
+    conversions = stack(due, *credit_tables).groupBy("conversion_id", "model")
+    return conversions.agg(F.max("date").alias("date"), *sums)
 
 
 def unbalanced(credit: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from types import NoneType
 from typing import get_args, get_origin
 
@@ -122,7 +122,7 @@ def _reader(kind: type) -> Callable[[str], object]:
     """How to read a value of a type from text; a sequence is separated by commas."""
     if get_origin(kind) is Sequence:
         return lambda text: [_reader(get_args(kind)[0])(item) for item in text.split(",")]
-    return date.fromisoformat if kind is date else kind
+    return kind.fromisoformat if kind in (date, datetime) else kind
 
 
 def _add_common_options(command: argparse.ArgumentParser) -> None:

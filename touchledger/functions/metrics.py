@@ -71,8 +71,12 @@ def roi_ratios(digits: int | None = None) -> dict[str, Column]:
     return {name: F.rint(value * 10**digits) / 10**digits for name, value in ratios.items()}
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of a row's values, in a type in which any number of them can be added up."""
+    # The hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")
+
+
 def checksum(columns: Sequence[str]) -> Column:
     """An aggregate that is equal for equal sets of rows, in any order and partitioning."""
-    # The hash skips nulls, so it is also told where they are.
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
-    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(28,0)")))
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash(columns)))

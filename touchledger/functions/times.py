@@ -6,7 +6,7 @@ fall in a daylight-saving gap. The expressions here give the same answer in ever
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,13 @@ def week_start(day: Column) -> Column:
 def month_start(day: Column) -> Column:
     """The first day of the month that holds a date or timestamp."""
     return F.trunc(day.cast("date"), "month")
+
+
+def is_among_days(day: Column, days: DataFrame) -> Column:
+    """Whether a date is in a one-column frame, null included, as a filter that scans can use.
+
+    What is collected for this is bounded by the calendar.
+    """
+    written = [text for (text,) in days.toDF("day").selectExpr("string(day)").distinct().collect()]
+    listed = day.isin([F.lit(text).cast("date") for text in written if text])
+    return listed | day.isNull() if None in written else listed

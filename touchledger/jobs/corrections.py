@@ -1,14 +1,16 @@
-"""Corrections to the raw tables: resent events and restated spend, merged without a reload."""
+"""Corrections to stored events and spend: resent lines and restated cells, merged without a reload.
 
-from __future__ import annotations
+The line or file in force is remembered, so one that is applied late or twice undoes no newer one.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.jobs.load import REJECTED, SPEND_SOURCES
-from touchledger.jobs.merging import keyed_by, periods_of, replace_rows
+from touchledger.jobs import journal
+from touchledger.jobs.load import REJECTED, origins_of
+from touchledger.jobs.merging import among, stored_with
 from touchledger.operators import deliveries
 from touchledger.operators.joins import as_lookup, join_nulls_equal, lookup_hint, stack
 from touchledger.runtime import checkpoint, concurrently
@@ -20,86 +22,113 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 @dataclass(frozen=True)
 class EventChanges:
-    """The delivered events that are new or differ from their stored row.
+    """The delivered events that were new or differed from their stored row.
 
-    In ``rows``, the column ``replaces`` holds the stored row's user and time, and is null for a
-    new event. ``ids`` is a lookup of each changed ``event_id`` and whether it ``is_new``.
+    In ``rows``, the column ``replaces`` holds the stored row's user, and is null for a new event.
     """
 
     rows: DataFrame
-    ids: DataFrame
-
-    @classmethod
-    def between(cls, events: DataFrame, accepted: DataFrame) -> EventChanges:
-        """Compare accepted lines with stored ``events``, in the columns that those have."""
-        delivered = checkpoint(deliveries.latest_versions(accepted, fields=events.columns))
-        resent = events.join(lookup_hint(delivered.select("event_id")), "event_id", "semi")
-        values, old = F.struct(*events.drop("event_id").columns), F.col("stored")
-        replaces = F.when(old.isNotNull(), F.struct("stored.user_id", "stored.event_ts"))
-        rows = checkpoint(
-            delivered.join(resent.select("event_id", values.alias("stored")), "event_id", "left")
-            .where(~values.eqNullSafe(old))
-            .select(*events.columns, replaces.alias("replaces"))
-        )
-        return cls(rows, lookup_hint(rows.select("event_id", F.isnull("replaces").alias("is_new"))))
-
-    def events(self) -> DataFrame:
-        """The changed events as they now are."""
-        return self.rows.drop("replaces")
+    is_empty: bool
 
-    def scope(self, stored: DataFrame, how: str) -> DataFrame:
-        """The stored events that change, or with ``anti`` those that don't."""
-        return stored.join(self.ids, "event_id", how)
-
-    def old_and_new(self, name: str) -> DataFrame:
-        """The values that ``user_id`` or ``event_ts`` has before and after each change."""
+    def users(self) -> DataFrame:
+        """Whose events changed: both users, if an event moved from one to another."""
         updates = self.rows.where(F.col("replaces").isNotNull())
-        return self.rows.select(name).union(updates.select(f"replaces.{name}"))
+        return self.rows.select("user_id").union(updates.select("replaces.user_id")).distinct()
+
+
+def merge_events(tables: Tables, table: str, accepted: DataFrame) -> EventChanges:
+    """Merge accepted lines into a table of events, in the columns that the table has."""
+    fields = tables[table].struct_type().names
+    delivered = _unsuperseded(tables, origins_of(table), accepted, fields)
+    resent = stored_with(tables, table, lookup_hint(delivered.select("event_id")))
+    values, old = F.struct(*fields), F.col("stored")
+    rows = checkpoint(
+        delivered.join(resent.select("event_id", values.alias("stored")), "event_id", "left")
+        .where(~values.eqNullSafe(old))
+        .select(*fields, F.when(old.isNotNull(), F.struct("stored.user_id")).alias("replaces"))
+    )
+    changes = EventChanges(rows, rows.isEmpty())
+    if not changes.is_empty:
+        # A new event replaces nothing, so readers need not look out for its id.
+        updated = rows.where(F.col("replaces").isNotNull()).select("event_id")
+        tables.revise(table, updated, rows.select(*fields))
+    return changes
 
 
 def upsert_events(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Merge delivered lines into the event table; return the table with each row's ``outcome``."""
-    accepted, rejected = deliveries.triage_events(lines)
     with warehouse.raw.change() as raw:
-        changes, _ = concurrently(
-            warehouse.spark,
-            lambda: EventChanges.between(raw.read(RAW_EVENTS), accepted),
-            lambda: _quarantine(raw, REJECTED[RAW_EVENTS], rejected),
-        )
-        periods = periods_of(changes.old_and_new("event_ts"), raw.layout(RAW_EVENTS))
-        replace_rows(raw, RAW_EVENTS, changes.scope, changes.events(), periods)
+        changes = apply_lines(raw, lines)
+    changed = lookup_hint(changes.rows.select("event_id", F.isnull("replaces").alias("is_new")))
     outcome = F.when(F.col("is_new"), INSERTED).when(~F.col("is_new"), UPDATED).otherwise(UNCHANGED)
-    merged = raw.read(RAW_EVENTS).join(changes.ids, "event_id", "left")
+    merged = raw.read(RAW_EVENTS).join(changed, "event_id", "left")
     return merged.select(*EVENT_FIELDS, outcome.alias("outcome"))
 
 
 def restate_spend(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Let the newest file that names a cell replace that cell's spend rows.
+    """Apply spend files; return the table, with the ``file_name`` of the rows that one restated."""
+    with warehouse.raw.change() as raw:
+        apply_records(raw, records)
+    files = raw.read(origins_of(RAW_SPEND)).select(*CELL, "file_name")
+    return join_nulls_equal(raw.read(RAW_SPEND), lookup_hint(files), CELL, "left")
 
-    The winning files are remembered, so a file that is applied late or twice undoes no newer one.
-    Returns the spend table, with the ``file_name`` of the rows that a file has restated.
-    """
+
+def apply_lines(raw: Tables, lines: DataFrame) -> EventChanges:
+    """Merge event lines into the open raw tables, and quarantine those that can't be read."""
+    accepted, rejected = deliveries.triage_events(lines)
+    changes, _ = concurrently(
+        raw.spark,
+        lambda: merge_events(raw, RAW_EVENTS, accepted),
+        lambda: _add_unlisted(raw, REJECTED[RAW_EVENTS], rejected),
+    )
+    if not changes.is_empty:
+        journal.note_changes(raw, journal.USERS, changes.users())
+    return changes
+
+
+def apply_records(raw: Tables, records: DataFrame) -> None:
+    """In the open raw tables, let the newest file that names a cell replace its spend rows."""
     accepted, rejected = deliveries.triage_spend(checkpoint(records), needs_date=True)
-    offers = accepted.select(*CELL, "received_at", "file_name")
-    with warehouse.raw.change() as raw:
-        raw.create(SPEND_SOURCES, offers.schema)
-        # An offer that ties with the remembered file is that file, and its rows are stored already.
-        claim = F.struct("received_at", "file_name", F.col("applied").isNotNull().alias("applied"))
-        claims = stack(offers, raw.read(SPEND_SOURCES).withColumn("applied", F.lit(True)))
-        newest = claims.groupBy(*CELL).agg(F.max(claim).alias("claim"))
-        winners = as_lookup(newest.select(*CELL, "claim.*"))
-        news = winners.where(~F.col("applied"))
-        fresh = join_nulls_equal(accepted, news, [*CELL, "file_name"], "semi").select(*SPEND_FIELDS)
-        periods = periods_of(news, raw.layout(RAW_SPEND))
+    offers, origins = accepted.select(*CELL, "received_at", "file_name"), origins_of(RAW_SPEND)
+    raw.create(origins, offers.schema)
+    # An offer that ties with the remembered file is that file, and its rows are stored already.
+    claim = F.struct("received_at", "file_name", F.col("applied").isNotNull().alias("applied"))
+    claims = stack(offers, raw.read(origins).withColumn("applied", F.lit(True)))
+    newest = claims.groupBy(*CELL).agg(F.max(claim).alias("claim")).select(*CELL, "claim.*")
+    news, _ = concurrently(
+        raw.spark,
+        lambda: as_lookup(newest.where(~F.col("applied")).drop("applied")),
+        lambda: _add_unlisted(raw, REJECTED[RAW_SPEND], rejected),
+    )
+    if not news.isEmpty():
+        cells = news.select(*CELL)
         concurrently(
-            warehouse.spark,
-            lambda: replace_rows(raw, RAW_SPEND, keyed_by(news.select(*CELL)), fresh, periods),
-            lambda: raw.write(SPEND_SOURCES, winners.drop("applied")),
-            lambda: _quarantine(raw, REJECTED[RAW_SPEND], rejected),
+            raw.spark,
+            lambda: raw.revise(RAW_SPEND, cells, among(accepted, news).select(*SPEND_FIELDS)),
+            lambda: raw.revise(origins, cells, news),
+            lambda: journal.note_changes(raw, journal.SPEND_DAYS, news.select("date")),
         )
-    return join_nulls_equal(raw.read(RAW_SPEND), winners.select(*CELL, "file_name"), CELL, "left")
 
 
-def _quarantine(raw: Tables, table: str, rejected: DataFrame) -> None:
+def _unsuperseded(tables: Tables, origins: str, accepted: DataFrame, fields: list) -> DataFrame:
+    """Each event's latest line, unless an earlier merge has seen a later one."""
+    rank, seen = F.col("rank"), F.col("seen")
+    highest = F.max(deliveries.line_rank(accepted)).alias("rank")
+    latest = deliveries.latest_versions(accepted, highest, fields=fields)
+    tables.create(origins, latest.select("event_id", "rank").schema)
+    known = tables.read(origins).groupBy("event_id").agg(F.max(rank).alias("seen"))
+    is_current = seen.isNull() | (rank >= seen)
+    current = checkpoint(latest.join(known, "event_id", "left").where(is_current))
+    _add(tables, origins, current.where(~rank.eqNullSafe(seen)).select("event_id", "rank"))
+    return current
+
+
+def _add_unlisted(raw: Tables, table: str, rejected: DataFrame) -> None:
     """Add rejects to those since the last full load; a line that comes again is listed once."""
-    raw.write(table, stack(raw.read(table), rejected).distinct() if table in raw else rejected)
+    raw.create(table, rejected.schema)
+    _add(raw, table, checkpoint(rejected.subtract(raw.read(table))))
+
+
+def _add(tables: Tables, table: str, rows: DataFrame) -> None:
+    if not rows.isEmpty():
+        tables.append(table, rows)

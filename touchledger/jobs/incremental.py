@@ -1,25 +1,27 @@
 """Tables derived from events, brought up to date without a rebuild.
 
 Sessions and credit never depend on another user's events, so a feed of late and corrected events
-is absorbed by recomputing just the users whom it touches. Apply a feed here first and merge it
-into the event table afterwards: an event's former user can be told only from the unmerged table.
+is absorbed by recomputing just the users whom it touches. Each table keeps the narrow events that
+it reflects beside it and changes together with them, so feeds may follow one another freely,
+whether or not they have been merged into the raw table.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
-from typing import NamedTuple
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchledger.jobs.corrections import EventChanges
-from touchledger.jobs.merging import Scope, keyed_by, replace_if_changed
+from touchledger.jobs.corrections import merge_events
+from touchledger.jobs.merging import among, store_differences
 from touchledger.operators import deliveries, journeys, roi, sessions
 from touchledger.operators.credit import total_by
 from touchledger.operators.joins import as_lookup, stack
 from touchledger.runtime import checkpoint, concurrently
 from touchledger.schemas import CELL, JOURNEY_FIELDS
-from touchledger.sources.warehouse import Layout, Warehouse
+from touchledger.sources.stored_table import Layout
+from touchledger.sources.warehouse import Warehouse
 
 DERIVED = "derived"
 DAILY_ROI = "daily_roi"
@@ -30,54 +32,46 @@ class UserTable:
     """A stored table whose rows for a user follow from that user's events alone."""
 
     name: str
+    keys: tuple[str, ...]
     layout: Layout
     derive: Callable[[DataFrame], DataFrame]
 
     def apply_feed(
         self, warehouse: Warehouse, events: DataFrame, lines: DataFrame
     ) -> tuple[DataFrame, DataFrame]:
-        """Turn the stored table of ``events`` into that of the events merged with ``lines``.
+        """Work delivered ``lines`` into the table, and return it before and after.
 
-        An absent table is first built for all users. Returns the table before and after.
+        An absent table is first built from ``events``, which are not looked at otherwise.
         """
-        before, histories = concurrently(
-            warehouse.spark,
-            lambda: self._read_or_build(warehouse, events),
-            lambda: _affected_histories(events, lines),
-        )
-        with warehouse.namespace(DERIVED).change() as tables:
-            replace_if_changed(tables, self.name, histories.users, self.derive(histories.events))
+        namespace, reflected = warehouse.namespace(DERIVED), f"_events_of_{self.name}"
+        if self.name not in namespace.open():
+            with namespace.change() as tables:
+                concurrently(
+                    warehouse.spark,
+                    lambda: tables.write(reflected, events.select(*JOURNEY_FIELDS)),
+                    lambda: tables.write(self.name, self.derive(events), self.layout),
+                )
+        with namespace.change() as tables:
+            before = tables.read(self.name)
+            changes = merge_events(tables, reflected, deliveries.triage_events(lines).accepted)
+            if not changes.is_empty:
+                users = as_lookup(changes.users())
+                fresh = self.derive(checkpoint(among(tables.read(reflected), users)))
+                store_differences(tables, self.name, self.keys, among(before, users), fresh)
         return before, tables.read(self.name)
 
-    def _read_or_build(self, warehouse: Warehouse, events: DataFrame) -> DataFrame:
-        with warehouse.namespace(DERIVED).change() as tables:
-            if self.name not in tables:
-                tables.write(self.name, self.derive(events), self.layout)
-        return tables.read(self.name)
-
-
-class _Affected(NamedTuple):
-    """The ``users`` whom a feed changes, and all their ``events`` once it is merged."""
-
-    users: Scope
-    events: DataFrame
-
-
-def _affected_histories(events: DataFrame, lines: DataFrame) -> _Affected:
-    events = events.select(*JOURNEY_FIELDS)
-    changes = EventChanges.between(events, deliveries.triage_events(lines).accepted)
-    users = keyed_by(as_lookup(changes.old_and_new("user_id").distinct()))
-    unchanged = changes.scope(users(events, "semi"), "anti")
-    return _Affected(users, checkpoint(stack(unchanged, changes.events())))
-
 
 SESSIONS = UserTable(
     "sessions",
+    ("user_id", "session_id"),
     Layout("session_start"),
     lambda events: sessions.sessions(sessions.sessionize(events).rows()),
 )
 CREDIT = UserTable(
-    "user_credit", Layout("date"), lambda events: roi.user_credit(journeys.from_events(events))
+    "user_credit",
+    ("user_id", "date"),
+    Layout("date"),
+    lambda events: roi.user_credit(journeys.from_events(events)),
 )
 
 
@@ -98,11 +92,10 @@ def backfill_roi(
     """Rebuild a range of days in the daily ROI table, and return those days as stored."""
     if last_day < first_day:
         raise ValueError(f"the range {first_day} to {last_day} is empty")
-    length = (last_day - first_day).days + 1
-    days = {(first_day + timedelta(days=offset)).isoformat() for offset in range(length)}
+    each_day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("date")
     cells = roi.credited_cells(events, first_day=first_day, last_day=last_day)
     rows = roi.with_cost(cells, spend.where(roi.in_days(first_day, last_day)))
     with warehouse.namespace(DERIVED).change() as tables:
         tables.create(DAILY_ROI, rows.schema, Layout("date", "day"))
-        tables.write_periods(DAILY_ROI, rows, days)
-    return tables.read(DAILY_ROI, days)
+        tables.revise(DAILY_ROI, warehouse.spark.range(1, numPartitions=1).select(each_day), rows)
+    return tables.read(DAILY_ROI).where(roi.in_days(first_day, last_day))

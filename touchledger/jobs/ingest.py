@@ -1,8 +1,10 @@
-"""Ingest: turn the raw exports into canonical CSV files."""
+"""Ingest: turn the raw exports into canonical CSV files, in fixed folders of the warehouse."""
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +12,8 @@ from pyspark.sql import functions as F
 from touchledger.operators import canonical
 from touchledger.operators.deliveries import require_columns
 from touchledger.runtime import concurrently
-from touchledger.sources.warehouse import Namespace, Warehouse
-
-OUTPUT = "csv"
+from touchledger.sources import csv_files
+from touchledger.sources.warehouse import CANONICAL_EVENTS, CANONICAL_SPEND, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,19 +28,29 @@ class Ingested:
     rows_after: int
 
 
-def ingest_campaigns(warehouse: Warehouse, export: DataFrame) -> Ingested:
+def ingest_campaigns(
+    warehouse: Warehouse,
+    export: DataFrame,
+    start: datetime = canonical.TIMELINE_START,
+    step: timedelta = canonical.TIMELINE_STEP,
+) -> Ingested:
     """Write the campaign export as canonical events, in place of the earlier ones."""
+    if step <= timedelta(0) or step.microseconds or start.microsecond:
+        raise ValueError("the timeline must start on a whole second and advance by whole seconds")
     complete = _with_expected(export, canonical.CAMPAIGN_INPUTS, "campaign export")
     require_columns(export, ["customer_id"], "the campaign export's lines")
-    drops = canonical.dropped_contacts(complete)
-    return _ingest(warehouse.canonical_events, lambda: canonical.canonical_events(complete), drops)
+    convert = partial(canonical.canonical_events, complete, start, step)
+    return _ingest(warehouse, CANONICAL_EVENTS, convert, canonical.dropped_contacts(complete))
 
 
-def ingest_spend(warehouse: Warehouse, export: DataFrame) -> Ingested:
+def ingest_spend(
+    warehouse: Warehouse, export: DataFrame, date_formats: Sequence[str] = ()
+) -> Ingested:
     """Write the spend export as canonical spend, in place of the earlier files."""
     complete = _with_expected(export, canonical.SPEND_INPUTS, "spend export")
-    drops = canonical.dropped_bookings(complete)
-    return _ingest(warehouse.canonical_spend, lambda: canonical.canonical_spend(complete), drops)
+    convert = partial(canonical.canonical_spend, complete, date_formats)
+    drops = canonical.dropped_bookings(complete, date_formats)
+    return _ingest(warehouse, CANONICAL_SPEND, convert, drops)
 
 
 def _with_expected(export: DataFrame, expected: Sequence[str], what: str) -> DataFrame:
@@ -49,9 +60,12 @@ def _with_expected(export: DataFrame, expected: Sequence[str], what: str) -> Dat
     return export.withColumns({name: F.lit(None).cast("string") for name in missing})
 
 
-def _ingest(target: Namespace, convert: Callable[[], DataFrame], drops: DataFrame) -> Ingested:
-    with target.change() as files:
-        counts, _ = concurrently(target.spark, drops.first, lambda: files.write(OUTPUT, convert()))
-    (folder,) = files.folders(OUTPUT)
+def _ingest(
+    warehouse: Warehouse, name: str, convert: Callable[[], DataFrame], drops: DataFrame
+) -> Ingested:
+    counts, written = concurrently(
+        warehouse.spark, drops.first, lambda: csv_files.publish(warehouse.root, name, convert())
+    )
+    folder = warehouse.root.path(name)
     log.info("kept %d of %d rows in %s", counts.rows_after, counts.rows_before, folder)
-    return Ingested(folder, files.read(OUTPUT), counts.rows_before, counts.rows_after)
+    return Ingested(folder, written, counts.rows_before, counts.rows_after)

@@ -1,32 +1,36 @@
 """Load: refresh the typed raw tables in full from canonical files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.jobs import journal
 from touchledger.operators import deliveries
 from touchledger.operators.joins import stack
 from touchledger.runtime import checkpoint, concurrently
 from touchledger.schemas import AD_SPEND, SPEND_FIELDS, WEB_EVENTS
-from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, UNPARTITIONED, Layout, Warehouse
+from touchledger.sources.stored_table import UNPARTITIONED, Layout
+from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Tables, Warehouse
 
 REJECTED = {RAW_EVENTS: "rejected_events", RAW_SPEND: "rejected_spend"}
 
-# Which file last restated each cell of the spend table; see ``jobs.corrections``.
-SPEND_SOURCES = "spend_sources"
+
+def origins_of(table: str) -> str:
+    """The table that remembers which line or file last corrected a row of another."""
+    return f"_{table.lstrip('_')}_origins"
 
 
 def create_raw_tables(warehouse: Warehouse, period: str | None = None) -> None:
     """Create both databases and both raw tables, as far as they are absent.
 
-    Name a ``period`` (day, week or month) for tables that will take corrections: those then
-    rewrite only the periods that they change.
+    Name a ``period`` (day, week or month) to partition them, so that corrections and reads of a
+    range of days can pass over the other periods.
     """
     with warehouse.raw.change() as raw:
         raw.create(RAW_EVENTS, WEB_EVENTS, Layout("event_ts", period) if period else UNPARTITIONED)
         raw.create(RAW_SPEND, AD_SPEND, Layout("date", period) if period else UNPARTITIONED)
-    warehouse.mart.open().commit()
+    warehouse.mart.open().register()
 
 
 def copy_if_absent(
@@ -36,62 +40,75 @@ def copy_if_absent(
     if table not in warehouse.raw.open():
         with warehouse.raw.change() as raw:
             raw.append(table, read(), layout)
+            journal.note_reload(raw)
 
 
-def load_events(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def load_events(
+    warehouse: Warehouse, lines: DataFrame, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Replace the event table by the latest acceptable line of each event, and return it.
 
     All other lines are quarantined, so loaded and rejected rows add up to the lines.
     """
-    accepted, rejected = deliveries.triage_events(lines)
+    accepted, rejected = deliveries.triage_events(lines, date_formats)
     rejected = stack(rejected, deliveries.superseded_lines(lines, accepted))
     with warehouse.raw.change() as raw:
         raw.create(RAW_EVENTS, WEB_EVENTS)
-        concurrently(
-            warehouse.spark,
-            lambda: raw.write(RAW_EVENTS, deliveries.latest_versions(accepted)),
-            lambda: raw.write(REJECTED[RAW_EVENTS], rejected),
-        )
+        _reload(raw, RAW_EVENTS, deliveries.latest_versions(accepted), rejected)
     return raw.read(RAW_EVENTS)
 
 
-def load_spend(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def load_spend(
+    warehouse: Warehouse, records: DataFrame, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Replace the spend table by the acceptable records, quarantine the others, and return it."""
-    accepted, rejected = deliveries.triage_spend(checkpoint(records))
-    with warehouse.raw.change() as raw:
-        raw.create(RAW_SPEND, AD_SPEND)
-        concurrently(
-            warehouse.spark,
-            lambda: raw.write(RAW_SPEND, accepted.select(*SPEND_FIELDS)),
-            lambda: raw.write(REJECTED[RAW_SPEND], rejected),
-        )
-        if SPEND_SOURCES in raw:
-            raw.write(SPEND_SOURCES, raw.read(SPEND_SOURCES, periods=()))
-    return raw.read(RAW_SPEND)
+    return _load_stored_spend(warehouse, checkpoint(records), date_formats)
 
 
 def load_raw_tables(
-    warehouse: Warehouse, lines: DataFrame, records: DataFrame, period: str | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    records: DataFrame,
+    period: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Create what is absent, load events and then spend, and return ``load_counts``."""
+    """Create what is absent, and load events and then spend.
+
+    Returns per raw table the rows counted in the input, those stored, and the difference.
+    """
     create_raw_tables(warehouse, period)
-    load_events(warehouse, lines)
-    load_spend(warehouse, records)
-    return load_counts(warehouse)
-
-
-def load_counts(warehouse: Warehouse) -> DataFrame:
-    """After a load, per raw table: the rows read, stored and quarantined."""
-    raw = warehouse.raw.open()
-    loaded, rejected = F.count("stored"), F.count("line_no")
-
-    def counts(table: str) -> DataFrame:
-        stored = raw.read(table).select(F.lit(True).alias("stored"))
-        return stack(stored, raw.read(REJECTED[table]).select("line_no")).agg(
-            F.lit(table).alias("table_name"),
-            (loaded + rejected).alias("rows_read"),
-            loaded.alias("rows_loaded"),
-            rejected.alias("rows_rejected"),
-        )
-
-    return stack(counts(RAW_EVENTS), counts(RAW_SPEND))
+    events, records = concurrently(
+        warehouse.spark,
+        lambda: load_events(warehouse, lines, date_formats),
+        lambda: checkpoint(records),
+    )
+    spend = _load_stored_spend(warehouse, records, date_formats)
+    return stack(_counts(RAW_EVENTS, lines, events), _counts(RAW_SPEND, records, spend))
+
+
+def _load_stored_spend(
+    warehouse: Warehouse, records: DataFrame, date_formats: Sequence[str]
+) -> DataFrame:
+    accepted, rejected = deliveries.triage_spend(records, date_formats=date_formats)
+    with warehouse.raw.change() as raw:
+        raw.create(RAW_SPEND, AD_SPEND)
+        _reload(raw, RAW_SPEND, accepted.select(*SPEND_FIELDS), rejected)
+    return raw.read(RAW_SPEND)
+
+
+def _reload(raw: Tables, table: str, rows: DataFrame, rejected: DataFrame) -> None:
+    concurrently(
+        raw.spark, lambda: raw.write(table, rows), lambda: raw.write(REJECTED[table], rejected)
+    )
+    raw.forget(origins_of(table))
+    journal.note_reload(raw)
+
+
+def _counts(table: str, delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    read, loaded = F.count("line_no"), F.count("stored")
+    return stack(delivered.select("line_no"), stored.select(F.lit(True).alias("stored"))).agg(
+        F.lit(table).alias("table_name"),
+        read.alias("rows_read"),
+        loaded.alias("rows_loaded"),
+        (read - loaded).alias("rows_rejected"),
+    )

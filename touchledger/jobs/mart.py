@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger import __version__
+from touchledger.jobs import journal
 from touchledger.operators import journeys, roi, sessions, touchpoints
-from touchledger.operators.attribution import credit_rows
+from touchledger.operators.attribution import credit_table
+from touchledger.operators.histories import Histories
 from touchledger.operators.joins import stack
-from touchledger.operators.models import FIRST_TOUCH, LAST_TOUCH, POSITION_BASED
+from touchledger.operators.models import FIRST_TOUCH, LAST_TOUCH, POSITION_BASED, Model
 from touchledger.runtime import checkpoint, concurrently
 from touchledger.schemas import CHANNEL
 from touchledger.sources.dataset import Dataset
-from touchledger.sources.warehouse import Warehouse
+from touchledger.sources.files import Folder
+from touchledger.sources.warehouse import Tables, Warehouse
 
 SESSIONS, CONVERSIONS, TOUCHPOINTS, ROI = "sessions", "conversions", "touchpoints", "channel_roi"
 FIRST, LAST, POSITION = "attribution_first_touch", "attribution_last_touch", "attribution_position"
@@ -29,6 +32,10 @@ ATTRIBUTION_VIEW, ROI_VIEW = "v_attribution", "v_roi"
 OUTPUTS = (*TABLES, ATTRIBUTION_VIEW, ROI_VIEW)
 
 STAGING = "staging"
+# Each user's part of the ROI table, which only a mart that is refreshed needs.
+USER_CREDIT = "_user_credit"
+
+_DATE = "_date"
 
 # A table's rows are asked for only if it is due, since planning them may already run jobs.
 Recipe = Callable[[], DataFrame]
@@ -43,6 +50,8 @@ class MartBuild:
         if roi_from not in CREDIT_TABLES:
             raise ValueError(f"roi_from must be one of {', '.join(CREDIT_TABLES)}")
         self._warehouse, self._roi_from = warehouse, roi_from
+        is_own = Folder(data.spark, data.folder).location == warehouse.root.location
+        self._revision = journal.revision(warehouse.raw.open()) if is_own else None
         self._inputs = [data.version(), roi_from, __version__]
         self._events, self._spend = data.web_events(), data.ad_spend()
         self._staged = warehouse.namespace(STAGING).open()
@@ -70,6 +79,8 @@ class MartBuild:
             with self._warehouse.mart.change() as mart:
                 for table in TABLES:
                     mart.adopt(table, self._staged)
+                mart.forget(USER_CREDIT)
+                mart.notes = {"revision": self._revision, "roi_from": self._roi_from}
 
     def _begin(self, resume: bool) -> None:
         if not resume or self._staged.notes.get("inputs") != self._inputs:
@@ -90,20 +101,34 @@ class MartBuild:
 
     def _from_sessions_and_conversions(self) -> dict[str, Recipe]:
         visits, conversions = self._staged.read(SESSIONS), self._staged.read(CONVERSIONS)
-        in_order = sessions.session_number(F.col("session_id"))
         steps, _ = concurrently(
             self._warehouse.spark,
-            lambda: journeys.from_tables(visits, conversions, in_order),
+            lambda: stored_steps(visits, conversions),
             lambda: require_unique_conversions(conversions),
         )
-        tiles = checkpoint(touchpoints.touch_tiles(steps))
-        pairs = touchpoints.touch_pairs(tiles)
-        cells = roi.cells_of_pairs(pairs, CREDIT_TABLES[self._roi_from])
-        return {
-            TOUCHPOINTS: partial(touchpoints.touchpoints, tiles),
-            **{table: partial(credit_rows, pairs, model) for table, model in CREDIT_TABLES.items()},
-            ROI: partial(roi.per_spend_row, cells, self._spend),
-        }
+        model = CREDIT_TABLES[self._roi_from]
+        of_roi = {ROI: lambda: roi.per_spend_row(roi.cells_of(steps, model), self._spend)}
+        return journey_recipes(steps) | of_roi
+
+
+def stored_steps(visits: DataFrame, conversions: DataFrame) -> Histories:
+    """The journeys in sessions and conversions, computed once for all tables that follow."""
+    in_order = sessions.session_number(F.col("session_id"))
+    return journeys.from_tables(visits, conversions, in_order).map(checkpoint)
+
+
+def journey_recipes(steps: Histories) -> dict[str, Recipe]:
+    """Touchpoints and the credit tables. Only those that list pairs expand them."""
+    return {
+        TOUCHPOINTS: lambda: touchpoints.touchpoints(touchpoints.touch_tiles(steps)),
+        **{table: partial(dated_credit, steps, model) for table, model in CREDIT_TABLES.items()},
+    }
+
+
+def dated_credit(steps: Histories, model: Model) -> DataFrame:
+    """A credit table as it is stored: with the day of conversion, so the view needs no join."""
+    day = F.col("conversion_ts").cast("date")
+    return credit_table(steps, model).withColumn(_DATE, day).drop("conversion_ts")
 
 
 def require_unique_conversions(conversions: DataFrame) -> None:
@@ -124,18 +149,18 @@ def build_report(warehouse: Warehouse) -> DataFrame:
 
 def publish_views(warehouse: Warehouse) -> None:
     """Define or replace the reporting views. They follow the mart's tables through rebuilds."""
-    credit = ", ".join([*CHANNEL, "weight", "credit_conversions", "credit_revenue"])
-    stacked = " UNION ALL ".join(
-        f"SELECT conversion_id, model, {credit} FROM {{{table}}}" for table in CREDIT_TABLES
-    )
-    dated = f"""
-        SELECT conversion_id, model, CAST(event_ts AS DATE) AS date, {credit}
-        FROM ({stacked}) LEFT JOIN {{{CONVERSIONS}}} USING (conversion_id)
-    """
     with warehouse.mart.change() as mart:
-        mart.require(*TABLES)
-        mart.define_view(ATTRIBUTION_VIEW, dated)
-        mart.define_view(ROI_VIEW, f"SELECT {', '.join(roi.ROI_COLUMNS)} FROM {{{ROI}}}")
+        define_views(mart)
+
+
+def define_views(mart: Tables) -> None:
+    """Like ``publish_views``, as part of a larger change."""
+    mart.require(*TABLES)
+    credit = ", ".join([*CHANNEL, "weight", "credit_conversions", "credit_revenue"])
+    columns = f"conversion_id, model, {_DATE} AS date, {credit}"
+    models = [f"SELECT {columns} FROM {{{table}}}" for table in CREDIT_TABLES]
+    mart.define_view(ATTRIBUTION_VIEW, " UNION ALL ".join(models))
+    mart.define_view(ROI_VIEW, f"SELECT {', '.join(roi.ROI_COLUMNS)} FROM {{{ROI}}}")
 
 
 def read_published(warehouse: Warehouse, name: str) -> DataFrame:
@@ -145,8 +170,9 @@ def read_published(warehouse: Warehouse, name: str) -> DataFrame:
 
 def output_counts(warehouse: Warehouse) -> DataFrame:
     """The rows of the seven tables and two views; fails if one of them is missing."""
-    with warehouse.mart.change() as mart:
-        mart.require(*OUTPUTS)
+    mart = warehouse.mart.open()
+    mart.require(*OUTPUTS)
+    mart.register()
     return count_rows({name: read_published(warehouse, name) for name in OUTPUTS})
 
 

@@ -1,58 +1,46 @@
-"""Changing some rows of a stored table while rewriting only the periods that they lie in."""
+"""Changing some rows of a stored table, and writing only those."""
 
-from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.metrics import checksum
-from touchledger.operators.joins import join_nulls_equal, stack
-from touchledger.runtime import checkpoint, concurrently
-from touchledger.sources.warehouse import Layout, Tables
+from touchledger.functions.metrics import row_hash
+from touchledger.operators.joins import join_nulls_equal, lookup_hint, stack
+from touchledger.runtime import checkpoint
+from touchledger.sources.stored_table import Layout
+from touchledger.sources.warehouse import Tables
 
-# Given stored rows and a join type, "semi" or "anti", gives those inside or outside a change.
-Scope = Callable[[DataFrame, str], DataFrame]
 
-
-def keyed_by(keys: DataFrame) -> Scope:
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all its columns, nulls included."""
-    return lambda stored, how: join_nulls_equal(stored, keys, keys.columns, how)
-
-
-def periods_of(rows: DataFrame, layout: Layout) -> list[str]:
-    """The periods in which rows lie."""
-    return list(layout.per_period(rows, F.count("*")))
+    return join_nulls_equal(rows, keys, keys.columns, "semi")
 
 
-def replace_rows(
-    tables: Tables, table: str, scope: Scope, fresh: DataFrame, periods: Collection[str]
-) -> None:
-    """Within ``periods``, put the ``fresh`` rows in place of the stored ones inside ``scope``."""
-    if periods:
-        layout, kept = tables.layout(table), scope(tables.read(table, periods), "anti")
-        added = layout.gather(fresh.where(layout.lies_in(periods)))
-        tables.write_periods(table, kept.unionByName(added), periods, gather=False)
+def stored_with(tables: Tables, table: str, keys: DataFrame) -> DataFrame:
+    """The stored rows with given keys. Only periods that hold one are read in all columns."""
+    layout = tables[table].layout
+    dated = keys if layout.column in keys.columns else among(tables.read(table), keys)
+    return among(tables.read(table, layout.holding(dated)), keys)
 
 
-def replace_if_changed(
-    tables: Tables, table: str, scope: Scope, fresh: DataFrame, since: date | None = None
-) -> set[str]:
-    """Like ``replace_rows``, in just the periods that would not come out the same; returns those.
+def store_differences(
+    tables: Tables, table: str, keys: Sequence[str], old: DataFrame, fresh: DataFrame
+) -> DataFrame:
+    """Put ``fresh`` rows in place of the stored ``old`` ones, and return the keys that differed.
 
-    ``since`` promises that no row in scope is dated earlier, which spares reading older periods.
+    Keys whose rows came out the same are not written again.
     """
-
-    def checksums(rows: DataFrame) -> dict[str, str]:
-        return tables.layout(table).per_period(rows, checksum(fresh.columns))
-
-    before, stored = concurrently(
-        tables.spark,
-        lambda: checksums(scope(tables.read(table, tables.periods(table, since)), "semi")),
-        lambda: checkpoint(fresh),
+    fresh, content = checkpoint(fresh), row_hash(fresh.columns)
+    changed = checkpoint(
+        stack(fresh.withColumn("balance", content), old.withColumn("balance", -content))
+        .groupBy(*keys)
+        .agg(F.sum("balance").alias("balance"))
+        .where(F.col("balance") != 0)
+        .select(*keys)
     )
-    changed = {name for name, _ in before.items() ^ checksums(stored).items()}
-    replace_rows(tables, table, scope, stored, changed)
+    if not changed.isEmpty():
+        tables.revise(table, changed, among(fresh, changed))
     return changed
 
 
@@ -64,8 +52,8 @@ def add_to_totals(
         tables.write(table, increments, layout)
         return
     increments = checkpoint(increments)
-    periods = periods_of(increments, tables.layout(table))
+    earlier = stored_with(tables, table, lookup_hint(increments.select(*keys)))
     amounts = [field for field in increments.schema if field.name not in keys]
     sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts]
-    totals = stack(tables.read(table, periods), increments).groupBy(*keys).agg(*sums)
-    tables.write_periods(table, totals, periods)
+    totals = stack(earlier, increments).groupBy(*keys).agg(*sums)
+    tables.revise(table, increments.select(*keys), totals)

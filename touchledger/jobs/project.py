@@ -20,18 +20,18 @@ def run_project(
 
     Every stage replaces its earlier output, so after a stop it is enough to run this again.
     """
-    spark = warehouse.spark
+    own = Dataset(warehouse.spark, warehouse.root.location)
 
     def lines_of(ingested: ingest.Ingested) -> DataFrame:
-        return read_lines(spark, ingested.folder, ingested.rows.columns, multiline=True)
+        return read_lines(own.spark, ingested.folder, ingested.rows.columns, multiline=True)
 
     event_lines, spend_lines = concurrently(
-        spark,
+        own.spark,
         lambda: lines_of(ingest.ingest_campaigns(warehouse, campaign_export)),
         lambda: lines_of(ingest.ingest_spend(warehouse, spend_export)),
     )
     loaded = load.load_raw_tables(warehouse, event_lines, spend_lines)
-    mart.MartBuild(warehouse, Dataset(spark, warehouse.root.location)).run()
+    mart.MartBuild(warehouse, own).run()
     mart.publish_views(warehouse)
     sizes = loaded.select("table_name", "rows_loaded").union(mart.output_counts(warehouse))
     counts = dict(sizes.collect())

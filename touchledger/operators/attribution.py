@@ -1,6 +1,5 @@
 """Credit per conversion: the rows of the attribution tables."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,52 +8,41 @@ from pyspark.sql import functions as F
 from touchledger.functions.channels import DIRECT
 from touchledger.functions.metrics import revenue
 from touchledger.operators import journeys
-from touchledger.operators.histories import Latest
+from touchledger.operators.histories import Histories, Latest
 from touchledger.operators.models import FIRST_TOUCH, LAST_TOUCH, POSITION_BASED, Model
 from touchledger.operators.touchpoints import recent_tiles, touch_pairs, touch_tiles
 from touchledger.schemas import CHANNEL
 
 LOOKBACK = timedelta(days=30)
 
+# For each single-touch model, the column of a journey that holds its touch.
+_CREDITED_TOUCH = {FIRST_TOUCH.name: "first_touch", LAST_TOUCH.name: "last_touch"}
 
-def credit_rows(pairs: DataFrame, model: Model, *kept: str) -> DataFrame:
-    """A model's credit for touchpoints that know their conversion's ``revenue``.
-
-    A single-touch model gives one row per conversion, any other one per touchpoint. ``kept``
-    names further columns of the pairs to pass on.
-    """
-    key = ["conversion_id"] if model.middle is None else ["conversion_id", "touch_order"]
-    credit = _credit(model, _weight_by_place(model))
-    return pairs.select(*key, *kept, *credit).where(F.col("weight") > 0)
-
-
-def summed_credit_rows(pairs: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Per conversion and model, the sums of its ``credit_rows``; all models take one pass."""
 
-    def sums(model: Model) -> Column:
-        amounts = _amounts(_weight_by_place(model))
-        totals = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-        return F.struct(F.lit(model.name).alias("model"), *totals)
-
-    conversions = pairs.groupBy("conversion_id", "conversion_ts")
-    summed = conversions.agg(F.array(*map(sums, models)).alias("models"))
-    day = F.col("conversion_ts").cast("date").alias("date")
-    return summed.select("conversion_id", day, F.inline("models"))
-
-
-def first_touch(events: DataFrame) -> DataFrame:
-    """Each conversion's whole credit, given to its earliest touch."""
-    return _single_touch(events, FIRST_TOUCH, "first_touch")
+def credit_table(steps: Histories, model: Model) -> DataFrame:
+    """A model's credit rows, each with the ``conversion_ts`` of its conversion.
 
+    A single-touch model gives one row per conversion, which knows that touch without any pairing.
+    """
+    if model.name not in _CREDITED_TOUCH:
+        return credit_rows(touch_pairs(touch_tiles(steps)), model, "conversion_ts")
+    conversions = journeys.conversion_steps(steps).select(
+        F.col("event_id").alias("conversion_id"),
+        F.col("event_ts").alias("conversion_ts"),
+        f"{_CREDITED_TOUCH[model.name]}.*",
+        "revenue",
+    )
+    return conversions.select("conversion_id", "conversion_ts", *_credit(model, F.lit(1.0)))
 
-def last_touch(events: DataFrame) -> DataFrame:
-    """Each conversion's whole credit, given to its latest touch."""
-    return _single_touch(events, LAST_TOUCH, "last_touch")
 
+def credit_rows(pairs: DataFrame, model: Model, *kept: str) -> DataFrame:
+    """A model's credit for each touchpoint, which must know its conversion's ``revenue``.
 
-def by_position(events: DataFrame, model: Model = POSITION_BASED) -> DataFrame:
-    """Each conversion's credit, shared over all its touches."""
-    return credit_rows(touch_pairs(touch_tiles(journeys.from_events(events))), model)
+    ``kept`` names further columns of the pairs to pass on.
+    """
+    weight = model.weight(F.col("touch_order"), F.col("total_touches"))
+    credit = pairs.select("conversion_id", "touch_order", *kept, *_credit(model, weight))
+    return credit.where(F.col("weight") > 0)
 
 
 def within_lookback(
@@ -83,20 +71,11 @@ def last_non_direct(events: DataFrame) -> DataFrame:
     )
 
 
-def _single_touch(events: DataFrame, model: Model, touch: str) -> DataFrame:
-    conversions = journeys.conversion_steps(journeys.from_events(events))
-    named = conversions.select(F.col("event_id").alias("conversion_id"), f"{touch}.*", "revenue")
-    return named.select("conversion_id", *_credit(model, F.lit(1.0)))
-
-
-def _weight_by_place(model: Model) -> Column:
-    return model.weight(F.col("touch_order"), F.col("total_touches"))
-
-
-def _amounts(weight: Column) -> dict[str, Column]:
-    return {"weight": weight, "credit_conversions": weight, "credit_revenue": weight * revenue()}
-
-
 def _credit(model: Model, weight: Column) -> list[Column | str]:
-    amounts = [amount.alias(name) for name, amount in _amounts(weight).items()]
-    return [F.lit(model.name).alias("model"), *CHANNEL, *amounts]
+    return [
+        F.lit(model.name).alias("model"),
+        *CHANNEL,
+        weight.alias("weight"),
+        weight.alias("credit_conversions"),
+        (weight * revenue()).alias("credit_revenue"),
+    ]

@@ -9,10 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.metrics import PURCHASE, credit_sum, money_sum, roi_ratios
+from touchledger.functions.metrics import credit_sum, money_sum, roi_ratios
 from touchledger.functions.times import interval, moment
 from touchledger.operators import journeys
-from touchledger.operators.attribution import credit_rows
 from touchledger.operators.credit import daily_credit, roi_shares, total_by
 from touchledger.operators.histories import Histories
 from touchledger.operators.joins import as_lookup, stack
@@ -34,20 +33,13 @@ def credited_cells(
     converts = None if first_day is None else F.col("event_ts") >= moment(first_day)
     if last_day is not None:
         events = events.where(F.col("event_ts") < moment(last_day) + interval(timedelta(days=1)))
-    bookings = daily_credit(journeys.from_events(events, converts=converts), roi_shares(model))
-    return total_by(bookings.where(_has_credit()).rows(), CREDIT, *CELL)
-
-
-def cells_of_pairs(pairs: DataFrame, model: Model = POSITION_BASED) -> DataFrame:
-    """The credit of every cell, from touchpoints that know their conversion's type and revenue."""
-    bookings = credit_rows(pairs, model, "conversion_ts", "conversion_type").select(
-        F.col("conversion_ts").cast("date").alias("date"),
-        *CHANNEL,
-        F.col("weight").alias("conversions"),
-        F.when(F.col("conversion_type") == PURCHASE, F.col("weight")).alias("customers"),
-        F.col("credit_revenue").alias("revenue"),
-    )
-    return total_by(bookings, CREDIT, *CELL)
+    return cells_of(journeys.from_events(events, converts=converts), model)
+
+
+def cells_of(steps: Histories, model: Model = POSITION_BASED) -> DataFrame:
+    """The credit of every cell, from journeys."""
+    bookings = daily_credit(steps, roi_shares(model)).where(_has_credit())
+    return total_by(bookings.rows(), CREDIT, *CELL)
 
 
 def user_credit(steps: Histories, model: Model = POSITION_BASED) -> DataFrame:
@@ -83,6 +75,13 @@ def per_spend_row(cells: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
+def once_per_cell(roi: DataFrame) -> DataFrame:
+    """The mart's ROI table with each cell's credit once, its number of rows and their cost."""
+    credit = [F.max(name).alias(name) for name in CREDIT]
+    rows, cost = F.count("*").alias("roi_rows"), money_sum("cost").alias("cost")
+    return roi.groupBy(*CELL).agg(*credit, rows, cost)
+
+
 def roi_sums() -> list[Column]:
     """The aggregates that add up cells. Ratios are taken from these sums, never averaged."""
     return [*[credit_sum(name).alias(name) for name in CREDIT], money_sum("cost").alias("cost")]

@@ -1,10 +1,15 @@
 """Data quality: faults in what is delivered, and whether credit and spend add up."""
 
 import logging
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.analytics import anomalies, audits, input_checks
+from touchledger.analytics import anomalies, audits, bookings, date_repair, input_checks
+from touchledger.jobs.mart import CREDIT_TABLES
+from touchledger.operators import journeys
+from touchledger.operators.attribution import credit_table
 from touchledger.operators.roi import credited_cells
 from touchledger.runtime import checkpoint
 from touchledger.sources.dataset import Dataset
@@ -75,6 +80,30 @@ def spend_currency_repair(spark: SparkSession, folder: str) -> DataFrame:
     return input_checks.currency_repairs(Dataset(spark, folder).spend_export())
 
 
+def date_format_repair(
+    spark: SparkSession, folder: str, date_formats: Sequence[str] = date_repair.COMMON_FORMATS
+) -> DataFrame:
+    """The dates and times in other formats, which the ingest drops and the loads turn into null.
+
+    One row per such value of the spend export, the event feed and the spend files, with the moment
+    that it is in one of the formats, if any. Give the same formats to those jobs to keep them.
+    """
+    data = Dataset(spark, folder)
+    return date_repair.repaired_dates(
+        data.spend_export(), data.event_feed(), data.spend_files(), date_formats
+    )
+
+
+def reported_vs_attributed(spark: SparkSession, folder: str) -> DataFrame:
+    """What the spend export claims for each week and source, beside what tracking confirms.
+
+    Reported clicks stand against sessions, and reported conversions against position-based credit
+    in the week of the touch. A claim_ratio well above 1 shows a platform that over-claims.
+    """
+    data = Dataset(spark, folder)
+    return bookings.claims_against_credit(data.spend_export(), data.web_events())
+
+
 def conversion_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The conversions that tied times put inside the span of several sessions.
 
@@ -105,12 +134,18 @@ def credit_reconciliation(
 ) -> DataFrame:
     """Whether each model hands out exactly the conversions and revenue that there are.
 
-    One row per day and model, summed from the model's own credit rows. Conversions whose weights
-    don't add up to 1 go to the table unbalanced_conversions of the findings, with a warning.
+    One row per day and model, summed from the model's own credit rows: those in the mart, or
+    fresh ones if it lacks that table. Conversions whose weights don't add up to 1 go to the table
+    unbalanced_conversions of the findings, with a warning.
     """
-    events = Dataset(spark, folder).web_events()
-    credit = checkpoint(audits.credit_per_conversion(events))
-    findings = (warehouse or Warehouse.scratch(spark)).findings
+    events, warehouse = Dataset(spark, folder).web_events(), warehouse or Warehouse.scratch(spark)
+    stored, findings = warehouse.mart.open(), warehouse.findings
+    steps = cache(lambda: journeys.from_events(events).map(checkpoint))
+    tables = [
+        stored.read(table) if table in stored else credit_table(steps(), model)
+        for table, model in CREDIT_TABLES.items()
+    ]
+    credit = checkpoint(audits.credit_per_conversion(events, tables))
     if faults := findings.replace(UNBALANCED_CONVERSIONS, audits.unbalanced(credit)).count():
         log.warning("%d rows in %s of %s", faults, UNBALANCED_CONVERSIONS, findings.location)
     return audits.reconciliation(events, credit)

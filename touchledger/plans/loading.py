@@ -1,43 +1,79 @@
 """Getting data in: ingest of the raw exports, full loads and corrections.
 
-Set ``multiline`` for CSV input whose quoted values may hold line breaks.
+Set ``multiline`` for CSV input whose quoted values may hold line breaks. ``date_formats`` such as
+MM/dd/yyyy are accepted besides the usual one; see ``functions.text.read_formatted``. Given a
+warehouse as their dataset, the loads read the files that the ingests wrote there.
 """
 
+import logging
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from touchledger.analytics import bookings
+from touchledger.analytics.audits import raw_cells
 from touchledger.jobs import corrections, ingest, load
-from touchledger.operators.deliveries import spend_records
+from touchledger.operators.canonical import TIMELINE_START, TIMELINE_STEP
+from touchledger.runtime import concurrently
 from touchledger.sources.dataset import Dataset
-from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Layout, Warehouse
+from touchledger.sources.stored_table import Layout
+from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def ingest_campaign_export(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, multiline: bool = False
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    multiline: bool = False,
+    start: datetime = TIMELINE_START,
+    step_minutes: int = TIMELINE_STEP // timedelta(minutes=1),
 ) -> DataFrame:
-    """Turn the campaign export into canonical web events, written as CSV.
+    """Turn the campaign export into canonical web events, as CSV in the folder canonical_events.
 
     Every contact that names a customer becomes a purchase, a signup or a page view, with its typed
     channel and campaign names mapped to utm values. The export has no times, so the events are laid
-    seven minutes apart in the order of customer and line. Returns the written events.
+    a step apart from the start on, in the order of customer and line. Returns the written events.
     """
     export = Dataset(spark, folder, multiline).campaign_export()
-    return ingest.ingest_campaigns(warehouse or Warehouse.scratch(spark), export).rows
+    warehouse, step = warehouse or Warehouse.scratch(spark), timedelta(minutes=step_minutes)
+    return ingest.ingest_campaigns(warehouse, export, start, step).rows
 
 
 def ingest_spend_export(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, multiline: bool = False
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    multiline: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn the spend export into canonical ad spend, written as CSV.
+    """Turn the spend export into canonical ad spend, as CSV in the folder canonical_spend.
 
     Names are mapped just as for events, so that spend and credit meet. A booking without a readable
     day is dropped, and a cost that is no plain number counts 0. Returns the written rows.
     """
     export = Dataset(spark, folder, multiline).spend_export()
-    return ingest.ingest_spend(warehouse or Warehouse.scratch(spark), export).rows
+    return ingest.ingest_spend(warehouse or Warehouse.scratch(spark), export, date_formats).rows
+
+
+def spread_booking_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily spend per channel, with each booking's cost spread over the days that it runs.
+
+    Days get equal whole cents and the first day the rest, so totals stay exact. Beside that stands
+    booked_cost, which falls wholly on a booking's first day, as it does in the ingest.
+    """
+    return bookings.spread_cost(Dataset(spark, folder).spend_export())
 
 
 def load_web_events(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, multiline: bool = False
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    multiline: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Refresh the raw event table from the event feed, one row per event.
 
@@ -45,19 +81,22 @@ def load_web_events(
     with unreadable revenue, go to the table rejected_events with a reason. Returns the new table.
     """
     lines = Dataset(spark, folder, multiline).event_feed()
-    return load.load_events(warehouse or Warehouse.scratch(spark), lines)
+    return load.load_events(warehouse or Warehouse.scratch(spark), lines, date_formats)
 
 
 def load_ad_spend(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Refresh the raw spend table from the spend files, each read by its own header.
 
     Files that lack a column and records with an unreadable cost go to the table rejected_spend.
     Spend has no key, so repeated records all stay. Returns the new table.
     """
-    records = spend_records(Dataset(spark, folder).spend_files())
-    return load.load_spend(warehouse or Warehouse.scratch(spark), records)
+    records = Dataset(spark, folder).spend_records()
+    return load.load_spend(warehouse or Warehouse.scratch(spark), records, date_formats)
 
 
 def load_raw_tables(
@@ -66,15 +105,42 @@ def load_raw_tables(
     warehouse: Warehouse | None = None,
     period: str | None = None,
     multiline: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Create and refresh both raw tables, and count the rows read, loaded and rejected.
 
-    A period (day, week or month) partitions tables that are created now, so that later corrections
-    rewrite only the periods they change. Returns one row per table.
+    A period (day, week or month) partitions tables that are created now. Returns one row per table.
     """
     data, warehouse = Dataset(spark, folder, multiline), warehouse or Warehouse.scratch(spark)
-    records = spend_records(data.spend_files())
-    return load.load_raw_tables(warehouse, data.event_feed(), records, period)
+    lines, records = data.event_feed(), data.spend_records()
+    return load.load_raw_tables(warehouse, lines, records, period, date_formats)
+
+
+def staged_ingest_load(
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    start: datetime = datetime(2021, 2, 1),
+    step_minutes: int = 5,
+    date_formats: Sequence[str] = ("MM/dd/yyyy",),
+) -> DataFrame:
+    """Rehearse a change of options: ingest, ingest again with them, and load as a separate step.
+
+    The load knows only the two fixed folders, which then hold nothing of the first ingests. Returns
+    the events and spend of the stored raw tables per day and channel.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    events = partial(ingest_campaign_export, spark, folder, warehouse)
+    spend = partial(ingest_spend_export, spark, folder, warehouse)
+    concurrently(spark, events, spend)
+    concurrently(
+        spark,
+        partial(events, start=start, step_minutes=step_minutes),
+        partial(spend, date_formats=date_formats),
+    )
+    for counts in load_raw_tables(spark, warehouse.root.location, warehouse).collect():
+        log.info("%s: %d rows read, %d stored, %d rejected", *counts)
+    return raw_cells(warehouse.raw.read(RAW_EVENTS), warehouse.raw.read(RAW_SPEND))
 
 
 def upsert_web_events(
@@ -101,4 +167,4 @@ def restate_ad_spend(
     """
     data, warehouse = Dataset(spark, folder), warehouse or Warehouse.scratch(spark)
     load.copy_if_absent(warehouse, RAW_SPEND, data.ad_spend, Layout("date", "month"))
-    return corrections.restate_spend(warehouse, spend_records(data.spend_files()))
+    return corrections.restate_spend(warehouse, data.spend_records())

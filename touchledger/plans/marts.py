@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.jobs import mart
 from touchledger.jobs.project import run_project
-from touchledger.operators import attribution, journeys, sessions, touchpoints
-from touchledger.operators.models import position_based
+from touchledger.operators import journeys, sessions, touchpoints
+from touchledger.operators.models import FIRST_TOUCH, LAST_TOUCH, Model, position_based
 from touchledger.sources.dataset import Dataset
 from touchledger.sources.warehouse import Warehouse
 
@@ -119,16 +119,14 @@ def attribution_first_touch(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store each conversion's whole credit for its earliest touch: what brought the user in."""
-    credit = attribution.first_touch(Dataset(spark, folder).web_events())
-    return _store(mart.FIRST, credit, warehouse)
+    return _store(mart.FIRST, _credit(Dataset(spark, folder), FIRST_TOUCH), warehouse)
 
 
 def attribution_last_touch(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store each conversion's whole credit for its latest touch: what closed the deal."""
-    credit = attribution.last_touch(Dataset(spark, folder).web_events())
-    return _store(mart.LAST, credit, warehouse)
+    return _store(mart.LAST, _credit(Dataset(spark, folder), LAST_TOUCH), warehouse)
 
 
 def attribution_position(
@@ -144,8 +142,7 @@ def attribution_position(
     One row per conversion and touch. Two touches share everything, and a lone one takes it all.
     """
     model = position_based(first, middle, last)
-    credit = attribution.by_position(Dataset(spark, folder).web_events(), model)
-    return _store(mart.POSITION, credit, warehouse)
+    return _store(mart.POSITION, _credit(Dataset(spark, folder), model), warehouse)
 
 
 def _published(spark: SparkSession, folder: str, warehouse: Warehouse | None) -> Warehouse:
@@ -157,5 +154,13 @@ def _published(spark: SparkSession, folder: str, warehouse: Warehouse | None) ->
     return warehouse
 
 
+def _credit(data: Dataset, model: Model) -> DataFrame:
+    return mart.dated_credit(journeys.from_events(data.web_events()), model)
+
+
 def _store(table: str, rows: DataFrame, warehouse: Warehouse | None) -> DataFrame:
-    return (warehouse or Warehouse.scratch(rows.sparkSession)).mart.replace(table, rows)
+    with (warehouse or Warehouse.scratch(rows.sparkSession)).mart.change() as tables:
+        tables.write(table, rows)
+        # The tables may now come from different events, so a refresh must not patch them.
+        tables.notes["revision"] = None
+    return tables.read(table)

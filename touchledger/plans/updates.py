@@ -1,12 +1,59 @@
 """Keeping derived tables current in batch: from a feed of corrections, or for a range of days."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchledger.jobs import incremental
+from touchledger.functions.times import moment
+from touchledger.jobs import compaction, corrections, incremental, load, mart, refresh
+from touchledger.operators import roi
+from touchledger.operators.joins import stack
 from touchledger.sources.dataset import Dataset
-from touchledger.sources.warehouse import Warehouse
+from touchledger.sources.stored_table import Layout
+from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Warehouse
+
+
+def refresh_mart(
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    cutoffs: Sequence[date] | None = (date(2021, 5, 5), date(2021, 5, 12)),
+) -> DataFrame:
+    """Merge delivered events and spend into the raw tables, and redo the mart where they matter.
+
+    There is one refresh for what was received before each cutoff and a last one for the rest; with
+    None there is just one. A warehouse without raw tables starts from the dataset's events and
+    spend. Returns v_roi as it stood after each refresh_run, with each cell's credit counted once.
+    """
+    data, warehouse = Dataset(spark, folder), warehouse or Warehouse.scratch(spark)
+    load.copy_if_absent(warehouse, RAW_EVENTS, data.web_events, Layout("event_ts"))
+    load.copy_if_absent(warehouse, RAW_SPEND, data.ad_spend, Layout("date", "month"))
+    refresh.catch_up(warehouse)
+    passed = [(F.col("received_at") >= moment(day)).cast("int") for day in cutoffs or ()]
+    lines, records, states = data.event_feed(), data.spend_records(), []
+    for run in range(1, len(passed) + 2):
+        is_due = sum(passed, F.lit(1)) == run
+        refresh.refresh(warehouse, lines.where(is_due), records.where(is_due))
+        cells = roi.once_per_cell(mart.read_published(warehouse, mart.ROI_VIEW))
+        states.append(cells.select(F.lit(run).alias("refresh_run"), "*"))
+    return stack(*states)
+
+
+def compact_tables(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Fold appended corrections and stream batches into their tables, which makes reading cheap.
+
+    No row changes. Returns each rewritten table's stored rows before and after. Without a
+    warehouse, the event feed is merged into a scratch copy of the events to be compacted.
+    """
+    if warehouse is None:
+        data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+        load.copy_if_absent(warehouse, RAW_EVENTS, data.web_events, Layout("event_ts"))
+        corrections.upsert_events(warehouse, data.event_feed())
+    return compaction.compact(warehouse)
 
 
 def incremental_sessions(
@@ -15,7 +62,7 @@ def incremental_sessions(
     """Bring the stored sessions up to date with the event feed, recomputing only its users.
 
     The table is first built from the dataset's events if it is absent. Returns it, equal to a full
-    rebuild from the merged events. Run this before the feed is merged into those events.
+    rebuild from those events and every feed applied so far.
     """
     _, after = _apply_feed(incremental.SESSIONS, Dataset(spark, folder), warehouse)
     return after
@@ -27,7 +74,7 @@ def incremental_attribution(
     """Bring stored position-based credit up to date with the event feed, and show what moved.
 
     Only the feed's users are recomputed. Returns each day's and channel's credit before and after,
-    which explains why figures already reported have changed. Run this before the feed is merged.
+    which explains why figures already reported have changed.
     """
     before, after = _apply_feed(incremental.CREDIT, Dataset(spark, folder), warehouse)
     return incremental.restatement(before, after)

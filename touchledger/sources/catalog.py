@@ -3,11 +3,10 @@
 Each name is moved to new files by a single statement, so a query sees the old or the new rows.
 """
 
-from collections.abc import Sequence
-from os.path import commonprefix
-
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+
+from touchledger.sources.files import Folder
+from touchledger.sources.stored_table import StoredTable
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
@@ -15,35 +14,30 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
 
 
-def point_table(spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]) -> None:
-    """Create a typed external table if it is absent, and have it read ``folders``."""
-    location = f"LOCATION {_literal(_pattern(folders))}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {location}")
+def point_at(spark: SparkSession, name: str, table: StoredTable, root: Folder) -> None:
+    """Have a name read a table: as an external table if that is one plain folder, else a view."""
+    folders = table.paths(root)
+    needs_view = bool(table.layout.column or table.revisions or len(folders) > 1)
+    if spark.catalog.tableExists(name):
+        is_view = spark.catalog.getTable(name).tableType == "VIEW"
+        if is_view != needs_view:
+            # This drops a name only: the tables are external, so their files stay.
+            spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
+    if needs_view:
+        define_view(spark, name, table.query(root))
+        return
+    if not folders:
+        root.make(f"{table.folder}/empty")
+        folders = [root.path(f"{table.folder}/empty")]
+    columns, location = table.struct_type().toDDL(), f"LOCATION {_literal(folders[0])}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {location}")
     spark.sql(f"ALTER TABLE {name} SET {location}")
 
 
-def point_view(spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]) -> None:
-    """Define a view over the partitions of a table, which a catalog would move one by one."""
-    if folders:
-        query = f"SELECT * FROM parquet.`{_pattern(folders).replace('`', '``')}`"
-    else:
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema]
-        query = f"SELECT {', '.join(nulls)} WHERE false"
-    define_view(spark, name, query)
-
-
 def define_view(spark: SparkSession, name: str, query: str) -> None:
     """Create a view, or replace the one of this name."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def _pattern(folders: Sequence[str]) -> str:
-    """One path pattern that matches exactly these folders."""
-    if len(folders) == 1:
-        return folders[0]
-    parent = commonprefix(folders).rpartition("/")[0] + "/"
-    return parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}"
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,4 +1,4 @@
-"""Readers for the CSV files that reach the warehouse. Every value is read as the text it is."""
+"""The CSV files that reach the warehouse. Every delivered value is read as the text it is."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchledger.operators.numbering import number_as_filed
-from touchledger.runtime import small_frame
+from touchledger.runtime import small_frame, unique_name
 from touchledger.schemas import text_fields
+from touchledger.sources.files import Folder
 
 # Commas, a header, doubled quotes, and white space that belongs to the value.
 CSV_OPTIONS = {
@@ -20,6 +21,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_TYPED_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 # The headers of the two raw exports, each with the name that the library gives the column.
 CAMPAIGN_HEADERS = {
@@ -102,6 +104,19 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def publish(root: Folder, name: str, rows: DataFrame) -> DataFrame:
+    """Make the folder ``name`` hold these rows as CSV and no others, and return them read back.
+
+    The new files are complete before they take the name. Earlier ones are kept under ``archive``.
+    """
+    draft = f"archive/{unique_name(name)}"
+    rows.write.options(**_TYPED_OPTIONS).csv(root.path(draft))
+    if root.exists(name):
+        root.rename(name, f"archive/{unique_name(name)}")
+    root.rename(draft, name)
+    return rows.sparkSession.read.schema(rows.schema).options(**_TYPED_OPTIONS).csv(root.path(name))
+
+
 def _with_file(rows: DataFrame) -> DataFrame:
     arrived = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return rows.withColumns({"file_name": F.col("_metadata.file_name"), "received_at": arrived})

@@ -1,7 +1,8 @@
 """A dataset folder: the six input tables, each as ``<name>.parquet`` (a file or a folder).
 
 The four text tables may lie there as ``<name>.csv`` instead, again a file or a folder of files.
-A warehouse serves as a dataset too: its raw tables stand for ``web_events`` and ``ad_spend``.
+A warehouse serves as a dataset too: its raw tables stand for ``web_events`` and ``ad_spend``, and
+the files that the ingests wrote there for the delivered event lines and spend records.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,11 +12,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
+from touchledger.operators import deliveries
 from touchledger.runtime import STREAM_BATCH_BYTES
 from touchledger.schemas import AD_SPEND, EVENT_FIELDS, EVENT_LINES, SPEND_FILES, WEB_EVENTS
 from touchledger.sources import csv_files
 from touchledger.sources.files import Folder, fingerprint
-from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Tables, Warehouse
+from touchledger.sources.warehouse import (
+    CANONICAL_EVENTS,
+    CANONICAL_SPEND,
+    RAW_EVENTS,
+    RAW_SPEND,
+    Tables,
+    Warehouse,
+)
 
 STORED_SPEND = StructType([StructField("spend_date", DateType()), *AD_SPEND.fields[1:]])
 
@@ -50,9 +59,22 @@ class Dataset:
 
     def event_feed(self) -> DataFrame:
         """Delivered lines of event files, as text."""
-        read_csv = partial(csv_files.read_lines, columns=EVENT_FIELDS, multiline=self.multiline)
+
+        def read_csv(spark: SparkSession, path: str) -> DataFrame:
+            # Lines are numbered as they are read, so between feeds the later file name counts.
+            lines = csv_files.read_lines(spark, path, EVENT_FIELDS, self.multiline)
+            return lines.withColumn("series", lines["file_name"])
+
+        if self._has_only_ingested("event_feed", CANONICAL_EVENTS):
+            return self._ingested(CANONICAL_EVENTS, WEB_EVENTS)
         return self._text_table("event_feed", read_csv)
 
+    def spend_records(self) -> DataFrame:
+        """The records of the delivered spend files, as text."""
+        if self._has_only_ingested("spend_files", CANONICAL_SPEND):
+            return self._ingested(CANONICAL_SPEND, AD_SPEND)
+        return deliveries.spend_records(self.spend_files())
+
     def spend_files(self) -> DataFrame:
         """Delivered spend files, each with its whole content."""
         return self._text_table("spend_files", csv_files.read_whole_files)
@@ -82,6 +104,14 @@ class Dataset:
     def _has(self, name: str) -> bool:
         return Folder(self.spark, self.folder).exists(name)
 
+    def _has_only_ingested(self, table: str, ingested: str) -> bool:
+        is_delivered = self._has(f"{table}.parquet") or self._has(f"{table}.csv")
+        return not is_delivered and self._has(ingested)
+
+    def _ingested(self, name: str, schema: StructType) -> DataFrame:
+        path = f"{self.folder.rstrip('/')}/{name}"
+        return csv_files.read_lines(self.spark, path, schema.names, multiline=True)
+
     def _typed_table(self, table: str, schema: StructType) -> DataFrame:
         if self._has(f"{table}.parquet"):
             return self.spark.read.schema(schema).parquet(self._parquet(table))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from touchledger.functions.metrics import checksum
+from touchledger.runtime import unique_name
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -18,7 +19,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._new_path = context._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = context._gateway, context._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         root = self._new_path(location)
         self._storage = root.getFileSystem(context._jsc.hadoopConfiguration())
         self.location = self._storage.makeQualified(root).toString().rstrip("/")
@@ -37,12 +39,8 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The last part of every name that matches a glob pattern, in ascending order."""
-        return [entry.getPath().getName() for entry in self._glob(pattern)]
-
-    def last_matching(self, pattern: str) -> str | None:
-        """The last of ``matching``, if there is any."""
-        entries = self._glob(pattern)
-        return entries[-1].getPath().getName() if entries else None
+        entries = self._storage.globStatus(self._locate(pattern)) or []
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, name: str) -> str:
         """The whole content of a small file."""
@@ -52,18 +50,23 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft: str) -> None:
-        """Make a new file appear with all its text at once, by writing it as ``draft`` first."""
-        stream = self._storage.create(self._locate(draft), False)
+    def replace_text(self, name: str, text: str) -> None:
+        """Give a small file new content all at once, by renaming a finished draft to it."""
+        draft, target = self._locate(unique_name(name)), self._locate(name)
+        stream = self._storage.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._storage.rename(self._locate(draft), self._locate(name)):
-            raise FileExistsError(f"another job has written {self.path(name)}")
-
-    def _glob(self, pattern: str):
-        return self._storage.globStatus(self._locate(pattern)) or []
+        overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(target.toUri(), self._storage.getConf())
+        context.rename(draft, target, overwrite)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is still free."""
+        if self.exists(new_name) or not self._storage.rename(*map(self._locate, (name, new_name))):
+            raise FileExistsError(f"{self.path(name)} cannot become {self.path(new_name)}")
 
     def _locate(self, name: str):
         return self._new_path(self.path(name))

@@ -1,266 +1,149 @@
-"""Where jobs keep their tables: plain Spark writes, made visible all at once.
+"""Where jobs keep their tables: plain Spark writes, made visible by switching one pointer.
 
-Overwriting a folder in place leaves half a table behind when a job stops. So every write goes to
-a new folder, and a job ends by adding one small manifest file that says which folders now make
-up which table. Until then readers see the earlier tables, whole. Nothing is ever deleted;
-``Warehouse.unused_folders`` lists what may be expired. A namespace takes one writer at a time.
+Overwriting a folder in place leaves half a table behind when a job stops. So every write goes to a
+new folder, and a job ends by replacing one small file that names the folders of its namespace's
+tables. Until then readers see the earlier tables, whole. A namespace takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
-from datetime import date
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchledger.runtime import empty_frame, shared_folder, unique_name
+from touchledger.runtime import shared_folder, unique_name
 from touchledger.sources import catalog
-from touchledger.sources.csv_files import CSV_OPTIONS
 from touchledger.sources.files import Folder
-
-PARQUET = {"format": "parquet"}
-CSV = {
-    **CSV_OPTIONS,
-    "format": "csv",
-    "multiLine": "true",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-}
+from touchledger.sources.stored_table import UNPARTITIONED, Layout, StoredTable
 
 RAW_EVENTS, RAW_SPEND = "raw_web_events", "ad_spend"
+# The fixed folders of CSV files that link the ingests with the loads.
+CANONICAL_EVENTS, CANONICAL_SPEND = "canonical_events", "canonical_spend"
 
-# A period is named by its first day. This one holds rows without a date, and unpartitioned tables.
-UNDATED = "__HIVE_DEFAULT_PARTITION__"
-
-_MANIFESTS = "_manifests"
-_PERIOD = "period"
-_FOLDERS_PER_PERIOD = 16
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table is partitioned: by the ``day``, ``week`` or ``month`` of a column, or not."""
-
-    column: str | None = None
-    unit: str = "week"
-
-    def __post_init__(self) -> None:
-        if self.unit not in ("day", "week", "month"):
-            raise ValueError(f"a period is a day, a week or a month, not a {self.unit}")
-
-    def first_day(self) -> Column:
-        """The day on which a row's period begins; null if it has none."""
-        day = (F.col(self.column) if self.column else F.lit(None)).cast("date")
-        return day if self.unit == "day" else F.trunc(day, self.unit)
-
-    def lies_in(self, periods: Collection[str]) -> Column:
-        """Whether the row belongs to one of the named periods."""
-        return F.coalesce(self.first_day().cast("string"), F.lit(UNDATED)).isin(list(periods))
-
-    def per_period(self, rows: DataFrame, aggregate: Column) -> dict[str, object]:
-        """An aggregate for each period in which rows lie: at most one per calendar day."""
-        values = rows.groupBy(self.first_day().alias(_PERIOD)).agg(aggregate.alias("value"))
-        named = values.select(F.col(_PERIOD).cast("string"), "value").collect()
-        return {period or UNDATED: value for period, value in named}
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each period gets few files, yet a large one many tasks."""
-        if self.column is None:
-            return rows
-        return rows.withColumn(_PERIOD, self.first_day()).hint("rebalance", _PERIOD).drop(_PERIOD)
-
-
-UNPARTITIONED = Layout()
-
-
-@dataclass(frozen=True)
-class Entry:
-    """What a manifest says of one table; ``parts`` holds the folders of each period."""
-
-    schema: dict
-    layout: Layout
-    parts: Mapping[str, list[str]]
-
-    def struct_type(self) -> StructType:
-        """The schema, which is kept in its JSON form."""
-        return StructType.fromJson(self.schema)
+_POINTER = "_tables.json"
 
 
 class Tables:
-    """A namespace's tables as of one manifest, with the changes made through this object."""
+    """A namespace's tables as they were when opened, with the changes made through this object."""
 
     def __init__(self, namespace: Namespace):
         self.spark = namespace.spark
         self._namespace, self._root = namespace, namespace.root
+        self._pointer = f"{namespace.name}/{_POINTER}"
         self._committing = threading.Lock()
-        folder = f"{namespace.name}/{_MANIFESTS}"
-        latest = self._root.last_matching(f"{folder}/*.json")
-        stored = json.loads(self._root.read_text(f"{folder}/{latest}")) if latest else {}
-        self.version: int = stored.get("version", 0)
+        exists = self._root.exists(self._pointer)
+        stored = json.loads(self._root.read_text(self._pointer)) if exists else {}
         self.notes: dict = stored.get("notes", {})
         self._views: dict[str, str] = stored.get("views", {})
-        self._entries = {
-            name: Entry(entry["schema"], Layout(**entry["layout"]), entry["parts"])
-            for name, entry in stored.get("tables", {}).items()
+        self._tables = {
+            name: StoredTable(**table | {"layout": Layout(**table["layout"])})
+            for name, table in stored.get("tables", {}).items()
         }
-        self._saved = self._contents()
+        self._committed = self._tables | self._views
 
     def __contains__(self, table: str) -> bool:
-        return table in self._entries
+        return table in self._tables
 
     def __iter__(self) -> Iterator[str]:
-        return iter(list(self._entries))
+        return iter(list(self._tables))
+
+    def __getitem__(self, table: str) -> StoredTable:
+        if table not in self:
+            raise LookupError(f"there is no table {table} in {self._namespace.location}")
+        return self._tables[table]
 
     def require(self, *names: str) -> None:
         """Fail unless there is a table or view of each name."""
         if missing := [name for name in names if name not in self and name not in self._views]:
             raise LookupError(f"{self._namespace.location} lacks {', '.join(missing)}")
 
-    def layout(self, table: str) -> Layout:
-        """How the table is partitioned."""
-        return self._entry(table).layout
-
-    def periods(self, table: str, since: date | None = None) -> list[str]:
-        """The table's periods, or those of them that can hold rows dated ``since`` or later."""
-        periods = sorted(self._entry(table).parts)
-        earlier = [period for period in periods if since and period <= since.isoformat()]
-        return periods[max(len(earlier) - 1, 0) :]
-
-    def folders(self, table: str, periods: Collection[str] | None = None) -> list[str]:
-        """Where the files of the table, or of some of its periods, lie."""
-        parts = self._entry(table).parts
-        wanted = [period for period in parts if periods is None or period in periods]
-        return [self._root.path(folder) for period in wanted for folder in parts[period]]
-
-    def read(self, table: str, periods: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its periods. Later writes never change what the frame holds."""
-        schema, folders = self._entry(table).struct_type(), self.folders(table, periods)
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.load(folders, schema=schema, **self._namespace.options)
+    def folders(self, table: str) -> list[str]:
+        """Where the table's files lie."""
+        return self[table].paths(self._root)
+
+    def read(self, table: str, periods: Column | None = None, hidden: bool = False) -> DataFrame:
+        """The table, or the ``periods`` that its layout picks. Later writes don't change it."""
+        periods = F.lit(True) if periods is None else periods
+        return self[table].read(self.spark, self._root, periods, hidden)
 
     def create(self, table: str, schema: StructType, layout: Layout = UNPARTITIONED) -> None:
         """Create an empty table, unless there is one of this name."""
-        self._entries.setdefault(table, Entry(schema.jsonValue(), layout, {}))
+        self._tables.setdefault(table, self._empty(table, schema.jsonValue(), layout))
 
     def write(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
         """Replace all rows of a table. ``layout`` counts only if the table is new."""
-        # A new table is entered only once it is written, as another thread may commit meanwhile.
-        entry = self._entries.get(table) or Entry(rows.schema.jsonValue(), layout, {})
-        self._entries[table] = self._add(table, replace(entry, parts={}), entry.layout.gather(rows))
-
-    def write_periods(
-        self, table: str, rows: DataFrame, periods: Collection[str], gather: bool = True
-    ) -> None:
-        """Empty the named periods and add ``rows``. No other file is touched.
-
-        Rows that already lie roughly in order of time need not be shuffled to ``gather`` them.
-        """
-        entry = self._entry(table)
-        others = {period: old for period, old in entry.parts.items() if period not in periods}
-        rows = entry.layout.gather(rows) if gather else rows
-        self._entries[table] = self._add(table, replace(entry, parts=others), rows)
+        schema = rows.schema.jsonValue()
+        if table in self:
+            schema, layout = self[table].schema, self[table].layout
+        self._tables[table] = self._empty(table, schema, layout).with_batch(self._root, rows)
 
     def append(self, table: str, arrivals: DataFrame, layout: Layout = UNPARTITIONED) -> None:
-        """Add rows as they came, and compact the periods that now lie in many folders."""
+        """Add rows as they came."""
         self.create(table, arrivals.schema, layout)
-        self.write_periods(table, arrivals, (), gather=False)
-        parts = self._entry(table).parts
-        scattered = [period for period in parts if len(parts[period]) > _FOLDERS_PER_PERIOD]
-        if scattered:
-            self.write_periods(table, self.read(table, scattered), scattered)
+        self._tables[table] = self[table].with_batch(self._root, arrivals, gather=False)
+
+    def revise(self, table: str, keys: DataFrame, fresh: DataFrame) -> None:
+        """Put ``fresh`` in place of the rows that agree with a row of ``keys``, nulls included."""
+        self._tables[table] = self[table].with_batch(self._root, fresh, keys)
 
     def adopt(self, table: str, source: Tables) -> None:
         """Take over a table of another namespace without copying its files."""
-        self._entries[table] = source._entry(table)
+        self._tables[table] = source[table]
 
     def forget(self, table: str) -> None:
-        """Leave a table out of the next manifest; its files stay."""
-        self._entries.pop(table, None)
+        """No longer list a table; its files stay."""
+        self._tables.pop(table, None)
 
     def define_view(self, name: str, query: str) -> None:
-        """Define or replace a view in the catalog; ``{table}`` in its SQL stands for a table."""
+        """Define or replace a view; ``{table}`` in its SQL is a table with its hidden columns."""
         self._views[name] = query
 
     def commit(self) -> None:
         """Make all changes visible at once, then point the catalog at the tables."""
         with self._committing:
-            contents = self._contents()
-            if contents != self._saved:
-                folder = f"{self._namespace.name}/{_MANIFESTS}"
-                self._root.publish_text(
-                    f"{folder}/{self.version + 1:010d}.json",
-                    json.dumps({"version": self.version + 1, **contents}),
-                    draft=f"{folder}/{unique_name('draft')}",
-                )
-                self.version, self._saved = self.version + 1, contents
-            if self._namespace.database:
-                self._register()
-
-    def _contents(self) -> dict:
-        tables = {name: asdict(entry) for name, entry in dict(self._entries).items()}
-        return {"notes": dict(self.notes), "tables": tables, "views": dict(self._views)}
-
-    def _entry(self, table: str) -> Entry:
-        if table not in self._entries:
-            raise LookupError(f"there is no table {table} in {self._namespace.location}")
-        return self._entries[table]
-
-    def _add(self, table: str, entry: Entry, rows: DataFrame) -> Entry:
-        """Store rows, and return an entry that lists them beside those of the given one."""
-        declared, offered = entry.struct_type().simpleString(), rows.schema.simpleString()
-        if offered != declared:
-            raise ValueError(f"{table} is {declared}, not {offered}")
-        parts = dict(entry.parts)
-        for period, folder in self._store(table, entry.layout, rows).items():
-            parts[period] = [*parts.get(period, []), folder]
-        return replace(entry, parts=parts)
-
-    def _store(self, table: str, layout: Layout, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder, and tell where each period now lies."""
-        options = self._namespace.options
-        folder = f"{self._namespace.name}/{table}/{unique_name('rows')}"
-        if layout.column is None:
-            rows.write.save(self._root.path(folder), **options)
-            return {UNDATED: folder}
-        dated = rows.withColumn(_PERIOD, layout.first_day())
-        dated.write.save(self._root.path(folder), partitionBy=_PERIOD, **options)
-        written = self._root.matching(f"{folder}/{_PERIOD}=*")
-        return {name.removeprefix(f"{_PERIOD}="): f"{folder}/{name}" for name in written}
-
-    def _register(self) -> None:
-        database = self._namespace.database
+            tables = {name: asdict(table) for name, table in dict(self._tables).items()}
+            contents = {"notes": dict(self.notes), "tables": tables, "views": self._views}
+            self._root.replace_text(self._pointer, json.dumps(contents))
+            current = self._tables | self._views
+            self.register([name for name in current if current[name] == self._committed.get(name)])
+            self._committed = current
+
+    def register(self, unchanged: Collection[str] = ()) -> None:
+        """Name the tables and views in the catalog, if the namespace has a database."""
+        if not (database := self._namespace.database):
+            return
         catalog.create_database(self.spark, database, self._namespace.location)
-        for table in self:
-            name, folders = f"{database}.{table}", self.folders(table)
-            schema = self._entry(table).struct_type()
-            if self.layout(table).column is not None:
-                catalog.point_view(self.spark, name, schema, folders)
-                continue
-            if not folders:
-                empty = f"{self._namespace.name}/{table}/empty"
-                self._root.make(empty)
-                folders = [self._root.path(empty)]
-            catalog.point_table(self.spark, name, schema, folders)
-        names = {table: f"{database}.{table}" for table in self}
+        known = {name for name in unchanged if self.spark.catalog.tableExists(f"{database}.{name}")}
+        moved = [name for name in self if name not in known and not name.startswith("_")]
+        for name in moved:
+            catalog.point_at(self.spark, f"{database}.{name}", self[name], self._root)
+        queries = {name: f"({self[name].query(self._root, hidden=True)})" for name in self}
         for view, query in self._views.items():
-            catalog.define_view(self.spark, f"{database}.{view}", query.format(**names))
+            if moved or view not in known:
+                catalog.define_view(self.spark, f"{database}.{view}", query.format(**queries))
+
+    def _empty(self, table: str, schema: dict, layout: Layout) -> StoredTable:
+        return StoredTable(f"{self._namespace.name}/{table}/{unique_name('run')}", schema, layout)
 
 
 @dataclass(frozen=True)
 class Namespace:
-    """Tables that change together. With a ``database`` they can be queried by name in SQL."""
+    """Tables that change together.
+
+    With a ``database`` they can be queried by name in SQL, but for the jobs' own bookkeeping, whose
+    names begin with an underscore.
+    """
 
     spark: SparkSession
     root: Folder
     name: str
     database: str | None
-    options: Mapping[str, str]
 
     @property
     def location(self) -> str:
@@ -293,13 +176,9 @@ class Warehouse:
     """All namespaces under one folder. ``raw`` and ``mart`` are also databases in the catalog."""
 
     def __init__(self, spark: SparkSession, location: str, database_prefix: str = ""):
-        self.spark = spark
+        self.spark, self._prefix = spark, database_prefix
         self.root = Folder(spark, location)
-        self.canonical_events = Namespace(spark, self.root, "canonical_events", None, CSV)
-        self.canonical_spend = Namespace(spark, self.root, "canonical_spend", None, CSV)
-        self.raw = Namespace(spark, self.root, "raw", f"{database_prefix}raw", PARQUET)
-        self.mart = Namespace(spark, self.root, "mart", f"{database_prefix}mart", PARQUET)
-        self.findings = self.namespace("findings")
+        self.raw, self.mart, self.findings = map(self.namespace, ("raw", "mart", "findings"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -310,25 +189,14 @@ class Warehouse:
     def register(self) -> None:
         """Name the raw and mart tables and views in a catalog that doesn't know them yet."""
         for namespace in (self.raw, self.mart):
-            namespace.open().commit()
+            namespace.open().register()
 
     def namespace(self, name: str) -> Namespace:
-        """A further namespace of Parquet tables, for a job that keeps its own."""
-        return Namespace(self.spark, self.root, name, None, PARQUET)
+        """The namespace of this name, which need not exist yet."""
+        database = f"{self._prefix}{name}" if name in ("raw", "mart") else None
+        return Namespace(self.spark, self.root, name, database)
 
-    def unused_folders(self) -> list[str]:
-        """The written folders that no table uses now: old versions and unfinished writes."""
+    def namespaces(self) -> list[Namespace]:
+        """The namespaces that exist."""
         names = self.root.matching("*")
-        used = {
-            folder.split(f"/{_PERIOD}=")[0]
-            for tables in (self.namespace(name).open() for name in names)
-            for table in tables
-            for folder in tables.folders(table)
-        }
-        written = [
-            self.root.path(f"{name}/{table}/{folder}")
-            for name in names
-            for table in self.root.matching(f"{name}/*")
-            for folder in self.root.matching(f"{name}/{table}/rows_*")
-        ]
-        return [folder for folder in written if folder not in used]
+        return [self.namespace(name) for name in names if self.root.exists(f"{name}/{_POINTER}")]

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.jobs.merging import keyed_by, periods_of, replace_rows
+from touchledger.jobs.merging import stored_with
 from touchledger.operators import deliveries
-from touchledger.operators.joins import stack
+from touchledger.operators.joins import lookup_hint, stack
 from touchledger.runtime import checkpoint, concurrently
-from touchledger.sources.warehouse import Layout, Tables
+from touchledger.sources.stored_table import Layout
+from touchledger.sources.warehouse import Tables
 from touchledger.streaming.batches import StreamJob
 
 EVENTS, REJECTED = "events", "rejected"
@@ -30,10 +31,8 @@ def _upsert(tables: Tables, arrived: DataFrame) -> None:
         tables.write(EVENTS, arrived, Layout("event_ts"))
         return
     arrived = checkpoint(arrived)
-    same_event = keyed_by(arrived.select("event_id"))
-    versions = stack(arrived, checkpoint(same_event(tables.read(EVENTS), "semi")))
-    periods = periods_of(versions, tables.layout(EVENTS))
-    replace_rows(tables, EVENTS, same_event, _one_per_event(versions), periods)
+    earlier = checkpoint(stored_with(tables, EVENTS, lookup_hint(arrived.select("event_id"))))
+    tables.revise(EVENTS, earlier.select("event_id"), _one_per_event(stack(arrived, earlier)))
 
 
 def _one_per_event(versions: DataFrame) -> DataFrame:

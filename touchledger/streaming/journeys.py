@@ -2,10 +2,10 @@
 
 An event changes nothing that lies well before it. So each batch finds, for each of its users, the
 time ``since`` which things may have changed, and recomputes only that user from that time on.
-Only the periods in which something then differs are rewritten.
+Only the rows that then differ are written.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import is_conversion, is_trackable, revenue
-from touchledger.functions.times import interval, moment
-from touchledger.jobs.merging import Scope, replace_if_changed
+from touchledger.functions.times import interval, is_among_days, moment
+from touchledger.jobs.merging import store_differences, stored_with
 from touchledger.operators import journeys, roi, sessions
 from touchledger.operators.credit import total_by
 from touchledger.operators.histories import Histories
 from touchledger.operators.joins import as_lookup, stack
 from touchledger.runtime import checkpoint, concurrently
 from touchledger.schemas import CELL, CHANNEL, JOURNEY_FIELDS
-from touchledger.sources.warehouse import Layout, Tables
+from touchledger.sources.stored_table import Layout
+from touchledger.sources.warehouse import Tables
 from touchledger.streaming.batches import StreamJob
 
 EVENTS, SESSIONS, CONVERSIONS = "events", "sessions", "conversions"
@@ -48,14 +49,11 @@ class _Change:
         day = F.greatest(since, moment(date.min)).cast("date")
         return cls(users, users.agg(F.min(day)).first()[0] or date.max)
 
-    def scope(self, condition: Column) -> Scope:
-        """The rows of the changed users that meet a condition, which may name ``since``."""
-        on = (F.col("user_id") == F.col("changed_user")) & condition
-        return lambda rows, how: rows.join(self.users, on, how)
-
-    def recent(self, tables: Tables, table: str) -> DataFrame:
-        """The periods of a table that may hold affected rows."""
-        return tables.read(table, tables.periods(table, self.first_day))
+    def rows_of(self, tables: Tables, table: str, condition: Column) -> DataFrame:
+        """The changed users' stored rows that meet a condition, which may name ``since``."""
+        recent = tables.read(table, tables[table].layout.between(self.first_day))
+        is_theirs = F.col("user_id") == F.col("changed_user")
+        return recent.join(self.users, is_theirs & condition, "semi")
 
 
 def _trackable_events(events: DataFrame) -> DataFrame:
@@ -79,22 +77,21 @@ def _absorb_sessions(tables: Tables, batch: DataFrame) -> _Change | None:
     # A session that ended more than a timeout before a user's earliest new event stays as it is.
     reach = F.col("since") - interval(sessions.SESSION_TIMEOUT)
     change = _Change.of(batch.groupBy("user_id").agg(F.min("event_ts").alias("since")), reach)
-    reopened = change.scope(F.col("session_end") >= reach)
-    entries = reopened(change.recent(tables, SESSIONS), "semi").withColumnsRenamed(
+    reopened = checkpoint(change.rows_of(tables, SESSIONS, F.col("session_end") >= reach))
+    entries = reopened.withColumnsRenamed(
         {"session_start": "event_ts", "entry_event_id": "event_id"}
     )
     # The others are worked out again from the first event of the earliest among them.
     place = F.struct("event_ts", "event_id")
     earliest = stack(entries, batch).groupBy("user_id").agg(F.min(place).alias("since"))
     replay = _Change.of(earliest, F.col("since.event_ts"))
-    events = replay.scope(place >= F.col("since"))(replay.recent(tables, EVENTS), "semi")
-    revised = _sessions_of(checkpoint(events))
-    replace_if_changed(tables, SESSIONS, reopened, revised, change.first_day)
+    revised = _sessions_of(checkpoint(replay.rows_of(tables, EVENTS, place >= F.col("since"))))
+    store_differences(tables, SESSIONS, ["entry_event_id"], reopened, revised)
     return change
 
 
-def _from_changed_day(change: _Change, column: str) -> Scope:
-    return change.scope(F.col(column).cast("date") >= F.col("since").cast("date"))
+def _from_changed_day(column: str) -> Column:
+    return F.col(column).cast("date") >= F.col("since").cast("date")
 
 
 def _changed_journeys(tables: Tables, change: _Change | None) -> Histories:
@@ -103,8 +100,8 @@ def _changed_journeys(tables: Tables, change: _Change | None) -> Histories:
     if change is None:
         events = tables.read(EVENTS).where(is_conversion())
     else:
-        recent = change.recent(tables, EVENTS).where(is_conversion())
-        events = checkpoint(_from_changed_day(change, "event_ts")(recent, "semi"))
+        recent = change.rows_of(tables, EVENTS, _from_changed_day("event_ts"))
+        events = checkpoint(recent.where(is_conversion()))
         converters = as_lookup(events.select("user_id").distinct())
         touches = checkpoint(touches.join(converters, "user_id", "semi"))
     names = {"event_id": "conversion_id", "event_type": "conversion_type"}
@@ -112,14 +109,19 @@ def _changed_journeys(tables: Tables, change: _Change | None) -> Histories:
 
 
 def _store_revised(
-    tables: Tables, table: str, dated_by: str, change: _Change | None, fresh: DataFrame
-) -> Collection[str]:
-    """Store the rows that ``_changed_journeys`` led to, and return the periods that changed."""
+    tables: Tables,
+    table: str,
+    keys: Sequence[str],
+    dated_by: str,
+    change: _Change | None,
+    fresh: DataFrame,
+) -> DataFrame | None:
+    """Store the rows that ``_changed_journeys`` led to; after a change, return the changed keys."""
     if change is None:
         tables.write(table, fresh, Layout(dated_by))
-        return tables.periods(table)
-    scope = _from_changed_day(change, dated_by)
-    return replace_if_changed(tables, table, scope, fresh, change.first_day)
+        return None
+    old = change.rows_of(tables, table, _from_changed_day(dated_by))
+    return store_differences(tables, table, keys, old, fresh)
 
 
 def _absorb_conversions(tables: Tables, batch: DataFrame) -> None:
@@ -137,17 +139,23 @@ def _absorb_conversions(tables: Tables, batch: DataFrame) -> None:
         "user_id",
         "event_ts",
     )
-    _store_revised(tables, CONVERSIONS, "event_ts", change, revised)
+    _store_revised(tables, CONVERSIONS, ["conversion_id"], "event_ts", change, revised)
 
 
 def _absorb_roi(spend: DataFrame, tables: Tables, batch: DataFrame) -> None:
     """Cells are summed anew from their users' credit, so one that loses all credit vanishes."""
     change = _absorb_sessions(tables, batch)
     revised = roi.user_credit(_changed_journeys(tables, change))
-    periods = _store_revised(tables, USER_CREDIT, "date", change, revised)
-    rows = roi.with_cost(total_by(tables.read(USER_CREDIT, periods), roi.CREDIT, *CELL), spend)
-    tables.create(ROI, rows.schema, tables.layout(USER_CREDIT))
-    tables.write_periods(ROI, rows, periods)
+    changed = _store_revised(tables, USER_CREDIT, ["user_id", *CELL], "date", change, revised)
+    if changed is None:
+        credit = total_by(tables.read(USER_CREDIT), roi.CREDIT, *CELL)
+        tables.write(ROI, roi.with_cost(credit, spend), Layout("date"))
+        return
+    cells = as_lookup(changed.select(*CELL).distinct())
+    if not cells.isEmpty():
+        costs = spend.where(is_among_days(F.col("date"), cells.select("date")))
+        credit = total_by(stored_with(tables, USER_CREDIT, cells), roi.CREDIT, *CELL)
+        tables.revise(ROI, cells, roi.with_cost(credit, costs))
 
 
 LIVE_SESSIONS = StreamJob("live_sessions", SESSIONS, _absorb_sessions, _trackable_events)

@@ -1,4 +1,4 @@
-"""Running totals of traffic and spend. A batch is summed first and then added to its periods."""
+"""Running totals of traffic and spend. A batch is summed first and then added to its keys."""
 
 from datetime import timedelta
 
@@ -11,7 +11,8 @@ from touchledger.jobs.merging import add_to_totals
 from touchledger.operators import deliveries
 from touchledger.runtime import checkpoint, concurrently
 from touchledger.schemas import CELL
-from touchledger.sources.warehouse import Layout, Tables
+from touchledger.sources.stored_table import Layout
+from touchledger.sources.warehouse import Tables
 from touchledger.streaming.batches import StreamJob
 
 TOTALS, REJECTED = "totals", "rejected"

@@ -19,6 +19,8 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SMALL_SCAN_BYTES = 1024**3
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -101,10 +103,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def on_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Spread a scan of fewer files than cores; text compresses well but is costly to parse."""
-    if len(scan.inputFiles()) >= scan.sparkSession.sparkContext.defaultParallelism:
+    """Spread a small scan of fewer files than cores; text compresses well but is costly to parse.
+
+    Large files are not shuffled, as Spark cuts them into splits by itself.
+    """
+    context, files = scan.sparkSession.sparkContext, scan.inputFiles()
+    if len(files) >= context.defaultParallelism:
         return scan
-    return scan.repartition(unique_key)
+    jvm, settings = context._jvm, context._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)) for uri in files]
+    size = sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+    return scan.repartition(unique_key) if size < _SMALL_SCAN_BYTES else scan
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

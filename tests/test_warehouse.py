@@ -48,6 +48,13 @@ def test_a_batch_of_a_stopped_job_is_never_read(spark, warehouse, days):
         assert rows_of(stored) == [(JANUARY,), (FEBRUARY,)]
 
 
+def test_a_stop_in_the_middle_of_the_switch_loses_no_table(warehouse, days):
+    warehouse.raw.replace("first", days(JANUARY))
+    warehouse.root.rename("raw/_tables.json", "raw/_tables.json.next")
+    warehouse.raw.replace("second", days(FEBRUARY))
+    assert list(warehouse.raw.open()) == ["first", "second"]
+
+
 def test_rows_of_another_schema_are_refused(spark, warehouse, days):
     warehouse.raw.replace("days", days(JANUARY))
     with pytest.raises(ValueError, match="day:date"):

@@ -19,10 +19,9 @@ def point_at(spark: SparkSession, name: str, table: StoredTable, root: Folder) -
     folders = table.paths(root)
     needs_view = bool(table.layout.column or table.revisions or len(folders) > 1)
     if spark.catalog.tableExists(name):
-        is_view = spark.catalog.getTable(name).tableType == "VIEW"
-        if is_view != needs_view:
-            # This drops a name only: the tables are external, so their files stay.
-            spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
+        # Only a name is ever dropped. A managed table would take its files with it, so it stays.
+        if spark.catalog.getTable(name).tableType == ("EXTERNAL" if needs_view else "VIEW"):
+            spark.sql(f"DROP {'TABLE' if needs_view else 'VIEW'} {name}")
     if needs_view:
         define_view(spark, name, table.query(root))
         return

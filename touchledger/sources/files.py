@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from touchledger.functions.metrics import checksum
-from touchledger.runtime import unique_name
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -42,26 +41,33 @@ class Folder:
         entries = self._storage.globStatus(self._locate(pattern)) or []
         return [entry.getPath().getName() for entry in entries]
 
-    def read_text(self, name: str) -> str:
-        """The whole content of a small file."""
-        stream = self._storage.open(self._locate(name))
+    def read_text(self, name: str) -> str | None:
+        """What ``replace_text`` last stored under a name, if anything."""
+        present = next((found for found in (name, f"{name}.next") if self.exists(found)), None)
+        if present is None:
+            return None
+        stream = self._storage.open(self._locate(present))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def replace_text(self, name: str, text: str) -> None:
-        """Give a small file new content all at once, by renaming a finished draft to it."""
-        draft, target = self._locate(unique_name(name)), self._locate(name)
-        stream = self._storage.create(draft, False)
+        """Give a small file new content all at once, by renaming a finished draft to it.
+
+        Some file systems drop the old file first. If a job stops just then, the draft stands in.
+        """
+        is_new = not self.exists(name)
+        draft = self._locate(f"{name}.first" if is_new else f"{name}.next")
+        stream = self._storage.create(draft, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(target.toUri(), self._storage.getConf())
-        context.rename(draft, target, overwrite)
+        context = self._hadoop.FileContext.getFileContext(draft.toUri(), self._storage.getConf())
+        context.rename(draft, self._locate(name), overwrite)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is still free."""

@@ -37,8 +37,7 @@ class Tables:
         self._namespace, self._root = namespace, namespace.root
         self._pointer = f"{namespace.name}/{_POINTER}"
         self._committing = threading.Lock()
-        exists = self._root.exists(self._pointer)
-        stored = json.loads(self._root.read_text(self._pointer)) if exists else {}
+        stored = json.loads(self._root.read_text(self._pointer) or "{}")
         self.notes: dict = stored.get("notes", {})
         self._views: dict[str, str] = stored.get("views", {})
         self._tables = {

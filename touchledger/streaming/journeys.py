@@ -149,7 +149,7 @@ def _absorb_roi(spend: DataFrame, tables: Tables, batch: DataFrame) -> None:
     changed = _store_revised(tables, USER_CREDIT, ["user_id", *CELL], "date", change, revised)
     if changed is None:
         credit = total_by(tables.read(USER_CREDIT), roi.CREDIT, *CELL)
-        tables.write(ROI, roi.with_cost(credit, spend), Layout("date"))
+        tables.write(ROI, roi.with_cost(credit, spend), Layout("date", "day"))
         return
     cells = as_lookup(changed.select(*CELL).distinct())
     if not cells.isEmpty():

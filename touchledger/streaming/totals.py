@@ -47,7 +47,7 @@ def _add_spend(tables: Tables, files: DataFrame) -> None:
     )
     concurrently(
         tables.spark,
-        lambda: add_to_totals(tables, TOTALS, increments, CELL, Layout("date", "month")),
+        lambda: add_to_totals(tables, TOTALS, increments, CELL, Layout("date", "day")),
         lambda: tables.append(REJECTED, rejected, Layout("received_at", "month")),
     )
 

@@ -5,6 +5,8 @@ but the last return the documents' own columns. Null and empty texts leave in th
 repeated rows in the second; an empty table passes through all of them as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.llm import queries
@@ -13,7 +15,7 @@ from touchledger.llm.jaccard_join import jaccard_join
 from touchledger.llm.mixing import cycling_weights, mix_sources
 from touchledger.llm.packing import pack_tokens
 from touchledger.llm.quality_rules import drop_rejected, learn_rules
-from touchledger.runtime import on_all_cores, shared_folder, unique_name
+from touchledger.runtime import build_session, on_all_cores, shared_folder, unique_name
 from touchledger.sources.files import Folder
 
 
@@ -69,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> Dat
             stage(spark, docs, sf_dir).write.parquet(work.path(output))
         docs = spark.read.parquet(work.path(output))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("work_folder", help="where the stages are stored; give it again to resume")
+    chosen = parser.parse_args()
+    sequences = run(build_session("corpus pipeline"), chosen.data, chosen.work_folder)
+    print(f"{sequences.count()} sequences in {chosen.work_folder}/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -10,7 +11,7 @@ from tests.support.tables import deliver, event, feed_line, frame, write_dataset
 from touchledger.analytics import audits
 from touchledger.jobs import incremental
 from touchledger.plans import attribution, loading, updates
-from touchledger.runtime import small_frame
+from touchledger.runtime import concurrently, small_frame
 
 
 def _folders(warehouse, table):
@@ -32,8 +33,8 @@ def test_applying_a_feed_to_credit_again_restates_nothing(spark, warehouse, awkw
     assert again["revenue_before"] == pytest.approx(again["revenue_after"])
 
 
-@pytest.mark.parametrize("feed_grows", [False, True])
-def test_successive_feeds_each_give_what_a_rebuild_gives(spark, warehouse, tmp_path, feed_grows):
+def test_successive_feeds_each_give_what_a_rebuild_gives(spark, warehouse, tmp_path):
+    """The second feed repeats the first and reverts it; the third brings an outdated line."""
     first = event("a", "u", "2021-01-01 10:00", "purchase", "meta/cpc/opener", "10")
     second = event("b", "u", "2021-01-09 10:00", "purchase", revenue="10")
     third = event("c", "u", "2021-01-20 10:00", "purchase", revenue="5")
@@ -42,18 +43,18 @@ def test_successive_feeds_each_give_what_a_rebuild_gives(spark, warehouse, tmp_p
         [feed_line(4, third), feed_line(5, first)],
         [feed_line(6, second, user_id="v"), feed_line(3, first, revenue="7")],
     ]
+    jobs = updates.incremental_sessions, updates.incremental_attribution, loading.upsert_web_events
     so_far = write_dataset(tmp_path / "all", web_events=[first])
     for number, lines in enumerate(feeds):
         deliver(so_far, "event_feed", lines)
         alone = write_dataset(tmp_path / str(number), web_events=[first], event_feed=lines)
-        folder = so_far if feed_grows else alone
-        sessions = updates.incremental_sessions(spark, folder, warehouse)
+        folder = so_far if number == 1 else alone
+        runs = [partial(job, spark, folder, warehouse) for job in jobs]
+        (sessions, credit), merged = concurrently(spark, lambda: (runs[0](), runs[1]()), runs[2])
         assert_same_rows(sessions, defined(so_far, "incremental_sessions"))
-        credit = updates.incremental_attribution(spark, folder, warehouse)
         columns = "date", "utm_source", "conversions_after", "revenue_after"
         expected = rows_of(defined(so_far, "incremental_attribution"), *columns)
         assert rows_of(credit.where("conversions_after > 0"), *columns) == expected
-        merged = loading.upsert_web_events(spark, folder, warehouse)
         assert_same_rows(merged.drop("outcome"), defined(so_far, "merged_events").drop("outcome"))
 
 

@@ -70,7 +70,9 @@ class JaccardJoin:
         heads = (
             rows.join(self._grouped, "digest")
             .where(F.col("is_head") & F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .dropDuplicates(["digest"])
+            # With a key of its own here, Spark stays free to split a frequent digest in the join.
+            .withColumn("origin", F.struct("doc_id", "digest"))
+            .dropDuplicates(["origin"])
         )
         return unwrap(rows.join(self._grouped, "digest", "left_anti")).union(unwrap(heads))
 

@@ -19,7 +19,7 @@ from touchledger.llm.tokenizing import Vocabulary
 
 _PACKED = """matrix_id long, row int, n_tokens int, cu_seqlens array<int>, doc_ids array<long>,
     doc_offsets array<long>, id_bytes int, input_ids binary, position_ids binary"""
-_TOKENIZED_AT_ONCE = 2 << 20
+_TOKENIZED_AT_ONCE = 4 << 20
 
 
 class _Pool(NamedTuple):
@@ -125,14 +125,16 @@ def _pack_partition(
     encoder = vocabulary.encoder()
     id_type = np.dtype("<u2" if max(encoder.size, length) <= 1 << 16 else "<u4")
     first_matrix = TaskContext.get().partitionId() << 32
-    pools = _pooled(_tokenized(batches, encoder, id_type), pool_tokens)
+    pools = _pooled(_tokenized(batches, encoder, id_type, pool_tokens), pool_tokens)
     for matrix_id, pool in enumerate(pools, first_matrix):
         yield _matrix(pool, matrix_id, length, encoder.end_id)
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch], encoder, id_type: np.dtype) -> Iterator[_Pool]:
+def _tokenized(
+    batches: Iterator[pa.RecordBatch], encoder, id_type: np.dtype, pool_tokens: int
+) -> Iterator[_Pool]:
     for batch in batches:
-        for rows in text_slices(batch["text"], _TOKENIZED_AT_ONCE):
+        for rows in text_slices(batch["text"], min(_TOKENIZED_AT_ONCE, pool_tokens)):
             ids, bounds = encoder.encode(batch["text"][rows])
             closed = np.insert(ids.astype(id_type), bounds[1:], encoder.end_id)
             yield _Pool(batch["doc_id"][rows], np.diff(bounds) + 1, closed)
@@ -175,13 +177,13 @@ def _matrix(pool: _Pool, matrix_id: int, length: int, padding: int) -> pa.Record
         ids[row, end - size : end] = pool.tokens[source : source + size]
         positions[row, end - size : end] = counting[:size]
 
-    segment_bounds = np.insert(ends, row_bounds[:-1], 0)
+    from_zero = np.insert(ends, row_bounds[:-1], 0)
     return pa.record_batch(
         {
             "matrix_id": np.full(height, matrix_id, np.int64),
             "row": np.arange(height, dtype=np.int32),
             "n_tokens": ends[row_bounds[1:] - 1],
-            "cu_seqlens": pa.ListArray.from_arrays(offsets(np.diff(row_bounds) + 1), segment_bounds),
+            "cu_seqlens": pa.ListArray.from_arrays(offsets(np.diff(row_bounds) + 1), from_zero),
             "doc_ids": pa.ListArray.from_arrays(row_bounds, pool.doc_ids.take(docs)),
             "doc_offsets": pa.ListArray.from_arrays(row_bounds, doc_offsets),
             "id_bytes": np.full(height, ids.itemsize, np.int32),

@@ -18,8 +18,7 @@ END_OF_TEXT = "<|endoftext|>"
 _MAX_VOCABULARY_BYTES = 256 << 20
 # The bytes with which a white-space character beyond ASCII can begin in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_CACHED_WORDS = 1 << 18
-_CACHED_WORD_CHARS = 64
+_REMEMBERED_BYTES = 16 << 20
 # The splitter's stack overflows on unbroken runs of about a million characters.
 _LONGEST_RUN = 1 << 16
 
@@ -68,35 +67,50 @@ class _RankEncoder:
         self.size = self.end_id + 1
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[_WIDE_SPACE_LEADS] = False
-        self._known: dict[str, bytes] = {}
+        self._token_bytes = np.zeros(self.size, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts = texts.cast(pa.large_string())
-        _, places, content = texts.buffers()
-        text_bounds = np.frombuffer(places, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(content, np.uint8)[text_bounds[0] : text_bounds[-1]]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._opens_word.take(data[1:])
-        is_cut[text_bounds - text_bounds[0]] = True
-        cuts = np.flatnonzero(is_cut) + text_bounds[0]
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-        words = words.dictionary_encode()
-        known = self._known
-        merged = [known.get(word) or self._learn(word) for word in words.dictionary.to_pylist()]
-        lengths = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
-        which = words.indices.to_numpy()
-        places = ranges(offsets(lengths)[which], lengths[which])
-        ids = np.frombuffer(b"".join(merged), np.uint32).take(places)
-        return ids, offsets(lengths[which])[np.searchsorted(cuts, text_bounds)]
-
-    def _learn(self, word: str) -> bytes:
-        runs = (word[start : start + _LONGEST_RUN] for start in range(0, len(word), _LONGEST_RUN))
-        ids = np.fromiter(chain.from_iterable(map(self._merge, runs)), np.uint32).tobytes()
-        if len(word) <= _CACHED_WORD_CHARS:
-            if len(self._known) == _CACHED_WORDS:
-                self._known.clear()
-            self._known[word] = ids
-        return ids
+        data, text_bounds = _bytes_of(texts.cast(pa.large_string()))
+        is_cut = self._word_starts(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, _cut_at(data, cuts)]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._learn(self._words[known:])
+        which = numbered.indices[known:].to_numpy()
+        lengths = np.diff(self._bounds)[which]
+        ids = self._ids.take(ranges(self._bounds[which], lengths))
+        return ids, offsets(lengths)[np.searchsorted(cuts, text_bounds)]
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._bounds = _flat([])
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        starts = np.zeros(len(data) + 1, bool)
+        starts[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        return starts
+
+    def _learn(self, words: pa.Array) -> None:
+        """Merge new words as running text, and tell their ids apart by the bytes they cover."""
+        data, bounds = _bytes_of(words)
+        sizes = np.diff(bounds)
+        is_long = sizes > _LONGEST_RUN
+        runs_on = self._word_starts(data)[bounds[:-1]] & (sizes > 1) & ~is_long
+        firsts = np.flatnonzero(~runs_on | np.append(True, is_long)[:-1])
+        pieces = []
+        for run, is_split in zip(_cut_at(data, bounds[[*firsts, -1]]).to_pylist(), is_long[firsts]):
+            step = _LONGEST_RUN if is_split else len(run)
+            pieces += [run[start : start + step] for start in range(0, len(run), step)]
+        ids = np.fromiter(chain.from_iterable(map(self._merge, pieces)), np.uint32)
+        ends = np.searchsorted(offsets(self._token_bytes[ids]), bounds[1:])
+        self._bounds = np.append(self._bounds, len(self._ids) + ends)
+        self._ids = np.append(self._ids, ids)
 
 
 class _JsonEncoder:
@@ -130,6 +144,17 @@ class _PieceEncoder:
         return _flat(self._processor.encode(texts.to_pylist(), num_threads=1))
 
 
+def _bytes_of(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' UTF-8 end to end, and the bounds between them."""
+    _, places, content = texts.buffers()
+    bounds = np.frombuffer(places, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
+
+
 def _flat(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.uint32), offsets([len(ids) for ids in lists])
 

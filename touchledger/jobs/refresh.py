@@ -28,8 +28,11 @@ def refresh(warehouse: Warehouse, lines: DataFrame, records: DataFrame) -> None:
     Deliveries may come in any order, grouping or number of times.
     """
     with warehouse.raw.change() as raw:
-        corrections.apply_lines(raw, lines)
-        corrections.apply_records(raw, records)
+        concurrently(
+            warehouse.spark,
+            lambda: corrections.apply_lines(raw, lines),
+            lambda: corrections.apply_records(raw, records),
+        )
     catch_up(warehouse)
 
 

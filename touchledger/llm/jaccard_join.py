@@ -11,6 +11,7 @@ Pairs never become rows. Both steps work on tiles of bounded size, so that a buc
 near copies of any size spreads over the cluster, and only texts with a surviving pair are moved.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +24,7 @@ from touchledger.llm.columns import digest, unwrap, whole_text, wrap
 from touchledger.llm.components import connected_components
 from touchledger.llm.pair_tiles import Similarity
 from touchledger.operators.joins import as_lookup, lookup_hint
-from touchledger.runtime import TILE_SIZE, checkpoint
+from touchledger.runtime import TILE_SIZE, checkpoint, shuffle_partitions
 
 # A text fills one place in a cell, or one for every so many shingles if it is longer.
 _SHINGLES_PER_PLACE = 2000
@@ -122,12 +123,11 @@ def _candidates(texts: DataFrame, tile_size: int) -> DataFrame:
         )
         .join(texts.select("node", "shingles", "signature"), "node")
     )
-    places = F.ceil(F.col("shingles") / _SHINGLES_PER_PLACE)
-    crowded = (
-        candidates.groupBy("home")
-        .agg(F.ceil(F.sum(places) / tile_size).alias("cells"))
-        .where(F.col("cells") > 1)
-    )
+    full_cells = F.sum(F.ceil(F.col("shingles") / _SHINGLES_PER_PLACE)) / tile_size
+    # Cells shrink to a quarter if that is what it takes to give every task two tiles of a family.
+    for_all_tasks = F.lit(2 * math.sqrt(shuffle_partitions(texts.sparkSession)))
+    cells = F.ceil(F.greatest(full_cells, F.least(4 * full_cells, for_all_tasks)))
+    crowded = candidates.groupBy("home").agg(cells.alias("cells")).where(F.col("cells") > 1)
     cell = F.xxhash64("home", _part_among(F.coalesce("cells", F.lit(1))))
     return candidates.join(as_lookup(crowded), "home", "left").withColumn("cell", cell)
 

@@ -67,8 +67,10 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, plain, t
     assert found == [plain.encode_ordinary(text) for text in texts]
 
 
-def test_odd_rows_come_back_whole_and_only_overlong_ones_are_cut(spark, encoder, plain):
-    packed = pack_tokens(odd_documents(spark), default_vocabulary(), length=512).toArrow()
+@pytest.mark.parametrize("pool", [1, 1 << 22])
+def test_odd_rows_come_back_whole_and_only_overlong_ones_are_cut(spark, encoder, plain, pool):
+    docs = odd_documents(spark).coalesce(2)
+    packed = pack_tokens(docs, default_vocabulary(), length=512, pool_tokens=pool).toArrow()
     segments = Counter(_segments(packed, encoder.end_id))
     for doc_id, text, _ in ODD_ROWS:
         ids = encoder.encode(pa.array([text or ""]))[0].tolist()

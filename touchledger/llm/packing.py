@@ -6,6 +6,7 @@ bounded size at a time into one matrix, so nothing is shuffled and no key can cr
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,10 @@ _TOKENIZED_AT_ONCE = 4 << 20
 
 
 class _Pool(NamedTuple):
-    """Tokenized documents that wait to be packed together."""
+    """Tokenized documents that wait to be packed together, each after ``skipped`` tokens."""
 
     doc_ids: pa.Array
+    skipped: np.ndarray
     lengths: np.ndarray
     tokens: np.ndarray
 
@@ -124,10 +126,16 @@ def _pack_partition(
 ) -> Iterator[pa.RecordBatch]:
     encoder = vocabulary.encoder()
     id_type = np.dtype("<u2" if max(encoder.size, length) <= 1 << 16 else "<u4")
-    first_matrix = TaskContext.get().partitionId() << 32
-    pools = _pooled(_tokenized(batches, encoder, id_type, pool_tokens), pool_tokens)
-    for matrix_id, pool in enumerate(pools, first_matrix):
-        yield _matrix(pool, matrix_id, length, encoder.end_id)
+    matrix_ids, waiting = count(TaskContext.get().partitionId() << 32), []
+    for part in _tokenized(batches, encoder, id_type, pool_tokens):
+        if sum(len(other.tokens) for other in waiting) >= pool_tokens:
+            matrix = _matrix(_joined(waiting), next(matrix_ids), length, encoder.end_id)
+            # The row opened last is seldom full, so its segments join the next pool.
+            yield matrix[:-1]
+            waiting = [_unpacked(*matrix[-1:].to_pylist(), id_type)]
+        waiting.append(part)
+    if waiting:
+        yield _matrix(_joined(waiting), next(matrix_ids), length, encoder.end_id)
 
 
 def _tokenized(
@@ -137,22 +145,19 @@ def _tokenized(
         for rows in text_slices(batch["text"], min(_TOKENIZED_AT_ONCE, pool_tokens)):
             ids, bounds = encoder.encode(batch["text"][rows])
             closed = np.insert(ids.astype(id_type), bounds[1:], encoder.end_id)
-            yield _Pool(batch["doc_id"][rows], np.diff(bounds) + 1, closed)
+            lengths = np.diff(bounds) + 1
+            yield _Pool(batch["doc_id"][rows], np.zeros_like(lengths), lengths, closed)
 
 
-def _pooled(parts: Iterator[_Pool], pool_tokens: int) -> Iterator[_Pool]:
-    def joined(waiting: list[_Pool]) -> _Pool:
-        doc_ids, lengths, tokens = zip(*waiting)
-        return _Pool(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(tokens))
+def _joined(parts: list[_Pool]) -> _Pool:
+    doc_ids, *arrays = zip(*parts)
+    return _Pool(pa.concat_arrays(doc_ids), *map(np.concatenate, arrays))
 
-    waiting = []
-    for part in parts:
-        waiting.append(part)
-        if sum(len(other.tokens) for other in waiting) >= pool_tokens:
-            yield joined(waiting)
-            waiting = []
-    if waiting:
-        yield joined(waiting)
+
+def _unpacked(row: dict, id_type: np.dtype) -> _Pool:
+    doc_ids, skipped = pa.array(row["doc_ids"], pa.int64()), np.array(row["doc_offsets"])
+    tokens = np.frombuffer(row["input_ids"], id_type, row["n_tokens"])
+    return _Pool(doc_ids, skipped, np.diff(row["cu_seqlens"]), tokens)
 
 
 def _matrix(pool: _Pool, matrix_id: int, length: int, padding: int) -> pa.RecordBatch:
@@ -185,7 +190,7 @@ def _matrix(pool: _Pool, matrix_id: int, length: int, padding: int) -> pa.Record
             "n_tokens": ends[row_bounds[1:] - 1],
             "cu_seqlens": pa.ListArray.from_arrays(offsets(np.diff(row_bounds) + 1), from_zero),
             "doc_ids": pa.ListArray.from_arrays(row_bounds, pool.doc_ids.take(docs)),
-            "doc_offsets": pa.ListArray.from_arrays(row_bounds, doc_offsets),
+            "doc_offsets": pa.ListArray.from_arrays(row_bounds, pool.skipped[docs] + doc_offsets),
             "id_bytes": np.full(height, ids.itemsize, np.int32),
             "input_ids": [row.tobytes() for row in ids],
             "position_ids": [row.tobytes() for row in positions],

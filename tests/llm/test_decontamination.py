@@ -70,13 +70,15 @@ def test_an_instruction_that_all_items_share_does_not_make_a_leak(spark):
     assert leaks == [[], [(1, 1, 0)]]
 
 
-def test_odd_rows_and_odd_items(spark):
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(index_bytes=100)])
+def test_odd_rows_and_odd_items(spark, search):
     ending = " ".join(ODD_ROWS[10][1].split()[-20:])
     items = [(1, None), (2, ""), (3, "one"), (None, prose(30, 2)), (4, ending), (4, ending)]
     docs, benchmark = odd_documents(spark), frame(spark, items, BENCHMARK)
-    found = find_leaks(docs, benchmark).where("contaminated").select("doc_id", "leaks.item_id")
+    leaked = find_leaks(docs, benchmark, search).where("contaminated")
+    found = leaked.select("doc_id", "leaks.item_id")
     assert rows_of(found) == [(5, [None]), (5, [None]), (2**63 - 1, [4])]
-    clean = drop_contaminated(docs, benchmark)
+    clean = drop_contaminated(docs, benchmark, search)
     assert clean.columns == docs.columns
     assert rows_of(clean, "leaks") == [("mine",)] * (len(ODD_ROWS) - 3)
 

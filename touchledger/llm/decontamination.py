@@ -2,7 +2,7 @@
 
 Item-sized windows slide over each document and get a SimHash. A multi-index search finds all item
 fingerprints within a Hamming radius, and the exact weighted Jaccard similarity of word shingles
-decides on each candidate. The benchmark goes to the documents, which are never shuffled.
+decides on each candidate. The benchmark goes to the documents, so the search shuffles nothing.
 """
 
 import math
@@ -13,13 +13,14 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.batches import per_text, ranges, valid_text
-from touchledger.llm.columns import unwrap, wrap
+from touchledger.llm.columns import digest, unwrap, whole_text, wrap
 from touchledger.llm.hamming import HammingIndex, WindowHasher
 from touchledger.llm.words import WordReader, Words, shingles
+from touchledger.operators.joins import as_lookup, stack
 from touchledger.runtime import checkpoint
 
 _LEAK = pa.struct(
@@ -57,17 +58,18 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     passes = math.ceil(size / search.index_bytes)
-    rows = wrap(docs, leaks=F.array())
-    for number in range(passes):
+
+    def found_in_pass(number: int) -> Column:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        found = per_text(partial(_LeakFinder, share.toArrow().to_pydict(), search), pa.list_(_LEAK))
-        rows = (
-            (checkpoint(rows) if number else rows)
-            .withColumn("text", F.col("row.text"))
-            .withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-            .drop("text")
-        )
-    return unwrap(rows.withColumn("contaminated", F.size("leaks") > 0), "contaminated", "leaks")
+        return per_text(partial(_LeakFinder, share.toArrow().to_pydict(), search), pa.list_(_LEAK))
+
+    rows = wrap(docs, digest=digest(whole_text()), leaks=found_in_pass(0))
+    if passes > 1:
+        further = _leaks_by_digest(docs, map(found_in_pass, range(1, passes)))
+        rows = rows.join(as_lookup(further), "digest", "left")
+        rows = rows.withColumn("leaks", F.concat("leaks", F.coalesce("further", F.array())))
+    results = {"contaminated": F.size("leaks") > 0, "leaks": F.sort_array("leaks")}
+    return unwrap(rows.withColumns(results), *results)
 
 
 def drop_contaminated(
@@ -78,6 +80,13 @@ def drop_contaminated(
     return unwrap(judged.where(~F.col("contaminated")))
 
 
+def _leaks_by_digest(docs: DataFrame, passes: Iterator[Column]) -> DataFrame:
+    """What ``further`` passes find. Each stores only its leaks, never a copy of the corpus."""
+    text = digest(whole_text()).alias("digest")
+    found = [checkpoint(docs.select(text, F.explode(leaks).alias("leak"))) for leaks in passes]
+    return stack(*found).groupBy("digest").agg(F.collect_set("leak").alias("further"))
+
+
 class _SizeClass:
     """The items up to a quarter longer than the shortest of them, which share one window width.
 

@@ -1,5 +1,6 @@
 """The similarity join, against a comparison of all pairs."""
 
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -9,6 +10,8 @@ from pyspark import TaskContext
 
 from tests.llm.corpus import frame, odd_documents, words
 from tests.support.results import rows_of
+from touchledger.llm import pair_tiles
+from touchledger.llm.cliques import is_near
 from touchledger.llm.components import connected_components, local_roots
 from touchledger.llm.jaccard_join import jaccard_join
 from touchledger.llm.pair_tiles import Similarity, surviving_pairs
@@ -31,6 +34,11 @@ def _families():
     return [" ".join(text) for text in texts]
 
 
+def _stamped(count, seed):
+    """One page so many times, each with a stamp of its own."""
+    return [" ".join([*words(120, seed), f"stamp{number}"]) for number in range(count)]
+
+
 def _all_links(texts):
     sets = [set(zip(*[text.split()[shift:] for shift in range(5)])) for text in texts]
     pairs = combinations(range(len(texts)), 2)
@@ -46,9 +54,18 @@ def _lowest_connected(size, links):
     return lowest
 
 
-@pytest.mark.parametrize("settings", [{}, {TILE_SIZE.key: 5, BROADCAST_BYTES.key: -1}])
-def test_links_classes_and_representatives_equal_brute_force(spark, settings):
-    session, texts = spark.newSession(), _families()
+@pytest.mark.parametrize(
+    "settings, stamps",
+    [
+        ({}, 0),
+        ({TILE_SIZE.key: 5, BROADCAST_BYTES.key: -1}, 0),
+        ({TILE_SIZE.key: 5, BROADCAST_BYTES.key: -1}, 250),
+    ],
+)
+def test_links_classes_and_representatives_equal_brute_force(spark, settings, stamps):
+    session = spark.newSession()
+    # The first clique lies amid the large family and has exact copies; the second stands alone.
+    texts = _families() + _stamped(stamps, 0) + _stamped(stamps // 10, 0) + _stamped(stamps, 7)
     for key, value in settings.items():
         session.conf.set(key, value)
     links = _all_links(texts)
@@ -61,6 +78,37 @@ def test_links_classes_and_representatives_equal_brute_force(spark, settings):
     assert rows_of(joined.representatives(), "doc_id") == [(n,) for n in sorted(set(classes))]
 
 
+def test_a_large_family_of_close_copies_is_not_paired(spark, monkeypatch):
+    session, texts = spark.newSession(), _stamped(2000, 0)
+    session.conf.set(TILE_SIZE.key, 16)
+    outsider = " ".join(words(120, 0) + words(20, 1))
+    prune, tiled = pair_tiles.prune, spark.sparkContext.accumulator(0)
+
+    def counting(rule, batches):
+        for batch in batches:
+            tiled.add(len(batch["members"].flatten()))
+            yield from prune(rule, [batch])
+
+    def counted_partial(function, *arguments):
+        return partial(counting if function is prune else function, *arguments)
+
+    monkeypatch.setattr("touchledger.llm.jaccard_join.partial", counted_partial)
+    classes = jaccard_join(frame(session, enumerate([*texts, outsider]))).classes()
+    assert rows_of(classes) == [(number, 0, 2000) for number in range(2001)]
+    assert 0 < tiled.value < 1.1 * len(texts) * Similarity().hashes / Similarity().band_rows
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_all_sets_near_a_centre_are_linked(threshold):
+    random, centre = np.random.default_rng(0), np.arange(40)
+    flips = [random.permutation(80)[: number % 24] for number in range(900)]
+    sets = [np.setxor1d(centre, flipped) for flipped in flips]
+    near = [set(own) for own in sets if is_near(own, centre, threshold)]
+    assert 50 < len(near) < len(sets)
+    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations(near, 2))
+    assert not is_near(centre, centre[:0], threshold)
+
+
 def test_pruning_spares_pairs_at_the_threshold_and_drops_distant_ones_early():
     rule, random, pairs = Similarity(), np.random.default_rng(0), 50_000
 

@@ -9,9 +9,11 @@ The method is BayesLSH-Lite (Satuluri and Parthasarathy, 2012):
 
 Pairs never become rows. Both steps work on tiles of bounded size, so that a bucket or a family of
 near copies of any size spreads over the cluster, and only texts with a surviving pair are moved.
+The close members of a very large family are not paired with one another at all; see ``cliques``.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from touchledger.llm import pair_tiles
 from touchledger.llm.batches import valid_text
+from touchledger.llm.cliques import find_cliques, no_cliques
 from touchledger.llm.columns import digest, unwrap, whole_text, wrap
 from touchledger.llm.components import connected_components
 from touchledger.llm.pair_tiles import Similarity
@@ -28,6 +31,8 @@ from touchledger.runtime import TILE_SIZE, checkpoint, shuffle_partitions
 
 # A text fills one place in a cell, or one for every so many shingles if it is longer.
 _SHINGLES_PER_PLACE = 2000
+# Up to this many tiles' worth of texts, pairing a family costs less than seeking its clique.
+_LARGE_FAMILY_TILES = 32
 
 
 @dataclass(frozen=True)
@@ -37,7 +42,7 @@ class JaccardJoin:
     _docs: DataFrame
     _signed: DataFrame
     _texts: DataFrame
-    _verified: DataFrame
+    _every_pair: Callable[[], DataFrame]
     _grouped: DataFrame
 
     def classes(self) -> DataFrame:
@@ -54,11 +59,15 @@ class JaccardJoin:
         )
 
     def links(self) -> DataFrame:
-        """Every link between different texts, each named by its lowest id, with its similarity."""
+        """Every link between different texts, each named by its lowest id, with its similarity.
+
+        Unlike the other results, this grows with the square of a clique's size.
+        """
         names = lookup_hint(self._texts.select("node", "doc_id"))
         ends = F.array_sort(F.array("doc_id", "other_id"))
         return (
-            self._verified.select("node", F.inline(F.arrays_zip("partners", "similarities")))
+            self._every_pair()
+            .select("node", F.inline(F.arrays_zip("partners", "similarities")))
             .join(names, "node")
             .join(names.toDF("partners", "other_id"), "partners")
             .select(ends[0], ends[1], "similarities")
@@ -97,24 +106,32 @@ def jaccard_join(docs: DataFrame, rule: Similarity = Similarity()) -> JaccardJoi
         .withColumn("node", F.monotonically_increasing_id())
     )
     tile_size = TILE_SIZE.of(docs.sparkSession)
-    pairs = checkpoint(_promising_pairs(_candidates(texts, tile_size), tile_size, rule))
-    verified = checkpoint(_verified(pairs, texts, named, rule))
-    return JaccardJoin(docs, signed, texts, verified, as_lookup(_grouped(texts, verified)))
+    candidates, with_text = _candidates(texts), partial(_with_text, texts, named)
 
+    def links_outside(cliques: DataFrame) -> DataFrame:
+        placed = _in_cells(candidates.join(cliques, "node", "left"), tile_size)
+        pairs = checkpoint(_promising_pairs(placed, tile_size, rule))
+        return checkpoint(_verified(pairs, with_text, rule))
 
-def _candidates(texts: DataFrame, tile_size: int) -> DataFrame:
-    """The texts that share a bucket, each with those buckets and a ``cell`` to be verified in.
+    cliques = find_cliques(candidates, with_text, _LARGE_FAMILY_TILES * tile_size, rule)
+    verified = links_outside(cliques)
 
-    Texts with the same lowest bucket mate mostly pair among themselves. They form a cell, or
-    several if they are many, so that a text is sent to few places for all of its pairs.
-    """
+    def every_pair() -> DataFrame:
+        return verified if cliques.isEmpty() else links_outside(no_cliques(docs.sparkSession))
+
+    linked = verified.select("node", "root", "links").union(cliques)
+    return JaccardJoin(docs, signed, texts, every_pair, as_lookup(_grouped(texts, linked)))
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The texts that share a bucket, each with those buckets and its lowest mate as ``home``."""
     entries = texts.select("node", F.posexplode("buckets").alias("band", "bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.min("node").alias("home"))
         .where(F.col("size") > 1)
     )
-    candidates = checkpoint(
+    return checkpoint(
         entries.join(as_lookup(shared), "bucket")
         .groupBy("node")
         .agg(
@@ -123,9 +140,18 @@ def _candidates(texts: DataFrame, tile_size: int) -> DataFrame:
         )
         .join(texts.select("node", "shingles", "signature"), "node")
     )
+
+
+def _in_cells(candidates: DataFrame, tile_size: int) -> DataFrame:
+    """Add the ``cell`` in which each text is verified.
+
+    Texts with the same home mostly pair among themselves. They form a cell, or several if they are
+    many, so that a text is sent to few places for all of its pairs. A clique has cells of its own.
+    """
+    candidates = candidates.withColumn("home", F.coalesce(-1 - F.col("clique"), "home"))
     full_cells = F.sum(F.ceil(F.col("shingles") / _SHINGLES_PER_PLACE)) / tile_size
     # Cells shrink to a quarter if that is what it takes to give every task two tiles of a family.
-    for_all_tasks = F.lit(2 * math.sqrt(shuffle_partitions(texts.sparkSession)))
+    for_all_tasks = F.lit(2 * math.sqrt(shuffle_partitions(candidates.sparkSession)))
     cells = F.ceil(F.greatest(full_cells, F.least(4 * full_cells, for_all_tasks)))
     crowded = candidates.groupBy("home").agg(cells.alias("cells")).where(F.col("cells") > 1)
     cell = F.xxhash64("home", _part_among(F.coalesce("cells", F.lit(1))))
@@ -134,13 +160,12 @@ def _candidates(texts: DataFrame, tile_size: int) -> DataFrame:
 
 def _promising_pairs(candidates: DataFrame, tile_size: int, rule: Similarity) -> DataFrame:
     """The pairs that survive pruning, as two parallel lists for each ``tile`` of two cells."""
-    # Signatures are far shorter than texts, so more of them fit in a tile.
-    parts = F.ceil(F.col("size") / (2 * tile_size))
-    member = F.struct("part", "node", "cell", "signature")
+    entries = candidates.select("node", "cell", "clique", "signature", F.inline("shared"))
+    clique = F.coalesce("clique", "node").alias("clique")
+    member = F.struct("part", "node", "cell", clique, "signature")
     return (
-        candidates.select("node", "cell", "signature", F.inline("shared"))
-        .withColumn("part", _part_among(parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        # Signatures are far shorter than texts, so more of them fit in a tile.
+        _meetings(entries, 2 * tile_size)
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .groupBy("band", "bucket", "low", "high")
         .agg(
@@ -157,19 +182,50 @@ def _promising_pairs(candidates: DataFrame, tile_size: int, rule: Similarity) ->
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, named: DataFrame, rule: Similarity) -> DataFrame:
+def _meetings(entries: DataFrame, part_size: int) -> DataFrame:
+    """Give each entry a ``part`` of its bucket, and a row for every ``other`` part it must meet.
+
+    The bucket's largest clique fills the last parts, and these never meet one another.
+    """
+    largest = (
+        entries.where(F.col("clique").isNotNull())
+        .groupBy("bucket", "clique")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("clique", "count").alias("largest"), F.max("count").alias("settled"))
+    )
+    settled, is_settled = F.coalesce("settled", F.lit(0)), F.col("clique") == F.col("largest")
+    open_parts = F.ceil((F.col("size") - settled) / part_size)
+    last_parts = F.ceil(settled / part_size)
+    part = F.when(is_settled, open_parts + _part_among(last_parts))
+    to_meet = F.when(is_settled, open_parts).otherwise(open_parts + last_parts)
+    return (
+        entries.join(as_lookup(largest), "bucket", "left")
+        .where(to_meet > 0)
+        .withColumn("part", part.otherwise(_part_among(open_parts)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
+    )
+
+
+def _with_text(texts: DataFrame, named: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``text`` and its number of ``copies`` to rows that each name another ``node``."""
+    origin = F.struct("doc_id", "digest").alias("origin")
+    wanted = rows.join(texts.select("node", "copies", origin), "node")
+    found = named.select(origin, "text").join(as_lookup(wanted), "origin")
+    return found.drop("origin").dropDuplicates(["node"])
+
+
+def _verified(
+    pairs: DataFrame, with_text: Callable[[DataFrame], DataFrame], rule: Similarity
+) -> DataFrame:
     """Bring each tile's texts to its pairs and measure these exactly."""
     wanted = (
         pairs.select("tile", F.explode(F.array_union("left", "right")).alias("node"))
         .groupBy("node")
         .agg(F.collect_list("tile").alias("tiles"))
-        .join(texts, "node")
-        .select(F.struct("doc_id", "digest").alias("origin"), "node", "copies", "tiles")
     )
     members = (
-        named.select(F.struct("doc_id", "digest").alias("origin"), "text")
-        .join(as_lookup(wanted), "origin")
-        .dropDuplicates(["node"])
+        with_text(wanted)
         .withColumn("tile", F.explode("tiles"))
         .groupBy("tile")
         .agg(

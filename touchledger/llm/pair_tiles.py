@@ -77,6 +77,7 @@ def prune(rule: Similarity, batches: Batches) -> Batches:
     """The pairs of each tile that may still reach the threshold, listed by their two cells.
 
     A tile pairs its first ``low_count`` members with the rest, or all with all if there is no rest.
+    Two members of one clique are known to be linked, and are left out.
     """
     stops = [*range(rule.step, rule.hashes, rule.step), rule.hashes]
     hurdles = [(stop, rule.least_matches(stop)) for stop in stops]
@@ -88,9 +89,11 @@ def prune(rule: Similarity, batches: Batches) -> Batches:
             signatures = np.frombuffer(packed, np.uint16).reshape(len(members), -1)
             buckets = minhash.band_keys(signatures, rule.band_rows)
             bands = np.repeat(batch["band"][rows].to_numpy(), sizes[rows])
+            cliques = members.field("clique").to_numpy()
             for left, right in _pairs(sizes[rows], batch["low_count"][rows].to_numpy()):
                 # A pair that shares several bands belongs to the first of them.
                 own = (buckets[left] == buckets[right]).argmax(axis=1) == bands[left]
+                own &= cliques[left] != cliques[right]
                 left, right = surviving_pairs(signatures, left[own], right[own], hurdles)
                 if len(left):
                     yield _by_cells(members, left, right)

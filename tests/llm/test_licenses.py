@@ -32,6 +32,19 @@ def test_every_notice_is_told_from_its_relatives_and_placed_exactly(spark):
         assert text[found["start"] : found["end"]] == wording
 
 
+def test_spdx_tags_in_source_comments_name_their_licence(spark):
+    tags = {
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+        "/* SPDX-License-Identifier: LGPL-2.0-only */": ["LGPL-2.0"],
+        "-- SPDX-License-Identifier: LGPL-2.1+": ["LGPL-2.1"],
+        "<!-- SPDX-License-Identifier: CC-BY-NC-SA-4.0 -->": ["CC-BY-NC-SA-4.0"],
+        "Every file needs an SPDX-License-Identifier line.": [],
+    }
+    found = _findings(spark, list(tags))
+    assert [[one["license"] for one in own] for own in found] == list(tags.values())
+
+
 def test_edited_notices_are_found_exactly_where_brute_force_finds_them(spark):
     random = Random(0)
     templates = [words(length, length) for length in (3, 4, 6, 9, 17, 18, 33, 70, 140, 600)]

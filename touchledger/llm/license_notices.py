@@ -71,6 +71,7 @@ _WORDINGS = {
 _GNU = {
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -97,6 +98,9 @@ def common_notices() -> list[Notice]:
             f"""you can redistribute it and/or modify it under the terms of the {title} as published
             by the Free Software Foundation, either version {version} of the License""",
         )
+    for name in wordings:
+        wordings[name] += (f"SPDX-License-Identifier: {name}",)
+    # Punctuation is ignored, so the short form of these matches their SPDX tags as well.
     for code, (title, category) in _CREATIVE_COMMONS.items():
         wordings[f"CC-{code}-4.0"] = (category, f"CC {code} 4.0", f"Creative Commons {title} 4.0")
     return [

@@ -28,7 +28,7 @@ def test_window_fingerprints_equal_a_plain_vote(width):
         assert int(found) == sum(1 << bit for bit in range(64) if 2 * votes[bit] > weight.sum())
 
 
-@pytest.mark.parametrize("radius, key_blocks", [(0, 1), (3, 1), (6, 2), (8, 3)])
+@pytest.mark.parametrize("radius, key_blocks", [(0, 1), (3, 1), (6, 2), (8, 2), (8, 3)])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, key_blocks):
     random = np.random.default_rng(0)
     stored = np.repeat(random.integers(0, 2**64, 400, np.uint64), 2)
@@ -59,10 +59,19 @@ def test_edited_items_are_judged_by_their_exact_similarity(spark):
     texts = [f"{prose(20, 998)} {text} {prose(9, 997)}" for text in lightly + halved + shuffled]
     leaks = _leaks(spark, texts, [(number, " ".join(item)) for number, item in enumerate(items)])
     found = [leak for own in leaks[:100] for leak in own]
-    assert len(found) >= 95 and not any(leaks[100:])
+    assert len(found) >= 99 and not any(leaks[100:])
     assert [similarity for _, similarity, _ in found] == pytest.approx([71 / 81] * len(found))
 
 
+def test_short_items_are_found_with_their_first_or_last_word_changed(spark):
+    items = [words(15 + seed % 45, seed) for seed in range(200)]
+    edited = [["edited", *item[1:]] for item in items] + [[*item[:-1], "edited"] for item in items]
+    texts = [" ".join(words(at % 13, -1) + item + words(9, -2)) for at, item in enumerate(edited)]
+    leaks = _leaks(spark, texts, [(number, " ".join(item)) for number, item in enumerate(items)])
+    found = [at % len(items) in [leak[0] for leak in own] for at, own in enumerate(leaks)]
+    assert sum(found) >= 0.98 * len(texts)
+
+
 def test_an_instruction_that_all_items_share_does_not_make_a_leak(spark):
     instruction = prose(100, 0)
     items = [(number, f"{instruction} {prose(8, number)}") for number in range(1, 60)]

@@ -36,11 +36,11 @@ class LeakSearch:
     shingle_words: int = 5
     threshold: float = 0.8
     # Windows whose 64-bit fingerprints differ in at most this many bits are compared exactly.
-    radius: int = 6
+    radius: int = 8
     # Raise this for benchmarks of many thousand items; see ``HammingIndex``.
     key_blocks: int = 2
     # About how much benchmark text one index holds. A larger benchmark takes several passes.
-    index_bytes: int = 8 << 20
+    index_bytes: int = 4 << 20
 
 
 def find_leaks(

@@ -107,7 +107,8 @@ def on_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
 
     Large files are not shuffled, as Spark cuts them into splits by itself.
     """
-    context, files = scan.sparkSession.sparkContext, scan.inputFiles()
+    # The names stay in the JVM: ``scan.inputFiles()`` would fetch every one in a call of its own.
+    context, files = scan.sparkSession.sparkContext, scan._jdf.inputFiles()
     if len(files) >= context.defaultParallelism:
         return scan
     jvm, settings = context._jvm, context._jsc.hadoopConfiguration()

@@ -1,5 +1,7 @@
 """Benchmark leaks, against brute force and planted passages."""
 
+import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -16,6 +18,33 @@ def _leaks(spark, texts, items, search=LeakSearch()):
     return [[tuple(leak.values()) for leak in own] for _, own in rows_of(found, "doc_id", "leaks")]
 
 
+def _shingles(text):
+    return Counter(zip(*(text[shift:] for shift in range(5))))
+
+
+def _brute_force(texts, items):
+    """The leaks of lists of words, from the similarity of every passage to every item."""
+    wanted = list(map(_shingles, items))
+    holders = Counter(shingle for own in wanted for shingle in own)
+
+    def weight(counts):
+        return math.fsum(n * math.log1p(len(items) / holders.get(s, 1)) for s, n in counts.items())
+
+    def passages(text, item):
+        for start in range(1 - len(items[item]), len(text)):
+            present = _shingles(text[max(start, 0) : start + len(items[item])])
+            similarity = weight(wanted[item] & present) / weight(wanted[item] | present)
+            yield item, round(similarity, 12), max(start, 0)
+
+    def leaks(text):
+        present = set(_shingles(text))
+        touched = [item for item, own in enumerate(wanted) if not present.isdisjoint(own)]
+        best = [max(passages(text, item), key=lambda leak: leak[1]) for item in touched]
+        return [leak for leak in best if leak[1] >= 0.8]
+
+    return list(map(leaks, texts))
+
+
 @pytest.mark.parametrize("width", [7, 300])
 def test_window_fingerprints_equal_a_plain_vote(width):
     random = np.random.default_rng(0)
@@ -72,6 +101,34 @@ def test_short_items_are_found_with_their_first_or_last_word_changed(spark):
     assert sum(found) >= 0.98 * len(texts)
 
 
+@pytest.mark.parametrize("length, changed", [(60, 2), (100, 6), (200, 17), (400, 39)])
+def test_every_copy_just_above_the_threshold_is_found(spark, length, changed):
+    items = [words(length, seed) for seed in range(4000 // length)]
+    texts = []
+    for at, item in enumerate(items):
+        run = changed + 2 * (at == 0)
+        copy = item[: length // 2] + [f"x{word}" for word in words(run, 500 + at)]
+        texts.append(words(at % 23, 998) + copy + item[len(copy) :] + words(9, 997))
+    expected = _brute_force(texts, items)
+    assert not expected[0] and all(expected[1:])
+    assert _leaks(spark, map(" ".join, texts), enumerate(map(" ".join, items))) == expected
+
+
+def test_repetitive_shifted_and_cut_off_copies_equal_brute_force(spark):
+    random = Random(0)
+    items = [random.choices("ab" if n % 2 else "abcdef", k=5 + 3 * n) for n in range(14)]
+    items.append(list("abc" * 9))
+
+    def copy():
+        item = random.choice(items)
+        at = random.randrange(len(item))
+        return item[:at] + ["x"] * random.randrange(2) + item[at + random.randrange(3) :]
+
+    texts = [sum((copy() for _ in range(1 + n % 3)), [])[n % 4 :] for n in range(80)]
+    expected = _brute_force(texts, items)
+    assert _leaks(spark, map(" ".join, texts), enumerate(map(" ".join, items))) == expected
+
+
 def test_an_instruction_that_all_items_share_does_not_make_a_leak(spark):
     instruction = prose(100, 0)
     items = [(number, f"{instruction} {prose(8, number)}") for number in range(1, 60)]

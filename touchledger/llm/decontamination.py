@@ -1,44 +1,42 @@
 """Finding benchmark items inside training documents, so that a model is not tested on its input.
 
-Item-sized windows slide over each document and get a SimHash. A multi-index search finds all item
-fingerprints within a Hamming radius, and the exact weighted Jaccard similarity of word shingles
-decides on each candidate. The benchmark goes to the documents, so the search shuffles nothing.
+A passage can lack only so much of an item and still reach the threshold, so it must hold one of the
+item's rarest word shingles. Those are looked up, and every item-sized passage around a hit gets its
+exact weighted Jaccard similarity. The benchmark goes to the documents, which are not shuffled.
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.batches import per_text, ranges, valid_text
+from touchledger.llm.batches import per_text, valid_text
 from touchledger.llm.columns import digest, unwrap, whole_text, wrap
-from touchledger.llm.hamming import HammingIndex, WindowHasher
-from touchledger.llm.words import WordReader, Words, shingles
+from touchledger.llm.words import WordReader, shingles, shingles_by_text
 from touchledger.operators.joins import as_lookup, stack
 from touchledger.runtime import checkpoint
 
 _LEAK = pa.struct(
     {"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()}.items()
 )
-_WORDS_AT_ONCE = 1 << 17
+_SLOT_BITS = 22
+# Running sums count weight in whole multiples of this, so that equal passages tie exactly.
+_WEIGHT_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """What counts as a leaked item, and how widely to look for one."""
+    """What counts as a leaked item, and how many items to look for at once."""
 
     shingle_words: int = 5
     threshold: float = 0.8
-    # Windows whose 64-bit fingerprints differ in at most this many bits are compared exactly.
-    radius: int = 8
-    # Raise this for benchmarks of many thousand items; see ``HammingIndex``.
-    key_blocks: int = 2
     # About how much benchmark text one index holds. A larger benchmark takes several passes.
     index_bytes: int = 4 << 20
 
@@ -48,9 +46,10 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``, the items (``item_id``, ``text``) in each document, and ``contaminated``.
 
-    Case and punctuation are ignored, and a word-for-word copy is always found. A leak names the
-    item, the best similarity and the word at which the earliest such passage begins. Shingles that
-    many items of an index share, such as a common instruction, weigh less than an item's own.
+    Case and punctuation are ignored. Every passage of an item's length that reaches the threshold
+    is found, also where the text's start or end cuts it short. A leak names the item, the best
+    similarity and the word at which the earliest such passage begins. Shingles that many items
+    of an index share, such as a common instruction, weigh less than an item's own.
 
     Every row is judged by itself, so repeated rows agree. Null and empty texts are clean. Items
     that are null or shorter than a shingle match nothing; a repeated item counts once.
@@ -87,114 +86,125 @@ def _leaks_by_digest(docs: DataFrame, passes: Iterator[Column]) -> DataFrame:
     return stack(*found).groupBy("digest").agg(F.collect_set("leak").alias("further"))
 
 
-class _SizeClass:
-    """The items up to a quarter longer than the shortest of them, which share one window width.
-
-    Every window of an item is indexed. The windows are short of the items by at least a stride, so
-    a document that holds an item has one of them wherever the item begins.
-    """
-
-    def __init__(self, words: Words, items: np.ndarray):
-        lengths = np.diff(words.bounds)[items]
-        self.stride = max(int(lengths.min()) // 5, 1)
-        self.width = int(lengths.min()) - self.stride + 1
-        counts = lengths - self.width + 1
-        self.starts = ranges(words.bounds[items], counts)
-        self.items = np.repeat(items, counts)
-        self.shifts = self.starts - words.bounds[self.items]
-
-    def windows_of(self, words: Words) -> np.ndarray:
-        """Where this class's windows start in the given documents."""
-        counts = np.maximum((np.diff(words.bounds) - self.width) // self.stride + 1, 0)
-        return ranges(words.bounds[:-1], counts, self.stride)
-
-
 class _LeakFinder:
     """The index of some benchmark items, as a function from texts to their leaks."""
 
     def __init__(self, items: dict[str, list], search: LeakSearch):
         self._search, self._ids = search, items["item_id"]
         self._reader = WordReader(keep_punctuation=False)
-        self._words = self._reader.read_folded(items["text"])
-        self._classes = list(self._size_classes())
-        windows = [(size.starts, size.width) for size in self._classes]
-        self._indexes = [
-            HammingIndex(prints, search.radius, search.key_blocks)
-            for prints in _fingerprints(self._words, windows)
-        ]
-        own = [np.unique(self._item_shingles(item)) for item in range(len(self._ids))]
-        seen, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *own]), return_counts=True)
-        self._shared_by = dict(zip(seen[counts > 1].tolist(), counts[counts > 1].tolist()))
+        self._items = _item_shingles(self._reader, search.shingle_words, items["text"])
+        own = np.concatenate([np.empty(0, np.uint64), *map(np.unique, self._items)])
+        seen, counts = np.unique(own, return_counts=True)
+        self._weigh = _Weights(len(self._ids), seen[counts > 1], counts[counts > 1])
+        self._items_with = defaultdict(list)
+        for item, wanted in enumerate(self._items):
+            for probe in self._probes_of(wanted).tolist():
+                self._items_with[probe].append(item)
+        self._probes = np.array(sorted(self._items_with), np.uint64)
+        self._occupied = np.zeros(1 << _SLOT_BITS, bool)
+        self._occupied[_slots(self._probes)] = True
 
     def __call__(self, texts: list[str]) -> list[list[tuple]]:
         words = self._reader.read_folded(texts)
-        leaks = [[] for _ in texts]
-        for (text, item), starts in self._candidates(words).items():
-            hashes = words.hashes[words.bounds[text] : words.bounds[text + 1]]
-            similarity, start = self._best_passage(hashes, item, sorted(starts))
-            if similarity >= self._search.threshold:
-                leaks[text].append((self._ids[item], similarity, start))
-        return leaks
-
-    def _size_classes(self) -> Iterator[_SizeClass]:
-        lengths = np.diff(self._words.bounds)
-        waiting = lengths >= self._search.shingle_words
-        while waiting.any():
-            members = waiting & (4 * lengths <= 5 * lengths[waiting].min())
-            yield _SizeClass(self._words, np.flatnonzero(members))
-            waiting &= ~members
-
-    def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
-        """For each text and item with close windows, the words at which the item would begin."""
-        windows = [(size.windows_of(words), size.width) for size in self._classes]
-        found = defaultdict(set)
-        for size, index, (starts, _), prints in zip(
-            self._classes, self._indexes, windows, _fingerprints(words, windows)
-        ):
-            window, entry = index.near(prints)
-            texts = np.searchsorted(words.bounds, starts[window], "right") - 1
-            begins = starts[window] - words.bounds[texts] - size.shifts[entry]
-            for text, item, begin in np.column_stack([texts, size.items[entry], begins]).tolist():
-                found[text, item].add(begin)
-        return found
-
-    def _best_passage(self, hashes: np.ndarray, item: int, starts: list[int]) -> tuple[float, int]:
-        wanted = Counter(self._item_shingles(item).tolist())
-        length = self._words.bounds[item + 1] - self._words.bounds[item]
-
-        @cache
-        def similarity(start: int) -> float:
-            passage = hashes[max(start, 0) : max(start + length, 0)]
-            present = Counter(shingles(passage, self._search.shingle_words).tolist())
-            return round(self._weight(wanted & present) / self._weight(wanted | present), 12)
-
-        start = max(starts, key=similarity)
-        # Neighbouring windows have close fingerprints, so a candidate may be a few words off.
-        while (better := max((start, start - 1, start + 1), key=similarity)) != start:
-            start = better
-        return similarity(start), max(start, 0)
-
-    def _weight(self, counts: Counter) -> float:
-        return math.fsum(
-            count * math.log1p(len(self._ids) / self._shared_by.get(shingle, 1))
-            for shingle, count in counts.items()
-        )
-
-    def _item_shingles(self, item: int) -> np.ndarray:
-        first, last = self._words.bounds[item : item + 2]
-        return shingles(self._words.hashes[first:last], self._search.shingle_words)
-
-
-def _fingerprints(words: Words, windows: list[tuple[np.ndarray, int]]) -> list[np.ndarray]:
-    """The SimHashes of several series of windows, each given as ascending starts and a width."""
-    # Short words are the common ones. At full weight they would make all windows look alike.
-    weights = np.clip(words.ends - words.starts - 2, 1, 4)
-    widest = max((width for _, width in windows), default=1)
-    prints = [np.empty(len(starts), np.uint64) for starts, _ in windows]
-    for first in range(0, len(weights), _WORDS_AT_ONCE):
-        reach = slice(first, first + _WORDS_AT_ONCE + widest)
-        hasher = WindowHasher(words.hashes[reach], weights[reach], widest)
-        for (starts, width), series in zip(windows, prints):
-            here = slice(*np.searchsorted(starts, [first, first + _WORDS_AT_ONCE]))
-            series[here] = hasher.fingerprints(starts[here] - first, width)
-    return prints
+        present, bounds = shingles_by_text(words, self._search.shingle_words)
+        leaks = [{} for _ in texts]
+        for text, item, starts in self._candidates(present, bounds):
+            own, best = present[bounds[text] : bounds[text + 1]], leaks[text].get(item)
+            similarity, start = self._best_passage(own, self._items[item], starts)
+            if similarity >= self._search.threshold and (not best or similarity > best[1]):
+                leaks[text][item] = (self._ids[item], similarity, start)
+        return [list(own.values()) for own in leaks]
+
+    def _probes_of(self, wanted: np.ndarray) -> np.ndarray:
+        """An item's rarest shingles: so many that all the others cannot reach the threshold."""
+        distinct, counts = np.unique(wanted, return_counts=True)
+        weights = self._weigh(distinct)
+        order = np.argsort(weights, kind="stable")
+        reached = np.cumsum((weights * counts)[order])
+        return distinct[order][reached >= (self._search.threshold - 1e-9) * reached[-1:]]
+
+    def _candidates(self, present: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """A text, an item and a range of starts, for all passages that hold a probe of the item."""
+        hits = np.flatnonzero(self._occupied.take(_slots(present)))
+        hits = hits[_look_up(self._probes, present[hits])[1]]
+        places_of, probes_hit = defaultdict(list), defaultdict(list)
+        for place, probe in zip(hits.tolist(), present[hits].tolist()):
+            places_of[probe].append(place)
+        for probe in places_of:
+            for item in self._items_with[probe]:
+                probes_hit[item].append(probe)
+        for item, probes in probes_hit.items():
+            places = np.sort(np.concatenate([places_of[probe] for probe in probes]))
+            texts, width = np.searchsorted(bounds, places, "right") - 1, len(self._items[item])
+            breaks = np.flatnonzero((np.diff(texts) > 0) | (np.diff(places) > width)) + 1
+            for text, run in zip(texts[[0, *breaks]], np.split(places - bounds[texts], breaks)):
+                yield text, item, range(run[0] - width + 1, run[-1] + 1)
+
+    def _best_passage(
+        self, text: np.ndarray, wanted: np.ndarray, starts: range
+    ) -> tuple[float, int]:
+        """The highest similarity of the passages at ``starts``, and the first place that has it."""
+        width, origin = len(wanted), max(starts[0], 0)
+        present = text[origin : starts[-1] + width]
+        weights, wanted_weights = self._weigh(present), self._weigh(wanted)
+        units = np.rint(weights / _WEIGHT_UNIT).astype(np.int64)
+        # Passages are numbered from the first start. A shingle lies in ``first`` to ``last``, and
+        # is shared with the item from ``counted`` on, where it no longer repeats too often.
+        last = np.arange(len(present)) + origin - starts[0]
+        first = np.maximum(last - width + 1, 0)
+        counted = np.maximum(first, _surplus_until(present, wanted, last) + 1)
+
+        def sums_from(begins: np.ndarray) -> np.ndarray:
+            steps = np.zeros(len(starts) + width, np.int64)
+            np.add.at(steps, begins, units)
+            steps[last + 1] -= units
+            return np.cumsum(steps[: len(starts)])
+
+        shared, whole = sums_from(counted), np.rint(wanted_weights / _WEIGHT_UNIT).sum()
+        best = int(np.argmax(shared / (sums_from(first) - shared + whole)))
+        inside = (first <= best) & (best <= last)
+        both, extra = weights[inside & (counted <= best)], weights[inside & (counted > best)]
+        similarity = math.fsum(both) / math.fsum([*wanted_weights, *extra])
+        return round(similarity, 12), max(starts[best], 0)
+
+
+@dataclass(frozen=True)
+class _Weights:
+    """Weighs shingles by their rarity among the items. Only shared ones are listed, in order."""
+
+    items: int
+    shared: np.ndarray
+    shared_by: np.ndarray
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        places, listed = _look_up(self.shared, values)
+        holders = np.ones(len(values))
+        holders[listed] = self.shared_by[places[listed]]
+        return np.log1p(self.items / holders)
+
+
+def _item_shingles(reader: WordReader, size: int, texts: list[str]) -> list[np.ndarray]:
+    words = reader.read_folded(texts)
+    return [shingles(words.hashes[first:last], size) for first, last in pairwise(words.bounds)]
+
+
+def _surplus_until(present: np.ndarray, wanted: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Per shingle, the last place from which it is one more of its kind than wanted, or -1."""
+    order, wanted = np.argsort(present, kind="stable"), np.sort(wanted)
+    values = present[order]
+    allowed = np.searchsorted(wanted, values, "right") - np.searchsorted(wanted, values)
+    earlier = np.arange(len(values)) - allowed
+    surplus = earlier >= np.searchsorted(values, values)
+    until = np.full(len(values), -1)
+    until[order[surplus]] = places[order[earlier[surplus]]]
+    return until
+
+
+def _look_up(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value belongs among ordered ones, and whether it is there."""
+    places = np.searchsorted(ordered, values)
+    return places, np.searchsorted(ordered, values, "right") > places
+
+
+def _slots(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(64 - _SLOT_BITS)).view(np.int64)

@@ -136,6 +136,17 @@ def test_an_instruction_that_all_items_share_does_not_make_a_leak(spark):
     assert leaks == [[], [(1, 1, 0)]]
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 20, 4000, 1500])
+def test_the_size_of_an_index_changes_no_similarity(spark, index_bytes):
+    items = [words(30, 100 + n % 3) + words(50, n) for n in range(12)]
+    edited = [[*item[: 6 * n], "edited", *item[6 * n + 1 :]] for n, item in enumerate(items)]
+    # These begin with shingles that only other items share.
+    borrowing = [items[n - 1][:7] + item[7:] for n, item in enumerate(items)]
+    texts, search = edited + borrowing, LeakSearch(index_bytes=index_bytes)
+    leaks = _leaks(spark, map(" ".join, texts), enumerate(map(" ".join, items)), search)
+    assert all(leaks) and leaks == _brute_force(texts, items)
+
+
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(index_bytes=100)])
 def test_odd_rows_and_odd_items(spark, search):
     ending = " ".join(ODD_ROWS[10][1].split()[-20:])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.batches import per_text, valid_text
+from touchledger.llm.batches import TextReader, per_text, valid_text
 from touchledger.llm.columns import digest, unwrap, whole_text, wrap
 from touchledger.llm.words import WordReader, shingles, shingles_by_text
 from touchledger.operators.joins import as_lookup, stack
@@ -37,7 +37,8 @@ class LeakSearch:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    # About how much benchmark text one index holds. A larger benchmark takes several passes.
+    # About how much benchmark text one index holds. A larger benchmark takes several passes,
+    # with the same result.
     index_bytes: int = 4 << 20
 
 
@@ -49,18 +50,20 @@ def find_leaks(
     Case and punctuation are ignored. Every passage of an item's length that reaches the threshold
     is found, also where the text's start or end cuts it short. A leak names the item, the best
     similarity and the word at which the earliest such passage begins. Shingles that many items
-    of an index share, such as a common instruction, weigh less than an item's own.
+    of the benchmark share, such as a common instruction, weigh less than an item's own.
 
     Every row is judged by itself, so repeated rows agree. Null and empty texts are clean. Items
     that are null or shorter than a shingle match nothing; a repeated item counts once.
     """
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    passes = math.ceil(size / search.index_bytes)
+    count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + 8)).first()
+    passes = math.ceil((size or 1) / search.index_bytes)
+    weights = _Weights(count, *_shared_shingles(items, search.shingle_words))
 
     def found_in_pass(number: int) -> Column:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        return per_text(partial(_LeakFinder, share.toArrow().to_pydict(), search), pa.list_(_LEAK))
+        finder = partial(_LeakFinder, share.toArrow().to_pydict(), weights, search)
+        return per_text(finder, pa.list_(_LEAK))
 
     rows = wrap(docs, digest=digest(whole_text()), leaks=found_in_pass(0))
     if passes > 1:
@@ -86,16 +89,42 @@ def _leaks_by_digest(docs: DataFrame, passes: Iterator[Column]) -> DataFrame:
     return stack(*found).groupBy("digest").agg(F.collect_set("leak").alias("further"))
 
 
+def _shared_shingles(items: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several items hold, in order, and how many items hold each."""
+
+    def make_reader() -> TextReader:
+        read = partial(_item_shingles, WordReader(keep_punctuation=False), size)
+        return lambda texts: [np.unique(own).view(np.int64) for own in read(texts)]
+
+    held = items.select(F.explode(per_text(make_reader, pa.list_(pa.int64()))).alias("shingle"))
+    shared = held.groupBy("shingle").count().where(F.col("count") > 1).toArrow()
+    values = shared["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(values)
+    return values[order], shared["count"].to_numpy()[order]
+
+
+@dataclass(frozen=True)
+class _Weights:
+    """Weighs shingles by their rarity among the items. Only shared ones are listed, in order."""
+
+    items: int
+    shared: np.ndarray
+    shared_by: np.ndarray
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        places, listed = _look_up(self.shared, values)
+        holders = np.ones(len(values))
+        holders[listed] = self.shared_by[places[listed]]
+        return np.log1p(self.items / holders)
+
+
 class _LeakFinder:
     """The index of some benchmark items, as a function from texts to their leaks."""
 
-    def __init__(self, items: dict[str, list], search: LeakSearch):
-        self._search, self._ids = search, items["item_id"]
+    def __init__(self, items: dict[str, list], weights: _Weights, search: LeakSearch):
+        self._search, self._weigh, self._ids = search, weights, items["item_id"]
         self._reader = WordReader(keep_punctuation=False)
         self._items = _item_shingles(self._reader, search.shingle_words, items["text"])
-        own = np.concatenate([np.empty(0, np.uint64), *map(np.unique, self._items)])
-        seen, counts = np.unique(own, return_counts=True)
-        self._weigh = _Weights(len(self._ids), seen[counts > 1], counts[counts > 1])
         self._items_with = defaultdict(list)
         for item, wanted in enumerate(self._items):
             for probe in self._probes_of(wanted).tolist():
@@ -168,21 +197,6 @@ class _LeakFinder:
         return round(similarity, 12), max(starts[best], 0)
 
 
-@dataclass(frozen=True)
-class _Weights:
-    """Weighs shingles by their rarity among the items. Only shared ones are listed, in order."""
-
-    items: int
-    shared: np.ndarray
-    shared_by: np.ndarray
-
-    def __call__(self, values: np.ndarray) -> np.ndarray:
-        places, listed = _look_up(self.shared, values)
-        holders = np.ones(len(values))
-        holders[listed] = self.shared_by[places[listed]]
-        return np.log1p(self.items / holders)
-
-
 def _item_shingles(reader: WordReader, size: int, texts: list[str]) -> list[np.ndarray]:
     words = reader.read_folded(texts)
     return [shingles(words.hashes[first:last], size) for first, last in pairwise(words.bounds)]

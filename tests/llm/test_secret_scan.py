@@ -108,6 +108,31 @@ def test_candidates_start_out_labelled_by_the_patterns(spark):
     ]
 
 
+def test_any_announced_value_of_eight_characters_is_a_candidate(spark):
+    # The passwords are made up for the test.
+    cases = {
+        "pwd=hunter22": ["hunter22"],
+        "pwd=hunter2": [],
+        "--password correcthorsebatterystaple": ["correcthorsebatterystaple"],
+        "pwd=S3cr3t!Pa55#w0rd": ["S3cr3t!Pa55#w0rd"],
+        'My PASSWORD is\t"größeres", really': ["größeres"],
+        "query: a=1&pwd=openopen&b=2": ["a=1&pwd=openopen&b=2", "openopen"],
+    }
+    found = label_candidates(frame(spark, enumerate(cases))).collect()
+    assert sorted(row.value for row in found) == sorted(sum(cases.values(), []))
+
+
+def test_secrets_that_are_no_candidates_count_against_the_recall(spark):
+    # Made-up secrets that nothing announces and that look like no key.
+    unseen = [(f"{prose(5, seed)} ", "open sesame", "", 1) for seed in range(300)]
+    findings = [*_findings(600, 2), *unseen]
+    trained = train_secret_model(frame(spark, findings, FINDINGS), steps=300)
+    texts = ["".join(parts) for *parts, label in findings if label]
+    found = find_secrets(frame(spark, enumerate(texts)), trained).where(F.size("secrets") > 0)
+    assert trained.recall == pytest.approx(found.count() / len(texts), abs=0.1)
+    assert trained.recall < 0.7 and trained.threshold > 0
+
+
 def test_odd_rows_a_huge_candidate_and_an_empty_table(spark, model):
     assert rows_of(find_secrets(odd_documents(spark), model), "secrets") == [([],)] * len(ODD_ROWS)
     huge = find_secrets(frame(spark, [(1, "1" * 300_000)]), model).select(F.inline("secrets"))

@@ -1,13 +1,15 @@
 """Finding credentials in documents: by three fixed patterns, and by a network beyond them.
 
-Every token that could be a key is a candidate. A character network reads it with its context and
-adds it to the patterns' findings if its calibrated probability reaches a threshold, which is set on
+Candidates are the tokens that look like a key, and all values of eight or more non-blank characters
+after "=", ":" or a credential word. A character network reads each with its context and adds it to
+the patterns' findings if its calibrated probability reaches a threshold, which is set by scanning
 held-out findings to keep a stated share of true secrets.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -37,6 +39,16 @@ LEARNED = "learned"
 _KEY = "[A-Za-z0-9+/_.-]"
 _TELLTALE = "[0-9]|[a-z][A-Z]"
 _CANDIDATE = re.compile(f"(?<!{_KEY})(?={_KEY}*?(?:{_TELLTALE})){_KEY}{{10,}}(?<![.])={{0,2}}")
+# What announces a value, whichever characters that is made of.
+_CREDENTIAL = "pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credential|bearer|auth"
+_LEAD = rf"""(?i:[=:][ \t-\r]*|(?:{_CREDENTIAL})s?["']?[ \t-\r]+(?:(?:is|was)[ \t-\r]+)?)"""
+_SHORTEST = 8
+_ENOUGH = rf"\S{{{_SHORTEST}}}"
+_BEFORE_VALUE = re.compile(f"{_LEAD}(?={_ENOUGH})", re.ASCII)
+_VALUE = re.compile(r"\S+", re.ASCII)
+# A value within another, as in a URL's query, ends at the next separator.
+_FIELD = re.compile(rf"""["']?([^\s=:&,;"']{{{_SHORTEST},}})""", re.ASCII)
+_OPENERS, _CLOSERS = "\"'`", "\"'`,;.)]}"
 
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "chance": pa.float64()}.items()
@@ -53,6 +65,8 @@ class SecretModel:
     network: CharNetwork
     scale: PlattScale
     threshold: float
+    # The share of held-out secrets that a scan covers wholly; one that is no candidate is a miss.
+    recall: float | None = None
 
     def chances(self, candidates: list[tuple[str, int, int]]) -> np.ndarray:
         """For each text, start and end, the chance of a secret: that of its likeliest frame."""
@@ -78,9 +92,12 @@ def train_secret_model(
     """Fit to labelled findings, of which at most ``max_examples`` per label are drawn by hash.
 
     An example is a finding's first frame. A quarter of them are held out to calibrate the network
-    and to lower the threshold from one half until ``recall`` is kept with 95% confidence. Repeated
-    findings count once, those without value or label not at all, and null context is empty. With
-    fewer than four findings of either label there is no model.
+    and to lower the threshold from one half until both the network and a scan of their text keep
+    ``recall`` with 95% confidence. If too many are no candidates for that, the threshold keeps all
+    the others, and the model's own ``recall`` tells what was reached.
+
+    Repeated findings count once, those without value or label not at all, and null context is
+    empty. With fewer than four findings of either label there is no model.
     """
     distinct = checkpoint(
         findings.where((F.length("value") > 0) & F.col("label").isin(0, 1))
@@ -107,7 +124,9 @@ def train_secret_model(
     logits = network.logits(frames[held_out])
     scale = PlattScale.fit(logits, labels[held_out])
     threshold = recall_threshold(scale(logits[labels[held_out] == 1]), recall)
-    return SecretModel(network, scale, min(threshold, 0.5))
+    model = SecretModel(network, scale, min(threshold, 0.5))
+    secrets = [examples[at][:3] for at in np.flatnonzero(held_out & (labels == 1))]
+    return _keeping_recall(model, secrets, recall)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
@@ -137,18 +156,44 @@ def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
     return F.aggregate(secrets, nothing, cover, close)
 
 
+def _keeping_recall(model: SecretModel, secrets: list[tuple], recall: float) -> SecretModel:
+    """Lower a model's threshold until a scan covers enough of the given secrets."""
+    scanned = _spans(list(map("".join, secrets)), replace(model, threshold=0.0))
+    reached = np.empty(len(secrets))
+    for at, ((before, value, _), spans) in enumerate(zip(secrets, scanned)):
+        highest = np.full(len(before) + len(value), -1.0)
+        for _, start, end, chance in spans:
+            highest[start:end] = np.maximum(highest[start:end], 1 if chance is None else chance)
+        reached[at] = highest[len(before) :].min()
+    needed = max(recall_threshold(reached, recall), reached[reached >= 0].min(initial=1))
+    threshold = float(min(model.threshold, needed))
+    return replace(model, threshold=threshold, recall=float(np.mean(reached >= threshold)))
+
+
 def _scanner(model: SecretModel | None) -> TextReader:
-    def scan(texts: list[str]) -> list[list[tuple]]:
-        spans = _pattern_spans(texts)
-        if model:
-            found = list(_candidates(texts, spans))
-            chances = model.chances([(texts[at], start, end) for at, start, end, _ in found])
-            for (at, start, end, matched), chance in zip(found, chances.tolist()):
-                if chance >= model.threshold and matched < 1:
-                    spans[at].append((LEARNED, start, end, round(chance, 4)))
-        return [sorted(own, key=lambda span: span[1]) for own in spans]
+    return lambda texts: [list(_reported(own)) for own in _spans(texts, model)]
+
+
+def _spans(texts: list[str], model: SecretModel | None) -> list[list[tuple]]:
+    spans = _pattern_spans(texts)
+    if model:
+        found = [candidate for candidate in _candidates(texts, spans) if candidate[-1] < 1]
+        chances = model.chances([(texts[at], start, end) for at, start, end, _ in found])
+        for (at, start, end, _), chance in zip(found, chances.tolist()):
+            if chance >= model.threshold:
+                spans[at].append((LEARNED, start, end, chance))
+    return spans
+
 
-    return scan
+def _reported(spans: list[tuple]) -> Iterator[tuple]:
+    """A text's spans in order, without the learned ones that lie within another learned one."""
+    reach = 0
+    for kind, start, end, chance in sorted(spans, key=lambda span: span[1]):
+        if kind != LEARNED:
+            yield kind, start, end, chance
+        elif end > reach:
+            reach = end
+            yield kind, start, end, round(chance, 4)
 
 
 def _findings(texts: list[str]) -> list[list[tuple]]:
@@ -172,12 +217,31 @@ def _pattern_spans(texts: list[str]) -> list[list[tuple]]:
 
 def _candidates(texts: list[str], spans: list[list[tuple]]) -> Iterator[tuple]:
     """Each candidate's text number, start and end, and the share of it that ``spans`` cover."""
+    places = defaultdict(set)
     for at in _having(texts, _TELLTALE):
+        places[at].update(match.span() for match in _CANDIDATE.finditer(texts[at]))
+    for at in _having(texts, _LEAD + _ENOUGH):
+        places[at].update(_announced_values(texts[at]))
+    for at, own in places.items():
         covered = np.zeros(len(texts[at]), bool)
         for _, start, end, _ in spans[at]:
             covered[start:end] = True
-        for match in _CANDIDATE.finditer(texts[at]):
-            yield at, *match.span(), covered[slice(*match.span())].mean()
+        for start, end in sorted(own, key=lambda place: (place[0], -place[1])):
+            yield at, start, end, covered[start:end].mean()
+
+
+def _announced_values(text: str) -> Iterator[tuple[int, int]]:
+    """Where values lie, without the quotes and punctuation around them if enough is left."""
+    end = 0
+    for lead in _BEFORE_VALUE.finditer(text):
+        start = lead.end()
+        if start >= end:
+            value = _VALUE.match(text, start)[0]
+            end = start + len(value)
+            first, last = end - len(value.lstrip(_OPENERS)), start + len(value.rstrip(_CLOSERS))
+            yield (first, last) if last - first >= _SHORTEST else (start, end)
+        elif field := _FIELD.match(text, start):
+            yield field.span(1)
 
 
 def _having(texts: list[str], pattern: str) -> list[int]:

@@ -101,3 +101,19 @@ def test_other_vocabularies_take_special_names_as_text(spark, name, end_id):
 
 def test_an_empty_table_packs_to_nothing(spark):
     assert pack_tokens(frame(spark, []), default_vocabulary()).count() == 0
+
+
+def test_texts_and_packed_rows_travel_in_small_batches(spark, monkeypatch):
+    def measured(rows, pack, _):
+        def sizes(batches):
+            arrived = list(batches)
+            yield pa.record_batch({"size": [batch.nbytes for batch in [*arrived, *pack(arrived)]]})
+
+        return map_in_arrow(rows, sizes, "size long")
+
+    numbers = spark.newSession().range(3000, numPartitions=1)
+    docs = numbers.selectExpr("id AS doc_id", "repeat('made up text ', 300) AS text")
+    map_in_arrow = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", measured)
+    sizes = [size for (size,) in pack_tokens(docs, default_vocabulary()).collect()]
+    assert sum(sizes) > 15 << 20 and max(sizes) < 3 << 20

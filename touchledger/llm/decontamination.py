@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.batches import TextReader, per_text, valid_text
+from touchledger.llm.batches import TextReader, bound_batches, per_text, valid_text
 from touchledger.llm.columns import digest, unwrap, whole_text, wrap
 from touchledger.llm.words import WordReader, shingles, shingles_by_text
 from touchledger.operators.joins import as_lookup, stack
@@ -55,6 +55,7 @@ def find_leaks(
     Every row is judged by itself, so repeated rows agree. Null and empty texts are clean. Items
     that are null or shorter than a shingle match nothing; a repeated item counts once.
     """
+    bound_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + 8)).first()
     passes = math.ceil((size or 1) / search.index_bytes)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm import pair_tiles
-from touchledger.llm.batches import valid_text
+from touchledger.llm.batches import bound_batches, valid_text
 from touchledger.llm.cliques import find_cliques, no_cliques
 from touchledger.llm.columns import digest, unwrap, whole_text, wrap
 from touchledger.llm.components import connected_components
@@ -94,6 +94,7 @@ def jaccard_join(docs: DataFrame, rule: Similarity = Similarity()) -> JaccardJoi
     shingle is one shingle, so all null, empty and blank texts are alike. Repeated rows are copies
     like any other. Classes whose lowest ids are equal, or both null, share a name but stay apart.
     """
+    bound_batches(docs.sparkSession)
     named = docs.select(
         F.col("doc_id").cast("long"),
         digest(whole_text()).alias("digest"),

@@ -15,7 +15,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.batches import offsets, ranges, text_slices, valid_text
+from touchledger.llm.batches import (
+    SLICE_BYTES,
+    bound_batches,
+    offsets,
+    ranges,
+    text_slices,
+    valid_text,
+)
 from touchledger.llm.tokenizing import Vocabulary
 
 _PACKED = """matrix_id long, row int, n_tokens int, cu_seqlens array<int>, doc_ids array<long>,
@@ -49,6 +56,7 @@ def pack_tokens(
     """
     if length < 1 or pool_tokens < 1:
         raise ValueError("length and pool_tokens must be positive")
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return texts.mapInArrow(partial(_pack_partition, vocabulary, length, pool_tokens), _PACKED)
 
@@ -131,11 +139,17 @@ def _pack_partition(
         if sum(len(other.tokens) for other in waiting) >= pool_tokens:
             matrix = _matrix(_joined(waiting), next(matrix_ids), length, encoder.end_id)
             # The row opened last is seldom full, so its segments join the next pool.
-            yield matrix[:-1]
             waiting = [_unpacked(*matrix[-1:].to_pylist(), id_type)]
+            yield from _in_slices(matrix[:-1])
+            del matrix
         waiting.append(part)
     if waiting:
-        yield _matrix(_joined(waiting), next(matrix_ids), length, encoder.end_id)
+        yield from _in_slices(_matrix(_joined(waiting), next(matrix_ids), length, encoder.end_id))
+
+
+def _in_slices(matrix: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    step = max(1, SLICE_BYTES * len(matrix) // max(matrix.nbytes, 1))
+    return (matrix[start : start + step] for start in range(0, len(matrix), step))
 
 
 def _tokenized(
@@ -192,7 +206,14 @@ def _matrix(pool: _Pool, matrix_id: int, length: int, padding: int) -> pa.Record
             "doc_ids": pa.ListArray.from_arrays(row_bounds, pool.doc_ids.take(docs)),
             "doc_offsets": pa.ListArray.from_arrays(row_bounds, pool.skipped[docs] + doc_offsets),
             "id_bytes": np.full(height, ids.itemsize, np.int32),
-            "input_ids": [row.tobytes() for row in ids],
-            "position_ids": [row.tobytes() for row in positions],
+            "input_ids": _binary_rows(ids),
+            "position_ids": _binary_rows(positions),
         }
     )
+
+
+def _binary_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """Each row's bytes, without a copy of them."""
+    bounds = np.arange(len(matrix) + 1, dtype=np.int64) * matrix[0].nbytes
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(matrix)]
+    return pa.Array.from_buffers(pa.large_binary(), len(matrix), buffers).cast(pa.binary())

@@ -18,7 +18,8 @@ END_OF_TEXT = "<|endoftext|>"
 _MAX_VOCABULARY_BYTES = 256 << 20
 # The bytes with which a white-space character beyond ASCII can begin in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_REMEMBERED_BYTES = 16 << 20
+# Looking words up takes a hash table of several times this size.
+_REMEMBERED_BYTES = 4 << 20
 # The splitter's stack overflows on unbroken runs of about a million characters.
 _LONGEST_RUN = 1 << 16
 
@@ -80,6 +81,8 @@ class _RankEncoder:
             self._forget()
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, _cut_at(data, cuts)]).dictionary_encode()
+        # Arrow's allocator would keep the hash table's memory, where numpy cannot use it.
+        pa.default_memory_pool().release_unused()
         self._words = numbered.dictionary
         self._learn(self._words[known:])
         which = numbered.indices[known:].to_numpy()

@@ -1,6 +1,9 @@
 """Comparing results with one another and with their definitions in SQL."""
 
 import math
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -32,6 +35,17 @@ def rows_of(result, *columns):
     return sorted(zip(*values), key=lambda row: [_sortable(value) for value in row])
 
 
+def shuffled_rows(result, column):
+    """Compute a frame, and count the rows that passed through a shuffle with the named column."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    plan = printed.getvalue()
+    outputs = dict(re.findall(r"\((\d+)\) ShuffleQueryStage\nOutput (.*)", plan))
+    stages = re.findall(r"ShuffleQueryStage \((\d+)\).*rowCount=([\d.E+]+)", plan)
+    return sum(float(count) for stage, count in stages if f"{column}#" in outputs[stage])
+
+
 def close_to(rows, rel):
     """Rows whose doubles compare equal to any within a relative tolerance."""
     return [

@@ -15,6 +15,7 @@ from touchledger.operators import deliveries
 from touchledger.operators.joins import as_lookup, join_nulls_equal, lookup_hint, stack
 from touchledger.runtime import checkpoint, concurrently
 from touchledger.schemas import CELL, EVENT_FIELDS, SPEND_FIELDS
+from touchledger.sources.stored_table import BATCH
 from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Tables, Warehouse
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -40,7 +41,7 @@ def merge_events(tables: Tables, table: str, accepted: DataFrame) -> EventChange
     """Merge accepted lines into a table of events, in the columns that the table has."""
     fields = tables[table].struct_type().names
     delivered = _unsuperseded(tables, origins_of(table), accepted, fields)
-    resent = stored_with(tables, table, lookup_hint(delivered.select("event_id")))
+    resent = stored_with(tables, table, delivered.select("event_id"))
     values, old = F.struct(*fields), F.col("stored")
     rows = checkpoint(
         delivered.join(resent.select("event_id", values.alias("stored")), "event_id", "left")
@@ -59,10 +60,15 @@ def upsert_events(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Merge delivered lines into the event table; return the table with each row's ``outcome``."""
     with warehouse.raw.change() as raw:
         changes = apply_lines(raw, lines)
-    changed = lookup_hint(changes.rows.select("event_id", F.isnull("replaces").alias("is_new")))
-    outcome = F.when(F.col("is_new"), INSERTED).when(~F.col("is_new"), UPDATED).otherwise(UNCHANGED)
-    merged = raw.read(RAW_EVENTS).join(changed, "event_id", "left")
-    return merged.select(*EVENT_FIELDS, outcome.alias("outcome"))
+    # All that changed lies in the newest batch, so the other rows need no join for their outcome.
+    is_changed = F.lit(False) if changes.is_empty else F.col(BATCH) == raw[RAW_EVENTS].batches[-1]
+    is_update = F.col("replaces").isNotNull()
+    updates = as_lookup(changes.rows.where(is_update).select("event_id", "replaces"))
+    changed = raw.read(RAW_EVENTS, is_changed).join(updates, "event_id", "left")
+    return stack(
+        raw.read(RAW_EVENTS, ~is_changed).withColumn("outcome", F.lit(UNCHANGED)),
+        changed.withColumn("outcome", F.when(is_update, UPDATED).otherwise(INSERTED)),
+    ).select(*EVENT_FIELDS, "outcome")
 
 
 def restate_spend(warehouse: Warehouse, records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import row_hash
-from touchledger.operators.joins import join_nulls_equal, lookup_hint, stack
+from touchledger.operators.joins import is_small, join_nulls_equal, sift, stack
 from touchledger.runtime import checkpoint
 from touchledger.sources.stored_table import Layout
 from touchledger.sources.warehouse import Tables
@@ -18,10 +18,17 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def stored_with(tables: Tables, table: str, keys: DataFrame) -> DataFrame:
-    """The stored rows with given keys. Only periods that hold one are read in all columns."""
+    """The stored rows with given keys, which must be cheap to read; the table is not shuffled.
+
+    With few keys, only the periods that hold one are read in all columns.
+    """
     layout = tables[table].layout
-    dated = keys if layout.column in keys.columns else among(tables.read(table), keys)
-    return among(tables.read(table, layout.holding(dated)), keys)
+    is_dated = layout.column in keys.columns
+    if is_small(keys):
+        dated = keys if is_dated else among(tables.read(table), F.broadcast(keys))
+        return among(tables.read(table, layout.holding(dated)), F.broadcast(keys))
+    candidates, _ = sift(tables.read(table, layout.holding(keys) if is_dated else None), keys)
+    return among(candidates, keys.hint("merge"))
 
 
 def store_differences(
@@ -52,7 +59,7 @@ def add_to_totals(
         tables.write(table, increments, layout)
         return
     increments = checkpoint(increments)
-    earlier = stored_with(tables, table, lookup_hint(increments.select(*keys)))
+    earlier = stored_with(tables, table, increments.select(*keys))
     amounts = [field for field in increments.schema if field.name not in keys]
     sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts]
     totals = stack(earlier, increments).groupBy(*keys).agg(*sums)

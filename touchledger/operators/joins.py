@@ -13,6 +13,11 @@ from touchledger.runtime import BROADCAST_BYTES, checkpoint
 _BYTES_PER_FIELD = 16
 _VARYING_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
+_BITS_PER_KEY = 4
+_KEYS_PER_WORD = 4
+# So many bits of a hash pick one of the 64 bits of a word.
+_PLACE_BITS = 6
+
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join whose other side is large or has very frequent keys.
@@ -26,8 +31,31 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 def lookup_hint(stored: DataFrame) -> DataFrame:
     """Like ``as_lookup``, for rows that are stored already and so cheap to read twice."""
-    is_small = _size_in_bytes(stored) <= BROADCAST_BYTES.of(stored.sparkSession)
-    return F.broadcast(stored) if is_small else stored.hint("merge")
+    return F.broadcast(stored) if is_small(stored) else stored.hint("merge")
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether stored rows measure little enough to be broadcast."""
+    return _size_in_bytes(stored) <= BROADCAST_BYTES.of(stored.sparkSession)
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with a row of stored ``keys``, and those that surely don't.
+
+    Only the former need be shuffled for an exact join with keys that are too many to broadcast.
+    What is broadcast instead is a Bloom filter, as a table of 64-bit words. It never outgrows the
+    limit for broadcasts; with ever more keys it just rules out fewer rows. Null agrees with null.
+    """
+    most_words = BROADCAST_BYTES.of(keys.sparkSession) // (2 * _BYTES_PER_FIELD)
+    words = max(1, min(keys.count() // _KEYS_PER_WORD, most_words))
+    code = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys.columns])
+    word = F.shiftrightunsigned(code, _BITS_PER_KEY * _PLACE_BITS) % words
+    places = [F.shiftright(code, n * _PLACE_BITS).bitwiseAND(63) for n in range(_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places]
+    mark = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    marks = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_marks")))
+    is_marked = (word == F.col("_word")) & (mark.bitwiseAND(F.bitwise_not("_marks")) == 0)
+    return rows.join(marks, is_marked, "semi"), rows.join(marks, is_marked, "anti")
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

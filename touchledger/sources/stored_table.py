@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from touchledger.functions.times import is_among_days, moment
+from touchledger.operators.joins import is_small, sift
 from touchledger.runtime import concurrently, empty_frame
 from touchledger.sources.files import Folder
 
@@ -89,8 +90,7 @@ class StoredTable:
         rows = self.versions(spark, root).where(periods)
         if self.revisions:
             keys = StructType([self.struct_type()[key] for key in self.keys])
-            later = self._scan(spark, root, _REPLACED, self.revisions, keys).alias("later")
-            rows = rows.alias("stored").join(later, F.expr(self._is_replaced()), "anti")
+            rows = self._without(rows, self._scan(spark, root, _REPLACED, self.revisions, keys))
         return rows.selectExpr(*self._columns(hidden))
 
     def query(self, root: Folder, hidden: bool = False) -> str:
@@ -143,6 +143,14 @@ class StoredTable:
             return self
         return replace(self, batches=[*self.batches, number])
 
+    def _without(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+        """Leave out the rows that a later batch replaced, shuffling hardly any of the others."""
+        later, is_replaced = replaced.alias("later"), F.expr(self._is_replaced())
+        if is_small(replaced):
+            return rows.alias("stored").join(F.broadcast(later), is_replaced, "anti")
+        doubtful, spared = sift(rows, replaced.select(*self.keys))
+        return spared.union(doubtful.alias("stored").join(later.hint("merge"), is_replaced, "anti"))
+
     def _paths(self, root: Folder, kind: str, batches: list[int]) -> list[str]:
         return [root.path(f"{self.folder}/{kind}/{BATCH}={number}") for number in batches]
 

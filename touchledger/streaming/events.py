@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchledger.jobs.merging import stored_with
 from touchledger.operators import deliveries
-from touchledger.operators.joins import lookup_hint, stack
+from touchledger.operators.joins import stack
 from touchledger.runtime import checkpoint, concurrently
 from touchledger.sources.stored_table import Layout
 from touchledger.sources.warehouse import Tables
@@ -31,7 +31,7 @@ def _upsert(tables: Tables, arrived: DataFrame) -> None:
         tables.write(EVENTS, arrived, Layout("event_ts"))
         return
     arrived = checkpoint(arrived)
-    earlier = checkpoint(stored_with(tables, EVENTS, lookup_hint(arrived.select("event_id"))))
+    earlier = checkpoint(stored_with(tables, EVENTS, arrived.select("event_id")))
     tables.revise(EVENTS, earlier.select("event_id"), _one_per_event(stack(arrived, earlier)))
 
 

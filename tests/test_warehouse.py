@@ -6,8 +6,9 @@ from itertools import product
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support.results import assert_same_rows, rows_of
+from tests.support.results import assert_same_rows, rows_of, shuffled_rows
 from touchledger.jobs.compaction import compact
 from touchledger.runtime import shared_folder, small_frame
 from touchledger.sources.csv_files import publish, read_lines
@@ -76,6 +77,22 @@ def test_revisions_only_add_files_until_they_are_compacted(spark, warehouse, day
     assert len(warehouse.raw.open().folders("days")) == 1
 
 
+def test_compaction_shuffles_only_the_rows_of_later_batches(warehouse, days, monkeypatch):
+    def counting(writer, *where, **how):
+        shuffled.append(shuffled_rows(writer._df, "day"))
+        save(writer, *where, **how)
+
+    with warehouse.raw.change() as tables:
+        tables.write("days", days(*[JANUARY] * 500, FEBRUARY), MONTHLY)
+        tables.revise("days", days(FEBRUARY), days(FEBRUARY, None))
+        tables.append("days", days(FEBRUARY))
+    shuffled, save = [], DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", counting)
+    assert rows_of(compact(warehouse)) == [("raw.days", 504, 503)]
+    assert shuffled == [3]
+    assert len(warehouse.raw.read("days").inputFiles()) == 3
+
+
 def test_a_date_filter_prunes_partitions(spark, warehouse, days, capsys):
     with warehouse.raw.change() as tables:
         tables.write("daily", days(JANUARY, FEBRUARY), Layout("day", "day"))

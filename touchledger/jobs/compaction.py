@@ -1,9 +1,11 @@
 """Folding the batches that corrections and streams append back into plain tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchledger.runtime import small_frame
-from touchledger.sources.warehouse import Warehouse
+from touchledger.sources.stored_table import BATCH, PERIOD
+from touchledger.sources.warehouse import Tables, Warehouse
 
 
 def compact(warehouse: Warehouse) -> DataFrame:
@@ -18,7 +20,7 @@ def compact(warehouse: Warehouse) -> DataFrame:
                 scattered = tables[name]
                 if len(scattered.batches) < 2 and not scattered.revisions:
                     continue
-                tables.write(name, tables.read(name, hidden=True))
+                tables.write(name, _by_period(tables, name), gather=False)
                 if not name.startswith("_"):
                     names.append(f"{namespace.name}.{name}")
                     before.append(scattered.versions(warehouse.spark, warehouse.root).count())
@@ -27,3 +29,13 @@ def compact(warehouse: Warehouse) -> DataFrame:
     return small_frame(
         warehouse.spark, schema, table_name=names, rows_before=before, rows_after=after
     )
+
+
+def _by_period(tables: Tables, name: str) -> DataFrame:
+    """A table's rows, lying by period. Only those that were added after its first batch move."""
+    layout, is_first = tables[name].layout, F.col(BATCH) == min(tables[name].batches, default=0)
+    if layout.column is None:
+        return tables.read(name, hidden=True)
+    first, added = (tables.read(name, part, hidden=True) for part in (is_first, ~is_first))
+    dated = added.withColumn(PERIOD, layout.period_of(F.col(layout.column)))
+    return first.union(dated.hint("rebalance", PERIOD).drop(PERIOD))

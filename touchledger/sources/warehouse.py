@@ -75,12 +75,18 @@ class Tables:
         """Create an empty table, unless there is one of this name."""
         self._tables.setdefault(table, self._empty(table, schema.jsonValue(), layout))
 
-    def write(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
-        """Replace all rows of a table. ``layout`` counts only if the table is new."""
+    def write(
+        self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED, gather: bool = True
+    ) -> None:
+        """Replace all rows of a table. ``layout`` counts only if the table is new.
+
+        Rows that lie by period already need no shuffle to ``gather`` each period's files.
+        """
         schema = rows.schema.jsonValue()
         if table in self:
             schema, layout = self[table].schema, self[table].layout
-        self._tables[table] = self._empty(table, schema, layout).with_batch(self._root, rows)
+        empty = self._empty(table, schema, layout)
+        self._tables[table] = empty.with_batch(self._root, rows, gather=gather)
 
     def append(self, table: str, arrivals: DataFrame, layout: Layout = UNPARTITIONED) -> None:
         """Add rows as they came."""

@@ -15,13 +15,15 @@ from touchledger import __version__
 from touchledger.jobs import journal
 from touchledger.operators import journeys, roi, sessions, touchpoints
 from touchledger.operators.attribution import credit_table
+from touchledger.operators.credit import total_by
 from touchledger.operators.histories import Histories
 from touchledger.operators.joins import stack
 from touchledger.operators.models import FIRST_TOUCH, LAST_TOUCH, POSITION_BASED, Model
 from touchledger.runtime import checkpoint, concurrently
-from touchledger.schemas import CHANNEL
+from touchledger.schemas import CELL, CHANNEL
 from touchledger.sources.dataset import Dataset
 from touchledger.sources.files import Folder
+from touchledger.sources.stored_table import Layout
 from touchledger.sources.warehouse import Tables, Warehouse
 
 SESSIONS, CONVERSIONS, TOUCHPOINTS, ROI = "sessions", "conversions", "touchpoints", "channel_roi"
@@ -44,12 +46,17 @@ log = logging.getLogger(__name__)
 
 
 class MartBuild:
-    """One run of the build. ``roi_from`` names the credit table on which the ROI table rests."""
+    """One run of the build. ``roi_from`` names the credit table on which the ROI table rests.
 
-    def __init__(self, warehouse: Warehouse, data: Dataset, roi_from: str = POSITION):
+    With ``by_user``, each user's credit is stored on the way to that table, ready for refreshes.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, data: Dataset, roi_from: str = POSITION, by_user: bool = False
+    ):
         if roi_from not in CREDIT_TABLES:
             raise ValueError(f"roi_from must be one of {', '.join(CREDIT_TABLES)}")
-        self._warehouse, self._roi_from = warehouse, roi_from
+        self._warehouse, self._roi_from, self._by_user = warehouse, roi_from, by_user
         is_own = Folder(data.spark, data.folder).location == warehouse.root.location
         self._revision = journal.revision(warehouse.raw.open()) if is_own else None
         self._inputs = [data.version(), roi_from, __version__]
@@ -77,9 +84,10 @@ class MartBuild:
                 concurrently(self._warehouse.spark, *writes)
         if all(table in self._staged for table in TABLES):
             with self._warehouse.mart.change() as mart:
-                for table in TABLES:
-                    mart.adopt(table, self._staged)
                 mart.forget(USER_CREDIT)
+                for table in (*TABLES, USER_CREDIT):
+                    if table in self._staged:
+                        mart.adopt(table, self._staged)
                 mart.notes = {"revision": self._revision, "roi_from": self._roi_from}
 
     def _begin(self, resume: bool) -> None:
@@ -106,15 +114,30 @@ class MartBuild:
             lambda: stored_steps(visits, conversions),
             lambda: require_unique_conversions(conversions),
         )
-        model = CREDIT_TABLES[self._roi_from]
-        of_roi = {ROI: lambda: roi.per_spend_row(roi.cells_of(steps, model), self._spend)}
+        of_roi = {ROI: lambda: roi.per_spend_row(self._cells(steps), self._spend)}
         return journey_recipes(steps) | of_roi
 
+    def _cells(self, steps: Histories) -> DataFrame:
+        if not self._by_user:
+            return roi.cells_of(steps, CREDIT_TABLES[self._roi_from])
+        store_user_credit(self._staged, steps, self._roi_from)
+        return total_by(self._staged.read(USER_CREDIT), roi.CREDIT, *CELL)
+
+
+def store_user_credit(tables: Tables, steps: Histories, roi_from: str) -> None:
+    """Write every user's part of an ROI table that rests on the named credit table."""
+    credit = roi.user_credit(steps, CREDIT_TABLES[roi_from])
+    tables.write(USER_CREDIT, credit, Layout("date", "month"))
+
 
 def stored_steps(visits: DataFrame, conversions: DataFrame) -> Histories:
-    """The journeys in sessions and conversions, computed once for all tables that follow."""
+    """The journeys in sessions and conversions, computed once for all tables that follow.
+
+    Sessions that no conversion follows are in none of those tables, and so are not stored.
+    """
     in_order = sessions.session_number(F.col("session_id"))
-    return journeys.from_tables(visits, conversions, in_order).map(checkpoint)
+    steps = journeys.from_tables(visits, conversions, in_order)
+    return journeys.through_last_conversion(steps).map(checkpoint)
 
 
 def journey_recipes(steps: Histories) -> dict[str, Recipe]:

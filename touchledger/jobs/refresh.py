@@ -18,7 +18,6 @@ from touchledger.operators.joins import as_lookup, stack
 from touchledger.runtime import checkpoint, concurrently
 from touchledger.schemas import CELL, JOURNEY_FIELDS
 from touchledger.sources.dataset import Dataset
-from touchledger.sources.stored_table import Layout
 from touchledger.sources.warehouse import RAW_EVENTS, RAW_SPEND, Tables, Warehouse
 
 
@@ -44,7 +43,8 @@ def catch_up(warehouse: Warehouse) -> None:
     raw, notes = warehouse.raw.open(), warehouse.mart.open().notes
     if not journal.reaches_back_to(raw, notes.get("revision")):
         own = Dataset(warehouse.spark, warehouse.root.location)
-        mart.MartBuild(warehouse, own, notes.get("roi_from", mart.POSITION)).run(resume=True)
+        roi_from = notes.get("roi_from", mart.POSITION)
+        mart.MartBuild(warehouse, own, roi_from, by_user=True).run(resume=True)
     with warehouse.mart.change() as tables:
         if tables.notes["revision"] < journal.revision(raw):
             _redo_changes(raw, tables, tables.notes["revision"])
@@ -79,7 +79,7 @@ def _redo_changes(raw: Tables, tables: Tables, since: int) -> None:
 def _ensure_user_credit(tables: Tables) -> None:
     if mart.USER_CREDIT not in tables:
         steps = mart.stored_steps(tables.read(mart.SESSIONS), tables.read(mart.CONVERSIONS))
-        tables.write(mart.USER_CREDIT, _user_credit(tables, steps), Layout("date", "month"))
+        mart.store_user_credit(tables, steps, tables.notes["roi_from"])
 
 
 def _user_credit(tables: Tables, steps: Histories) -> DataFrame:

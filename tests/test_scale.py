@@ -117,6 +117,15 @@ def test_pairs_of_one_user_are_spread_over_all_tasks(spark):
     assert max(per_task) < sum(per_task) / 5
 
 
+def test_more_users_under_several_timeouts_make_more_tasks_and_not_larger_ones(cramped):
+    cramped.conf.set("spark.touchledger.repeatedRows", 1000)
+    for users in (2000, 8000):
+        events = frame(cramped, "web_events", [event(f"e{n}", f"u{n}", NOON) for n in range(users)])
+        steps = journeys.under_timeouts(events, [5, 15, 30, 60, 120], ["utm_source"]).rows()
+        per_task = [size for _, size in rows_of(steps.groupBy(F.spark_partition_id()).count())]
+        assert sum(per_task) == 5 * users and max(per_task) < 1500
+
+
 def test_the_lines_of_one_large_file_are_parsed_by_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -12,6 +12,7 @@ hold a third of a table, so ``Histories`` keeps two frames:
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from touchledger.operators.joins import as_lookup, join_nulls_equal
 from touchledger.operators.skew import HeavyUsers
-from touchledger.runtime import checkpoint
+from touchledger.runtime import REPEATED_ROWS, checkpoint
 
 _SLICE = "_slice"
 
@@ -216,6 +217,17 @@ class Histories:
     def drop(self, *names: str) -> Histories:
         return self.map(lambda rows: rows.drop(*names))
 
+    def with_room_for(self, copies: int) -> Histories:
+        """Deal the ordinary users to so many tasks that each can repeat its rows ``copies`` times.
+
+        Spark sizes tasks by what they read, and can't know that the rows will multiply. Ahead of
+        the first ``scan``, this takes the place of that one's shuffle.
+        """
+        spark = self.light.sparkSession
+        needed = math.ceil(self.size * copies / REPEATED_ROWS.of(spark))
+        tasks = max(needed, spark.sparkContext.defaultParallelism)
+        return replace(self, light=self.light.repartition(tasks, *self.keys))
+
     def split_by(self, name: str) -> Histories:
         """From here on, treat each of a column's few values as a separate history of the user."""
         return replace(self, keys=(*self.keys, name))

@@ -62,15 +62,16 @@ def from_events(
     narrows down which signups and purchases are credited. ``lookback`` marks that long
     before each conversion where its touches begin to count, for ``touchpoints.recent_tiles``.
     """
-    steps = _candidate_steps(events, labels, timeout, converts, lookback)
+    steps = _with_event_before(_candidate_steps(events, labels, timeout, converts, lookback))
     return _numbered(_keep_session_starts(steps, interval(timeout)), labels)
 
 
 def under_timeouts(events: DataFrame, minutes: Sequence[int], labels: Sequence[str]) -> Histories:
     """Every user's journey once per session timeout, told apart by ``timeout_minutes``."""
-    shortest = timedelta(minutes=min(minutes))
-    steps = _keep_session_starts(_candidate_steps(events, labels, shortest), interval(shortest))
-    repeated = steps.with_columns(timeout_minutes=F.explode(F.lit(sorted(set(minutes)))))
+    timeouts, shortest = sorted(set(minutes)), timedelta(minutes=min(minutes))
+    candidates = _candidate_steps(events, labels, shortest).with_room_for(len(timeouts))
+    steps = _keep_session_starts(_with_event_before(candidates), interval(shortest))
+    repeated = steps.with_columns(timeout_minutes=F.explode(F.lit(timeouts)))
     starts = _keep_session_starts(repeated, F.make_dt_interval(mins=F.col("timeout_minutes")))
     return _numbered(starts.split_by("timeout_minutes"), labels)
 
@@ -141,7 +142,7 @@ def _candidate_steps(
     converts: Column | None = None,
     lookback: timedelta | None = None,
 ) -> Histories:
-    """Every event as a possible touch that knows the event before it, and each conversion again."""
+    """Every event as a possible touch, and each conversion again."""
     converts = is_conversion() if converts is None else is_conversion() & converts
     of_conversion = [TOUCH, CONVERSION] if lookback is None else [HORIZON, TOUCH, CONVERSION]
     time = F.col("event_ts")
@@ -158,8 +159,11 @@ def _candidate_steps(
         F.when(at_conversion(), F.col("revenue")).alias("revenue"),
         *dict.fromkeys(["utm_campaign", *labels]),
     )
-    event_before = Previous(F.when(at_touch(), session_clues()))
-    return Histories.of(steps, _ORDER, heavy).scan(before=event_before)
+    return Histories.of(steps, _ORDER, heavy)
+
+
+def _with_event_before(steps: Histories) -> Histories:
+    return steps.scan(before=Previous(F.when(at_touch(), session_clues())))
 
 
 def _keep_session_starts(steps: Histories, timeout: Column) -> Histories:

@@ -6,6 +6,8 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support.results import ask_duckdb, close_to, defined, rows_of
@@ -113,6 +115,30 @@ def test_a_chain_of_thousands_of_states_equals_plain_iteration(spark):
     assert size > chains.BLOCK_SIZE and chances == approx(exact, rel=1e-8, abs=0)
 
 
+def test_blocks_spread_over_tasks_and_solve_only_for_linked_states(spark, monkeypatch):
+    def noting(blocks, solve, schema):
+        passes.append((blocks._df, solve))
+        return apply_in_arrow(blocks, solve, schema)
+
+    def measuring(system, sides):
+        unknowns.append(len(system))
+        return solve_exactly(system, sides)
+
+    passes, apply_in_arrow = [], GroupedData.applyInArrow
+    monkeypatch.setattr(GroupedData, "applyInArrow", noting)
+    moves = _moves([([f"rare{n}", *"abab"[: n % 5]], n % 3 == 0) for n in range(398)])
+    chances = dict(rows_of(chains.win_chances(_move_rows(spark, moves), block_size=100)))
+    exact = _win_chances(moves)
+    assert len(chances) == 400 and chances == approx({state: exact[state] for state in chances})
+
+    rows, solve = passes[-1]
+    assert len(set(rows_of(rows.select(F.spark_partition_id())))) > 1
+    unknowns, solve_exactly = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", measuring)
+    solve(rows.where("block = 0").toArrow())
+    assert unknowns == [2]
+
+
 def test_journeys_of_heavy_users_are_the_same_when_sliced(spark, awkward_shop):
     cramped = spark.newSession()
     cramped.conf.set(HEAVY_USER_ROWS.key, 200)

@@ -6,6 +6,9 @@ Jacobi). Walks spend most of their time among the busiest states, which share a
 passes are needed. They end when no walk's outcome is open any more.
 """
 
+import math
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.metrics import credit_sum
 from touchledger.operators.joins import lookup_hint, stack
 from touchledger.operators.numbering import number_in_order
-from touchledger.runtime import checkpoint
+from touchledger.runtime import checkpoint, concurrently
 
 WON, LOST = "won", "lost"
 # A task holds a square matrix of this side. The result is the same for any value.
@@ -68,23 +71,35 @@ class Chain:
         if rewards is not None:
             own = own.unionByName(rewards.join(self.states, "state").select(*own.columns))
         stays = self._block_of("rank") == self._block_of("next")
-        size, inflow, ended_before = self.states.count(), own, -1.0
+        spark, shares = own.sparkSession, self._steps.select("rank", "next", "share")
+        size, own, inner, crossing = concurrently(
+            spark,
+            self.states.count,
+            partial(checkpoint, own),
+            partial(checkpoint, _summed(shares.where(stays), "share", "rank", "next")),
+            partial(checkpoint, shares.where(~stays)),
+        )
+        tasks = min(math.ceil(size / self._block_size), spark.sparkContext.defaultParallelism)
+        inflow, ended_before = own, -1.0
         while True:
-            values = checkpoint(self._solve_blocks(self._steps.where(stays), inflow))
-            ended = values.agg(_reached(WON) + _reached(LOST)).first()[0]
+            values = checkpoint(self._solve_blocks(inner, inflow, max(tasks, 1)))
+            (ended,), beyond = concurrently(
+                spark,
+                values.agg(_reached(WON) + _reached(LOST)).first,
+                partial(lookup_hint, values.withColumnRenamed("rank", "next")),
+            )
             # The chances of having ended only grow, and what they lack of 1 bounds every error.
             # If they stop growing short of that, the rest is below the precision of a double.
             if size - ended < _TOLERANCE or ended <= ended_before:
                 return values.join(self.states, "rank")
-            beyond = lookup_hint(values.withColumnRenamed("rank", "next"))
-            onward = self._steps.where(~stays).join(beyond, "next")
+            onward = crossing.join(beyond, "next")
             inflow = stack(own, onward.selectExpr("rank", "goal", "share * value AS value"))
             ended_before = ended
 
     def _block_of(self, rank: str) -> Column:
         return F.floor(F.col(rank) / self._block_size)
 
-    def _solve_blocks(self, inner_steps: DataFrame, inflow: DataFrame) -> DataFrame:
+    def _solve_blocks(self, inner_steps: DataFrame, inflow: DataFrame, tasks: int) -> DataFrame:
         """Let the states of each block pass what flows into them on among themselves."""
 
         def solve(rows: pa.Table) -> pa.Table:
@@ -95,7 +110,13 @@ class Chain:
             moves = ranks.searchsorted(steps["rank"]), ranks.searchsorted(steps["next"])
             shares[moves] = steps["value"]
             received[ranks.searchsorted(flows["rank"]), goal_numbers] = flows["value"]
-            values = np.linalg.solve(np.eye(len(ranks)) - shares, received)
+            # Only states that walks both enter and leave within the block depend on one another.
+            # A block of quiet states has few, and solving takes the cube of their number.
+            linked, values = np.intersect1d(*moves), received.copy()
+            values[linked] = 0
+            system = np.eye(len(linked)) - shares[np.ix_(linked, linked)]
+            values[linked] = np.linalg.solve(system, (received + shares @ values)[linked])
+            values = received + shares @ values
             # Rounding must not give a value to a goal that no walk can reach.
             reaches = received > 0
             while (wider := reaches | (shares @ reaches > 0)).sum() > reaches.sum():
@@ -105,14 +126,19 @@ class Chain:
             return pa.table({"rank": ranks[state], "goal": named, "value": values[reaches]})
 
         return (
-            stack(inner_steps.withColumnRenamed("share", "value"), inflow)
-            .groupBy(self._block_of("rank").alias("block"), "rank", "next", "goal")
-            .agg(F.sum("value").alias("value"))
+            stack(inner_steps, _summed(inflow, "value", "rank", "goal"))
+            .withColumn("block", self._block_of("rank"))
+            # Left to itself, Spark would merge the blocks into one task for their few bytes.
+            .repartition(tasks, "block")
             .groupBy("block")
             .applyInArrow(solve, "rank long, goal string, value double")
         )
 
 
+def _summed(rows: DataFrame, amount: str, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum(amount).alias("value"))
+
+
 def _reached(goal: str) -> Column:
     return credit_sum(F.when(F.col("goal") == goal, F.col("value")))
 
